@@ -1,9 +1,10 @@
-"""Every batch job and report by name."""
+"""Every job and report by name."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from larder import streaming
 from larder.plans import (
     catalog,
     economy,
@@ -11,14 +12,38 @@ from larder.plans import (
     inventory,
     logistics,
     lots,
+    models,
+    optimization,
     overview,
     purchasing,
     refresh,
     sales,
 )
 
-AREAS = (etl, refresh, catalog, economy, sales, inventory, lots, purchasing, logistics, overview)
+Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(area, name) for area in AREAS for name in area.__all__
+AREAS = (
+    etl,
+    refresh,
+    catalog,
+    economy,
+    sales,
+    inventory,
+    lots,
+    purchasing,
+    logistics,
+    overview,
+    models,
+    optimization,
+)
+
+JOBS: dict[str, Job] = {name: getattr(area, name) for area in AREAS for name in area.__all__}
+
+STREAMS: dict[str, Job] = {
+    "live_sales": streaming.load_sales,
+    "live_daily_revenue": streaming.track_daily_revenue,
+    "live_till_findings": streaming.monitor_tills,
+    "live_stock_positions": streaming.track_stock_positions,
+    "live_purchase_orders": streaming.upsert_orders,
+    "live_order_deliveries": streaming.track_order_deliveries,
 }

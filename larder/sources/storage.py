@@ -65,10 +65,15 @@ class Storage:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path. Fails if that path is taken."""
+        files, location = self._resolve(target)
+        files.mkdirs(location.getParent())
+        if files.exists(location) or not files.rename(self._path_class(source), location):
+            raise FileExistsError(target)
+
     def commit_text(self, folder: str, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Fails if the name is taken."""
         draft = join(folder, f"_draft-{uuid.uuid4().hex}")
         self.write_text(draft, text)
-        files, location = self._resolve(join(folder, name))
-        if files.exists(location) or not files.rename(self._path_class(draft), location):
-            raise FileExistsError(join(folder, name))
+        self.move(draft, join(folder, name))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from larder.errors import MissingInputError
 from larder.functions.parsing import parse_sql
+from larder.operators.cleaning import type_lines
 from larder.operators.frames import normal_name, require_columns
 from larder.operators.ordering import number_rows
-from larder.schema import LINE_NO, TEXT, Table, ddl
+from larder.schema import LINE_NO, TEXT, Feed, Table, ddl
 from larder.sources.storage import Storage
 
 # RFC 4180: quotes are doubled, quoted values may span lines, and spaces belong to the value.
@@ -67,6 +68,11 @@ def read_table(
     return rows.selectExpr(*declared)
 
 
+def read_feed(spark: SparkSession, locations: Sequence[str], feed: Feed) -> DataFrame:
+    """Every line of a feed, typed, from the first of the locations that exists."""
+    return type_lines(read_table(spark, first_existing(spark, locations), feed.raw), feed)
+
+
 def _convert(stored_name: str, stored_type: str, declared_type: str) -> str:
     column = "`" + stored_name.replace("`", "``") + "`"
     if stored_type == declared_type:
