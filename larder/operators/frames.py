@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from larder.errors import MissingColumnsError
 from larder.functions import ColumnOrName
 from larder.functions.parsing import parse_sql
+from larder.runtime import checkpoint
 from larder.schema import BIGINT, INT, TEXT
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def normal_name(header: str) -> str:
     """A column name trimmed, in lower case and with underscores for spaces."""
@@ -45,6 +48,18 @@ def first_per(frame: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> Da
     return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """A derived table made ready to be joined to a much larger one.
+
+    It is checkpointed and measured. If it is small it is broadcast, which Spark's estimate for a
+    summary of a huge table would rule out. Otherwise it gets a shuffle of its own, without which
+    adaptive execution cannot split a hot key of the larger side.
+    """
+    stored = checkpoint(frame)
+    (size,) = stored.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return F.broadcast(stored) if size < MAX_BROADCAST_BYTES else stored
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

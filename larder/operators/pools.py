@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.choices import random_below
 from larder.functions.numbers import whole_quotient
+from larder.operators.frames import lookup_table
 from larder.operators.ordering import running_totals
+from larder.runtime import together
 from larder.schema import BIGINT
 
 _NETWORK = "network"
@@ -62,16 +64,17 @@ def draw_candidate(
     members = pool_members(
         candidates.select(candidate_key, "region", weight.cast(BIGINT).alias("_weight"))
     ).drop("region")
-    pools = members.groupBy("pool").agg(
-        F.count("*").alias("candidates"), F.sum("_weight").alias("_pool_weight")
+    sizes = [F.count("*").alias("candidates"), F.sum("_weight").alias("_pool_weight")]
+    sums = {"_rank": F.lit(1), "_weight_so_far": F.col("_weight")}
+    pools, ranked = together(
+        requests.sparkSession,
+        lambda: lookup_table(members.groupBy("pool").agg(*sizes)),
+        lambda: running_totals(members, ["pool"], [candidate_key], sums),
     )
+
     weighted = F.col("_pool_weight") > 0
     tickets = F.when(weighted, F.col("_pool_weight")).otherwise(F.col("candidates"))
     book_size = whole_quotient(tickets + F.col("candidates") - 1, "candidates")
-
-    ranked = running_totals(
-        members, ["pool"], [candidate_key], {"_rank": F.lit(1), "_weight_so_far": F.col("_weight")}
-    )
     end = F.when(weighted, F.col("_weight_so_far")).otherwise(F.col("_rank"))
     start = end - F.when(weighted, F.col("_weight")).otherwise(1)
     books = F.sequence(whole_quotient(start, book_size), whole_quotient(end - 1, book_size))
@@ -98,5 +101,6 @@ def draw_candidate(
         join_pool(requests, pools)
         .withColumn("_ticket", random_below(tickets, seed, candidate_key, request_key))
         .join(holders, holds_ticket, "left")
-        .select(*requests.columns, candidate_key, "same_region", F.expr("nvl(candidates, 0) candidates"))
+        .select(*requests.columns, candidate_key, "same_region", "candidates")
+        .fillna(0, ["candidates"])
     )

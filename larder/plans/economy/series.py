@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import date_literal, month_start
 from larder.functions.parsing import parse
 from larder.operators.documents import explode_elements, parse_lists
+from larder.operators.frames import lookup_table
 from larder.runtime import together
 from larder.schema import DATE, DOUBLE, SERIES_RESPONSES
 from larder.sources import Dataset, Output
@@ -60,7 +61,7 @@ def correlate_with_revenue(
            THEN try_divide(covar_pop(revenue, level), stddev_pop(revenue) * stddev_pop(level)) END"""
     )
     return (
-        series.join(revenue, "series_month")
+        series.join(lookup_table(revenue), "series_month")
         .groupBy("series_id", "category", "lag_months")
         .agg(F.count("*").alias("months"), correlation.alias("correlation"))
         .where(F.col("months") >= MIN_PAIRED_MONTHS)
@@ -87,8 +88,9 @@ def series_ingest(
 
     def store_each_series() -> None:
         if folder_per_series:
-            # Rebalancing gives a series one file, or several if it is too long for one task.
-            writer = combined.hint("rebalance", "series_id").sortWithinPartitions(*in_order).write
+            # The cost is per folder, not per byte, so all cores are used even for little data.
+            tasks = max(spark.sparkContext.defaultParallelism, len(combined.inputFiles()))
+            writer = combined.repartition(tasks, "series_id").sortWithinPartitions(*in_order).write
             writer.mode("overwrite").partitionBy("series_id").parquet(output.path("series"))
 
     silent = responses.select("series_id", "series_name").join(

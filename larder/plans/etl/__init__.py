@@ -9,7 +9,7 @@ from larder.plans.etl.cleaning import (
     clean_shipments,
     etl_run,
 )
-from larder.plans.etl.publishing import star_schema_publish
+from larder.plans.etl.publishing import database_export, star_schema_publish
 from larder.plans.etl.quality import key_integrity_audit, quality_report, raw_quality_report
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "clean_purchase_orders",
     "clean_sales",
     "clean_shipments",
+    "database_export",
     "etl_run",
     "key_integrity_audit",
     "quality_report",

@@ -23,6 +23,8 @@ LOAD_SEQUENCES = (
     (star_schema.LOT_COUNTS,),
 )
 
+DATABASE_BATCH_ROWS = 5000
+
 
 def with_reject_reason(rows: DataFrame, fact: Fact, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``reject_reason``: the first key that a fact row breaks, or null if it may be published."""
@@ -107,3 +109,21 @@ def star_schema_publish(
     counts = publish(Releases(spark, output.folder), dimensions, facts)
     output.report(**counts)
     return constant_rows(spark, [{"table_name": name, **row} for name, row in counts.items()])
+
+
+def database_export(
+    spark: SparkSession, published_dir: str, jdbc_url: str, connections: int = 8
+) -> DataFrame:
+    """Copy the current release of the star schema into a relational database, for BI tools.
+
+    Parents go before the facts that point to them. The tables are replaced one after another, so
+    unlike a release the copy is not atomic, and it cannot replace tables that enforce foreign keys.
+    The database's JDBC jar must be on the class path.
+    """
+    names = [CALENDAR, *(table.name for table in (*MASTERS, *FACTS))]
+    tables = Releases(spark, published_dir).read_all(names)
+    options = {"batchsize": str(DATABASE_BATCH_ROWS), "numPartitions": str(connections)}
+    for name, rows in tables.items():
+        rows.write.jdbc(jdbc_url, name, mode="overwrite", properties=options)
+    counts = [{"table_name": name, "rows_exported": rows.count()} for name, rows in tables.items()]
+    return constant_rows(spark, counts)

@@ -6,7 +6,11 @@ from larder.plans.inventory.health import (
     warehouse_utilization,
 )
 from larder.plans.inventory.ledger import inventory_ledger, warehouse_daily_flows
-from larder.plans.inventory.records import inventory_reconciliation, inventory_summary
+from larder.plans.inventory.records import (
+    inventory_reconciliation,
+    inventory_summary,
+    stock_continuity_audit,
+)
 from larder.plans.inventory.stockouts import (
     late_delivery_stockouts,
     stockout_episodes,
@@ -20,6 +24,7 @@ __all__ = [
     "inventory_turnover",
     "late_delivery_stockouts",
     "overstock_detection",
+    "stock_continuity_audit",
     "stockout_episodes",
     "stockout_hotspots",
     "warehouse_daily_flows",

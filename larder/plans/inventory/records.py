@@ -1,6 +1,6 @@
 """The warehouses' own stock record: its totals, its consistency and its view of each day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import fraction, total
@@ -83,6 +83,29 @@ def stock_days(inventory: DataFrame, products: DataFrame, warehouses: DataFrame)
     )
 
 
+def audit_continuity(inventory: DataFrame) -> DataFrame:
+    """Per pair, the days without a record, and the days that did not open as the day before closed.
+
+    Each day's last record counts. ``unexplained_units`` is the net stock that appeared overnight.
+    """
+    days = Window.partitionBy(*PAIR).orderBy("date")
+    follows_on = F.datediff("date", F.lag("date").over(days)) == 1
+    overnight = F.when(follows_on, F.col("opening_stock") - F.lag("closing_stock").over(days))
+    return (
+        first_per(inventory.dropna(subset=["date", *PAIR]), [*PAIR, "date"], F.desc(LINE_NO))
+        .withColumn("overnight", overnight)
+        .groupBy(*PAIR)
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("reported_days"),
+            F.expr("datediff(max(date), min(date)) + 1 - count(*) AS missing_days"),
+            F.expr("count_if(overnight <> 0) AS breaks"),
+            total("overnight").alias("unexplained_units"),
+        )
+    )
+
+
 def read_stock_days(data: Dataset) -> DataFrame:
     return stock_days(data.inventory, data.products, data.warehouses)
 
@@ -92,6 +115,11 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(Dataset(spark, data_dir).inventory)
 
 
+def stock_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each pair's unreported days, and the stock that came or went between two records."""
+    return audit_continuity(Dataset(spark, data_dir).inventory)
+
+
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total demand, sales, receipts, losses and stockout rate of the stock record."""
     return summarise_records(Dataset(spark, data_dir).inventory)

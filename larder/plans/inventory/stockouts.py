@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import month_start
-from larder.functions.numbers import fraction, total, widened
+from larder.functions.numbers import fraction, widened
 from larder.operators.frames import union_all
 from larder.plans.inventory.records import read_stock_days
 from larder.runtime import checkpoint
@@ -87,20 +87,22 @@ def stockouts_while_waiting(
         .join(products.select("product_id"), "product_id")
         .select(LINE_NO, "shipment_id", "supplier_id", *PAIR, *ends)
     )
+    wait_ends = late.select(*PAIR, F.explode(F.array(*ends)).alias("date")).distinct()
+    timeline = union_all([stock_days.select(*PAIR, "date", "stockout_units"), wait_ends])
+
+    # The end of a wait has no stockout units, so it sorts ahead of the stock day of its date.
+    so_far = (
+        Window.partitionBy(*PAIR)
+        .orderBy("date", F.asc_nulls_first("stockout_units"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     measures = {
         "stock_days": F.count("stockout_units"),
         "stockout_days": F.expr("count_if(stockout_units > 0)"),
-        "stockout_units": total("stockout_units"),
+        "stockout_units": F.expr("sum(nvl(stockout_units, 0))"),
     }
-    wait_ends = late.select(*PAIR, F.explode(F.array(*ends)).alias("date"), F.expr("true AS is_end"))
-    timeline = (
-        union_all([stock_days.select(*PAIR, "date", "stockout_units"), wait_ends])
-        .groupBy(*PAIR, "date")
-        .agg(F.max("is_end").alias("is_end"), *(value.alias(name) for name, value in measures.items()))
-    )
-    so_far = Window.partitionBy(*PAIR).orderBy("date")
-    before = F.struct(*((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in measures))
-    readings = timeline.withColumn("before", before).where("is_end")
+    before = F.struct(*(measure.over(so_far).alias(name) for name, measure in measures.items()))
+    readings = checkpoint(timeline.withColumn("before", before).where("stockout_units IS NULL"))
 
     for end in ends:
         reading = readings.selectExpr(*PAIR, f"date AS {end}", f"before AS before_{end}")

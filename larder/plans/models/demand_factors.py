@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.choices import lookup
 from larder.functions.dates import is_weekend
 from larder.functions.numbers import flag
+from larder.operators.frames import lookup_table
 from larder.runtime import checkpoint
 from larder.sources import Dataset, Output
 
@@ -24,7 +25,7 @@ CONTEXT = ["store_type", "region", "month", "weekend", "promotion"]
 FACTORS = ["product", *CONTEXT]
 
 # The fit has converged when no level's fitted units are further than this share from its actual.
-TOLERANCE = 1e-4
+TOLERANCE = 5e-4
 MAX_PASSES = 500
 
 # Up to this many contexts, their multipliers are small enough to be sent to every task.
@@ -76,6 +77,7 @@ def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[Dat
     codes = [contexts[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in CONTEXT]
     actual = [np.bincount(code, contexts["units"].to_numpy()) for code in codes]
     multipliers = np.ones((len(CONTEXT), len(contexts)))
+    factors = range(len(CONTEXT))
 
     def fit_products() -> DataFrame:
         weights = f"from_json('{json.dumps(multipliers.prod(axis=0).tolist())}', 'array<double>')"
@@ -87,22 +89,21 @@ def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[Dat
             " AS product_multiplier",
         ).selectExpr("product", "product_multiplier", "inline(cells)")
 
-    def balance(exposure: np.ndarray) -> float:
-        """Scale each small factor once, and return the largest correction that it took."""
-        largest = 0.0
-        for multiplier, code, units in zip(multipliers, codes, actual):
-            correction = units / np.bincount(code, exposure * multipliers.prod(axis=0))
-            multiplier *= correction[code]
-            largest = max(largest, np.abs(correction - 1).max())
-        return largest
+    def correction(factor: int, exposure: np.ndarray) -> np.ndarray:
+        return actual[factor] / np.bincount(codes[factor], exposure * multipliers.prod(axis=0))
+
+    def misfit(exposure: np.ndarray) -> float:
+        return max(np.abs(1 / correction(factor, exposure) - 1).max() for factor in factors)
 
     for passes in range(1, MAX_PASSES + 1):
-        sums = fit_products().groupBy("context").agg(F.expr("sum(lines * product_multiplier) AS exposure"))
-        exposure = sums.toArrow().sort_by("context")["exposure"].to_numpy()
-        if balance(exposure) < TOLERANCE / len(CONTEXT):
+        sums = fit_products().groupBy("context").agg(F.expr("sum(lines * product_multiplier) AS sum"))
+        exposure = sums.toArrow().sort_by("context")["sum"].to_numpy()
+        if misfit(exposure) < TOLERANCE:
             break
         for _ in range(MAX_PASSES):
-            if balance(exposure) < TOLERANCE / 100:
+            for factor in factors:
+                multipliers[factor] *= correction(factor, exposure)[codes[factor]]
+            if misfit(exposure) < TOLERANCE / 100:
                 break
 
     for name, multiplier in zip(CONTEXT, multipliers):
@@ -118,7 +119,7 @@ def _fit_with_joins(cells: DataFrame) -> tuple[DataFrame, int]:
             corrections = fitted.groupBy(factor).agg(F.expr(f"sum(units) / sum({_FITTED}) AS correction"))
             corrected = F.expr(f"{factor}_multiplier * correction")
             fitted = checkpoint(
-                fitted.join(checkpoint(corrections), factor)
+                fitted.join(lookup_table(corrections), factor)
                 .withColumn(f"{factor}_multiplier", corrected)
                 .drop("correction")
             )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.freight import lane, tariff
 from larder.functions.numbers import money_total, non_negative, total
-from larder.operators.frames import union_all
+from larder.operators.frames import lookup_table, union_all
 from larder.plans.inventory.records import read_stock_days
 from larder.plans.optimization.targets import expected_cost, set_targets, stock_positions
 from larder.plans.purchasing.suppliers import best_suppliers
@@ -36,7 +36,7 @@ def _offers(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
         )
     )
     return (
-        balances.join(room, "warehouse_id")
+        balances.join(lookup_table(room), "warehouse_id")
         .withColumn("gives", F.expr("stock_units > target_units"))
         .withColumn("units", F.expr("if(gives, stock_units - target_units, floor(need * admitted))"))
         .where("units > 0")

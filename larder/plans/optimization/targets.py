@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import ColumnOrName, as_column
 from larder.functions.numbers import exact_mean, non_negative
-from larder.operators.frames import day_of
+from larder.operators.frames import day_of, lookup_table
 from larder.rules import DEFAULT_TIER
 from larder.runtime import checkpoint
 from larder.schema import DOUBLE, PAIR
@@ -138,6 +138,6 @@ def set_targets(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     tight = best_level("curve", prices[F.col("step")])
     loose = best_level("curve", prices[non_negative(F.col("step") - 1)])
     blend = F.expr("nvl((capacity_units - fitting) / (overflowing - fitting), 0)")
-    return positions.join(checkpoint(clearing), "warehouse_id").select(
+    return positions.join(lookup_table(clearing), "warehouse_id").select(
         *positions.columns, F.floor(tight + blend * (loose - tight)).alias("target_units")
     )

@@ -8,7 +8,7 @@ from larder.plans.purchasing.orders import (
     purchase_order_summary,
 )
 from larder.plans.purchasing.reorder import reorder_plan, reorder_plan_trailing
-from larder.plans.purchasing.scorecard import supplier_scorecard
+from larder.plans.purchasing.scorecard import supplier_scorecard, supplier_tier_audit
 from larder.plans.purchasing.suppliers import (
     supplier_choice,
     supplier_tiering,
@@ -25,6 +25,7 @@ __all__ = [
     "reorder_policy_backtest",
     "supplier_choice",
     "supplier_scorecard",
+    "supplier_tier_audit",
     "supplier_tiering",
     "weighted_supplier_draw",
 ]

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.choices import first_match
 from larder.functions.numbers import exact_mean, fraction
 from larder.plans.logistics.performance import read_measured_shipments
 from larder.plans.purchasing.orders import read_repaired_orders
+from larder.rules import DELIVERY_STANDARDS
 from larder.schema import TOTAL
 from larder.sources import Dataset
 
@@ -61,6 +63,41 @@ def score_suppliers(suppliers: DataFrame, orders: DataFrame, shipments: DataFram
     )
 
 
+def audit_tiers(suppliers: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Beside each delivering supplier's tier, the best tier whose standards it meets, if any."""
+    records = shipments.groupBy("supplier_id").agg(
+        F.count("*").alias("shipments"),
+        F.sum("ordered_quantity").alias("ordered"),
+        F.sum("quantity_shipped").alias("shipped"),
+        F.sum("damage_units").alias("damaged"),
+        F.sum("late_shipment_flag").alias("late"),
+    )
+    earned = first_match(
+        (
+            (F.col("shipped") >= F.col("ordered") * least_shipped)
+            & (F.col("damaged") <= F.col("shipped") * most_damaged)
+            & (F.col("late") <= F.col("shipments") * most_late),
+            tier,
+        )
+        for tier, (least_shipped, most_damaged, most_late) in DELIVERY_STANDARDS.items()
+    )
+    return records.join(suppliers, "supplier_id").select(
+        "supplier_id",
+        "shipments",
+        fraction("shipped", "ordered").alias("shipped_rate"),
+        fraction("damaged", "shipped").alias("damage_rate"),
+        fraction("late", "shipments").alias("late_rate"),
+        "performance_tier",
+        earned.alias("earned_tier"),
+    )
+
+
+def supplier_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the tier that buyers gave each supplier with the one that its deliveries earn."""
+    data = Dataset(spark, data_dir)
+    return audit_tiers(data.suppliers, read_measured_shipments(data))
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lead time, fill, punctuality, damage and freight for every supplier."""
     data = Dataset(spark, data_dir)

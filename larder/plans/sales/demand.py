@@ -7,14 +7,17 @@ from larder import rules
 from larder.functions.choices import lookup, random_below, random_bits
 from larder.functions.dates import is_weekend
 from larder.functions.numbers import fraction, whole_quotient
+from larder.operators.frames import lookup_table
 from larder.operators.ordering import running_totals
 from larder.runtime import checkpoint
-from larder.schema import LINE_NO
+from larder.schema import LINE_NO, SALES
 from larder.sources import Dataset
 
 # The least and the most percent of a store's products that an assortment sample holds.
 ASSORTMENT_PERCENT = (15, 35)
 
+_LINE = [LINE_NO, "date", "product_id", "store_id", "quantity_sold"]
+
 
 def popularity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each known product's units per sales line, and that figure relative to the mean product's."""
@@ -33,7 +36,7 @@ def compare_with_expected(sales: DataFrame, products: DataFrame, stores: DataFra
     """Each sales line with the units that the demand factors predict, and its ratio to them."""
     category_factor = lookup("category", rules.CATEGORY_DEMAND, 1.0)
     base = F.greatest(F.lit(1.0), rules.BASE_DEMAND_UNITS * F.col("popularity") * category_factor)
-    product_demand = checkpoint(
+    product_demand = lookup_table(
         popularity(sales, products)
         .join(products.select("product_id", "category"), "product_id")
         .select("product_id", base.alias("base_units"))
@@ -52,7 +55,7 @@ def compare_with_expected(sales: DataFrame, products: DataFrame, stores: DataFra
         .join(product_demand, "product_id")
         .join(stores.select("store_id", store_factor.alias("store_factor")), "store_id")
         .withColumn("expected_units", expected)
-        .select(LINE_NO, "date", "product_id", "store_id", "quantity_sold", "expected_units")
+        .select(*_LINE, "expected_units")
         .withColumn("demand_ratio", F.col("quantity_sold") / F.col("expected_units"))
     )
 
@@ -79,7 +82,7 @@ def sample_assortments(
 
     least, most = (whole_quotient(F.col("products") * p, F.lit(100)) for p in ASSORTMENT_PERCENT)
     choices = F.col("max_size") - F.col("min_size") + 1
-    sizes = checkpoint(
+    sizes = lookup_table(
         shuffled.groupBy("store_id")
         .agg(F.count("*").alias("products"))
         .join(stores.select("store_id"), "store_id")
@@ -104,7 +107,8 @@ def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each sales line with the demand expected from product, store, season and promotion."""
     data = Dataset(spark, data_dir)
-    return compare_with_expected(data.sales, data.products, data.stores)
+    sales = data.fact(SALES, reread=[*_LINE, "promotion_flag"])
+    return compare_with_expected(sales, data.products, data.stores)
 
 
 def assortment_sample(

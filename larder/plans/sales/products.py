@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions import ColumnOrName
 from larder.functions.choices import first_match
 from larder.functions.numbers import fraction
+from larder.operators.frames import lookup_table
 from larder.operators.ordering import running_totals
 from larder.runtime import checkpoint
 from larder.schema import TOTAL
@@ -75,7 +76,7 @@ def rank_within_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     return (
         earners.join(ladders, ["ladder", "revenue"])
-        .join(categories, "ladder")
+        .join(lookup_table(categories), "ladder")
         .select(
             "product_id",
             "ladder.category",

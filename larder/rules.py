@@ -78,6 +78,15 @@ TIERS = {
 }
 DEFAULT_TIER = TIERS["Average"]
 
+# What each tier's deliveries should show: the share of ordered units that is shipped, the share of
+# shipped units that is damaged, and the share of loads that is late.
+DELIVERY_STANDARDS = {
+    "Excellent": (Decimal("0.98"), Decimal("0.005"), Decimal("0.04")),
+    "Good": (Decimal("0.95"), Decimal("0.010"), Decimal("0.08")),
+    "Average": (Decimal("0.91"), Decimal("0.020"), Decimal("0.15")),
+    "Poor": (Decimal("0.85"), Decimal("0.035"), Decimal("0.25")),
+}
+
 # Orders in these states have received nothing; a closed order without a count got this share.
 OPEN_ORDER_STATUSES = ("Pending", "In Transit")
 ASSUMED_FILL = Decimal("0.9")

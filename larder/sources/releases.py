@@ -1,7 +1,7 @@
 """Replacing a set of tables all at once, so that readers never see a half-finished load."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,15 @@ class Releases:
             return None
         return join(self._folder, self._storage.read_text(join(self._log, entries[-1])))
 
-    def read(self, table: str) -> DataFrame:
-        """A table of the latest finished version."""
+    def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Tables of the latest finished version; all of the same one, even while a load goes on."""
         current = self.current()
         if current is None:
             raise MissingInputError(f"nothing has been released in {self._folder}")
-        return self._spark.read.parquet(join(current, table))
+        return {table: self._spark.read.parquet(join(current, table)) for table in tables}
+
+    def read(self, table: str) -> DataFrame:
+        return self.read_all([table])[table]
 
     @contextmanager
     def draft(self) -> Iterator[Output]:

@@ -1,8 +1,8 @@
 """Jobs that keep stored tables current while feed files arrive.
 
 Lines may come late, twice or out of order. Every job therefore merges them with an aggregate that
-ignores order, held in Spark's state store, and writes only the rows that a batch has changed. The
-result is the same however the feed is cut into batches, and across restarts.
+ignores order, and writes only the rows that a batch has changed. The result is the same however the
+feed is cut into batches, and across restarts.
 """
 
 from larder.streaming.arrivals import Arrivals

@@ -1,14 +1,17 @@
 """Helpers that build small data folders and compare results."""
 
+import io
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder import schema
 from larder.definitions import sql_definition
@@ -66,6 +69,20 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
     return run_sql(sql_definition(name), data_dir).to_pylist()
 
 
+def stored(spark: SparkSession, folder: Path, table: str) -> DataFrame:
+    return spark.read.parquet(str(folder / table))
+
+
+def report_of(folder: Path, job: str) -> dict:
+    return json.loads((folder / "_reports" / f"{job}.json").read_text())
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -102,3 +119,14 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table, ordered
         same = got_row == wanted_row or all(map(_same_value, got_row, wanted_row))
         assert same, f"got {got_row}, wanted {wanted_row}"
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
+
+
+def assert_as_defined(actual: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_table(actual, run_sql(sql_definition(name), data_dir))
+
+
+def assert_near_expected(counts: Mapping[object, int], expected: Mapping[object, float]) -> None:
+    """Check that random counts are within five standard deviations, and nothing impossible occurs."""
+    assert all(expected.get(key) for key in counts)
+    for key, mean in expected.items():
+        assert abs(counts.get(key, 0) - mean) <= 5 * math.sqrt(mean) + 3, key
