@@ -48,11 +48,12 @@ def _call(target: Callable, spark: SparkSession, options: argparse.Namespace):
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("larder", description="Retail supply-chain analytics on Spark.")
+    parser = argparse.ArgumentParser("larder", description="Supply-chain analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in {**JOBS, **STREAMS}.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
         command.add_argument("--show", type=int, default=20, help="result rows to print")

@@ -39,7 +39,8 @@ def parse_sql(text: str, data_type: str) -> str:
     if data_type == DATE:
         return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN {cast} END"
     if data_type == DOUBLE:
-        return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({cast}) < double('inf') THEN {cast} END"
+        is_finite = f"abs({cast}) < double('inf')"
+        return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND {is_finite} THEN {cast} END"
     if data_type in (INT, BIGINT):
         plain, rounded = _PLAIN_WHOLE, f"try_cast(try_cast({text} AS decimal(19,0)) AS {data_type})"
     else:

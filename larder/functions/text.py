@@ -13,7 +13,7 @@ _PACK_NUMBER = r"[0-9]+(?:[.,][0-9]+)?"
 
 
 def tidy(text: ColumnOrName) -> Column:
-    """Text with each run of Unicode white space as one space and none at the ends; null if blank."""
+    """Trimmed text with each run of Unicode white space as one space; null if blank."""
     return F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(""))
 
 
@@ -54,7 +54,7 @@ def pack_size(quantity: ColumnOrName) -> Column:
 
 
 def pack_unit(quantity: ColumnOrName) -> Column:
-    """The unit in a tidied, lower-cased pack quantity; ``unit`` unless it has a number and a unit."""
+    """The unit in a tidied, lower-cased quantity; ``unit`` if it has no number or names none."""
     quantity = as_column(quantity)
     cases = ((contains_word(quantity, written), unit) for written, unit in PACK_UNITS.items())
     return F.when(quantity.rlike(_PACK_NUMBER), first_match(cases, "unit")).otherwise("unit")

@@ -7,7 +7,7 @@ sample, so the blocks are checkpointed: both passes, and any retried task, see t
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import ColumnOrName
@@ -15,7 +15,7 @@ from larder.runtime import checkpoint
 
 
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add the column ``name``, which counts the rows from 1 without gaps. The order must be total."""
+    """Add the column ``name``, counting rows from 1 without gaps. The order must be total."""
     blocks = checkpoint(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -36,7 +36,7 @@ def running_totals(
     frame: DataFrame,
     group: Sequence[str],
     order: Sequence[ColumnOrName],
-    sums: Mapping[str, Column],
+    sums: Mapping[str, ColumnOrName],
 ) -> DataFrame:
     """Add, for each entry of ``sums``, its total over the group up to and including the row.
 
@@ -48,7 +48,8 @@ def running_totals(
     )
     piece = F.struct("_block", *group)
 
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = Window.partitionBy(*group).orderBy("_block")
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy("_block", *group)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))

@@ -183,7 +183,7 @@ def replay_reorders(
 def draw_oldest_first(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per pair and ``receipt_day``, with the ``draws`` (day, units so far) made on it.
 
-    A pair has the lists ``receipts`` (day, expiry, units) and ``sales`` (day, units), sorted by day.
+    A pair has the lists ``receipts`` (day, expiry, units) and ``sales`` (day, units), both by day.
     Receipts must expire after they arrive, and in the order in which they arrived.
 
     Received units are laid end to end in a queue. On a day of sales, its head first skips the units

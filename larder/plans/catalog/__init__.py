@@ -1,4 +1,4 @@
-"""The product catalog: taking in fetched pages, and building the product master from saved files."""
+"""The product catalog: taking in fetched pages, and building the product master from them."""
 
 from larder.plans.catalog.files import catalog_categories, catalog_file_scan, catalog_pack_sizes
 from larder.plans.catalog.intake import catalog_ingest, catalog_ingest_to_target

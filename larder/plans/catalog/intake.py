@@ -85,7 +85,7 @@ def catalog_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def catalog_ingest_to_target(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: int = TARGET_PRODUCTS
 ) -> DataFrame:
-    """Save new products in fetch order until ``target`` are saved or a page is unreadable or empty."""
+    """Save new products in fetch order, up to a target count or an unreadable or empty page."""
     data = Dataset(spark, data_dir)
     data.require(CATALOG_PAGES, PRODUCT_FILES)
     output = Output(spark, "catalog_ingest_to_target", output_dir)

@@ -102,9 +102,10 @@ def product_master_upsert(
     data = Dataset(spark, data_dir)
     output = Output(spark, "product_master_upsert", output_dir)
     releases = Releases(spark, output.path("merged_product_master"))
-    master = releases.read(PRODUCTS.name) if releases.current() else data.products
     with releases.draft() as draft:
-        merged = draft.overwrite(PRODUCTS.name, merge_catalog(master, read_catalog(data)))
+        master = releases.read(PRODUCTS.name) if releases.current() else data.products
+        merged = checkpoint(merge_catalog(master, read_catalog(data)))
+        draft.overwrite(PRODUCTS.name, merged.drop("action"))
     return merged
 
 

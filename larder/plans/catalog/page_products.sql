@@ -2,4 +2,4 @@
 SELECT page_no,
        CASE WHEN json_type(document, '$.products') = 'ARRAY'
             THEN json_extract(document, '$.products[*]') END AS products
-FROM (SELECT DISTINCT page_no, CASE WHEN json_valid(body) THEN body END AS document FROM catalog_pages)
+FROM (SELECT DISTINCT page_no, if(json_valid(body), body, NULL) AS document FROM catalog_pages)

@@ -56,10 +56,9 @@ def correlate_with_revenue(
         .selectExpr("*", f"explode(sequence(0, {max_lag_months})) AS lag_months")
         .withColumn("series_month", F.expr("add_months(month, -lag_months)"))
     )
-    correlation = F.expr(
-        """CASE WHEN min(revenue) < max(revenue) AND min(level) < max(level)
-           THEN try_divide(covar_pop(revenue, level), stddev_pop(revenue) * stddev_pop(level)) END"""
-    )
+    both_vary = F.expr("min(revenue) < max(revenue) AND min(level) < max(level)")
+    spreads = F.stddev_pop("revenue") * F.stddev_pop("level")
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop("revenue", "level"), spreads))
     return (
         series.join(lookup_table(revenue), "series_month")
         .groupBy("series_id", "category", "lag_months")

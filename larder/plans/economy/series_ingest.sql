@@ -1,10 +1,11 @@
 -- The dated observations of every readable response.
 WITH listed AS (
     SELECT series_id, series_name,
-           unnest(json_extract(CASE WHEN json_valid(body) THEN body END, '$.observations[*]')) AS item
+           unnest(json_extract(if(json_valid(body), body, NULL), '$.observations[*]')) AS item
     FROM series_responses
 ), texts AS (
-    SELECT *, trim(item ->> '$.date', ' ') AS day, trim(item ->> '$.value', ' ') AS number FROM listed
+    SELECT *, trim(item ->> '$.date', ' ') AS day, trim(item ->> '$.value', ' ') AS number
+    FROM listed
 )
 SELECT try_cast(day AS date) AS date,
        CASE WHEN regexp_full_match(number, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

@@ -32,8 +32,10 @@ WITH cells AS (
     GROUP BY ALL
     UNION ALL
     SELECT table_name, 'FOREIGN_KEY', "column", count(one),
-           count(one) FILTER (is_known IS NULL AND NOT (cell IS NULL AND table_name || '.' || "column"
-               IN ('fact_purchase_orders.date_id', 'fact_shipments.po_id')))
+           count(one) FILTER (is_known IS NULL AND NOT (
+               cell IS NULL AND table_name || '.' || "column"
+                   IN ('fact_purchase_orders.date_id', 'fact_shipments.po_id')
+           ))
     FROM foreign_keys
     LEFT JOIN cells USING (table_name, "column")
     LEFT JOIN parents USING ("column", cell)

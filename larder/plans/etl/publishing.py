@@ -27,7 +27,7 @@ DATABASE_BATCH_ROWS = 5000
 
 
 def with_reject_reason(rows: DataFrame, fact: Fact, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``reject_reason``: the first key that a fact row breaks, or null if it may be published."""
+    """Add ``reject_reason``: the first key that a fact row breaks, or null if it breaks none."""
     reasons = [(F.col(fact.feed.key).isNull(), f"null {fact.feed.key}")]
     joined = rows
     for key in fact.foreign_keys:
@@ -44,9 +44,12 @@ def _load_fact(
     draft: Output, fact: Fact, rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, int]]:
     judged = with_reject_reason(rows, fact, parents).persist()
+    is_sound = F.isnull("reject_reason")
+    # In place of an index: with files sorted by the leading key, a filter on it skips most pages.
+    sound = judged.where(is_sound).sortWithinPartitions(fact.foreign_keys[0].column)
     try:
-        loaded = draft.overwrite(fact.name, judged.where("reject_reason IS NULL").select(fact.columns))
-        rejected = draft.overwrite(f"rejected/{fact.name}", judged.where("reject_reason IS NOT NULL"))
+        loaded = draft.overwrite(fact.name, sound.select(fact.columns))
+        rejected = draft.overwrite(f"rejected/{fact.name}", judged.where(~is_sound))
     finally:
         judged.unpersist()
     return loaded, {"rows_loaded": loaded.count(), "rows_rejected": rejected.count()}
@@ -77,7 +80,8 @@ def publish(
                 return
             parents = dict(dimensions)
             for fact in unit:
-                parents[fact.name], counts[fact.name] = _load_fact(draft, fact, facts[fact], parents)
+                loaded, counts[fact.name] = _load_fact(draft, fact, facts[fact], parents)
+                parents[fact.name] = loaded
 
         concurrently(spark, load, [*LOAD_SEQUENCES, *dimensions])
         essential = [fact.name for fact in FACTS if not fact.may_be_empty]

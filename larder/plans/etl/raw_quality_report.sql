@@ -10,7 +10,8 @@ WITH lines AS (
     SELECT table_name, "column", count(*) AS present_values
     FROM lines UNPIVOT (cell FOR "column" IN (COLUMNS(* EXCLUDE (table_name, line_no))))
     WHERE cell NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None',
-                       '<NA>', '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+                       '<NA>', '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN',
+                       '-1.#QNAN')
     GROUP BY ALL
 ), counts AS (
     SELECT table_name, "check", "column", rows_checked, violations

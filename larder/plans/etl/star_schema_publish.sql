@@ -20,14 +20,16 @@ orders AS (
     WHERE date_id IN (FROM days) AND product_id IN (FROM products)
       AND warehouse_id IN (FROM warehouses)
     UNION ALL
-    SELECT 'fact_purchase_orders', count(*), (SELECT count(*) FROM clean_purchase_orders) FROM orders
+    SELECT 'fact_purchase_orders', count(*), (SELECT count(*) FROM clean_purchase_orders)
+    FROM orders
     UNION ALL
     SELECT 'fact_shipments', count(shipment_id), (SELECT count(*) FROM clean_shipments)
     FROM clean_shipments
     WHERE (po_id IS NULL OR po_id IN (FROM orders)) AND warehouse_id IN (FROM warehouses)
       AND store_id IN (FROM stores)
     UNION ALL
-    SELECT 'fact_inventory_aging', count(lot_id), (SELECT count(*) FROM clean_aging) FROM clean_aging
+    SELECT 'fact_inventory_aging', count(lot_id), (SELECT count(*) FROM clean_aging)
+    FROM clean_aging
     WHERE product_id IN (FROM products) AND warehouse_id IN (FROM warehouses)
     UNION ALL SELECT 'dim_date', count(*), count(*) FROM days
     UNION ALL SELECT 'dim_product', count(*), count(*) FROM products

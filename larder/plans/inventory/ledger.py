@@ -51,11 +51,12 @@ def daily_flows(
     )
 
 
-def opening_stock(demand: Column, days: Column, policy: StockPolicy) -> Column:
+def opening_stock(demand: str, days: str, policy: StockPolicy) -> Column:
     """The stock to start with, for a total ``demand`` that was observed over so many ``days``."""
-    observed = F.when(days > 0, whole_quotient(widened(demand) * policy.opening_days, days))
+    observed = whole_quotient(widened(demand) * policy.opening_days, days)
     assumed = policy.assumed_daily_demand * policy.opening_days
-    return F.greatest(observed.otherwise(assumed), F.lit(policy.min_opening_units))
+    units = F.when(F.col(days) > 0, observed).otherwise(assumed)
+    return F.greatest(units, F.lit(policy.min_opening_units))
 
 
 def _histories(flows: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def roll_ledger(
         .select(
             *PAIR,
             F.expr(f"(product_no - 1) * {warehouse_count} + warehouse_no AS pair_no"),
-            opening_stock(F.col("demand_units"), F.col("selling_days"), policy).alias("opening_stock"),
+            opening_stock("demand_units", "selling_days", policy).alias("opening_stock"),
             "flows",
             "expiries",
         )
@@ -126,8 +127,9 @@ def roll_ledger(
 
     day = F.date_from_unix_date("day")
     unmet = F.col("demand_units") - F.col("sold_units")
+    serial = F.expr(f"(day - {first_day}) * {pair_count}L + pair_no")
     return rolled.select(
-        serial_id("INV", F.expr(f"(day - {first_day}) * {pair_count}L + pair_no"), 9).alias("inventory_id"),
+        serial_id("INV", serial, 9).alias("inventory_id"),
         date_key(day).alias("date_id"),
         day.alias("date"),
         *PAIR,
@@ -143,7 +145,9 @@ def warehouse_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_flows(data.sales, data.shipments, data.store_warehouses)
 
 
-def inventory_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def inventory_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Roll stock forward day by day for every product and warehouse, then store and check it."""
     data = Dataset(spark, data_dir)
     data.require(SALES, SHIPMENTS, INVENTORY, PRODUCTS, STORES, WAREHOUSES)

@@ -16,7 +16,9 @@ from larder.sources import Dataset, Output
 _NEEDED_TO_DISPATCH = ["po_id", "supplier_id", *PAIR, "order_date", "expected_delivery_date"]
 
 
-def assign_warehouses(stores: DataFrame, warehouses: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_warehouses(
+    stores: DataFrame, warehouses: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """For each store, a random warehouse of its region, or any warehouse if the region has none."""
     requests = stores.select("store_id", "region")
     return draw_candidate(requests, "store_id", warehouses, "warehouse_id", seed).drop("region")
@@ -72,7 +74,7 @@ def store_warehouse_assignment(
 def order_dispatch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Turn valid purchase orders into numbered planned shipments, and say why others are skipped."""
+    """Turn valid orders into numbered planned shipments, and say why others are skipped."""
     data = Dataset(spark, data_dir)
     data.require(ORDERS, SUPPLIERS, WAREHOUSES, STORES)
     plan = dispatch_orders(data.orders, data.suppliers, data.warehouses, data.stores, seed)

@@ -121,7 +121,8 @@ def audit_freight(shipments: DataFrame, suppliers: DataFrame, warehouses: DataFr
     excess = non_negative(F.col("invoice") - F.col("shipping_cost"))
     return (
         measure_shipments(invoiced, suppliers, warehouses, keep=["invoice"])
-        .groupBy(month_start("actual_delivery_date").alias("month"), "warehouse_id", "shipping_region")
+        .withColumn("month", month_start("actual_delivery_date"))
+        .groupBy("month", "warehouse_id", "shipping_region")
         .agg(
             F.count("*").alias("shipments"),
             total("quantity_shipped").alias("shipped_units"),

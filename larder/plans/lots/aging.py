@@ -24,22 +24,23 @@ AGING_RULES = (
 )
 
 
-def age_bucket(age_days: Column) -> Column:
+def age_bucket(age_days: str) -> Column:
     """The name of the age range that a lot is in; null if its age is not known."""
-    cases = [(age_days <= last_day, name) for last_day, name in AGE_BUCKETS.items()]
-    return first_match([*cases, (age_days.isNotNull(), OLDEST_AGE_BUCKET)])
+    age = F.col(age_days)
+    cases = [(age <= last_day, name) for last_day, name in AGE_BUCKETS.items()]
+    return first_match([*cases, (age.isNotNull(), OLDEST_AGE_BUCKET)])
 
 
-def expiry_risk(days_left: Column, shelf_life_days: Column) -> Column:
+def expiry_risk(days_left: str, shelf_life_days: str) -> Column:
     """The risk grade for the share of its shelf life that a lot has left."""
-    life = F.greatest(shelf_life_days.cast(BIGINT), F.lit(1))
-    left = days_left.cast(BIGINT) * 100
+    life = F.greatest(F.col(shelf_life_days).cast(BIGINT), F.lit(1))
+    left = F.col(days_left).cast(BIGINT) * 100
     cases = [(left <= life * percent, risk) for percent, risk in EXPIRY_RISKS.items()]
-    return first_match([(days_left.isNull(), "UNKNOWN"), *cases], "LOW")
+    return first_match([(F.isnull(days_left), "UNKNOWN"), *cases], "LOW")
 
 
 def age_lots(lots: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Draw each pair's total sales from its oldest lots, and grade the rest as of the last stock day.
+    """Draw each pair's total sales from its oldest lots; grade the rest as of the last stock day.
 
     A lot keeps as much as the receipts up to and including it exceed the pair's sales, so no lot
     has to wait for the one before it. The dates of the sales play no part.
@@ -50,7 +51,7 @@ def age_lots(lots: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     queued, sales = together(
         lots.sparkSession,
-        lambda: running_totals(lots, PAIR, oldest_first, {"received_so_far": F.col("received_units")}),
+        lambda: running_totals(lots, PAIR, oldest_first, {"received_so_far": "received_units"}),
         lambda: checkpoint(per_pair),
     )
     today = day_of(sales, F.max("last_day"))
@@ -71,8 +72,8 @@ def age_lots(lots: DataFrame, inventory: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "age_bucket": age_bucket(F.col("age_days")),
-                "expiry_risk": expiry_risk(F.col("remaining_shelf_life_days"), F.col("shelf_life_days")),
+                "age_bucket": age_bucket("age_days"),
+                "expiry_risk": expiry_risk("remaining_shelf_life_days", "shelf_life_days"),
                 "inventory_value": value,
             }
         )
@@ -82,7 +83,7 @@ def age_lots(lots: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def summarise_aging(aged_lots: DataFrame) -> DataFrame:
-    """Lots, units and value by age bucket, by expiry risk, and in a total that is always present."""
+    """Lots, units and value by age bucket, by expiry risk, and always also in total."""
     sums = [
         total("remaining_units").alias("remaining_units"),
         money_total("inventory_value").alias("inventory_value"),

@@ -52,9 +52,11 @@ def deplete_by_date(lots: DataFrame, inventory: DataFrame) -> DataFrame:
     treats them as one receipt, and each lot then takes its slice of that receipt's draws.
     """
     receipt = [*PAIR, "receipt_day"]
-    dated = lots.selectExpr(
-        "lot_id", LINE_NO, *PAIR, "unix_date(receipt_date) AS receipt_day", "expiry_date", "received_units"
-    ).dropna(subset=receipt)
+    dated = (
+        lots.withColumn("receipt_day", F.unix_date("receipt_date"))
+        .select("lot_id", LINE_NO, *receipt, "expiry_date", "received_units")
+        .dropna(subset=receipt)
+    )
     sliced, sales = together(
         lots.sparkSession,
         lambda: running_totals(dated, receipt, [LINE_NO], {"slice_end": F.col("received_units")}),
@@ -79,6 +81,7 @@ def deplete_by_date(lots: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def dated_lot_depletion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deplete lots day by day, so that no sale draws on a lot not yet received or already expired."""
+    """Deplete lots day by day, so that no sale draws on a lot not yet received or expired."""
     data = Dataset(spark, data_dir)
-    return deplete_by_date(number_lots(received_lots(data.shipments, data.products)), data.inventory)
+    lots = number_lots(received_lots(data.shipments, data.products))
+    return deplete_by_date(lots, data.inventory)

@@ -29,9 +29,8 @@ def pick_order(lot_counts: DataFrame) -> DataFrame:
         ["expiry_date", *by_receipt],
         {"pick_rank": F.lit(1), "units_so_far": F.col("remaining_units")},
     )
-    return ranked.selectExpr(
-        *_LISTED, "days_left", "pick_rank", "fifo_rank", "units_so_far - remaining_units AS units_ahead"
-    )
+    units_ahead = F.expr("units_so_far - remaining_units AS units_ahead")
+    return ranked.select(*_LISTED, "days_left", "pick_rank", "fifo_rank", units_ahead)
 
 
 def fefo_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,9 @@ def project_waste(aged_lots: DataFrame, stock_days: DataFrame) -> DataFrame:
         .join(demand, PAIR, "left")
         .withColumn("excess", excess)
         .withColumn("wasted_so_far", F.max("excess").over(dates))
-        .select(*PAIR, "expiry_date", "days_left", "remaining_units", "unit_cost", waste.alias("waste_units"))
+        .withColumn("waste_units", waste)
         .withColumn("waste_value", F.expr("waste_units * unit_cost").cast(TOTAL))
-        .drop("unit_cost")
+        .select(*PAIR, "expiry_date", "days_left", "remaining_units", "waste_units", "waste_value")
     )
 
 

@@ -30,7 +30,7 @@ def predict_probability(
     if positives in (0, rows):
         return scoring.withColumn(name, F.lit((positives + 1) / (rows + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(
         labelCol=label,
         regParam=PRIOR_PRECISION / rows,

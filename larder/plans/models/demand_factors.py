@@ -68,13 +68,14 @@ def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[Dat
     one row. The five small factors are then balanced on the per-context sums alone.
     """
     spark = cells.sparkSession
-    numbered = contexts.select(CONTEXT).append_column("context", [np.arange(len(contexts), dtype="i4")])
+    numbers = np.arange(len(contexts), dtype=np.int32)
+    numbered = contexts.select(CONTEXT).append_column("context", [numbers])
     products = checkpoint(
         cells.join(F.broadcast(spark.createDataFrame(numbered)), CONTEXT)
         .groupBy("product")
         .agg(F.expr("sort_array(collect_list(struct(context, lines, units))) AS cells"))
     )
-    codes = [contexts[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in CONTEXT]
+    codes = [np.unique(contexts[name].to_numpy(), return_inverse=True)[1] for name in CONTEXT]
     actual = [np.bincount(code, contexts["units"].to_numpy()) for code in codes]
     multipliers = np.ones((len(CONTEXT), len(contexts)))
     factors = range(len(CONTEXT))
@@ -84,8 +85,8 @@ def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[Dat
         return products.selectExpr(
             "product",
             "cells",
-            "aggregate(cells, 0L, (so_far, cell) -> so_far + cell.units)"
-            f" / aggregate(cells, 0D, (so_far, cell) -> so_far + cell.lines * {weights}[cell.context])"
+            "aggregate(cells, 0L, (sum, cell) -> sum + cell.units)"
+            f" / aggregate(cells, 0D, (sum, cell) -> sum + cell.lines * {weights}[cell.context])"
             " AS product_multiplier",
         ).selectExpr("product", "product_multiplier", "inline(cells)")
 
@@ -96,8 +97,9 @@ def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[Dat
         return max(np.abs(1 / correction(factor, exposure) - 1).max() for factor in factors)
 
     for passes in range(1, MAX_PASSES + 1):
-        sums = fit_products().groupBy("context").agg(F.expr("sum(lines * product_multiplier) AS sum"))
-        exposure = sums.toArrow().sort_by("context")["sum"].to_numpy()
+        weighted_lines = F.expr("sum(lines * product_multiplier) AS exposure")
+        sums = fit_products().groupBy("context").agg(weighted_lines)
+        exposure = sums.toArrow().sort_by("context")["exposure"].to_numpy()
         if misfit(exposure) < TOLERANCE:
             break
         for _ in range(MAX_PASSES):
@@ -116,7 +118,8 @@ def _fit_with_joins(cells: DataFrame) -> tuple[DataFrame, int]:
     fitted = cells.withColumns({f"{factor}_multiplier": F.lit(1.0) for factor in FACTORS})
     for passes in range(1, MAX_PASSES + 1):
         for factor in FACTORS:
-            corrections = fitted.groupBy(factor).agg(F.expr(f"sum(units) / sum({_FITTED}) AS correction"))
+            correction = F.expr(f"sum(units) / sum({_FITTED}) AS correction")
+            corrections = fitted.groupBy(factor).agg(correction)
             corrected = F.expr(f"{factor}_multiplier * correction")
             fitted = checkpoint(
                 fitted.join(lookup_table(corrections), factor)
@@ -174,9 +177,12 @@ def fit_factors(cells: DataFrame, max_shared_contexts: int = MAX_SHARED_CONTEXTS
     )
 
 
-def demand_factor_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def demand_factor_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate product, store type, region, month, weekend and promotion factors from sales."""
     data = Dataset(spark, data_dir)
     fit = fit_factors(demand_cells(data.sales, data.products, data.stores))
-    Output(spark, "demand_factor_fit", output_dir).report(passes=fit.passes, converged=fit.converged)
+    output = Output(spark, "demand_factor_fit", output_dir)
+    output.report(passes=fit.passes, converged=fit.converged)
     return fit.levels

@@ -73,7 +73,8 @@ def _forecast_from(
 
     def forecast(half_life: int, decay: float) -> Column:
         level = F.col(f"faded_{half_life}") * (1 - decay) / (1 - F.pow(decay, "days_listed"))
-        return F.round(level * seasonal_days / (1 + odds_delisted), 3).alias(f"forecast_{half_life}")
+        units = level * seasonal_days / (1 + odds_delisted)
+        return F.round(units, 3).alias(f"forecast_{half_life}")
 
     return products.select("*", F.posexplode("weeks").alias("week", "actual_units")).select(
         "product_id",
@@ -85,7 +86,7 @@ def _forecast_from(
 
 
 def absolute_errors(weeks: DataFrame, columns: Sequence[str]) -> list[float]:
-    """For each of the columns, its absolute difference from ``actual_units`` summed over all rows."""
+    """For each column, its absolute difference from ``actual_units`` summed over all rows."""
     sums = (f"round(nvl(sum(abs({column} - actual_units)), 0), 3)" for column in columns)
     return list(weeks.selectExpr(*sums).first())
 

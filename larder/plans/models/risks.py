@@ -31,7 +31,7 @@ SHIPMENT_FEATURES = {
 # What is known of a pair at the end of a stock day.
 STOCK_FEATURES = {
     "cover_band": "string(cover_band)",
-    "cover_and_trend": "concat(cover_band, ' ', floor(2 * log2(mean_stock + 1) - 2 * log2(stock + 1)))",
+    "cover_and_trend": "concat(cover_band, ' ', floor(2 * log2((mean_stock + 1) / (stock + 1D))))",
     "short_today": "double(is_short)",
     "short_lately": "short_lately",
     "short_ever": "4 * sqrt(short_ever)",
@@ -47,7 +47,8 @@ def predict_late_deliveries(
 ) -> DataFrame:
     """``late_probability`` of the loads shipped in the holdout, learned from earlier deliveries."""
     examples = checkpoint(
-        shipments.where("actual_delivery_date >= shipment_date AND expected_delivery_date IS NOT NULL")
+        shipments.where("actual_delivery_date >= shipment_date")
+        .where("expected_delivery_date IS NOT NULL")
         .join(suppliers, "supplier_id", "left")
         .join(warehouses, "warehouse_id", "left")
         .withColumn("lane", lane("supplier_region", "region"))
@@ -79,7 +80,7 @@ def predict_stockouts(stock_days: DataFrame, holdout_start: date = HOLDOUT_START
     days = Window.partitionBy(*PAIR).orderBy(F.unix_date("date"))
     fortnight, ahead = days.rangeBetween(-13, 0), days.rangeBetween(1, STOCKOUT_HORIZON_DAYS)
     history = stock_days.selectExpr(
-        *PAIR, "date", "closing_stock AS stock", "demand_units", "int(stockout_units > 0) AS is_short"
+        "*", "closing_stock AS stock", "int(stockout_units > 0) AS is_short"
     ).withColumns(
         {
             "mean_demand": F.avg("demand_units").over(fortnight),

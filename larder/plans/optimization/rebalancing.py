@@ -1,4 +1,4 @@
-"""Moving stock from warehouses above their target to those below it, where that pays the freight."""
+"""Moving stock from warehouses above their target to those below it, where it pays the freight."""
 
 from collections.abc import Sequence
 
@@ -38,12 +38,14 @@ def _offers(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     return (
         balances.join(lookup_table(room), "warehouse_id")
         .withColumn("gives", F.expr("stock_units > target_units"))
-        .withColumn("units", F.expr("if(gives, stock_units - target_units, floor(need * admitted))"))
+        .selectExpr("*", "if(gives, stock_units - target_units, floor(need * admitted)) AS units")
         .where("units > 0")
     )
 
 
-def match_transfers(positions: DataFrame, warehouses: DataFrame, within: Sequence[str]) -> DataFrame:
+def match_transfers(
+    positions: DataFrame, warehouses: DataFrame, within: Sequence[str]
+) -> DataFrame:
     """The transfers that save more than their freight, among pairs that agree in ``within``.
 
     Spare units are laid along one line and needed units along another, largest first. Each stretch
@@ -56,7 +58,7 @@ def match_transfers(positions: DataFrame, warehouses: DataFrame, within: Sequenc
         F.sum(F.when(side, F.col("units"))).over(largest_first)
         for side in (F.col("gives"), ~F.col("gives"))
     )
-    party = F.struct("warehouse_id", "region", "curve", "position", F.expr("until - units AS since"))
+    party = F.expr("struct(warehouse_id, region, curve, position, until - units AS since)")
     backwards = market.orderBy(F.desc("until"))
     stretches = (
         _offers(positions, warehouses)
@@ -127,14 +129,15 @@ def stock_plan(targets: DataFrame, transfers: DataFrame) -> DataFrame:
     now = F.expr("stock_units + on_order_units")
     moved = now + F.expr("transfer_in_units - transfer_out_units")
     bought = F.greatest(moved, "target_units")
+    freight = F.col("freight_cost")
     return (
         _with_movements(targets, transfers)
         .withColumns(
             {
                 "purchase_units": bought - moved,
                 "expected_cost_now": expected_cost("curve", now),
-                "expected_cost_after_transfers": expected_cost("curve", moved) + F.col("freight_cost"),
-                "expected_cost_after_purchases": expected_cost("curve", bought) + F.col("freight_cost"),
+                "expected_cost_after_transfers": expected_cost("curve", moved) + freight,
+                "expected_cost_after_purchases": expected_cost("curve", bought) + freight,
             }
         )
         .drop("curve")

@@ -1,6 +1,6 @@
 """Stock targets that minimise the expected cost of running short and of holding too much.
 
-A pair's stock has to last until an order placed at the next review arrives. Demand over that horizon
+A pair's stock must last until an order placed at the next review arrives. Demand over that horizon
 is taken to be logistic, with the mean and variance on record, which gives both the expected cost of
 a stock level and the best level in closed form. Where a warehouse's best levels do not fit into it,
 space is given a price, raised until they do.
@@ -25,7 +25,7 @@ SPACE_PRICES = (0.0, *(0.01 * 1.5**step for step in range(40)), 1e11)
 
 @dataclass(frozen=True)
 class CostModel:
-    """The review period, the yearly cost of holding stock, and how old a count may be to be used."""
+    """The review period, the yearly cost of holding stock, and how old a usable count may be."""
 
     review_days: int = 7
     annual_holding_rate: float = 0.25

@@ -12,7 +12,7 @@ from larder.sources import Dataset
 
 
 def value_counts(*frames: DataFrame) -> DataFrame:
-    """For every text column of the frames, its non-null values ranked by how many rows hold them."""
+    """For every column of the frames, its non-null texts ranked by how many rows hold them."""
     counts = (
         union_all(frame.unpivot([], frame.columns, "distribution", "value") for frame in frames)
         .where("value IS NOT NULL")
@@ -31,4 +31,4 @@ def value_distributions(spark: SparkSession, data_dir: str, top_suppliers: int =
         read_catalog(data).select("category"),
         read_repaired_orders(data).select("order_status", "supplier_id"),
     )
-    return counts.where((F.col("distribution") != "supplier_id") | (F.col("position") <= top_suppliers))
+    return counts.where(f"distribution <> 'supplier_id' OR position <= {top_suppliers}")

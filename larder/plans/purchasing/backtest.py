@@ -36,7 +36,7 @@ def backtest_policy(
         histories.where("demand_units > 0")
         .join(choices.select("warehouse_id", "lead_time_days"), "warehouse_id")
         .withColumns(stock_levels(policy))
-        .withColumn("opening_stock", opening_stock(F.col("demand_units"), F.col("days"), stock))
+        .withColumn("opening_stock", opening_stock("demand_units", "days", stock))
         .drop("safety_stock", "reorder_point")
     )
     return replay_reorders(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.choices import first_match
 from larder.functions.numbers import clamp, money_total, total
 from larder.operators.cleaning import first_lines
 from larder.operators.frames import day_of
@@ -54,11 +53,12 @@ def summarise_orders(orders: DataFrame) -> DataFrame:
 def receipt_shortfalls(orders: DataFrame, inventory: DataFrame, suppliers: DataFrame) -> DataFrame:
     """What each order should have received by the last stock day, and how far it falls short.
 
-    The reported status is ignored: an order is due by its dates, at the fill of its supplier's tier.
+    The reported status is ignored: an order is due by its dates, at its supplier tier's fill.
     """
     today = day_of(inventory, F.max("date"))
     is_due = F.col("expected_delivery_date") <= today
-    status = first_match([(is_due, "Received"), (F.col("order_date") <= today, "In Transit")], "Pending")
+    is_placed = F.col("order_date") <= today
+    status = F.when(is_due, "Received").when(is_placed, "In Transit").otherwise("Pending")
     filled = F.bround(F.col("ordered_quantity") * by_tier(lambda tier: tier.fill)).cast(BIGINT)
     expected = F.when(is_due, filled).otherwise(0)
     return (

@@ -36,7 +36,7 @@ ORDER_RULES = (
 def stock_levels(policy: ReorderPolicy) -> dict[str, Column]:
     """The policy's levels for a row with ``demand_units`` over ``days`` and ``lead_time_days``.
 
-    Stock below ``trigger_level`` is topped up to ``target_level``, by at most ``max_order``. Periods
+    Stock below ``trigger_level`` is raised to ``target_level``, by at most ``max_order``. Periods
     are counted in hundredths of a day, and mean demand is never formed, so all levels are exact.
     """
     lead, demand, per = F.col("lead_time_days"), widened("demand_units"), F.col("days") * 100
@@ -139,11 +139,13 @@ def plan_orders_trailing(
     """
     records = _usable_records(inventory)
     on_review_day = _is_review_day(day_of(records, F.min("date")), policy)
-    recent = Window.partitionBy(*PAIR).orderBy(F.unix_date("date")).rangeBetween(1 - trailing_days, 0)
+    days = Window.partitionBy(*PAIR).orderBy(F.unix_date("date"))
+    recent = days.rangeBetween(1 - trailing_days, 0)
     demand = (
         records.groupBy(*PAIR, "date")
         .agg(total("demand_units").alias("units"), F.count("*").alias("records"))
-        .withColumns({"demand_units": F.sum("units").over(recent), "days": F.sum("records").over(recent)})
+        .withColumn("demand_units", F.sum("units").over(recent))
+        .withColumn("days", F.sum("records").over(recent))
         .where(on_review_day)
     )
     reviews = (

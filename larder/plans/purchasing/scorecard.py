@@ -15,7 +15,7 @@ from larder.sources import Dataset
 def lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Mean and exact 90th percentile of the days from order to delivery, per shipping supplier.
 
-    Both come from a histogram of days, so the busiest supplier's shipments are never sorted together.
+    Both come from a histogram of days, so a busy supplier's shipments are never sorted together.
     Shipments are counted per order and day before the join, so no order is a hot key in it.
     """
     histogram = (
@@ -101,4 +101,5 @@ def supplier_tier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lead time, fill, punctuality, damage and freight for every supplier."""
     data = Dataset(spark, data_dir)
-    return score_suppliers(data.suppliers, read_repaired_orders(data), read_measured_shipments(data))
+    orders, shipments = read_repaired_orders(data), read_measured_shipments(data)
+    return score_suppliers(data.suppliers, orders, shipments)

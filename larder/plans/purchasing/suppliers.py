@@ -26,10 +26,10 @@ def assign_tiers(suppliers: DataFrame) -> DataFrame:
     ranked = number_rows(suppliers, [F.desc("supplier_rating"), "supplier_id"], "position")
     count = ranked.count()
     percents = accumulate(tier.percent_of_suppliers for tier in TIERS.values())
-    tier = first_match(
-        (F.col("position") <= count * percent // 100, name) for name, percent in zip(TIERS, percents)
+    limits = (F.col("position") <= count * percent // 100 for percent in percents)
+    return ranked.withColumnRenamed("performance_tier", "previous_tier").withColumn(
+        "performance_tier", first_match(zip(limits, TIERS))
     )
-    return ranked.withColumns({"previous_tier": F.col("performance_tier"), "performance_tier": tier})
 
 
 def eligible_suppliers(suppliers: DataFrame) -> DataFrame:
@@ -78,15 +78,17 @@ def draw_suppliers(
     """For each order, one of its warehouse's candidate suppliers, drawn in proportion to rating."""
     listed = [LINE_NO, "po_id", "warehouse_id"]
     requests = orders.select(*listed).join(_located(warehouses), "warehouse_id")
-    hundredths = F.col("rating") * 100
+    candidates = eligible_suppliers(suppliers)
     return (
-        draw_candidate(requests, LINE_NO, eligible_suppliers(suppliers), "supplier_id", seed, hundredths)
+        draw_candidate(requests, LINE_NO, candidates, "supplier_id", seed, F.col("rating") * 100)
         .where("candidates > 0")
         .selectExpr(*listed, "supplier_id AS drawn_supplier_id", "candidates")
     )
 
 
-def supplier_tiering(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def supplier_tiering(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the supplier master with tiers by rating, in shares of 20, 30, 35 and 15 percent."""
     tiered = assign_tiers(Dataset(spark, data_dir).suppliers)
     output = Output(spark, "supplier_tiering", output_dir)
@@ -97,12 +99,14 @@ def supplier_tiering(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def supplier_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the best-rated supplier and its lead time for each warehouse, preferring its region."""
+    """Choose each warehouse's best-rated supplier and its lead time, preferring its region."""
     data = Dataset(spark, data_dir)
     return best_suppliers(data.suppliers, data.warehouses)
 
 
-def weighted_supplier_draw(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def weighted_supplier_draw(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Spread purchase orders over regional suppliers at random, in proportion to their ratings."""
     data = Dataset(spark, data_dir)
     return draw_suppliers(data.orders, data.suppliers, data.warehouses, seed)

@@ -81,14 +81,14 @@ def sample_assortments(
     )
 
     least, most = (whole_quotient(F.col("products") * p, F.lit(100)) for p in ASSORTMENT_PERCENT)
-    choices = F.col("max_size") - F.col("min_size") + 1
+    extra = random_below(F.expr("max_size - min_size + 1"), seed, "size", "store_id")
     sizes = lookup_table(
         shuffled.groupBy("store_id")
         .agg(F.count("*").alias("products"))
         .join(stores.select("store_id"), "store_id")
         .withColumn("min_size", F.greatest(least, F.lit(1)))
         .withColumn("max_size", F.greatest(most, "min_size"))
-        .withColumn("sample_size", F.col("min_size") + random_below(choices, seed, "size", "store_id"))
+        .withColumn("sample_size", F.col("min_size") + extra)
     )
     return (
         shuffled.join(sizes, "store_id")
@@ -105,7 +105,7 @@ def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sales line with the demand expected from product, store, season and promotion."""
+    """Compare each sales line with the demand that product, store, season and promotion imply."""
     data = Dataset(spark, data_dir)
     sales = data.fact(SALES, reread=[*_LINE, "promotion_flag"])
     return compare_with_expected(sales, data.products, data.stores)

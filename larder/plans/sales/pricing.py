@@ -37,11 +37,12 @@ def uplift_per_product(sales: DataFrame, products: DataFrame) -> DataFrame:
         "regular_units": total(F.when(~promoted, quantity)),
     }
     discount = money_total(F.when(promoted, F.col("gross_sales") - F.col("revenue")))
-    uplift = fraction("promoted_units", "promoted_lines") / fraction("regular_units", "regular_lines")
+    uplift = fraction("promoted_units", "promoted_lines")
+    uplift /= fraction("regular_units", "regular_lines")
     return (
         sales.where("quantity_sold > 0 AND promotion_flag IN (0, 1)")
         .groupBy("product_id")
-        .agg(*(value.alias(name) for name, value in counts.items()), discount.alias("discount_given"))
+        .agg(*(counts[name].alias(name) for name in counts), discount.alias("discount_given"))
         .join(products.select("product_id"), "product_id")
         .select("product_id", *counts, uplift.alias("uplift"), "discount_given")
     )

@@ -12,7 +12,7 @@ from larder.runtime import checkpoint
 from larder.schema import TOTAL
 from larder.sources import Dataset
 
-# A product is in the first class for which the products ahead of it hold under this revenue percent.
+# A product is in the first class whose percent of revenue the products ahead of it do not reach.
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
@@ -56,7 +56,8 @@ def rank_within_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     earners = checkpoint(
         product_totals(sales, products)
         .where("revenue > 0")
-        .select("product_id", F.struct("category").alias("ladder"), "revenue", margin.alias("margin"))
+        .withColumns({"ladder": F.struct("category"), "margin": margin})
+        .select("product_id", "ladder", "revenue", "margin")
     )
     steps = earners.groupBy("ladder", "revenue").agg(
         F.count("*").alias("tied"), F.sum("revenue").alias("step_revenue")

@@ -11,7 +11,7 @@ from larder.sources import Dataset
 
 
 def _calendar_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Revenue per calendar day, in one partition: there is at most a row per day of the calendar."""
+    """Revenue per calendar day. It has no more rows than the calendar, so one partition will do."""
     daily = sales.groupBy("date_id").agg(F.sum("revenue").cast(TOTAL).alias("revenue"))
     return daily.join(calendar, "date_id").repartition(1)
 

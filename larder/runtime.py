@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import partial
 from threading import Lock
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -66,16 +67,17 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a session on a single machine falls back to a temporary folder without that setting.
     """
     context = spark.sparkContext
     with _folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise LarderError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="larder-")
-        if not context.getCheckpointDir():
+        if not in_use or urlsplit(folder).path not in in_use:
             context.setCheckpointDir(folder)
     return folder
 

@@ -65,7 +65,8 @@ class Dataset:
         """The stored fact table of a feed. Fails if it is absent or half written."""
         path = self._processed_path(feed)
         if path is None:
-            raise MissingInputError(f"missing inputs in {self.processed_dir}: {feed.processed_name}")
+            missing = feed.processed_name
+            raise MissingInputError(f"missing inputs in {self.processed_dir}: {missing}")
         return read_table(self.spark, path, feed.processed)
 
     def fact(self, feed: Feed, reread: Sequence[str] = (), prefer_raw: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.runtime import scratch_folder
 from larder.sources.storage import Storage, join
-from larder.sources.tables import CSV_DIALECT, write_csv
+from larder.sources.tables import CSV_DIALECT
 
 log = logging.getLogger("larder")
 
@@ -30,8 +30,8 @@ class Output:
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
     def overwrite_csv(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a folder of CSV files with a header, and return its rows as they are read back."""
-        write_csv(rows, self.path(table))
+        """Replace a folder of CSV files with a header, and return its rows as read back."""
+        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(table))
         return self.spark.read.schema(rows.schema).options(**CSV_DIALECT).csv(self.path(table))
 
     def report(self, **figures: object) -> None:

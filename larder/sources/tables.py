@@ -1,4 +1,4 @@
-"""Reading Parquet and CSV tables with a declared schema, and writing CSV that loses nothing."""
+"""Reading Parquet, CSV and JSON files with a declared schema."""
 
 from collections.abc import Iterable, Sequence
 
@@ -95,8 +95,3 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     # Spark reports names as they stand in a URI, where a plus sign is not an escaped space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return files.select(name.alias("file_name"), F.col("value").alias("body"))
-
-
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files with a header, in the dialect that ``read_table`` reads."""
-    frame.write.mode("overwrite").options(**CSV_DIALECT).csv(str(path))

@@ -45,7 +45,8 @@ class Arrivals:
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The feed's lines as a typed stream."""
         reader = spark.readStream.format(self.file_format).schema(ddl(feed.raw.columns))
-        reader = reader.option("recursiveFileLookup", "true")
+        # By default Spark would pass over a file that is a week older than the newest one.
+        reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
         if self.file_format == "csv":
             reader = reader.options(**CSV_DIALECT)
         if self.files_per_batch:
@@ -66,7 +67,7 @@ class Arrivals:
     def follow(
         self, changes: DataFrame, output: Output, store: Callable[[DataFrame, int], object]
     ) -> None:
-        """Hand each batch of changed rows to ``store``, which must tolerate a replay of the last."""
+        """Hand each batch of rows to ``store``, which must tolerate a replay of the last one."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             store(batch, batch_id)

@@ -14,7 +14,7 @@ from larder.streaming.upserts import CHANGE, UpsertTable, merge_by_key
 def stock_positions(lines: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
     """Each pair's latest count, with an ``alert`` if it is out or will not last to the next review.
 
-    A later line for the same day is a correction and applies; a late line for an older day does not.
+    A later line for the same day corrects the count; a late line for an older day does not.
     """
     count = F.struct(LINE_NO, "date", "closing_stock", "demand_units")
     positions = merge_by_key(

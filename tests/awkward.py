@@ -12,7 +12,7 @@ from larder import schema
 from larder.functions.parsing import MISSING_MARKERS
 from tests.support import write_tables
 
-PRODUCT_IDS = ["P1", "P10", "P2", "p2", "P007", "Pé", "P￮", "P😀", "NA"]
+PRODUCT_IDS = ["P1", "P10", "P2", "p2", "P007", "Pé", "P\uffee", "P😀", "NA"]
 STORE_IDS = [f"T{number}" for number in range(9)]
 SUPPLIER_IDS = [f"S{number}" for number in range(11)]
 WAREHOUSE_IDS = ["W1", "W2", "W10", "w1"]
@@ -132,22 +132,23 @@ def _feed(random: Random, feed: schema.Feed, lines: int) -> list[dict]:
 def _catalog_product(random: Random) -> dict:
     code = random.randrange(150)
     options = {
-        "code": [str(code), str(code), code, f" {code} ", f"00{code}", f"{code} a", " ", None],
-        "product_name": ["Tea", " Green  tea\r\n", "Café\t清香", "Soap", " ", "", None],
-        "brands": ["Acme", " Acme,\nOther ", " ", None],
+        "code": [str(code), str(code), code, f"\u00a0{code} ", f"00{code}", f"{code} a", " ", None],
+        "product_name": ["Tea", " Green\u00a0\u00a0tea\r\n", "Café\t清香", "Soap", "\u2003", "", None],
+        "brands": ["Acme", " Acme,\nOther ", "\u00a0", None],
         "categories": [
-            "Steak sauces", "HAIR  CARE", "Dishwashers", "thé, teaé, _soap", "Plant drinks,Tea",
+            "Steak sauces", "HAIR\u00a0 CARE", "Dishwashers", "thé, teaé, _soap", "Plant drinks,Tea",
             "Breakfast  cereals", "soap2 chips", "Groceries", "", None,
         ],
         "countries": ["Here", " ", None],
         "quantity": [
-            "450g", "450 g", "6 x 325 ml", "1,5 KG", "85 g (0,085 kg)", "-2.675 l", "kg", "3.",
+            "450g", "450 g", "6 x 325 ml", "1,5\u00a0KG", "85 g (0,085 kg)", "-2.675 l", "kg", "3.",
             "33 cl", "५ mg", "99999999999 mg", "1 gé", "", None,
         ],
         "packaging": ["Jar,\tLid", None],
         "nutriments": [{"sugars_100g": 9.5}],
     }
-    return {name: random.choice(values) for name, values in options.items() if random.random() < 0.95}
+    present = [name for name in options if random.random() < 0.95]
+    return {name: random.choice(options[name]) for name in present}
 
 
 def _body(random: Random, document: dict, damage_rate: float) -> str | None:
@@ -174,7 +175,8 @@ def _responses(random: Random) -> dict[str, list[dict]]:
 
     series = []
     for number in range(24):
-        values = random.choice([["0.1"], ["1.5", " -2e1 ", "7", 8.25, ".", "NaN", "7d", "1e999", None]])
+        varying = ["1.5", " -2e1 ", "7", 8.25, ".", "NaN", "7d", "1e999", None]
+        values = random.choice([["0.1"], varying])
         days = [str(date(2025, 9, 1) + timedelta(random.randrange(360))) for _ in range(70)]
         observations = [
             {"date": day, "value": random.choice(values)}

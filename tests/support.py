@@ -106,7 +106,9 @@ def _same_value(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool = False) -> None:
+def assert_same_table(
+    actual: DataFrame, expected: DataFrame | pa.Table, ordered: bool = False
+) -> None:
     """Check names, types and rows. Doubles may differ in their last digits."""
     tables = [actual.toArrow(), expected if isinstance(expected, pa.Table) else expected.toArrow()]
     got_columns, wanted_columns = ([(field.name, field.type) for field in t.schema] for t in tables)
@@ -126,7 +128,7 @@ def assert_as_defined(actual: DataFrame, name: str, data_dir: str) -> None:
 
 
 def assert_near_expected(counts: Mapping[object, int], expected: Mapping[object, float]) -> None:
-    """Check that random counts are within five standard deviations, and nothing impossible occurs."""
+    """Check that random counts are within five standard deviations, and none is impossible."""
     assert all(expected.get(key) for key in counts)
     for key, mean in expected.items():
         assert abs(counts.get(key, 0) - mean) <= 5 * math.sqrt(mean) + 3, key

@@ -3,8 +3,6 @@
 import json
 from datetime import date
 
-import pytest
-
 from larder.plans import catalog
 from larder.plans.economy import series_ingest
 from larder.schema import PRODUCTS
@@ -104,7 +102,10 @@ def test_series_are_stored_by_date_and_silent_ones_are_reported(spark, tmp_path)
         observations = [{"date": day, "value": "1"} for day in days]
         return {"series_id": series_id, "body": json.dumps({"observations": observations})}
 
-    responses = [response("A", "2021-03-01", "2020-01-01", "2020-01-01"), response("B", "2019-12-31")]
+    responses = [
+        response("A", "2021-03-01", "2020-01-01", "2020-01-01"),
+        response("B", "2019-12-31"),
+    ]
     data_dir, out = write_tables(tmp_path / "data", series_responses=responses), tmp_path / "out"
     assert series_ingest(spark, data_dir, out).count() == 3
     days = [row["date"] for row in rows_of(stored(spark, out, "series/series_id=A"))]

@@ -1,8 +1,8 @@
 """The command line."""
 
+import shutil
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
 from larder.cli import build_parser, main
@@ -20,18 +20,20 @@ def test_help_lists_every_job():
 def test_options_take_the_types_of_the_jobs_parameters():
     arguments = "series_ingest --data-dir here --since 2024-05-06 --no-folder-per-series"
     options = build_parser().parse_args(arguments.split())
-    assert (options.since, options.folder_per_series, options.output_dir) == (date(2024, 5, 6), False, None)
+    assert options.since == date(2024, 5, 6)
+    assert options.folder_per_series is False and options.output_dir is None
 
 
 def test_a_report_is_shown_and_saved(spark, sample, tmp_path, capsys):
-    assert main(["top_products", "--data-dir", sample, "--count", "3", "--save", f"{tmp_path}/top"]) == 0
+    options = ["--data-dir", sample, "--count", "3", "--save", f"{tmp_path}/top"]
+    assert main(["top_products", *options]) == 0
     assert "product_name" in capsys.readouterr().out
     assert stored(spark, tmp_path, "top").count() == 3
 
 
 def test_a_stream_is_run(spark, awkward, tmp_path):
     (tmp_path / "fact_inventory").mkdir()
-    pq.write_table(pq.read_table(f"{awkward}/fact_inventory.parquet"), tmp_path / "fact_inventory/a.parquet")
+    shutil.copy(f"{awkward}/fact_inventory.parquet", tmp_path / "fact_inventory")
     folders = ["--landing-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"]
     assert main(["live_stock_positions", *folders, "--save", f"{tmp_path}/now", "--show", "0"]) == 0
     assert_as_defined(stored(spark, tmp_path, "now"), "live_stock_positions", awkward)

@@ -1,5 +1,7 @@
 """Every job that SQL can state returns exactly the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from larder.definitions import LIBRARY, sql_definition
@@ -18,19 +20,34 @@ ORDERED = {
     "bottom_products",
 }
 
-REFUSE_EMPTY_INPUT = {"star_schema_publish", "sales_validation", "reorder_plan", "shipment_performance"}
+REFUSE_EMPTY = {"star_schema_publish", "sales_validation", "reorder_plan", "shipment_performance"}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    if tables == "empty" and name in REFUSE_EMPTY_INPUT:
+def compare(spark, data_dir, tables, name):
+    if tables == "empty" and name in REFUSE_EMPTY:
         with pytest.raises(DataGateError):
             JOBS[name](spark, data_dir)
-        return
-    expected = run_sql(sql_definition(name), data_dir)
-    assert_same_table(JOBS[name](spark, data_dir), expected, ordered=name in ORDERED)
+    else:
+        expected = run_sql(sql_definition(name), data_dir)
+        assert_same_table(JOBS[name](spark, data_dir), expected, ordered=name in ORDERED)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started four at a time: on small tables a job mostly waits."""
+    threads, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if "comparisons" in test.fixturenames:
+            case = test.callspec.params["tables"], test.callspec.params["name"]
+            started[case] = threads.submit(compare, spark, request.getfixturevalue(case[0]), *case)
+    yield started
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_definition(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize(

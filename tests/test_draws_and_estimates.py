@@ -28,7 +28,8 @@ def data_dir(request):
 
 
 def regional_or_all(regions, region):
-    return [key for key, own in regions.items() if own is not None and own == region] or list(regions)
+    regional = [key for key, own in regions.items() if own is not None and own == region]
+    return regional or list(regions)
 
 
 def test_stores_are_spread_evenly_over_their_candidate_warehouses(spark, data_dir, tmp_path):
@@ -45,7 +46,8 @@ def test_stores_are_spread_evenly_over_their_candidate_warehouses(spark, data_di
         assert same_region == (stores[store] is not None and stores[store] in warehouses.values())
         expected.update(dict.fromkeys(candidates, 1 / count))
     assert_near_expected(Counter(row[1] for row in assigned), expected)
-    assert tuples_of(stored(spark, tmp_path, "store_warehouse_mapping")) == [row[:2] for row in assigned]
+    mapping = stored(spark, tmp_path, "store_warehouse_mapping")
+    assert tuples_of(mapping) == [row[:2] for row in assigned]
 
 
 def test_suppliers_are_drawn_in_proportion_to_their_ratings(spark, data_dir):
@@ -73,11 +75,12 @@ def test_dispatched_orders_go_to_a_store_of_their_warehouse_region(spark, data_d
     plan = logistics.order_dispatch(spark, data_dir, tmp_path)
     assert_as_defined(plan.drop("store_id"), "dispatch_outcomes", data_dir)
     rows = rows_of(plan)
-    assert +Counter(report_of(tmp_path, "order_dispatch")) == Counter(row["outcome"] for row in rows)
+    assert Counter(report_of(tmp_path, "order_dispatch")) == Counter(row["outcome"] for row in rows)
 
     data = Dataset(spark, data_dir)
     stores = dict(tuples_of(data.stores, "store_id", "region"))
-    regions = dict(tuples_of(data.orders.join(data.warehouses, "warehouse_id"), "line_no", "region"))
+    located = data.orders.join(data.warehouses, "warehouse_id")
+    regions = dict(tuples_of(located, "line_no", "region"))
     expected = Counter()
     for row in rows:
         is_dispatched = row["outcome"] == "dispatched"
@@ -88,7 +91,7 @@ def test_dispatched_orders_go_to_a_store_of_their_warehouse_region(spark, data_d
 
 
 def test_assortments_are_fair_samples_of_each_stores_products(spark, data_dir):
-    carried = {row["store_id"]: row["product_ids"] for row in defined_rows("store_assortments", data_dir)}
+    carried = dict(row.values() for row in defined_rows("store_assortments", data_dir))
     samples = tuples_of(sales.assortment_sample(spark, data_dir))
     assert [row[0] for row in samples] == sorted(carried)
 
@@ -127,12 +130,14 @@ def test_store_reach_is_close_for_large_counts_and_ignores_resends(spark):
     reach = store_reach(lines, products).drop("sales_lines")
     assert [row[-1] for row in tuples_of(reach)] == pytest.approx([60_000, 6000, 60_000], rel=0.05)
 
-    resent = lines.union(lines.where("hash(store_id) > 0")).repartition(3).sortWithinPartitions(F.hash("store_id"))
+    resent = lines.union(lines.where("hash(store_id) > 0"))
+    resent = resent.repartition(3).sortWithinPartitions(F.hash("store_id"))
     assert_same_table(store_reach(resent, products).drop("sales_lines"), reach)
 
 
 def assert_percentiles(row, values):
-    assert (row["sales_lines"], row["min_revenue"], row["max_revenue"]) == (len(values), values[0], values[-1])
+    assert row["sales_lines"] == len(values)
+    assert (row["min_revenue"], row["max_revenue"]) == (values[0], values[-1])
     for name, share in PERCENTILES.items():
         below, up_to = bisect_left(values, row[name]), bisect_right(values, row[name])
         assert below < up_to

@@ -22,7 +22,7 @@ from larder.schema import FEEDS, ORDERS, SALES
 from larder.sources import Dataset, Output, Releases
 from tests.support import assert_as_defined, report_of, tuples_of, write_tables
 
-KEYS = {"date_id": 20250101, "product_id": "P", "store_id": "T", "supplier_id": "S", "warehouse_id": "W"}
+KEYS = dict(date_id=20250101, product_id="P", store_id="T", supplier_id="S", warehouse_id="W")
 
 SMALL_CHAIN = {
     **dict.fromkeys(["dim_product", "dim_store", "dim_supplier", "dim_warehouse"], [KEYS]),
@@ -97,7 +97,7 @@ def test_an_absent_key_fails_and_other_absent_columns_are_skipped(spark, awkward
 
 
 def test_a_range_may_be_open_at_either_end(spark):
-    rules = [range_rule("id", 2, 7), range_rule("id", minimum=1), range_rule("id", maximum=6), range_rule("id")]
+    rules = [range_rule("id", *bounds) for bounds in [(2, 7), (1, None), (None, 6), (None, None)]]
     assert [row.violations for row in check_rows(spark.range(10), rules).collect()] == [4, 1, 3, 0]
 
 
@@ -147,21 +147,22 @@ def test_publishing_needs_its_processed_tables_and_their_columns(spark, publishe
     with pytest.raises(MissingInputError, match="clean_sales"):
         star_schema_publish(spark, published / "data", tmp_path, processed_dir=tmp_path / "none")
     sales = Dataset(spark, published / "data").sales.drop("revenue", "discount")
+    dimensions = {"dim_date": date_dimension(spark)}
     with pytest.raises(MissingColumnsError, match="discount, revenue"):
-        publish(Releases(spark, tmp_path), {"dim_date": date_dimension(spark)}, {star_schema.SALES: sales})
+        publish(Releases(spark, tmp_path), dimensions, {star_schema.SALES: sales})
 
 
 def test_the_database_export_sends_parents_first(spark, published, monkeypatch):
     sent = []
     writer = type(spark.range(1).write)
     monkeypatch.setattr(writer, "jdbc", lambda self, url, table, **options: sent.append(table))
-    counts = dict(tuples_of(database_export(spark, published / "star", "jdbc:made-up:for-the-test")))
+    counts = dict(tuples_of(database_export(spark, published / "star", "jdbc:made-up:for-a-test")))
     assert counts["fact_shipments"] == 2 and sorted(sent) == sorted(star_schema.PRIMARY_KEYS)
     for fact in star_schema.FACTS:
         assert all(sent.index(key.parent) < sent.index(fact.name) for key in fact.foreign_keys)
 
 
-def test_a_refresh_resumes_with_the_stage_that_did_not_finish(spark, awkward, tmp_path, monkeypatch):
+def test_a_refresh_resumes_with_the_unfinished_stage(spark, awkward, tmp_path, monkeypatch):
     overwrite = Output.overwrite
 
     def stop_half_way(output, table, rows):

@@ -66,7 +66,8 @@ def test_numbers_are_read_strictly(spark, ansi, data_type, scale, lowest, highes
 
 def test_dates_must_be_real_days_in_one_format(spark):
     readable = ["2024-02-29", "  2026-04-05 ", "0001-01-01", "9999-12-31"]
-    junk = ["2025-02-29", "2026-04", "2026-4-5", "2026-04-05T00", "0000-01-01", "2026-04-05\n", None]
+    junk = ["2025-02-29", "2026-04", "2026-4-5", "0000-01-01", None]
+    junk += ["2026-04-05T00", "2026-04-05\n"]
     wanted = [date.fromisoformat(text.strip()) for text in readable] + [None] * len(junk)
     assert evaluate(spark, parse("a", "date"), readable + junk) == wanted
 
@@ -128,7 +129,8 @@ def test_serial_ids_grow_past_their_padding(spark):
 
 def test_adding_days_beyond_the_calendar_gives_null(spark):
     added = try_add_days(F.lit("9999-12-30").cast("date"), F.col("a"))
-    assert evaluate(spark, added, [1, 2, 2**31 - 1, -(2**31)], "a int") == [date.max, None, None, None]
+    got = evaluate(spark, added, [1, 2, 2**31 - 1, -(2**31)], "a int")
+    assert got == [date.max, None, None, None]
 
 
 def test_weeks_start_on_monday_and_stay_in_their_year(spark):

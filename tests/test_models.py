@@ -30,11 +30,12 @@ def test_models_return_nothing_for_empty_tables(spark, empty, name):
 
 
 @pytest.mark.parametrize("tables, least_auc", [("sample", 0.62), ("awkward", 0)])
-def test_late_deliveries_are_ranked_above_punctual_ones(spark, request, tmp_path, tables, least_auc):
+def test_late_loads_are_ranked_above_punctual_ones(spark, request, tmp_path, tables, least_auc):
     data_dir = request.getfixturevalue(tables)
     expected = []
     for row in defined_rows("clean_shipments", data_dir):
-        left, due, came = (row[f"{step}_date"] for step in ("shipment", "expected_delivery", "actual_delivery"))
+        left, due = row["shipment_date"], row["expected_delivery_date"]
+        came = row["actual_delivery_date"]
         if left and due and came and came >= left >= HOLDOUT_START:
             expected.append((row["line_no"], row["shipment_id"], int(came > due)))
 
@@ -50,10 +51,13 @@ def test_lateness_is_predicted_without_the_outcome_and_without_training_rows(spa
     data = Dataset(spark, sample)
 
     def chances(shipments, start=HOLDOUT_START):
-        return predict_late_deliveries(shipments, data.suppliers, data.warehouses, start).drop("late")
+        scored = predict_late_deliveries(shipments, data.suppliers, data.warehouses, start)
+        return scored.drop("late")
 
-    delay = F.expr("actual_delivery_date + if(actual_delivery_date >= greatest(shipment_date, DATE '2026-07-01'), 40, 0)")
-    assert_same_table(chances(data.shipments.withColumn("actual_delivery_date", delay)), chances(data.shipments))
+    is_held_out = f"actual_delivery_date >= greatest(shipment_date, DATE '{HOLDOUT_START}')"
+    later = F.expr(f"actual_delivery_date + if({is_held_out}, 40, 0)")
+    delayed = data.shipments.withColumn("actual_delivery_date", later)
+    assert_same_table(chances(delayed), chances(data.shipments))
     assert set(tuples_of(chances(data.shipments, date(2020, 1, 1)), "late_probability")) == {(0.5,)}
 
 
@@ -81,7 +85,7 @@ def test_coming_stockouts_are_ranked_above_quiet_weeks(spark, request, tmp_path,
 def test_stockout_risk_does_not_look_ahead(spark, sample):
     days = read_stock_days(Dataset(spark, sample))
     counts = ("closing_stock", "demand_units", "stockout_units")
-    altered = days.withColumns({name: F.expr(f"if(date > '2026-09-01', 9, {name})") for name in counts})
+    altered = days.withColumns({c: F.expr(f"if(date > '2026-09-01', 9, {c})") for c in counts})
     before, after = (
         predict_stockouts(history).where("date <= '2026-09-01'").drop("stockout_next_week")
         for history in (days, altered)
@@ -147,30 +151,36 @@ def test_forecasts_cover_the_last_four_weeks(spark, request, tables):
 def test_forecasts_beat_last_week_without_seeing_the_held_out_quantities(spark, sample, tmp_path):
     weeks = models.demand_forecast(spark, sample, tmp_path)
     rows = rows_of(weeks)
-    errors = [sum(abs(row[f"{kind}_units"] - row["actual_units"]) for row in rows) for kind in ("forecast", "baseline")]
+    errors = [
+        sum(abs(row[column] - row["actual_units"]) for row in rows)
+        for column in ("forecast_units", "baseline_units")
+    ]
     assert errors[0] < errors[1]
     assert list(report_of(tmp_path, "demand_forecast").values()) == pytest.approx(errors)
 
     data = Dataset(spark, sample)
     origin = min(row["week_start"] for row in rows)
-    tripled = data.sales.withColumn("quantity_sold", F.expr(f"quantity_sold * if(date >= '{origin}', 3, 1)"))
-    assert_same_table(forecast_weeks(tripled, data.products).drop("actual_units"), weeks.drop("actual_units"))
+    tripled = F.expr(f"quantity_sold * if(date >= '{origin}', 3, 1)")
+    again = forecast_weeks(data.sales.withColumn("quantity_sold", tripled), data.products)
+    assert_same_table(again.drop("actual_units"), weeks.drop("actual_units"))
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_fitted_factors_reproduce_every_levels_units(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    levels = {row[:2]: row[2:] for row in tuples_of(models.demand_factor_fit(spark, data_dir, tmp_path))}
+    fit = models.demand_factor_fit(spark, data_dir, tmp_path)
+    levels = {row[:2]: row[2:] for row in tuples_of(fit)}
     data = Dataset(spark, data_dir)
     known = {key for (key,) in tuples_of(data.products, "product_id")}
-    stores = {key: kind for key, *kind in tuples_of(data.stores, "store_id", "store_type", "region")}
+    stores = {row[0]: row[1:] for row in tuples_of(data.stores, "store_id", "store_type", "region")}
 
     lines, actual, fitted = Counter(), Counter(), Counter()
     for row in defined_rows("clean_sales", data_dir):
         day, kind = row["date"], stores.get(row["store_id"], [None])
         is_usable = (row["quantity_sold"] or 0) > 0 and row["promotion_flag"] in (0, 1)
         if is_usable and day and None not in kind and row["product_id"] in known:
-            values = (row["product_id"], *kind, day.month, int(day.weekday() > 4), row["promotion_flag"])
+            occasion = (day.month, int(day.weekday() > 4), row["promotion_flag"])
+            values = (row["product_id"], *kind, *occasion)
             keys = list(zip(FACTORS, map(str, values)))
             lines.update(keys)
             actual.update(dict.fromkeys(keys, row["quantity_sold"]))
@@ -187,12 +197,18 @@ def test_fitted_factors_reproduce_every_levels_units(spark, request, tmp_path, t
 
 @pytest.mark.parametrize("max_shared_contexts", [1000, 1])
 def test_both_ways_of_fitting_recover_planted_factors(spark, max_shared_contexts):
-    planted = [{"P": 7, "Q": 2}, {"A": 1, "B": 3}, {"N": 1}, {1: 1, 11: 2}, {0: 1, 1: 4}, {0: 1, 1: 5}]
+    planted = [{"P": 7, "Q": 2}, {"A": 1, "B": 3}, {"N": 1}]
+    planted += [{1: 1, 11: 2}, {0: 1, 1: 4}, {0: 1, 1: 5}]
     cells = [
         (*levels, 2, 2 * prod(factor[level] for factor, level in zip(planted, levels)))
         for levels in product(*planted)
     ]
-    fit = fit_factors(spark.createDataFrame(cells, [*FACTORS, "lines", "units"]), max_shared_contexts)
-    expected = {(name, str(level)): value for name, by in zip(FACTORS, planted) for level, value in by.items()}
+    frame = spark.createDataFrame(cells, [*FACTORS, "lines", "units"])
+    fit = fit_factors(frame, max_shared_contexts)
+    expected = {
+        (name, str(level)): multiplier
+        for name, factor in zip(FACTORS, planted)
+        for level, multiplier in factor.items()
+    }
     assert fit.converged
     assert {row[:2]: row[4] for row in tuples_of(fit.levels)} == pytest.approx(expected)

@@ -40,7 +40,7 @@ def test_running_totals_carry_over_blocks_for_hot_and_null_groups(lopsided):
     order = [F.asc_nulls_last("day"), "key"]
     sums = {"rank": F.lit(1), "so_far": F.col("units")}
     window = Window.partitionBy("team").orderBy(*order)
-    expected = lopsided.withColumns({name: F.sum(value).over(window) for name, value in sums.items()})
+    expected = lopsided.withColumns({name: F.sum(sums[name]).over(window) for name in sums})
     assert_same_table(running_totals(lopsided, ["team"], order, sums), expected)
 
 
@@ -72,7 +72,8 @@ def test_key_rules_treat_nulls_as_asked(spark):
     def table(*keys):
         return spark.createDataFrame([(key,) for key in keys], "id string")
 
-    tables = {"child": table("a", "a", "z", None, None), "full": table("a", None), "bare": table("a")}
+    child = table("a", "a", "z", None, None)
+    tables = {"child": child, "full": table("a", None), "bare": table("a")}
     parents = {"unique": None, "in full": ("full", "id"), "in bare": ("bare", "id")}
     rules = [
         KeyRule(f"{name} {nulls.name}", "child", "id", nulls, parent)
@@ -104,7 +105,8 @@ def test_a_body_is_read_only_if_it_is_wholly_one_json_object(spark):
         '{"item": {"code": 012}}', '{"item": {"code": NaN}}', '{"item": {"code": "1"}, "x": "\\q"}',
     ]
     bodies = spark.createDataFrame([(body,) for body in readable + damaged], "body string")
-    documents = [row["document"] for row in rows_of(parse_bodies(bodies, "item struct<code string>"))]
+    parsed = parse_bodies(bodies, "item struct<code string>")
+    documents = [row["document"] for row in rows_of(parsed)]
     assert documents == [{"item": {"code": "12"}}] * len(readable) + [None] * len(damaged)
 
 

@@ -35,16 +35,17 @@ def test_the_closed_form_cost_equals_the_integral(spark):
 
 def test_targets_are_about_as_cheap_as_the_best_levels_that_fit(spark):
     capacities = {"roomy": 500, "unknown": None, "tight": 90, "tiny": 45}
-    warehouses = spark.createDataFrame([(key, None, size) for key, size in capacities.items()], WAREHOUSE)
+    depots = [(key, None, size) for key, size in capacities.items()]
+    warehouses = spark.createDataFrame(depots, WAREHOUSE)
     positions = spark.createDataFrame(
         [(key, number, curve) for key in capacities for number, curve in enumerate(CURVES)],
         f"warehouse_id string, product_id int, {CURVE}",
     )
-    targets = tuples_of(set_targets(positions, warehouses), "warehouse_id", "product_id", "target_units")
+    targets = tuples_of(set_targets(positions, warehouses).drop("curve"))
 
     costs = [integrated_costs(curve, range(60)) for curve in CURVES]
     for key, capacity in capacities.items():
-        fitting = (levels for levels in product(range(60), repeat=3) if sum(levels) <= (capacity or 500))
+        fitting = (mix for mix in product(range(60), repeat=3) if sum(mix) <= (capacity or 500))
         best = min(fitting, key=lambda levels: sum(cost[n] for cost, n in zip(costs, levels)))
         chosen = [units for warehouse, _, units in targets if warehouse == key]
         assert sum(chosen) <= (capacity or 500)
@@ -63,7 +64,8 @@ def test_transfers_go_local_first_pay_their_freight_and_fit(spark):
             for name, curve in {"dear": dear, "cheap": cheap}.items()
             for warehouse, stock in {"giver": 400, "near": 30, "far": 0, "full": 0}.items()
         ],
-        f"product_id string, warehouse_id string, stock_units long, on_order_units long, target_units long, {CURVE}",
+        "product_id string, warehouse_id string, stock_units long, on_order_units long,"
+        f" target_units long, {CURVE}",
     )
     assert tuples_of(plan_transfers(targets, warehouses).drop("expected_saving")) == [
         ("dear", "giver", "far", 100, "National", 900),
@@ -73,7 +75,7 @@ def test_transfers_go_local_first_pay_their_freight_and_fit(spark):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_the_plan_conserves_stock_respects_capacity_and_saves_money(spark, request, tmp_path, tables):
+def test_the_plan_conserves_stock_fits_and_saves_money(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     plan = rows_of(inventory_optimization(spark, data_dir, tmp_path))
     moved, targeted = Counter(), Counter()
@@ -83,10 +85,12 @@ def test_the_plan_conserves_stock_respects_capacity_and_saves_money(spark, reque
         assert row["transfer_out_units"] <= max(row["stock_units"] - row["target_units"], 0)
         assert row["transfer_in_units"] <= max(row["target_units"] - row["stock_units"], 0)
     assert not any(moved.values())
-    for key, capacity in tuples_of(Dataset(spark, data_dir).warehouses, "warehouse_id", "capacity_units"):
+    warehouses = Dataset(spark, data_dir).warehouses
+    for key, capacity in tuples_of(warehouses, "warehouse_id", "capacity_units"):
         assert not capacity or targeted[key] <= capacity
 
     report = report_of(tmp_path, "inventory_optimization")
-    costs = [report[f"expected_cost_{step}"] for step in ("after_purchases", "after_transfers", "now")]
+    steps = ("after_purchases", "after_transfers", "now")
+    costs = [report[f"expected_cost_{step}"] for step in steps]
     assert costs == sorted(costs)
     assert_same_table(stock_transfers(spark, data_dir), stored(spark, tmp_path, "stock_transfers"))

@@ -57,7 +57,7 @@ def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spar
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key")
     with temporary_settings(spark, small_scale):
         joined = rows.join(frames.lookup_table(rows.groupBy("key").count()), "key")
         tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()

@@ -11,8 +11,8 @@ from larder.errors import LarderError, MissingColumnsError, MissingInputError
 from larder.plans.etl import clean_sales
 from larder.runtime import checkpoint, scratch_folder, shared_folder
 from larder.schema import ORDERS, PRODUCTS, SALES, STORES, WAREHOUSES, Feed
-from larder.sources import Dataset, Releases
-from larder.sources.tables import read_feed, write_csv
+from larder.sources import Dataset, Output, Releases
+from larder.sources.tables import read_feed
 from tests.support import tuples_of, write_tables
 
 NOTES = Feed("notes", "clean_notes", {"note_id": "string", "unit_count": "int"})
@@ -29,8 +29,9 @@ def test_any_text_survives_csv_under_untidy_headers(spark, tmp_path):
     pieces = [",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "é", "😀", "a", "'"]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(3000)]
     rows = [(number, text, " 7 ") for number, text in enumerate([*texts, "x" * 2_000_000, None])]
-    untidy = spark.createDataFrame(rows, "` LINE NO ` long, ` NOTE ID ` string, `Unit Count` string")
-    write_csv(untidy, tmp_path / "second")
+    headers = "` LINE NO ` long, ` NOTE ID ` string, `Unit Count` string"
+    untidy = spark.createDataFrame(rows, headers)
+    Output(spark, "export", tmp_path).overwrite_csv("second", untidy)
 
     lines = read_feed(spark, [tmp_path / "first", tmp_path / "second"], NOTES)
     assert lines.dtypes == [("line_no", "bigint"), ("note_id", "string"), ("unit_count", "int")]
@@ -67,7 +68,8 @@ def test_masters_may_be_csv_with_the_store_mapping_in_its_own_table(spark, tmp_p
     depot = ["W1", "Depot", "", "", "", "1200.0", "West"]
     write_csv_file(tmp_path / "dim_warehouse.csv", WAREHOUSES.columns, [depot])
     write_csv_file(tmp_path / "dim_store.csv", list(STORES.columns)[:-1], [["T1", *"abcde"]])
-    write_csv_file(tmp_path / "store_warehouse_mapping.csv", ["store_id", "warehouse_id"], [["T1", "W1"]])
+    mapping = {"store_id": "T1", "warehouse_id": "W1"}
+    write_csv_file(tmp_path / "store_warehouse_mapping.csv", mapping, [mapping.values()])
     data = Dataset(spark, tmp_path)
     assert tuples_of(data.warehouses, "city", "capacity_units") == [(None, 1200)]
     assert tuples_of(data.store_warehouses) == [("T1", "W1")]
@@ -87,7 +89,8 @@ def test_all_missing_inputs_are_named(spark, tmp_path):
 
 
 def test_facts_come_from_the_processed_location_once_it_is_complete(spark, tmp_path):
-    clean_sales(spark, write_tables(tmp_path, fact_sales=[{"sale_id": "old"}]), tmp_path / "processed")
+    write_tables(tmp_path, fact_sales=[{"sale_id": "old"}])
+    clean_sales(spark, tmp_path, tmp_path / "processed")
     data = Dataset(spark, write_tables(tmp_path, fact_sales=[{"sale_id": "new"}]))
     assert tuples_of(data.fact(SALES), "sale_id") == [("old",)]
     assert tuples_of(data.fact(SALES, prefer_raw=True), "sale_id") == [("new",)]
@@ -126,7 +129,7 @@ def test_checkpoints_and_scratch_output_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "job").startswith(shared)
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://cluster:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(LarderError, match="spark.checkpoint.dir"):

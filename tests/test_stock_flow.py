@@ -50,11 +50,13 @@ def positive_per_day(records, column):
 
 
 def test_ledger(spark, tables, tmp_path):
-    flows = {(row["date"], pair_of(row)): row for row in defined_rows("warehouse_daily_flows", tables)}
+    rows = defined_rows("warehouse_daily_flows", tables)
+    flows = {(row["date"], pair_of(row)): row for row in rows}
     written_off = positive_per_day(defined_rows("clean_inventory", tables), "expired_units")
     stock = {}
     for pair in sorted(product(PRODUCT_IDS, WAREHOUSE_IDS)):
-        demands = [f["demand_units"] for f in flows.values() if pair_of(f) == pair and f["sales_lines"]]
+        own = [row for row in rows if pair_of(row) == pair]
+        demands = [row["demand_units"] for row in own if row["sales_lines"]]
         stock[pair] = floor(max(10, 15 * (Fraction(sum(demands), len(demands)) if demands else 10)))
 
     expected = []
@@ -84,7 +86,8 @@ def test_first_in_first_out_regardless_of_dates(spark, tables):
         drawn = min(lot["received_units"], unserved[pair_of(lot)])
         unserved[pair_of(lot)] -= drawn
         expected.append((lot["lot_id"], lot["received_units"] - drawn))
-    assert tuples_of(inventory_aging(spark, tables), "lot_id", "remaining_units") == sorted(expected)
+    aged = inventory_aging(spark, tables)
+    assert tuples_of(aged, "lot_id", "remaining_units") == sorted(expected)
 
 
 def test_first_in_first_out_by_date(spark, tables):
@@ -102,7 +105,8 @@ def test_first_in_first_out_by_date(spark, tables):
     for pair, sales in positive_per_day(records, "sold_units").items():
         for day, wanted in sorted(sales.items()):
             for lot in lots:
-                if pair_of(lot) == pair and lot["receipt_date"] <= day and not has_expired(lot, day):
+                is_on_hand = lot["receipt_date"] <= day and not has_expired(lot, day)
+                if pair_of(lot) == pair and is_on_hand:
                     drawn = min(wanted, lot["left"])
                     wanted -= drawn
                     lot["left"] -= drawn
@@ -138,7 +142,8 @@ def replay(demand, lead, policy):
 
 @pytest.mark.parametrize("policy", [ReorderPolicy(), ReorderPolicy(2, 90, 1, 3, 9, 4)])
 def test_reorder_backtest(spark, tables, policy):
-    leads = {row["warehouse_id"]: row["lead_time_days"] for row in defined_rows("supplier_choice", tables)}
+    choices = supplier_choice(spark, tables)
+    leads = dict(tuples_of(choices, "warehouse_id", "lead_time_days"))
     demands = defaultdict(dict)
     for row in defined_rows("daily_stock", tables):
         demands[pair_of(row)][row["date"]] = max(row["demand_units"] or 0, 0)
@@ -146,8 +151,9 @@ def test_reorder_backtest(spark, tables, policy):
     for (product_id, warehouse_id), by_day in demands.items():
         demand = [by_day.get(day, 0) for day in days_between(min(by_day), max(by_day))]
         if warehouse_id in leads and sum(demand):
-            expected.append((product_id, warehouse_id, *replay(demand, leads[warehouse_id], policy)))
+            totals = replay(demand, leads[warehouse_id], policy)
+            expected.append((product_id, warehouse_id, *totals))
 
     stock_days = read_stock_days(Dataset(spark, tables))
     assert expected
-    assert tuples_of(backtest_policy(stock_days, supplier_choice(spark, tables), policy)) == sorted(expected)
+    assert tuples_of(backtest_policy(stock_days, choices, policy)) == sorted(expected)

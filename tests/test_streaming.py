@@ -1,5 +1,6 @@
 """Streams end in the batch result, however the lines are cut, ordered, replayed or interrupted."""
 
+import os
 from random import Random
 
 import pyarrow.csv
@@ -31,7 +32,7 @@ def land(folder, feed, name, lines):
 
 
 def latest_first(data_dir, feed, parts):
-    """The feed in parts that arrive in reverse order, so that earlier lines keep replacing later."""
+    """The feed in parts that arrive backwards, so that earlier lines keep replacing later ones."""
     lines = pq.read_table(f"{data_dir}/{feed.name}.parquet").sort_by([("line_no", "descending")])
     size = len(lines) // parts + 1
     return [lines.slice(part * size, size) for part in range(parts)]
@@ -87,9 +88,11 @@ def test_a_resent_sale_is_not_written_again(spark, tmp_path):
     assert stored(spark, tmp_path / "out", "live_sales/batches-0000000001-0000000001").count() == 1
 
 
-def test_orders_without_an_id_are_set_aside_once(spark, awkward, tmp_path):
+def test_orders_without_an_id_are_set_aside_once_however_old_their_file(spark, awkward, tmp_path):
     for part, lines in enumerate(latest_first(awkward, ORDERS, 2)):
         land(tmp_path, ORDERS, part, lines)
+        if part:
+            os.utime(tmp_path / ORDERS.name / f"{part}.parquet", (1e9, 1e9))
         upsert_orders(spark, Arrivals(tmp_path, state_partitions=2), tmp_path / "out")
     lines = defined_rows("typed_fact_purchase_orders", awkward)
     keyless = sorted((row["line_no"],) for row in lines if row["po_id"] is None)

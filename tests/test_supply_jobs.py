@@ -18,7 +18,7 @@ MASTERS = {
     "dim_product": [{"product_id": "P", "unit_cost": "2.50", "shelf_life_days": 100}],
     "dim_warehouse": [{"warehouse_id": "W", "region": "North"}],
     "dim_supplier": [
-        {"supplier_id": "S", "supplier_region": "West", "supplier_rating": 4, "performance_tier": "Good"}
+        dict(supplier_id="S", supplier_region="West", supplier_rating=4, performance_tier="Good")
     ],
 }
 
@@ -57,17 +57,18 @@ def test_a_worked_reorder_example_is_stored_in_both_locations(spark, tmp_path):
 
 
 def test_invalid_planned_orders_are_refused(spark):
-    columns = "po_id string, ordered_quantity int, unit_cost int, reorder_point int, safety_stock int"
+    columns = ["po_id", "ordered_quantity", "unit_cost", "reorder_point", "safety_stock"]
     orders = spark.createDataFrame([("A", 0, 1, 0, 0), ("A", 1, None, 0, 0)], columns)
     with pytest.raises(DataGateError, match="bad_quantity.*bad_cost.*duplicate_id"):
         validate_orders(orders)
 
 
-def test_repaired_orders_are_stored_in_order_and_need_no_more_repair(spark, awkward, tmp_path, many_blocks):
+def test_repaired_orders_are_stored_sorted_and_stay_repaired(spark, awkward, tmp_path, many_blocks):
     repaired = purchasing.purchase_order_repair(spark, awkward, tmp_path / "out")
     files = sorted((tmp_path / "out" / "repaired_purchase_orders").glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
-    assert [(row["order_date"], row["po_id"]) for row in rows] == tuples_of(repaired, "order_date", "po_id")
+    as_written = [(row["order_date"], row["po_id"]) for row in rows]
+    assert as_written == tuples_of(repaired, "order_date", "po_id")
 
     again = write_tables(tmp_path / "again", fact_purchase_orders=rows)
     assert_same_table(purchasing.purchase_order_repair(spark, again), repaired)
@@ -104,8 +105,9 @@ def test_measured_shipments_are_stored_with_iso_dates_and_skips_are_reported(spa
     ],
 )
 def test_the_shipment_gate_fails_on_blocking_findings(spark, tmp_path, loads, complaint):
+    data_dir = write_tables(tmp_path, fact_shipments=loads)
     with pytest.raises(DataGateError, match=complaint):
-        logistics.shipment_validation(spark, write_tables(tmp_path, fact_shipments=loads), gate=True)
+        logistics.shipment_validation(spark, data_dir, gate=True)
 
 
 def test_the_shipment_gate_lets_advisory_findings_pass(spark, tmp_path):
@@ -117,10 +119,11 @@ def test_the_shipment_gate_lets_advisory_findings_pass(spark, tmp_path):
 def test_aging_reports_its_risks_and_stores_nothing_without_lots(spark, empty, tmp_path):
     # As of 11 April, these lots have 0, 10, 11, 25 and 26 of their 100 days left.
     receipts = ["2025-01-01", "2025-01-11", "2025-01-12", "2025-01-26", "2025-01-27", None]
+    loads = [{**LOAD, "shipment_id": day, "actual_delivery_date": day} for day in receipts]
     data_dir = write_tables(
         tmp_path / "data",
         **MASTERS,
-        fact_shipments=[{**LOAD, "shipment_id": day, "actual_delivery_date": day} for day in receipts],
+        fact_shipments=loads,
         fact_inventory=[{"date": "2025-04-11"}],
     )
     lots.inventory_aging(spark, data_dir, tmp_path)
