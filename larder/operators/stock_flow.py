@@ -59,6 +59,11 @@ def _entries(batch: pa.RecordBatch, column: str) -> dict[str, np.ndarray]:
     return {"row": np.repeat(np.arange(len(lists)), lengths), **fields}
 
 
+def _could_overflow(*units: np.ndarray) -> bool:
+    """Whether adding up these counts might exceed a bigint, which NumPy would not notice."""
+    return sum(np.abs(part.astype(float)).sum(axis=0) for part in units).max() >= 2.0**63
+
+
 def _share(units: np.ndarray, rate: Fraction) -> np.ndarray:
     """``units * rate`` rounded half to even, in whole-number arithmetic."""
     whole, remainder = np.divmod(units * rate.numerator, rate.denominator)
@@ -88,6 +93,8 @@ def roll_forward(
         spread(_entries(chunk, "expiries"), "units", expired)
 
         stock = chunk.column("opening_stock").to_numpy()
+        if _could_overflow(stock[None], demand, received):
+            raise OverflowError("a pair's stock is too large for a bigint")
         for day in range(days):
             opening[day] = stock
             damaged[day] = _share(stock, daily_damage)
@@ -171,6 +178,8 @@ def replay_reorders(
                 orders[low] += 1
                 ordered[low] += units
 
+        if (totals < 0).any():
+            raise OverflowError("a pair's totals are too large for a bigint")
         columns = [*batch.select(carried).columns, *totals]
         return pa.record_batch(columns, names=[*carried, *REPLAY_COLUMNS])
 
@@ -192,6 +201,12 @@ def draw_oldest_first(pairs: DataFrame, carried: Sequence[str]) -> DataFrame:
 
     def draw(batch: pa.RecordBatch) -> pa.RecordBatch:
         receipts, sales = _entries(batch, "receipts"), _entries(batch, "sales")
+        if _could_overflow(receipts["units"], sales["units"]):
+            if len(batch) == 1:
+                raise OverflowError("a pair's receipts and sales are too large for a bigint")
+            half = len(batch) // 2
+            return pa.concat_batches([draw(batch[:half]), draw(batch[half:])])
+
         # The queues of all pairs are laid end to end as well, so one search serves them all.
         edges = np.concatenate([[0], np.cumsum(receipts["units"])])
         sale_times = (sales["row"] << 33) + sales["day"]

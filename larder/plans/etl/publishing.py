@@ -1,6 +1,7 @@
 """Loading the processed facts into the published star schema, with its keys enforced."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from larder.operators.frames import constant_rows, require_columns
 from larder.plans.etl import star_schema
 from larder.plans.etl.calendar import date_dimension
 from larder.plans.etl.star_schema import CALENDAR, FACTS, Fact
-from larder.runtime import concurrently
+from larder.runtime import checkpoint, concurrently, together
 from larder.schema import FEEDS, MASTERS
 from larder.sources import Dataset, Output, Releases
 
@@ -43,16 +44,16 @@ def with_reject_reason(rows: DataFrame, fact: Fact, parents: Mapping[str, DataFr
 def _load_fact(
     draft: Output, fact: Fact, rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, int]]:
-    judged = with_reject_reason(rows, fact, parents).persist()
+    judged = checkpoint(with_reject_reason(rows, fact, parents))
     is_sound = F.isnull("reject_reason")
     # In place of an index: with files sorted by the leading key, a filter on it skips most pages.
     sound = judged.where(is_sound).sortWithinPartitions(fact.foreign_keys[0].column)
-    try:
-        loaded = draft.overwrite(fact.name, sound.select(fact.columns))
-        rejected = draft.overwrite(f"rejected/{fact.name}", judged.where(~is_sound))
-    finally:
-        judged.unpersist()
-    return loaded, {"rows_loaded": loaded.count(), "rows_rejected": rejected.count()}
+    loaded, rejected = together(
+        draft.spark,
+        lambda: draft.overwrite(fact.name, sound.select(fact.columns)),
+        lambda: draft.overwrite(f"rejected/{fact.name}", judged.where(~is_sound)).count(),
+    )
+    return loaded, {"rows_loaded": loaded.count(), "rows_rejected": rejected}
 
 
 def publish(
@@ -71,19 +72,22 @@ def publish(
         raise DataGateError(f"cannot publish with empty dimensions: {', '.join(empty)}")
 
     counts = {}
-    with releases.draft() as draft:
 
-        def load(unit: str | tuple[Fact, ...]) -> None:
-            if isinstance(unit, str):
-                loaded = draft.overwrite(unit, dimensions[unit])
-                counts[unit] = {"rows_loaded": loaded.count(), "rows_rejected": 0}
-                return
-            parents = dict(dimensions)
-            for fact in unit:
-                loaded, counts[fact.name] = _load_fact(draft, fact, facts[fact], parents)
-                parents[fact.name] = loaded
-
-        concurrently(spark, load, [*LOAD_SEQUENCES, *dimensions])
+    def load_dimension(draft: Output, name: str) -> None:
+        loaded = draft.overwrite(name, dimensions[name])
+        counts[name] = {"rows_loaded": loaded.count(), "rows_rejected": 0}
+
+    def load_facts(draft: Output, sequence: Sequence[Fact]) -> None:
+        parents = dict(dimensions)
+        for fact in sequence:
+            parents[fact.name], counts[fact.name] = _load_fact(draft, fact, facts[fact], parents)
+
+    with releases.draft() as draft:
+        together(
+            spark,
+            *(partial(load_facts, draft, sequence) for sequence in LOAD_SEQUENCES),
+            *(partial(load_dimension, draft, name) for name in dimensions),
+        )
         essential = [fact.name for fact in FACTS if not fact.may_be_empty]
         if empty := [name for name in essential if not counts[name]["rows_loaded"]]:
             raise DataGateError(f"no row could be published to: {', '.join(empty)}")

@@ -8,7 +8,7 @@ usual pace explains is discounted by the chance that it has been delisted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import date_literal
@@ -27,10 +27,20 @@ DELISTING_RATE = 1 / 2000
 
 
 def _seasonal_index(history: DataFrame) -> list[float]:
-    """Units per line in each month relative to all months. A growing range does not inflate it."""
-    months = history.groupBy(F.month("date")).agg(F.sum("units"), F.sum("lines")).collect()
-    all_units, all_lines = sum(row[1] for row in months), sum(row[2] for row in months)
-    index = {month: units / lines * all_lines / all_units for month, units, lines in months}
+    """For each month, the mean size of a line relative to its product's usual line.
+
+    Products that are added or dropped change monthly totals, but not this.
+    """
+    product = Window.partitionBy("product_id")
+    usual_line = F.sum("units").over(product) / F.sum("lines").over(product)
+    index = dict(
+        history.groupBy("product_id", F.month("date").alias("month"))
+        .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
+        .withColumn("usual_lines", F.col("units") / usual_line)
+        .groupBy("month")
+        .agg(F.expr("sum(usual_lines) / sum(lines)"))
+        .collect()
+    )
     return [index.get(month, 1.0) for month in range(1, 13)]
 
 

@@ -25,6 +25,10 @@ CSV_DIALECT = {
     "enforceSchema": "false",
 }
 
+# Spark cannot split a CSV file whose values may span lines. Where it is known that none does, this
+# session setting lets a large file be read by many tasks.
+SINGLE_LINE_CSV = "spark.larder.csv.singleLine"
+
 
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     """The first of the paths that exists. Fails, naming all of them, if none does."""
@@ -47,7 +51,8 @@ def read_table(
     if sample is None:
         return spark.createDataFrame([], ddl(table.columns))
     if ".csv" in sample.rpartition("/")[2].lower():
-        reader = spark.read.format("csv").options(**CSV_DIALECT)
+        spans_lines = spark.conf.get(SINGLE_LINE_CSV, "false").lower() != "true"
+        reader = spark.read.format("csv").options(**CSV_DIALECT).option("multiLine", spans_lines)
     else:
         reader = spark.read.format("parquet")
 

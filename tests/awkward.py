@@ -133,11 +133,11 @@ def _catalog_product(random: Random) -> dict:
     code = random.randrange(150)
     options = {
         "code": [str(code), str(code), code, f"\u00a0{code} ", f"00{code}", f"{code} a", " ", None],
-        "product_name": ["Tea", " Green\u00a0\u00a0tea\r\n", "Café\t清香", "Soap", "\u2003", "", None],
+        "product_name": ["Tea", " Green\u00a0 tea\r\n", "Café\t清香", "Soap", "\u2003", "", None],
         "brands": ["Acme", " Acme,\nOther ", "\u00a0", None],
         "categories": [
-            "Steak sauces", "HAIR\u00a0 CARE", "Dishwashers", "thé, teaé, _soap", "Plant drinks,Tea",
-            "Breakfast  cereals", "soap2 chips", "Groceries", "", None,
+            "Steak sauces", "HAIR\u00a0 CARE", "Dishwashers", "thé, teaé, _soap",
+            "Plant drinks,Tea", "Breakfast  cereals", "soap2 chips", "Groceries", "", None,
         ],
         "countries": ["Here", " ", None],
         "quantity": [

@@ -9,10 +9,10 @@ import pytest
 
 from larder.errors import LarderError, MissingColumnsError, MissingInputError
 from larder.plans.etl import clean_sales
-from larder.runtime import checkpoint, scratch_folder, shared_folder
+from larder.runtime import checkpoint, scratch_folder, shared_folder, temporary_settings
 from larder.schema import ORDERS, PRODUCTS, SALES, STORES, WAREHOUSES, Feed
 from larder.sources import Dataset, Output, Releases
-from larder.sources.tables import read_feed
+from larder.sources.tables import SINGLE_LINE_CSV, read_feed
 from tests.support import tuples_of, write_tables
 
 NOTES = Feed("notes", "clean_notes", {"note_id": "string", "unit_count": "int"})
@@ -57,6 +57,14 @@ def test_lines_without_numbers_are_numbered_in_file_order(spark, tmp_path, many_
     assert tuples_of(read_feed(spark, [tmp_path], NOTES)) == [(1, None, None), (2, "a", 2), *later]
 
 
+def test_a_split_csv_file_keeps_the_order_of_its_lines(spark, tmp_path):
+    write_csv_file(tmp_path / "a.csv", NOTES.columns, [["a", n] for n in range(1, 2001)])
+    settings = {SINGLE_LINE_CSV: "true", "spark.sql.files.maxPartitionBytes": "1000"}
+    with temporary_settings(spark, settings):
+        lines = tuples_of(read_feed(spark, [tmp_path], NOTES))
+    assert lines == [(n, "a", n) for n in range(1, 2001)]
+
+
 def test_csv_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", ["line_no", "note_id", "unit_count"], [[1, "a", 5]])
     write_csv_file(tmp_path / "b.csv", ["line_no", "unit_count", "note_id"], [[2, 6, "b"]])

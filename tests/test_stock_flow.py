@@ -7,6 +7,7 @@ from itertools import product
 from math import floor
 
 import pytest
+from pyspark.errors import PythonException
 
 from larder.operators import stock_flow
 from larder.plans.inventory import inventory_ledger
@@ -157,3 +158,23 @@ def test_reorder_backtest(spark, tables, policy):
     stock_days = read_stock_days(Dataset(spark, tables))
     assert expected
     assert tuples_of(backtest_policy(stock_days, choices, policy)) == sorted(expected)
+
+
+def test_huge_lots_do_not_disturb_other_pairs(spark):
+    pairs = spark.range(0, 5, numPartitions=1).selectExpr(
+        "id",
+        "array(struct(1 AS day, 9 AS expiry, 4000000000000000000 AS units)) AS receipts",
+        "array(struct(2 AS day, id + 1 AS units)) AS sales",
+    )
+    drawn = stock_flow.draw_oldest_first(pairs, ["id"]).selectExpr("id", "draws[0].units")
+    assert tuples_of(drawn) == [(pair, pair + 1) for pair in range(5)]
+
+
+def test_a_ledger_that_overflows_fails_instead_of_wrapping(spark):
+    pair = spark.range(1).selectExpr(
+        "150L AS opening_stock",
+        f"array(struct(0 AS day, 0L AS demand_units, {2**63 - 9} AS received_units)) AS flows",
+        "array(struct(0 AS day, 0L AS units)) AS expiries",
+    )
+    with pytest.raises(PythonException, match="too large"):
+        stock_flow.roll_forward(pair, [], range(1), Fraction(0)).collect()
