@@ -1,5 +1,7 @@
 """Tidying and interpreting the free text of product catalogs, and formatting identifiers."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,22 +24,17 @@ def strip(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(r"(?Us)\S(?:.*\S)?"))
 
 
-def contains_word(text: ColumnOrName, word: str) -> Column:
-    """Whether ``word`` occurs with no letter, digit or underscore directly before or after it."""
-    text = as_column(text)
-    return text.contains(word) & text.rlike(
-        rf"(?<!{_WORD_CHARACTER})\Q{word}\E(?!{_WORD_CHARACTER})"
-    )
+def contains_word(text: ColumnOrName, *words: str) -> Column:
+    """Whether any of the words occurs with no letter, digit or underscore directly beside it."""
+    any_word = "|".join(rf"\Q{word}\E" for word in words)
+    return as_column(text).rlike(f"(?<!{_WORD_CHARACTER})(?:{any_word})(?!{_WORD_CHARACTER})")
 
 
-def category_keyword(text: ColumnOrName, whole_words: bool = False) -> Column:
-    """The first category keyword that occurs in a tidied, lower-cased text."""
+def category_keyword(text: ColumnOrName) -> Column:
+    """The first category keyword that occurs anywhere in a tidied, lower-cased text."""
     text = as_column(text)
-    return first_match(
-        (contains_word(text, keyword) if whole_words else text.contains(keyword), keyword)
-        for keywords in CATEGORY_KEYWORDS.values()
-        for keyword in keywords
-    )
+    keywords = chain.from_iterable(CATEGORY_KEYWORDS.values())
+    return first_match((text.contains(keyword), keyword) for keyword in keywords)
 
 
 def keyword_category(keyword: ColumnOrName) -> Column:
@@ -47,6 +44,12 @@ def keyword_category(keyword: ColumnOrName) -> Column:
     return first_match(cases, UNMAPPED_CATEGORY)
 
 
+def whole_word_category(text: ColumnOrName) -> Column:
+    """The first category that has a keyword standing alone in a tidied, lower-cased text."""
+    cases = ((contains_word(text, *keywords), name) for name, keywords in CATEGORY_KEYWORDS.items())
+    return first_match(cases, UNMAPPED_CATEGORY)
+
+
 def pack_size(quantity: ColumnOrName) -> Column:
     """The first number in a pack quantity such as ``6 x 325 ml``; a comma is a decimal point."""
     number = F.regexp_substr(quantity, F.lit(_PACK_NUMBER))

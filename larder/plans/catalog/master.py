@@ -113,7 +113,7 @@ def product_master_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check products for repeated barcodes, missing names and unsound prices; store the valid."""
-    judged = judge_products(Dataset(spark, data_dir).products)
+    judged = checkpoint(judge_products(Dataset(spark, data_dir).products))
     output = Output(spark, "product_master_validation", output_dir)
     output.overwrite("valid_products", judged.where("verdict = 'valid'").drop("verdict"))
     return judged.select("product_id", "barcode", "verdict")

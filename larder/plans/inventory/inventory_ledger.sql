@@ -5,7 +5,7 @@ WITH RECURSIVE span AS (
 ), starting AS (
     SELECT product_id, warehouse_id, greatest(10, 15 * sum(demand_units) // count(*)) AS units
     FROM warehouse_daily_flows WHERE sales_lines > 0 GROUP BY ALL
-), expiries AS (
+), expiries AS MATERIALIZED (
     SELECT date, product_id, warehouse_id, sum(expired_units) AS written_off
     FROM clean_inventory WHERE expired_units > 0 GROUP BY ALL
 ), ledger (date, product_id, warehouse_id, opening, demand, received, damaged, expired, available,

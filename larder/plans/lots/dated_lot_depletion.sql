@@ -10,7 +10,7 @@ WITH RECURSIVE lots AS (
            sum(sum(sold_units)) OVER (PARTITION BY product_id, warehouse_id ORDER BY date) AS so_far
     FROM clean_inventory WHERE sold_units > 0 AND date IS NOT NULL
     GROUP BY product_id, warehouse_id, date
-), lives AS (
+), lives AS MATERIALIZED (
     SELECT product_id, warehouse_id, turn, received_units,
            coalesce(max(so_far) FILTER (date < receipt_date), 0) AS before_receipt,
            coalesce(max(so_far) FILTER (expiry_date IS NULL OR date < expiry_date), 0)

@@ -7,7 +7,7 @@ WITH RECURSIVE expiring AS (
     FROM inventory_aging
     WHERE remaining_units > 0 AND remaining_shelf_life_days > 0
     GROUP BY 1, 2, 3, 4, 5
-), demands AS (
+), demands AS MATERIALIZED (
     SELECT product_id, warehouse_id, sum(greatest(demand_units, 0)) AS demand, count(*) AS days
     FROM daily_stock GROUP BY ALL
 ), served (product_id, warehouse_id, turn, sold, sold_so_far) AS (

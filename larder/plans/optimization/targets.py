@@ -37,7 +37,9 @@ def expected_cost(curve: ColumnOrName, units: Column) -> Column:
     curve = as_column(curve)
     gap = (curve["mean"] - units) / curve["scale"]
     short = curve["scale"] * (non_negative(gap) + F.log1p(F.exp(-F.abs(gap))))
-    return curve["shortage_cost"] * short + curve["leftover_cost"] * (units - curve["mean"] + short)
+    # What is left over is the stock beyond mean demand plus what is short.
+    beyond_mean = curve["leftover_cost"] * (units - curve["mean"])
+    return beyond_mean + (curve["shortage_cost"] + curve["leftover_cost"]) * short
 
 
 def best_level(curve: ColumnOrName, space_price: Column) -> Column:

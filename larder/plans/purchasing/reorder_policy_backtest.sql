@@ -5,7 +5,7 @@ WITH RECURSIVE pairs AS (
            max(date) - min(date) + 1 AS days, sum(greatest(demand_units, 0)) AS demand
     FROM daily_stock JOIN supplier_choice USING (warehouse_id)
     GROUP BY ALL HAVING demand > 0
-), demands AS (
+), demands AS MATERIALIZED (
     SELECT product_id, warehouse_id, date - first_day AS day, demand_units
     FROM daily_stock JOIN pairs USING (product_id, warehouse_id)
 ), replay (product_id, warehouse_id, day, wanted, damaged, available, sold, stock, ordered, placed)

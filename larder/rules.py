@@ -56,7 +56,7 @@ class Tier:
 
     percent_of_suppliers: int
     lead_days_range: tuple[int, int]
-    fill_percent_range: tuple[int, int]
+    fill_range: tuple[Decimal, Decimal]
 
     @property
     def lead_time_days(self) -> int:
@@ -65,16 +65,16 @@ class Tier:
 
     @property
     def fill(self) -> Decimal:
-        """The middle of the fill range, as a fraction."""
-        return Decimal(sum(self.fill_percent_range)) / 200
+        """The middle of the fill range."""
+        return sum(self.fill_range) / 2
 
 
 # Supplier tiers from best to worst. A supplier with any other tier counts as Average.
 TIERS = {
-    "Excellent": Tier(20, (3, 7), (97, 100)),
-    "Good": Tier(30, (5, 10), (94, 99)),
-    "Average": Tier(35, (7, 14), (88, 96)),
-    "Poor": Tier(15, (10, 21), (75, 92)),
+    "Excellent": Tier(20, (3, 7), (Decimal("0.97"), Decimal("1.00"))),
+    "Good": Tier(30, (5, 10), (Decimal("0.94"), Decimal("0.99"))),
+    "Average": Tier(35, (7, 14), (Decimal("0.88"), Decimal("0.96"))),
+    "Poor": Tier(15, (10, 21), (Decimal("0.75"), Decimal("0.92"))),
 }
 DEFAULT_TIER = TIERS["Average"]
 

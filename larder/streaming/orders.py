@@ -36,8 +36,14 @@ def upsert_orders(spark: SparkSession, arrivals: Arrivals, output_dir: str) -> D
     aside = "orders_without_id"
     writer = lines.where("po_id IS NULL").writeStream.format("parquet")
     setting_aside = arrivals.start(writer.option("path", output.path(aside)), output, aside)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        if failure := setting_aside.exception():
+            raise failure
+        table.apply(changes, batch_id)
+
     try:
-        arrivals.follow(latest_orders(lines), output, table.apply)
+        arrivals.follow(latest_orders(lines), output, store)
         if not arrivals.every:
             setting_aside.awaitTermination()
     finally:

@@ -15,12 +15,12 @@ from larder.functions.numbers import rounded_ratio
 from larder.functions.parsing import MISSING_MARKERS, parse
 from larder.functions.text import (
     category_keyword,
-    keyword_category,
     pack_size,
     pack_unit,
     serial_id,
     strip,
     tidy,
+    whole_word_category,
 )
 from larder.plans.etl.calendar import date_dimension
 from larder.runtime import temporary_settings
@@ -102,7 +102,7 @@ def test_white_space_of_any_script_is_tidied_or_stripped(spark):
 def test_the_first_listed_keyword_decides_anywhere_in_a_long_text(spark):
     texts = ["steak sauces", "soap, " + "x" * 100_000 + " coffee", "teaé", "groceries", None]
     anywhere = evaluate(spark, category_keyword("a"), texts)
-    as_word = evaluate(spark, keyword_category(category_keyword("a", whole_words=True)), texts)
+    as_word = evaluate(spark, whole_word_category("a"), texts)
     assert anywhere == ["tea", "coffee", "tea", None, None]
     assert as_word == ["Packaged Foods", "Food & Beverages", "Unmapped", "Unmapped", "Unmapped"]
 

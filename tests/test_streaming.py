@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from larder.errors import MissingInputError
+from larder.errors import LarderError, MissingInputError
 from larder.jobs import STREAMS
 from larder.schema import INVENTORY, ORDERS, SALES, SHIPMENTS
 from larder.streaming import Arrivals, UpsertTable, load_sales, upsert_orders
@@ -120,6 +120,8 @@ def test_an_upsert_table_behaves_like_a_dictionary_while_it_folds(spark, tmp_pat
         rows = tuples_of(table.read())
         assert dict(rows) == expected and len(rows) == len(expected)
 
+    with pytest.raises(LarderError, match="ahead of the stream"):
+        table.apply(batch, 0)
     assert dict(tuples_of(table.read(before=10))) == before
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert len(folders) == 3
