@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from larder.functions.choices import lookup
 from larder.functions.dates import is_weekend
 from larder.functions.numbers import flag
-from larder.operators.frames import lookup_table
 from larder.runtime import checkpoint
 from larder.sources import Dataset, Output
 
@@ -115,15 +114,17 @@ def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[Dat
 
 def _fit_with_joins(cells: DataFrame) -> tuple[DataFrame, int]:
     """Fit with one join per factor and pass, for any number of levels."""
+    scratch = Output(cells.sparkSession, "factor_corrections")
+    correction = F.expr(f"sum(units) / sum({_FITTED}) AS correction")
     fitted = cells.withColumns({f"{factor}_multiplier": F.lit(1.0) for factor in FACTORS})
     for passes in range(1, MAX_PASSES + 1):
         for factor in FACTORS:
-            correction = F.expr(f"sum(units) / sum({_FITTED}) AS correction")
-            corrections = fitted.groupBy(factor).agg(correction)
-            corrected = F.expr(f"{factor}_multiplier * correction")
+            # A written table has a true size. A checkpoint keeps its estimate, which every join
+            # would square until planning stalls.
+            corrections = scratch.overwrite(factor, fitted.groupBy(factor).agg(correction))
             fitted = checkpoint(
-                fitted.join(lookup_table(corrections), factor)
-                .withColumn(f"{factor}_multiplier", corrected)
+                fitted.join(corrections, factor)
+                .withColumn(f"{factor}_multiplier", F.expr(f"{factor}_multiplier * correction"))
                 .drop("correction")
             )
         if _levels(fitted).where(f"abs(fitted_units / actual_units - 1) > {TOLERANCE}").isEmpty():

@@ -112,3 +112,14 @@ def test_series_are_stored_by_date_and_silent_ones_are_reported(spark, tmp_path)
     assert days == [date(2020, 1, 1), date(2020, 1, 1), date(2021, 3, 1)]
     assert tuples_of(stored(spark, out, "series_without_observations"), "series_id") == [("B",)]
     assert report_of(out, "series_ingest") == {"series_without_observations": 1}
+
+
+def test_a_folder_of_json_files_builds_the_same_master_as_their_table(spark, awkward, tmp_path):
+    (tmp_path / "product_files").mkdir()
+    rows = rows_of(Dataset(spark, awkward).product_files)
+    files = [row for row in rows if row["file_name"].endswith(".json")]
+    for file in files:
+        (tmp_path / "product_files" / file["file_name"]).write_text(file["body"] or "", "utf-8")
+    as_table = write_tables(tmp_path / "table", product_files=files)
+    from_folder = tuples_of(catalog.product_master_build(spark, tmp_path))
+    assert from_folder and from_folder == tuples_of(catalog.product_master_build(spark, as_table))

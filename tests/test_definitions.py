@@ -4,12 +4,27 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from larder.definitions import LIBRARY, sql_definition
+from larder.definitions import sql_definition
 from larder.errors import DataGateError
 from larder.jobs import JOBS
+from larder.plans import models, optimization
 from tests.support import assert_same_table, run_sql
 
-DEFINED = [name for name in JOBS if any(LIBRARY.rglob(f"{name}.sql"))]
+# Draws, estimates, models and jobs with other arguments have tests of their own.
+TESTED_ELSEWHERE = {
+    "assortment_sample",
+    "order_dispatch",
+    "store_warehouse_assignment",
+    "weighted_supplier_draw",
+    "approx_sale_value_quantiles",
+    "approx_store_reach",
+    *models.__all__,
+    *optimization.__all__,
+    "database_export",
+    "full_refresh",
+}
+
+DEFINED = [name for name in JOBS if name not in TESTED_ELSEWHERE]
 
 ORDERED = {
     "monthly_revenue",

@@ -212,3 +212,14 @@ def test_both_ways_of_fitting_recover_planted_factors(spark, max_shared_contexts
     }
     assert fit.converged
     assert {row[:2]: row[4] for row in tuples_of(fit.levels)} == pytest.approx(expected)
+
+
+def test_both_ways_of_fitting_agree_when_it_takes_many_passes(spark):
+    # Each product sells mostly in one store type, which makes the two hard to tell apart.
+    sold = [("P", "A", 5, 50), ("P", "B", 1, 35), ("Q", "A", 1, 3), ("Q", "B", 5, 40)]
+    rows = [(name, kind, "N", 1, 0, 0, lines, units) for name, kind, lines, units in sold]
+    cells = spark.createDataFrame(rows, [*FACTORS, "lines", "units"]).coalesce(1)
+    fits = [fit_factors(cells, max_shared_contexts) for max_shared_contexts in (1000, 1)]
+    assert all(fit.converged and fit.passes > 5 for fit in fits)
+    shared, joined = ([row[4] for row in tuples_of(fit.levels)] for fit in fits)
+    assert joined == pytest.approx(shared, rel=0.01)

@@ -1,4 +1,4 @@
-"""What the purchasing, logistics and aging jobs store, report and refuse."""
+"""What the sales, purchasing, logistics and aging jobs store, report and refuse."""
 
 from datetime import date
 from decimal import Decimal
@@ -41,6 +41,13 @@ def test_a_valid_resend_replaces_an_invalid_first_line(spark, tmp_path):
     assert tuples_of(stored(spark, tmp_path / "out", "valid_sales"), "line_no") == [(2,)]
 
 
+def test_brands_can_be_merged_regardless_of_case(spark, tmp_path):
+    rows = [dict(sale_id=name, product_id=name, brand=name, sales_amount=2) for name in "Aa"]
+    data_dir = write_tables(tmp_path, fact_sales=rows, dim_product=rows)
+    assert tuples_of(sales.revenue_by_brand(spark, data_dir)) == [("A", 2), ("a", 2)]
+    assert tuples_of(sales.revenue_by_brand(spark, data_dir, ignore_case=True)) == [("a", 4)]
+
+
 def test_a_worked_reorder_example_is_stored_in_both_locations(spark, tmp_path):
     # Mean demand is 10 and the lead time 8 days, so orders start below 200 units.
     counts = [("2025-01-01", 200), ("2025-01-02", 0), ("2025-01-08", 199)]
