@@ -20,6 +20,11 @@ class Storage:
         location = self._path_class(str(path))
         return location.getFileSystem(self._configuration), location
 
+    def uri(self, path: str) -> str:
+        """The full URI of a path, for readers that do not know the session's default store."""
+        files, location = self._resolve(path)
+        return files.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         files, location = self._resolve(path)
         return files.exists(location)
@@ -58,10 +63,13 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         files, location = self._resolve(path)
         stream = files.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
