@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Rows, byte_rows, plain_bytes, record, running_hashes, word_hashes
 from larder.llm.documents import KEY, keyed_texts, spare_name, whole_text, with_results
+from larder.llm.joins import join_summary
 from larder.llm.key_filter import KeyFilter
 from larder.llm.tiling import greedy_tiles
-from larder.llm.workers import map_chunks, text_function
+from larder.llm.workers import broadcast, map_chunks, text_function
 from larder.runtime import checkpoint
 
 MIN_MATCH = 4
@@ -133,7 +134,7 @@ def _joined_seeds(item_seeds: DataFrame, min_match: int, min_coverage: float) ->
     rank = F.row_number().over(in_item.orderBy(F.desc("uses"), "place"))
     stays_out = (F.col("uses") > 1) & (rank * min_match / F.col("n_words") < min_coverage)
     return (
-        item_seeds.join(uses, "seed")
+        join_summary(item_seeds, uses, ["seed"])
         .withColumn("stays_out", stays_out)
         .withColumn("unjoined", F.count_if("stays_out").over(in_item))
         .where("NOT stays_out")
@@ -142,7 +143,7 @@ def _joined_seeds(item_seeds: DataFrame, min_match: int, min_coverage: float) ->
 
 
 def _excerpts(documents: DataFrame, known_seeds: KeyFilter, min_match: int) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(known_seeds)
+    shared = broadcast(known_seeds)
 
     def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.errors import LarderError
 from larder.llm.arrays import SPACE, Rows, plain_bytes, record
 from larder.llm.documents import whole_text, with_fields
-from larder.llm.workers import ship_library, text_function
+from larder.llm.workers import broadcast, ship_library, text_function
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -162,7 +162,7 @@ def identify_languages(documents: DataFrame, automata: Mapping[str, SuffixAutoma
     that is null or has no letter is ``und`` with score 0, as is any text if no language is known.
     Rows are independent, whatever their ids.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
+    shared = broadcast(dict(sorted(automata.items())))
 
     def identify(texts: pa.Array) -> pa.StructArray:
         names = pa.array([*shared.value, UNDETERMINED])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Rows, places
 from larder.llm.documents import whole_text
 from larder.llm.subwords import ENCODING_CHUNK_BYTES, encoder_for, tokenizer_definition
-from larder.llm.workers import map_chunks, shuffle_partitions
+from larder.llm.workers import broadcast, map_chunks, shuffle_partitions
 from larder.runtime import checkpoint
 
 CAPACITY = 4096
@@ -48,7 +48,7 @@ def cut_pieces(
     documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None
 ) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document."""
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
+    definition = broadcast(tokenizer_definition(tokenizer_path))
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from larder.llm import packing, quality
 from larder.llm.decontamination import flag_contamination
-from larder.llm.documents import in_fold, read_corpus_table, whole_text
+from larder.llm.documents import KEY, in_fold, read_corpus_table, row_key, whole_text
+from larder.llm.jaccard_join import near_duplicate_components
 from larder.llm.language_id import fit_languages, identify_languages
+from larder.llm.language_model import score_documents
 from larder.llm.rule_ensemble import RuleEnsemble
 from larder.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from larder.llm.substring_dedup import remove_repeats
+from larder.llm.unigrams import unigram_scores
 from larder.llm.warc.pages import archive_pages, restore_pages
 from larder.runtime import scratch_folder
 
@@ -63,6 +66,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under the attention model and under word counts.
+
+    Both learn from six sevenths of the documents.
+    """
+    documents, held_out = _texts(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    baseline = unigram_scores(documents, ~held_out)
+    scored = score_documents(documents.withColumn(KEY, row_key()), ~held_out)
+    return scored.join(baseline, KEY).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "n_subwords",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document covers half of a benchmark item, and which item it covers best."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -103,6 +126,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their five-word shingles are 80% alike."""
+    return near_duplicate_components(_texts(spark, data_dir))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, by default in the shared folder, and list what the archives give back."""
     folder = output_dir or scratch_folder(spark, "archives")

@@ -17,20 +17,21 @@ import math
 import zlib
 from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.arrays import GOLDEN_GAMMA, octets, record
 from larder.llm.documents import KEY, keyed_texts, whole_text, with_fields, with_results
 from larder.llm.suffix_runs import Run, Suffix, common_prefix, decode_run, encode_run, merge_runs
-from larder.llm.workers import map_chunks, shuffle_partitions, text_function
+from larder.llm.workers import broadcast, map_chunks, shuffle_partitions, text_function
 from larder.operators.frames import union_all
 from larder.runtime import checkpoint
 
@@ -85,13 +86,12 @@ def repeated_spans(documents: DataFrame, min_length: int, bucket_bytes: int) ->
     """Spans by row key, possibly overlapping, whose union is exactly the repeated windows."""
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    context = documents.sparkSession.sparkContext
     stretches = keyed_texts(documents).selectExpr(KEY, "0L AS start", "binary(text) AS content")
     anchoring = Anchoring(min_length, reach=min_length - min_length // 12)
     found = []
     while True:
         ranges = _choose_ranges(stretches, anchoring, bucket_bytes)
-        shared = context.broadcast(ranges)
+        shared = broadcast(ranges)
         messages = checkpoint(
             map_chunks(stretches, partial(_send_runs, anchoring, shared), _MESSAGE)
             .repartitionById(ranges.buckets, "bucket")
@@ -190,7 +190,7 @@ def _choose_ranges(stretches: DataFrame, anchoring: Anchoring, bucket_bytes: int
 
 
 def _send_runs(
-    anchoring: Anchoring, shared_ranges, chunks: Iterator[pa.RecordBatch]
+    anchoring: Anchoring, shared_ranges: Broadcast, chunks: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     ranges, suffixes = shared_ranges.value, anchoring.suffixes(chunks)
     run_size = RUN_BYTES // (anchoring.min_length + _SUFFIX_OVERHEAD) + 1
@@ -217,7 +217,7 @@ def _send_runs(
         )
 
 
-def _merger(anchoring: Anchoring):
+def _merger(anchoring: Anchoring) -> Callable[[pa.Table], pa.Table]:
     def merge(messages: pa.Table) -> pa.Table:
         runs = messages["content"].filter(messages[KEY].is_null())
         merged = merge_runs([decode_run(run.as_buffer()) for run in runs])

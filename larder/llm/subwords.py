@@ -34,6 +34,11 @@ def tokenizer_definition(path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
+@lru_cache(maxsize=1)
+def vocabulary_size(definition: str) -> int:
+    return Tokenizer.from_str(definition).get_vocab_size()
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> "SubwordEncoder":
     """The encoder of this process, so that one task profits from the words of the one before."""
@@ -53,13 +58,12 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = self._tokenizer.get_vocab_size()
 
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         whole, *words = self._ask([_PROBE, *_PROBE.split()])
         self._by_word = bool(suffix) and whole == b"".join(words)
         if self._by_word:
-            tokens = map(self._tokenizer.id_to_token, range(self.size))
+            tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
             self._ends_word = np.array([token.endswith(suffix) for token in tokens])
         self._known: dict[str, bytes] = {}
 
