@@ -17,12 +17,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Rows, byte_rows, record
 from larder.llm.attention import AttentionModel, ModelShape, Vocabulary
 from larder.llm.documents import spare_name, whole_text, with_fields
-from larder.llm.subwords import (
-    ENCODING_CHUNK_BYTES,
-    encoder_for,
-    tokenizer_definition,
-    vocabulary_size,
-)
+from larder.llm.subwords import encoder_for, tokenizer_definition, vocabulary_size
 from larder.llm.workers import broadcast, map_chunks, text_function
 from larder.runtime import checkpoint
 
@@ -64,7 +59,7 @@ def subword_ids(text: Column | str, definition: str) -> Column:
         ids, bounds = encoder_for(shared.value).encode(texts)
         return Rows(ids.astype(id_type), bounds).to_binary()
 
-    return text_function(encode, "binary", ENCODING_CHUNK_BYTES)(whole_text(text))
+    return text_function(encode, "binary")(whole_text(text))
 
 
 def train_model(training: DataFrame, size: int, shape: ModelShape) -> AttentionModel:

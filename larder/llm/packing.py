@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Rows, places
 from larder.llm.documents import whole_text
-from larder.llm.subwords import ENCODING_CHUNK_BYTES, encoder_for, tokenizer_definition
+from larder.llm.subwords import encoder_for, tokenizer_definition
 from larder.llm.workers import broadcast, map_chunks, shuffle_partitions
 from larder.runtime import checkpoint
 
@@ -72,7 +72,6 @@ def cut_pieces(
         documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")),
         cut,
         "doc_id long, piece int, start long, length long, ids binary",
-        ENCODING_CHUNK_BYTES,
     )
 
 

@@ -1,9 +1,8 @@
 """Subword ids from a ready-made tokenizer, which is asked only once about each distinct word."""
 
-import json
 import os
 from functools import lru_cache
-from itertools import islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +11,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from larder.errors import LarderError
-from larder.llm.arrays import Rows, byte_rows
+from larder.llm.arrays import Rows, byte_rows, hash_spans, word_spans
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-# The longer a chunk, the smaller the share of distinct words in it.
-ENCODING_CHUNK_BYTES = 4 * 2**20
-MAX_REMEMBERED_WORDS = 690_000
-MAX_REMEMBERED_LENGTH = 48
+# Together about 100 MB in each Python worker.
+REMEMBERED_WORDS = 2**22
+REMEMBERED_IDS = 2**23
 
+_SLOT = np.dtype([("word", "i8"), ("start", "u4"), ("size", "u4")])
 _WORDS_PER_CALL = 256
 _PROBE = "It's 42 Degrees,\tisn't it?\n Ünïcode  TOO. "
 
@@ -48,8 +47,10 @@ def encoder_for(definition: str) -> "SubwordEncoder":
 class SubwordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A tokenizer that marks word ends and drops white space encodes each word on its own, so its
-    answers are remembered by word. Any other is given whole texts, which is several times slower.
+    A tokenizer that marks word ends, and ignores case and white space, encodes each word on its
+    own. Its answers are remembered by a 64-bit hash of the word, in a table of fixed size where a
+    new word takes the slot of an old one. Any other tokenizer is given whole texts, which is about
+    ten times slower.
     """
 
     def __init__(self, definition: str):
@@ -58,57 +59,78 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        whole, *words = self._ask([_PROBE, *_PROBE.split()])
-        self._by_word = bool(suffix) and whole == b"".join(words)
-        if self._by_word:
-            tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-            self._ends_word = np.array([token.endswith(suffix) for token in tokens])
-        self._known: dict[str, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode().lower() for token in added]
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens] if suffix else [])
+        self._slots = np.zeros(REMEMBERED_WORDS, _SLOT)
+        self._answers, self._answered = np.empty(2 * REMEMBERED_IDS, ID_TYPE), 0
+        self._by_word = bool(suffix) and np.array_equal(
+            self._encode_words(pa.array([_PROBE])).values, self._ask([_PROBE]).values
+        )
 
     def encode(self, texts: pa.Array) -> Rows:
         """The ids of each text. Texts must not be null."""
-        if not self._by_word:
-            return byte_rows(pa.array(self._ask(texts.to_pylist()), pa.large_binary()), ID_TYPE)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        answers = pa.array(self._recall(words.dictionary), pa.large_binary())
-        by_word = byte_rows(answers.take(words.indices), ID_TYPE)
-        return Rows(by_word.values, by_word.bounds[split.offsets.to_numpy()])
-
-    def _recall(self, distinct: pa.Array) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            # The words that came first tend to be the common ones.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 3 // 4))
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        answers = list(map(self._known.get, words))
-        missing = [place for place, answer in enumerate(answers) if answer is None]
-        for plain, ask in ((True, self._ask_jointly), (False, self._ask)):
-            asked = [place for place in missing if words[place].isalpha() == plain]
-            for place, answer in zip(asked, ask([words[place] for place in asked])):
-                answers[place] = answer
-                if len(words[place]) <= MAX_REMEMBERED_LENGTH:
-                    self._known[words[place]] = answer
-        return answers
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for first in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
-
-    def _ask_jointly(self, words: list[str]) -> list[bytes]:
+        return self._encode_words(texts) if self._by_word else self._ask(texts.to_pylist())
+
+    def _encode_words(self, texts: pa.Array) -> Rows:
+        if self._answered > REMEMBERED_IDS:
+            self._slots[:], self._answered = 0, 0
+        content, starts, ends = self._split(texts)
+        hashes = hash_spans(content, starts.values, ends).view(np.int64)
+        known = self._slots.take(hashes & (len(self._slots) - 1))
+
+        missed = np.flatnonzero(known["word"] != hashes)
+        new, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        spelling = content.tobytes()
+        spans = zip(starts.values[missed[firsts]].tolist(), ends[missed[firsts]].tolist())
+        known[missed] = self._learn(new, [spelling[start:end].decode() for start, end in spans])[which]
+
+        sizes = known["size"].astype(np.int64)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        sources = np.repeat(known["start"] - offsets[:-1], sizes) + np.arange(offsets[-1])
+        return Rows(self._answers.take(sources), offsets[starts.bounds])
+
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, Rows, np.ndarray]:
+        """The bytes, and where their words start and end.
+
+        There are far fewer distinct words in lower case and without the punctuation after them,
+        but that must not make or break one of the tokenizer's added tokens.
+        """
+        content, bounds = byte_rows(pc.ascii_lower(texts))
+        if any(map(content.tobytes().__contains__, self._added_tokens)):
+            return byte_rows(texts).values, *word_spans(byte_rows(texts))
+        after_letter = (content[:-1] >= ord("a")) & (content[:-1] <= ord("z"))
+        stops = np.flatnonzero(after_letter & ((content[1:] == ord(".")) | (content[1:] == ord(","))))
+        (starts, start_bounds), ends = word_spans(Rows(content, np.concatenate([bounds, stops + 1])))
+        return content, Rows(starts, start_bounds[: len(bounds)]), ends
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        """Ask about new words, remember the answers, and return where those are."""
+        entries = np.empty(len(words), _SLOT)
+        entries["word"] = hashes
+        is_plain = np.fromiter(map(str.isalpha, words), bool, len(words))
+        for chosen, ask in ((is_plain, self._ask_jointly), (~is_plain, self._ask)):
+            for asked in batched(np.flatnonzero(chosen).tolist(), _WORDS_PER_CALL):
+                answers, first = ask([words[place] for place in asked]), self._answered
+                self._answered += len(answers.values)
+                if self._answered > len(self._answers):
+                    self._answers = np.resize(self._answers, 2 * self._answered)
+                self._answers[first : self._answered] = answers.values
+                entries["start"][list(asked)] = first + answers.bounds[:-1]
+                entries["size"][list(asked)] = answers.sizes
+        self._slots[hashes & (len(self._slots) - 1)] = entries
+        return entries
+
+    def _ask(self, texts: list[str]) -> Rows:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        return Rows(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _ask_jointly(self, words: list[str]) -> Rows:
         """Encode words of letters as one text, and part the ids at the word ends if those tally."""
-        answers = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            asked = words[first : first + _WORDS_PER_CALL]
-            (joint,) = self._ask([" ".join(asked)])
-            last_ids = np.flatnonzero(self._ends_word[np.frombuffer(joint, ID_TYPE)])
-            ends = (ID_TYPE.itemsize * (last_ids + 1)).tolist()
-            parts = [joint[start:end] for start, end in zip([0, *ends], ends)]
-            answers += parts if len(parts) == len(asked) else self._ask(asked)
-        return answers
+        ids = self._ask([" ".join(words)]).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return Rows(ids, np.append(0, ends)) if len(ends) == len(words) else self._ask(words)

@@ -32,9 +32,12 @@ def test_encoding_equals_that_of_the_tokenizer(encoders, texts):
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-def test_forgetting_words_changes_no_ids(encoders, monkeypatch):
-    encoder, tokenizer = encoders
-    monkeypatch.setattr(subwords, "MAX_REMEMBERED_WORDS", 50)
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(subwords, "REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(subwords, "REMEMBERED_IDS", 100)
+    definition = tokenizer_definition()
+    encoder, tokenizer = SubwordEncoder(definition), Tokenizer.from_str(definition)
+    assert encoder._by_word
     for text in (prose(seed, 400) for seed in range(4)):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.encode(pa.array([text])).values.tolist() == ids
