@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.functions import ColumnOrName
-from larder.schema import BIGINT, INT
+from larder.functions import ColumnOrName, as_column
+from larder.schema import BIGINT, DATE, INT
 
 
 def epoch_day(day: date) -> int:
@@ -23,6 +23,13 @@ def date_key(day: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: ColumnOrName) -> Column:
+    """The day that a number ``yyyyMMdd`` stands for, or null if there is no such day."""
+    key, midnight = as_column(key), [F.lit(0)] * 3
+    parts = (key / 10000).cast(INT), (key / 100).cast(INT) % 100, key % 100
+    return F.try_make_timestamp_ntz(*parts, *midnight).cast(DATE)
+
+
 def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 

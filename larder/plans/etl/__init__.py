@@ -1,6 +1,6 @@
 """From raw feeds to checked, published tables."""
 
-from larder.plans.etl.calendar import trading_calendar
+from larder.plans.etl.calendar import date_dimension, trading_calendar
 from larder.plans.etl.cleaning import (
     clean_aging,
     clean_inventory,
@@ -8,7 +8,9 @@ from larder.plans.etl.cleaning import (
     clean_sales,
     clean_shipments,
     etl_run,
+    load_drifting_feeds,
 )
+from larder.plans.etl.periods import fact_period_read, stored_fact
 from larder.plans.etl.publishing import database_export, star_schema_publish
 from larder.plans.etl.quality import key_integrity_audit, quality_report, raw_quality_report
 
@@ -19,10 +21,14 @@ __all__ = [
     "clean_sales",
     "clean_shipments",
     "database_export",
+    "date_dimension",
     "etl_run",
+    "fact_period_read",
     "key_integrity_audit",
+    "load_drifting_feeds",
     "quality_report",
     "raw_quality_report",
     "star_schema_publish",
+    "stored_fact",
     "trading_calendar",
 ]

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import date_key, epoch_day, week_in_year
 from larder.functions.numbers import money_total, total
+from larder.plans.etl.star_schema import CALENDAR
 from larder.rules import CALENDAR_END, CALENDAR_START
-from larder.schema import TOTAL
-from larder.sources import Dataset
+from larder.runtime import concurrently
+from larder.schema import INVENTORY, ORDERS, SALES, TOTAL, Feed
+from larder.sources import Dataset, Output
 
 
-def date_dimension(
+def calendar_days(
     spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """One row per day from ``start`` to ``end``. ``day_of_week`` counts from 1 on Sunday."""
@@ -45,8 +47,29 @@ def sales_by_calendar_day(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def date_dimension(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
+) -> DataFrame:
+    """Store the calendar as ``dim_date``, and report per feed the lines whose day it lacks."""
+    data, feeds = Dataset(spark, data_dir), (SALES, INVENTORY, ORDERS)
+    data.require(*feeds)
+    output = Output(spark, "date_dimension", output_dir)
+    calendar = output.overwrite(CALENDAR, calendar_days(spark, start, end))
+
+    def uncovered(feed: Feed) -> int:
+        lines = data.typed(feed).groupBy("date_id").count().dropna()
+        return lines.join(calendar, "date_id", "left_anti").agg(total("count")).first()[0]
+
+    output.report(**{feed.name: n for feed, n in concurrently(spark, uncovered, feeds).items()})
+    return calendar
+
+
 def trading_calendar(
     spark: SparkSession, data_dir: str, start: date = CALENDAR_START, end: date = CALENDAR_END
 ) -> DataFrame:
     """The date dimension with each day's sales, which shows the days that the till feed lacks."""
-    return sales_by_calendar_day(Dataset(spark, data_dir).sales, date_dimension(spark, start, end))
+    return sales_by_calendar_day(Dataset(spark, data_dir).sales, calendar_days(spark, start, end))

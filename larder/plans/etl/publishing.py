@@ -10,11 +10,12 @@ from larder.errors import DataGateError
 from larder.functions.choices import first_match
 from larder.operators.frames import constant_rows, require_columns
 from larder.plans.etl import star_schema
-from larder.plans.etl.calendar import date_dimension
+from larder.plans.etl.calendar import calendar_days
 from larder.plans.etl.star_schema import CALENDAR, FACTS, Fact
-from larder.runtime import checkpoint, concurrently, together
+from larder.runtime import concurrently, together
 from larder.schema import FEEDS, MASTERS
 from larder.sources import Dataset, Output, Releases
+from larder.sources.periods import MONTH, fact_day, month_key
 
 # Facts that load side by side, each sequence in order: shipments point to published orders.
 LOAD_SEQUENCES = (
@@ -44,16 +45,31 @@ def with_reject_reason(rows: DataFrame, fact: Fact, parents: Mapping[str, DataFr
 def _load_fact(
     draft: Output, fact: Fact, rows: DataFrame, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, int]]:
-    judged = checkpoint(with_reject_reason(rows, fact, parents))
-    is_sound = F.isnull("reject_reason")
-    # In place of an index: with files sorted by the leading key, a filter on it skips most pages.
-    sound = judged.where(is_sound).sortWithinPartitions(fact.foreign_keys[0].column)
-    loaded, rejected = together(
-        draft.spark,
-        lambda: draft.overwrite(fact.name, sound.select(fact.columns)),
-        lambda: draft.overwrite(f"rejected/{fact.name}", judged.where(~is_sound)).count(),
+    """Write sound and rejected rows in one go, to folders that then become the two tables."""
+    is_rejected = F.isnotnull("reject_reason")
+    unpublished = [name for name in rows.columns if name not in fact.columns]
+    judged = with_reject_reason(rows, fact, parents).withColumns(
+        {
+            **{name: F.when(is_rejected, F.col(name)) for name in unpublished},
+            "is_rejected": is_rejected,
+            MONTH: F.when(is_rejected, 0).otherwise(month_key(fact_day(fact.feed))),
+        }
     )
-    return loaded, {"rows_loaded": loaded.count(), "rows_rejected": rejected}
+    # In place of an index: with files sorted by the leading key, a filter on it skips most pages.
+    folder, order = f"_judged/{fact.name}", fact.foreign_keys[0].column
+    draft.write_partitioned(folder, judged, ["is_rejected", MONTH], order)
+
+    def adopt(table: str, verdict: str, columns: Sequence[str]) -> DataFrame:
+        if draft.storage.exists(written := draft.path(folder, f"is_rejected={verdict}")):
+            draft.storage.move(written, draft.path(table))
+        else:
+            draft.overwrite(f"{table}/{MONTH}=0", judged.select(*columns).limit(0))
+        return draft.declare(table, judged.select(*columns, MONTH).schema)
+
+    loaded = adopt(fact.name, "false", fact.columns)
+    rejected = adopt(f"rejected/{fact.name}", "true", [*rows.columns, "reject_reason"])
+    counts = together(draft.spark, loaded.count, rejected.count)
+    return loaded, dict(zip(["rows_loaded", "rows_rejected"], counts))
 
 
 def publish(
@@ -102,20 +118,22 @@ def star_schema_publish(
 ) -> DataFrame:
     """Replace the published star schema, rejecting fact rows that break a key, and count the rows.
 
-    With ``processed_dir``, all five processed tables must be there. Without it, feeds that have not
-    been processed yet are cleaned on the way. ``Releases(spark, output_dir)`` reads the result.
+    The facts are either all processed tables or all cleaned on the way, never a mixture of old and
+    new: with ``processed_dir``, or if any is in ``<data_dir>/processed``, all five must be there.
+    ``Releases(spark, output_dir)`` reads the result, which is stored by month.
     """
     data = Dataset(spark, data_dir, processed_dir)
     data.require(*MASTERS, *FEEDS)
-    read_fact = data.processed if processed_dir else data.fact
+    from_processed = bool(processed_dir) or any(map(data.is_processed, FEEDS))
+    read_fact = data.processed if from_processed else data.fact
     facts = concurrently(spark, lambda fact: read_fact(fact.feed), FACTS)
     masters = concurrently(spark, data.table, MASTERS)
     dimensions = {table.name: rows for table, rows in masters.items()}
-    dimensions[CALENDAR] = date_dimension(spark)
+    dimensions[CALENDAR] = calendar_days(spark)
 
     output = Output(spark, "star_schema_publish", output_dir)
     counts = publish(Releases(spark, output.folder), dimensions, facts)
-    output.report(**counts)
+    output.report(facts_from=data.processed_dir if from_processed else data_dir, **counts)
     return constant_rows(spark, [{"table_name": name, **row} for name, row in counts.items()])
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from larder.functions.dates import date_key, date_literal
 from larder.functions.numbers import flag, total, whole_quotient, widened
 from larder.functions.text import serial_id
-from larder.operators.checks import violations_by_check
+from larder.operators.checks import RuleCounter
 from larder.operators.frames import union_all
 from larder.operators.ordering import number_rows
 from larder.operators.stock_flow import LEDGER_COLUMNS, roll_forward
-from larder.plans.inventory.records import reconcile
+from larder.plans.inventory.records import STOCK_RULES
 from larder.rules import CALENDAR_END, CALENDAR_START, StockPolicy
 from larder.runtime import checkpoint, together
 from larder.schema import INVENTORY, PAIR, PRODUCTS, SALES, SHIPMENTS, STORES, WAREHOUSES
@@ -145,16 +145,21 @@ def warehouse_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_flows(data.sales, data.shipments, data.store_warehouses)
 
 
-def inventory_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Roll stock forward day by day for every product and warehouse, then store and check it."""
-    data = Dataset(spark, data_dir)
+def store_ledger(data: Dataset, output: Output) -> DataFrame:
+    """Store the ledger, and report how many of its rows break each stock identity."""
     data.require(SALES, SHIPMENTS, INVENTORY, PRODUCTS, STORES, WAREHOUSES)
     flows = daily_flows(data.sales, data.shipments, data.store_warehouses)
     ledger = roll_ledger(flows, data.inventory, data.products, data.warehouses)
 
-    output = Output(spark, "inventory_ledger", output_dir)
-    stored = output.overwrite("inventory_ledger", ledger)
-    output.report(**violations_by_check(reconcile(stored)))
+    counter = RuleCounter(STOCK_RULES)
+    stored = output.overwrite("inventory_ledger", counter.watch(ledger))
+    violations = counter.violations(stored.count())
+    output.report(**{rule.check: count for rule, count in zip(STOCK_RULES, violations)})
     return stored
+
+
+def inventory_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Roll stock forward day by day for every product and warehouse, then store and check it."""
+    return store_ledger(Dataset(spark, data_dir), Output(spark, "inventory_ledger", output_dir))

@@ -134,29 +134,31 @@ def audit_freight(shipments: DataFrame, suppliers: DataFrame, warehouses: DataFr
     )
 
 
-def shipment_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Measure every delivered load and store the result as CSV, with dates as ``yyyy-MM-dd``.
-
-    Fails before storing anything if no load can be measured or the result breaks a blocking rule.
-    """
-    data = Dataset(spark, data_dir)
+def checked_performance(data: Dataset, output: Output) -> DataFrame:
+    """The measured loads, once they have passed their gate. Reports the loads without a route."""
     data.require(SHIPMENTS, SUPPLIERS, WAREHOUSES)
     columns = [*_COPIED, "expected_delivery_date", "quantity_shipped", "damage_units"]
     shipments = data.fact(SHIPMENTS, reread=columns)
     routed = route(shipments, data.suppliers, data.warehouses)
     measured = measure_shipments(shipments, data.suppliers, data.warehouses)
     skipped, _ = together(
-        spark,
+        data.spark,
         lambda: count_by(routed, "route_problem", ROUTE_PROBLEMS),
         lambda: require_loadable(measured),
     )
+    output.report(**skipped)
+    return measured
 
+
+def shipment_performance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Measure every delivered load and store the result as CSV, with dates as ``yyyy-MM-dd``.
+
+    Fails before storing anything if no load can be measured or the result breaks a blocking rule.
+    """
     output = Output(spark, "shipment_performance", output_dir)
-    stored = output.overwrite_csv("shipment_performance", measured)
-    output.report(**skipped)
-    return stored
+    return output.overwrite_csv(output.job, checked_performance(Dataset(spark, data_dir), output))
 
 
 def shipment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,23 +109,25 @@ def summarise_aging(aged_lots: DataFrame) -> DataFrame:
     )
 
 
-def inventory_aging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Deplete lots first in, first out, grade what is left by age and expiry risk, and store it.
-
-    Nothing is stored if there are no lots.
-    """
-    data = Dataset(spark, data_dir)
+def store_aging(data: Dataset, output: Output, even_if_empty: bool = False) -> DataFrame:
+    """Store the aged lots, and report how many are at risk or impossible."""
     data.require(SHIPMENTS, INVENTORY, PRODUCTS)
     lots = number_lots(received_lots(data.shipments, data.products))
     aged = age_lots(lots, data.inventory)
-
-    output = Output(spark, "inventory_aging", output_dir)
-    if not lots.isEmpty():
+    if even_if_empty or not lots.isEmpty():
         aged = output.overwrite("inventory_aging", aged)
     output.report(**violations_by_check(check_rows(aged, AGING_RULES)))
     return aged
 
 
+def inventory_aging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deplete lots first in, first out, grade what is left by age and expiry risk, and store it.
+
+    Nothing is stored if there are no lots.
+    """
+    return store_aging(Dataset(spark, data_dir), Output(spark, "inventory_aging", output_dir))
+
+
 def aging_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining units and value at risk, by age bucket, by expiry risk and in total."""
     data = Dataset(spark, data_dir)

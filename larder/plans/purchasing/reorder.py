@@ -171,21 +171,25 @@ def validate_orders(orders: DataFrame) -> None:
         raise DataGateError(f"planned orders are invalid: {broken}")
 
 
-def reorder_plan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, copy_dir: str | None = None
-) -> DataFrame:
-    """Review stock weekly and raise orders from reorder point, safety stock and lead time.
-
-    The same orders are stored in ``output_dir`` and in ``copy_dir``, by default its ``outbox``.
-    """
-    data = Dataset(spark, data_dir)
+def checked_orders(data: Dataset) -> DataFrame:
+    """The planned orders. Fails if there is no supplier to order from, or an order is invalid."""
     data.require(INVENTORY, PRODUCTS, SUPPLIERS, WAREHOUSES)
     if eligible_suppliers(data.suppliers).isEmpty():
         raise DataGateError("no supplier has a region, a rating and a tier")
     inventory = data.fact(INVENTORY, reread=_RECORD, prefer_raw=True)
     orders = plan_orders(inventory, data.products, best_suppliers(data.suppliers, data.warehouses))
     validate_orders(orders)
+    return orders
 
+
+def reorder_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, copy_dir: str | None = None
+) -> DataFrame:
+    """Review stock weekly and raise orders from reorder point, safety stock and lead time.
+
+    The same orders are stored in ``output_dir`` and in ``copy_dir``, by default its ``outbox``.
+    """
+    orders = checked_orders(Dataset(spark, data_dir))
     output = Output(spark, "reorder_plan", output_dir)
     copy = Output(spark, "reorder_plan", copy_dir or output.path("outbox"))
     stored, _ = together(

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,10 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import total
 from larder.operators.cleaning import clean_feed
 from larder.operators.frames import union_all
-from larder.plans.inventory.ledger import daily_flows, roll_ledger
-from larder.plans.logistics.performance import measure_shipments
-from larder.plans.lots.aging import age_lots
-from larder.plans.lots.receipts import number_lots, received_lots
-from larder.plans.purchasing.reorder import plan_orders
-from larder.plans.purchasing.suppliers import best_suppliers
+from larder.plans.inventory.ledger import store_ledger
+from larder.plans.logistics.performance import checked_performance
+from larder.plans.lots.aging import store_aging
+from larder.plans.purchasing.reorder import checked_orders
 from larder.runtime import concurrently
 from larder.schema import INVENTORY, SALES, SHIPMENTS, Feed
 from larder.sources import Dataset, Output
@@ -28,33 +27,23 @@ class Stage:
     """A step that stores one table, and the column of it that is totalled as a control figure."""
 
     name: str
-    build: Callable[[Dataset], DataFrame]
+    store: Callable[[Dataset, Output], DataFrame]
     control_column: str
 
 
 def _cleaning(feed: Feed, control_column: str) -> Stage:
-    return Stage(
-        feed.processed_name, lambda data: clean_feed(data.table(feed.raw), feed), control_column
-    )
-
-
-def _ledger(data: Dataset) -> DataFrame:
-    flows = daily_flows(data.processed(SALES), data.processed(SHIPMENTS), data.store_warehouses)
-    return roll_ledger(flows, data.processed(INVENTORY), data.products, data.warehouses)
-
+    def store(data: Dataset, output: Output) -> DataFrame:
+        return output.overwrite_fact(feed, clean_feed(data.table(feed.raw), feed))
 
-def _orders(data: Dataset) -> DataFrame:
-    choices = best_suppliers(data.suppliers, data.warehouses)
-    return plan_orders(data.processed(INVENTORY), data.products, choices)
+    return Stage(feed.processed_name, store, control_column)
 
 
-def _performance(data: Dataset) -> DataFrame:
-    return measure_shipments(data.processed(SHIPMENTS), data.suppliers, data.warehouses)
+def _store_orders(data: Dataset, output: Output) -> DataFrame:
+    return output.overwrite(output.job, checked_orders(data))
 
 
-def _aging(data: Dataset) -> DataFrame:
-    lots = number_lots(received_lots(data.processed(SHIPMENTS), data.products))
-    return age_lots(lots, data.processed(INVENTORY))
+def _store_performance(data: Dataset, output: Output) -> DataFrame:
+    return output.overwrite(output.job, checked_performance(data, output))
 
 
 # The stages of a phase run side by side, and read only what earlier phases have stored.
@@ -65,10 +54,10 @@ PHASES = {
         _cleaning(SHIPMENTS, "quantity_delivered"),
     ),
     "planning": (
-        Stage("inventory_ledger", _ledger, "stockout_units"),
-        Stage("reorder_plan", _orders, "ordered_quantity"),
-        Stage("shipment_performance", _performance, "quantity_delivered"),
-        Stage("inventory_aging", _aging, "remaining_units"),
+        Stage("inventory_ledger", store_ledger, "stockout_units"),
+        Stage("reorder_plan", _store_orders, "ordered_quantity"),
+        Stage("shipment_performance", _store_performance, "quantity_delivered"),
+        Stage("inventory_aging", partial(store_aging, even_if_empty=True), "remaining_units"),
     ),
 }
 
@@ -78,6 +67,7 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild the cleaned and planning tables, skipping the stages that ``run_id`` has finished.
 
+    Each stage has the gates of the job of its name, and keeps its earlier table if it is refused.
     A finished stage leaves a marker inside its table's folder, so overwriting the table withdraws
     the marker and a half-written table never has one. Call again with the same ``run_id`` to
     resume, or with a new one to refresh everything. ``until`` names the last phase to run.
@@ -86,13 +76,13 @@ def full_refresh(
     if until not in PHASES:
         raise ValueError(f"until must be one of: {', '.join(PHASES)}")
     output = Output(spark, "full_refresh", output_dir)
-    data = Dataset(spark, data_dir, processed_dir=output.folder)
+    data = Dataset(spark, data_dir, output.folder, processed_only=True)
 
     def run(stage: Stage) -> str:
         marker = output.path(stage.name, f"_FINISHED_{run_id}")
         if output.storage.exists(marker):
             return "skipped"
-        output.overwrite(stage.name, stage.build(data))
+        stage.store(data, Output(spark, stage.name, output.folder))
         output.storage.write_text(marker, "")
         return "built"
 

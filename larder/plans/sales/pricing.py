@@ -1,11 +1,13 @@
 """What is charged, and what promotions cost and bring."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import fraction, money_total, rounded_ratio, total
 from larder.schema import TOTAL
-from larder.sources import Dataset
+from larder.sources import Dataset, Period
 
 
 def mean_unit_price(sales: DataFrame) -> DataFrame:
@@ -48,17 +50,25 @@ def uplift_per_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def average_selling_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_selling_price(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Average unit price over all sales lines."""
-    return mean_unit_price(Dataset(spark, data_dir).sales)
+    data = Dataset(spark, data_dir, period=Period(since, until))
+    return mean_unit_price(data.sales)
 
 
-def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_impact(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Transactions and revenue with and without promotion."""
-    return revenue_by_promotion(Dataset(spark, data_dir).sales)
+    data = Dataset(spark, data_dir, period=Period(since, until))
+    return revenue_by_promotion(data.sales)
 
 
-def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_uplift(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Per product, how much more a promoted line sells and how much discount it gave away."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     return uplift_per_product(data.sales, data.products)

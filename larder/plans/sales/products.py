@@ -1,5 +1,7 @@
 """Which products, brands and categories bring the revenue."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from larder.operators.frames import lookup_table
 from larder.operators.ordering import running_totals
 from larder.runtime import checkpoint
 from larder.schema import TOTAL
-from larder.sources import Dataset
+from larder.sources import Dataset, Period
 
 # A product is in the first class whose percent of revenue the products ahead of it do not reach.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -90,33 +92,55 @@ def rank_within_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Revenue and units sold per product category, highest revenue first."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     return revenue_by(data.sales, data.products, "category").orderBy(F.desc("revenue"), "category")
 
 
-def revenue_by_brand(spark: SparkSession, data_dir: str, ignore_case: bool = False) -> DataFrame:
+def revenue_by_brand(
+    spark: SparkSession,
+    data_dir: str,
+    ignore_case: bool = False,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """Revenue per brand, highest first. With ``ignore_case``, brands are merged in lower case."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     brand = F.lower("brand").alias("brand") if ignore_case else "brand"
     totals = revenue_by(data.sales, data.products, brand)
     return totals.select("brand", "revenue").orderBy(F.desc("revenue"), "brand")
 
 
-def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_products(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """The product names with the highest revenue."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     return extreme_products(data.sales, data.products, count, best=True)
 
 
-def bottom_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def bottom_products(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """The product names with the lowest revenue, among those that sold at all."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     return extreme_products(data.sales, data.products, count, best=False)
 
 
-def category_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_product_ranking(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Rank products by revenue within their category, with cumulative share, class and margin."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     return rank_within_category(data.sales, data.products)

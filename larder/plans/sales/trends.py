@@ -1,13 +1,15 @@
 """Revenue over time and across the dimensions that dashboards filter by."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import month_start
 from larder.functions.numbers import fraction, money_total, total
-from larder.plans.etl.calendar import date_dimension
+from larder.plans.etl.calendar import calendar_days
 from larder.schema import INT, TOTAL
-from larder.sources import Dataset
+from larder.sources import Dataset, Period
 
 
 def _calendar_revenue(sales: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -124,14 +126,20 @@ def cube_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Data
     )
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Revenue per day."""
-    return revenue_per_day(Dataset(spark, data_dir).sales, date_dimension(spark))
+    data = Dataset(spark, data_dir, period=Period(since, until))
+    return revenue_per_day(data.sales, calendar_days(spark))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Revenue per calendar month."""
-    return revenue_per_month(Dataset(spark, data_dir).sales, date_dimension(spark))
+    data = Dataset(spark, data_dir, period=Period(since, until))
+    return revenue_per_month(data.sales, calendar_days(spark))
 
 
 def regional_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +154,9 @@ def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_product_revenue(data.sales, data.products)
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(
+    spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Sales totals for every combination of year, category, region and store type."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, period=Period(since, until))
     return cube_sales(data.sales, data.products, data.stores)

@@ -49,6 +49,11 @@ MONTH_DEMAND = (0.95, 0.90, 1.00, 1.05, 1.10, 1.00, 0.95, 1.00, 1.05, 1.25, 1.35
 WEEKEND_DEMAND = 1.20
 PROMOTION_DEMAND = 1.30
 
+# In hundredths: the mean days between demands from which demand is intermittent, and the squared
+# coefficient of variation from which it is erratic (Syntetos, Boylan and Croston, 2005).
+INTERMITTENT_INTERVAL = 132
+ERRATIC_VARIATION = 49
+
 
 @dataclass(frozen=True)
 class Tier:
@@ -86,11 +91,15 @@ DELIVERY_STANDARDS = {
     "Average": (Decimal("0.91"), Decimal("0.020"), Decimal("0.15")),
     "Poor": (Decimal("0.85"), Decimal("0.035"), Decimal("0.25")),
 }
+BELOW_ALL_TIERS = "Below Poor"
 
 # Orders in these states have received nothing; a closed order without a count got this share.
 OPEN_ORDER_STATUSES = ("Pending", "In Transit")
 ASSUMED_FILL = Decimal("0.9")
 
+# Orders in these states will bring no further stock.
+CLOSED_ORDER_STATUSES = ("Received", "Cancelled")
+
 
 @dataclass(frozen=True)
 class ReorderPolicy:

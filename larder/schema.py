@@ -44,13 +44,15 @@ class Table:
 class Feed:
     """An operational feed: lines of text that stand for ``columns``.
 
-    Cleaning types the lines, keeps one per key and derives ``metrics``.
+    Cleaning types the lines, keeps one per key and derives ``metrics``. ``day_column`` says which
+    period a row belongs to.
     """
 
     name: str
     processed_name: str
     columns: Mapping[str, str]
     metrics: Mapping[str, str] = field(default_factory=dict)
+    day_column: str = "date_id"
 
     @property
     def key(self) -> str:
@@ -153,6 +155,7 @@ SHIPMENTS = Feed(
         "shipping_cost": AMOUNT,
     },
     metrics={"damage_rate": RATE, "late_shipment_flag": INT},
+    day_column="actual_delivery_date",
 )
 
 LOT_COUNTS = Feed(
@@ -179,9 +182,11 @@ LOT_COUNTS = Feed(
         "expiry_risk_value": VALUE,
     },
     metrics={"inventory_value": VALUE, "expiry_risk_flag": INT},
+    day_column="expiry_date",
 )
 
 FEEDS = (SALES, INVENTORY, ORDERS, SHIPMENTS, LOT_COUNTS)
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 PRODUCTS = Table(
     "dim_product",
@@ -246,6 +251,19 @@ WAREHOUSES = Table(
 
 MASTERS = (PRODUCTS, STORES, SUPPLIERS, WAREHOUSES)
 
+HOLDING_RATES = Table("holding_rates", {"warehouse_id": TEXT, "annual_rate": "decimal(5,2)"})
+
+TRANSFER_TARIFFS = Table(
+    "transfer_tariffs",
+    {
+        "tariff_id": BIGINT,
+        "from_warehouse_id": TEXT,
+        "to_warehouse_id": TEXT,
+        "carrier": TEXT,
+        "unit_rate": PRICE,
+    },
+)
+
 PRODUCT_FILES = Table("product_files", {"file_name": TEXT, "body": TEXT})
 CATALOG_PAGES = Table("catalog_pages", {"page_no": BIGINT, "body": TEXT})
 SERIES_RESPONSES = Table("series_responses", {"series_id": TEXT, "series_name": TEXT, "body": TEXT})

@@ -2,6 +2,7 @@
 
 from larder.sources.dataset import Dataset
 from larder.sources.output import Output
+from larder.sources.periods import Period
 from larder.sources.releases import Releases
 
-__all__ = ["Dataset", "Output", "Releases"]
+__all__ = ["Dataset", "Output", "Period", "Releases"]

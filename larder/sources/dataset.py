@@ -10,8 +10,9 @@ from larder.errors import MissingInputError
 from larder.operators.cleaning import clean_feed, type_lines
 from larder.runtime import checkpoint
 from larder.schema import Feed, Table
+from larder.sources.periods import MONTH, Period
 from larder.sources.storage import Storage, join
-from larder.sources.tables import read_json_files, read_table
+from larder.sources.tables import Layout, combine_layouts, read_json_files, read_layouts, read_table
 
 
 class Dataset:
@@ -20,12 +21,26 @@ class Dataset:
     A table is a file or folder called ``<name>.parquet``, ``<name>.csv`` or ``<name>``. Facts are
     read from ``processed_dir`` (by default ``<data_dir>/processed``) where the cleaning job has
     stored them; otherwise the raw feed is cleaned on the fly, in just the columns that are used.
+    With ``processed_only`` there is no such fallback. Facts hold only the rows of ``period``.
+    ``single_line_csv`` promises that no CSV value spans lines, so that large files can be split.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, processed_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        processed_dir: str | None = None,
+        *,
+        processed_only: bool = False,
+        period: Period = Period(),
+        single_line_csv: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.processed_dir = processed_dir or join(data_dir, "processed")
+        self._processed_only = processed_only
+        self._period = period
+        self._single_line_csv = single_line_csv
         self._storage = Storage(spark)
 
     def _path(self, name: str) -> str | None:
@@ -42,11 +57,14 @@ class Dataset:
             raise MissingInputError(f"missing inputs in {self.data_dir}: {name}")
         return path
 
+    def is_processed(self, feed: Feed) -> bool:
+        return self._processed_path(feed) is not None
+
     def has(self, table: Table | Feed) -> bool:
         """Whether the table exists; for a feed, in raw or in processed form."""
         if self._path(table.name):
             return True
-        return isinstance(table, Feed) and self._processed_path(table) is not None
+        return isinstance(table, Feed) and self.is_processed(table)
 
     def require(self, *tables: Table | Feed) -> None:
         """Fail, naming all of the tables that do not exist."""
@@ -54,8 +72,11 @@ class Dataset:
         if missing:
             raise MissingInputError(f"missing inputs in {self.data_dir}: {', '.join(missing)}")
 
+    def layouts(self, table: Table) -> list[Layout]:
+        return read_layouts(self.spark, self._locate(table.name), table, self._single_line_csv)
+
     def table(self, table: Table, required: Iterable[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self._locate(table.name), table, required)
+        return combine_layouts(self.layouts(table), table, required)
 
     def typed(self, feed: Feed) -> DataFrame:
         """All lines of a raw feed with typed values, repeats included."""
@@ -67,7 +88,9 @@ class Dataset:
         if path is None:
             missing = feed.processed_name
             raise MissingInputError(f"missing inputs in {self.processed_dir}: {missing}")
-        return read_table(self.spark, path, feed.processed)
+        columns = {**feed.processed.columns, MONTH: schema.INT}
+        table = Table(feed.processed_name, columns, optional=(MONTH,))
+        return self._period.of(read_table(self.spark, path, table), feed)
 
     def fact(self, feed: Feed, reread: Sequence[str] = (), prefer_raw: bool = False) -> DataFrame:
         """A feed's fact table from the processed location, else the raw one, or the other way.
@@ -75,9 +98,10 @@ class Dataset:
         A job that makes several passes names the columns it uses in ``reread``, and gets only
         those. A raw feed is then cleaned once and checkpointed rather than cleaned in every pass.
         """
-        if self._processed_path(feed) and not (prefer_raw and self._path(feed.name)):
+        use_raw = not self.is_processed(feed) or (prefer_raw and self._path(feed.name))
+        if self._processed_only or not use_raw:
             return self.processed(feed).select(*reread or "*")
-        cleaned = clean_feed(self.table(feed.raw), feed)
+        cleaned = self._period.of(clean_feed(self.table(feed.raw), feed), feed)
         return checkpoint(cleaned.select(*reread)) if reread else cleaned
 
     @cached_property

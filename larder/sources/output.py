@@ -2,15 +2,21 @@
 
 import json
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from larder.runtime import scratch_folder
+from larder.schema import Feed
+from larder.sources.periods import MONTH, fact_day, month_key
 from larder.sources.storage import Storage, join
 from larder.sources.tables import CSV_DIALECT
 
 log = logging.getLogger("larder")
 
+_COLUMNS_FILE = "_columns"
+
 
 class Output:
     """The output folder of a job. Without one, the run gets its own in the shared folder."""
@@ -29,6 +35,33 @@ class Output:
         rows.write.mode("overwrite").parquet(self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def overwrite_fact(self, feed: Feed, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        """Replace a feed's processed table. Stored ``by_month``, it is read back with its month."""
+        if not by_month:
+            return self.overwrite(feed.processed_name, rows)
+        dated = rows.withColumn(MONTH, month_key(fact_day(feed)))
+        self.write_partitioned(feed.processed_name, dated, [MONTH], feed.day_column)
+        return self.spark.read.schema(dated.schema).parquet(self.path(feed.processed_name))
+
+    def write_partitioned(
+        self, table: str, rows: DataFrame, folders: Sequence[str], order: str
+    ) -> None:
+        """Replace a whole table by one with a folder per value, in sorted files of even size."""
+        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, order)
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*folders).parquet(self.path(table))
+
+    def declare(self, table: str, columns: StructType) -> DataFrame:
+        """Fix the columns that ``read`` gives for a table, even if its files hold more."""
+        self.storage.write_text(self.path(table, _COLUMNS_FILE), columns.toDDL())
+        return self.read(table)
+
+    def read(self, table: str) -> DataFrame:
+        reader, declared = self.spark.read, self.path(table, _COLUMNS_FILE)
+        if self.storage.exists(declared):
+            reader = reader.schema(self.storage.read_text(declared))
+        return reader.parquet(self.path(table))
+
     def overwrite_csv(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a folder of CSV files with a header, and return its rows as read back."""
         rows.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path(table))

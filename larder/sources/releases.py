@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import MissingInputError
+from larder.schema import FEEDS_BY_NAME
 from larder.sources.output import Output
+from larder.sources.periods import MONTH, Period
 from larder.sources.storage import Storage, join
 
 
@@ -31,15 +33,24 @@ class Releases:
             return None
         return join(self._folder, self._storage.read_text(join(self._log, entries[-1])))
 
-    def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
-        """Tables of the latest finished version; all of the same one, even while a load goes on."""
+    def read_all(self, tables: Iterable[str], period: Period = Period()) -> dict[str, DataFrame]:
+        """Tables of the latest finished version; all of the same one, even while a load goes on.
+
+        The five facts hold only the rows of ``period``, and their other months are not read.
+        """
         current = self.current()
         if current is None:
             raise MissingInputError(f"nothing has been released in {self._folder}")
-        return {table: self._spark.read.parquet(join(current, table)) for table in tables}
+        release = Output(self._spark, "release", current)
+
+        def read(table: str) -> DataFrame:
+            rows, feed = release.read(table), FEEDS_BY_NAME.get(table)
+            return period.of(rows, feed) if feed else rows.drop(MONTH)
+
+        return {table: read(table) for table in tables}
 
-    def read(self, table: str) -> DataFrame:
-        return self.read_all([table])[table]
+    def read(self, table: str, period: Period = Period()) -> DataFrame:
+        return self.read_all([table], period)[table]
 
     @contextmanager
     def draft(self) -> Iterator[Output]:

@@ -1,9 +1,12 @@
 """Listing folders and keeping small marker files, on local disks, HDFS or object stores alike."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -13,9 +16,13 @@ class Storage:
     """The Hadoop file systems of a session, addressed by path or URI."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = self._class("org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _resolve(self, path: str):
         location = self._path_class(str(path))
         return location.getFileSystem(self._configuration), location
@@ -39,7 +46,7 @@ class Storage:
         if not files.exists(location):
             return []
         names = (entry.getPath().getName() for entry in files.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def any_data_file(self, path: str) -> str | None:
         """The path if it is a file, or else some file below it; never an empty or hidden one."""
@@ -50,10 +57,42 @@ class Storage:
         entries = files.listStatusIterator(location)
         while entries.hasNext():
             name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")) and (found := self.any_data_file(join(path, name))):
+            if not name.startswith(_HIDDEN) and (found := self.any_data_file(join(path, name))):
                 return found
         return None
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """The size of every file at or below a path, without empty and hidden ones."""
+        files, location = self._resolve(path)
+        sizes, waiting = {}, [files.getFileStatus(location)]
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                for entry in files.listStatus(status.getPath()):
+                    if not entry.getPath().getName().startswith(_HIDDEN):
+                        waiting.append(entry)
+            elif size := status.getLen():
+                sizes[status.getPath().toString()] = size
+        return dict(sorted(sizes.items()))
+
+    def first_line(self, path: str) -> str:
+        """The first line that is not blank of a text file, which may be compressed."""
+        files, location = self._resolve(path)
+        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._configuration).getCodec(location)
+        stream = codec.createInputStream(files.open(location)) if codec else files.open(location)
+        characters = self._class("java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(self._class("java.io.BufferedReader")(characters)) as lines:
+            return next(filter(str.strip, iter(lines.readLine, None)), "")
+
+    def parquet_schema(self, path: str) -> str:
+        """The columns of a Parquet file as text, from its footer."""
+        _, location = self._resolve(path)
+        inputs = self._class("org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = self._class("org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(inputs.fromPath(location, self._configuration))) as reader:
+            return reader.getFileMetaData().getSchema().getFields().toString()
+
     def read_text(self, path: str) -> str:
         files, location = self._resolve(path)
         stream = files.open(location)

@@ -1,18 +1,26 @@
 """Reading Parquet, CSV and JSON files with a declared schema."""
 
+import logging
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.errors import MissingInputError
+from larder.errors import LarderError, MissingInputError
 from larder.functions.parsing import parse_sql
 from larder.operators.cleaning import type_lines
-from larder.operators.frames import normal_name, require_columns
+from larder.operators.frames import normal_name, require_columns, union_all
 from larder.operators.ordering import number_rows
 from larder.schema import LINE_NO, TEXT, Feed, Table, ddl
 from larder.sources.storage import Storage
 
+log = logging.getLogger("larder")
+
 # RFC 4180: quotes are doubled, quoted values may span lines, and spaces belong to the value.
 CSV_DIALECT = {
     "header": "true",
@@ -21,13 +29,24 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    # Fail on a file whose header differs from the others instead of shifting its columns.
+    # Fail on a file whose header is not the expected one instead of shifting its columns.
     "enforceSchema": "false",
 }
 
 # Spark cannot split a CSV file whose values may span lines. Where it is known that none does, this
-# session setting lets a large file be read by many tasks.
+# session setting, or the option of the same meaning, lets a large file be read by many tasks.
 SINGLE_LINE_CSV = "spark.larder.csv.singleLine"
+LARGE_CSV_BYTES = 2**30
+
+_HEADER_READERS = 32
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The files of a table that store the same columns, and their rows in the declared ones."""
+
+    files: Sequence[str]
+    rows: DataFrame
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -43,34 +62,68 @@ def read_table(
 ) -> DataFrame:
     """Read a Parquet or CSV file or folder as the declared columns of ``table``.
 
-    Stored names are normalised before they are matched, and no type is inferred: a column stored
-    as text is parsed to its declared type. Fails naming all ``required`` columns that are absent;
-    by default those are the ones that the table does not declare optional.
+    Stored names are normalised and matched file by file, and no type is inferred: a column stored
+    as text is parsed to its declared type. Fails naming a file and all ``required`` columns that it
+    lacks; by default those are the ones that the table does not declare optional.
+    """
+    return combine_layouts(read_layouts(spark, path, table), table, required)
+
+
+def read_layouts(
+    spark: SparkSession, path: str, table: Table, single_line_csv: bool = False
+) -> list[Layout]:
+    """Group the files at a path by their header or footer, of which only the names are read."""
+    storage = Storage(spark)
+    sizes = storage.data_files(path)
+    if not sizes:
+        return [Layout([str(path)], spark.createDataFrame([], ddl(table.columns)))]
+    spans_lines = not single_line_csv and spark.conf.get(SINGLE_LINE_CSV, "false").lower() != "true"
+
+    def describe(file: str) -> tuple[str, str]:
+        if ".csv" not in basename(file).lower():
+            return "parquet", storage.parquet_schema(file)
+        if spans_lines and sizes[file] > LARGE_CSV_BYTES:
+            log.warning("one task reads %s; if no value spans lines, set single_line_csv", file)
+        return "csv", storage.first_line(file)
+
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as threads:
+        for file, description in zip(sizes, threads.map(describe, sizes)):
+            alike[description].append(file)
+
+    layouts = []
+    for (file_format, _), files in alike.items():
+        reader = spark.read.format(file_format).options(**CSV_DIALECT | {"multiLine": spans_lines})
+        reader = reader.schema(reader.load(_literal(files[0])).schema)
+        # Naming the folder is cheaper than naming each file, but would miss those in subfolders.
+        is_flat = len(set(map(dirname, files))) == 1 and basename(files[0]) in storage.names(path)
+        if len(alike) == 1 and is_flat:
+            rows = reader.load(_literal(path))
+        else:
+            rows = reader.option("basePath", str(path)).load(list(map(_literal, files)))
+        layouts.append(Layout(files, _declared_columns(rows, table, files[0])))
+    return layouts
+
+
+def combine_layouts(
+    layouts: Sequence[Layout], table: Table, required: Iterable[str] | None = None
+) -> DataFrame:
+    """All rows, with null where a file lacks a column that another has.
+
+    If no file has line numbers, lines are numbered by file name and then by their place in it.
     """
-    sample = Storage(spark).any_data_file(path)
-    if sample is None:
-        return spark.createDataFrame([], ddl(table.columns))
-    if ".csv" in sample.rpartition("/")[2].lower():
-        spans_lines = spark.conf.get(SINGLE_LINE_CSV, "false").lower() != "true"
-        reader = spark.read.format("csv").options(**CSV_DIALECT).option("multiLine", spans_lines)
-    else:
-        reader = spark.read.format("parquet")
-
-    # One file's header or footer tells under which names the declared columns are stored.
-    rows = reader.schema(reader.load(sample).schema).load(str(path))
-    stored = {normal_name(field.name): field for field in rows.schema}
+    present = [name for name in table.columns if any(name in one.rows.columns for one in layouts)]
     if required is None:
         required = [name for name in table.columns if name not in table.optional]
-    require_columns(stored, required, f"{table.name} at {path}")
+    required = dict.fromkeys([*required, *({LINE_NO} & set(present))])
+    for layout in layouts:
+        require_columns(layout.rows.columns, required, f"{table.name} at {layout.files[0]}")
 
-    declared = [
-        f"{_convert(stored[name].name, stored[name].dataType.simpleString(), data_type)} AS {name}"
-        for name, data_type in table.columns.items()
-        if name in stored
-    ]
-    if LINE_NO in table.columns and LINE_NO not in stored:
-        return _number_lines(rows, declared)
-    return rows.selectExpr(*declared)
+    if LINE_NO in present or LINE_NO not in table.columns:
+        return union_all(layout.rows for layout in layouts).select(present)
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    lines = union_all(layout.rows.selectExpr("*", f"{place} AS _place") for layout in layouts)
+    return number_rows(lines, ["_place"], LINE_NO).select(LINE_NO, *present)
 
 
 def read_feed(spark: SparkSession, locations: Sequence[str], feed: Feed) -> DataFrame:
@@ -78,6 +131,22 @@ def read_feed(spark: SparkSession, locations: Sequence[str], feed: Feed) -> Data
     return type_lines(read_table(spark, first_existing(spark, locations), feed.raw), feed)
 
 
+def _literal(path: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def _declared_columns(rows: DataFrame, table: Table, file: str) -> DataFrame:
+    conversions = {}
+    for stored_name, stored_type in rows.dtypes:
+        name = normal_name(stored_name)
+        if name in conversions:
+            raise LarderError(f"{file} has two columns that both stand for {name}")
+        if name in table.columns:
+            conversions[name] = _convert(stored_name, stored_type, table.columns[name])
+    return rows.selectExpr(*(f"{value} AS {name}" for name, value in conversions.items()))
+
+
 def _convert(stored_name: str, stored_type: str, declared_type: str) -> str:
     column = "`" + stored_name.replace("`", "``") + "`"
     if stored_type == declared_type:
@@ -87,13 +156,6 @@ def _convert(stored_name: str, stored_type: str, declared_type: str) -> str:
     return f"try_cast({column} AS {declared_type})"
 
 
-def _number_lines(rows: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """Number the lines of a feed by file name, then by their place in the file."""
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    lines = rows.selectExpr(*declared, f"{place} AS _place")
-    return number_rows(lines, ["_place"], LINE_NO).select(LINE_NO, *lines.columns[:-1])
-
-
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and whole ``body`` of every ``.json`` file in a folder that has any content."""
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.json")

@@ -59,8 +59,8 @@ def write_tables(folder: Path, **rows_by_table: Sequence[Mapping[str, object]])
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.sql(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 

@@ -22,6 +22,8 @@ TESTED_ELSEWHERE = {
     *optimization.__all__,
     "database_export",
     "full_refresh",
+    "load_drifting_feeds",
+    "stored_fact",
 }
 
 DEFINED = [name for name in JOBS if name not in TESTED_ELSEWHERE]
@@ -35,7 +37,13 @@ ORDERED = {
     "bottom_products",
 }
 
-REFUSE_EMPTY = {"star_schema_publish", "sales_validation", "reorder_plan", "shipment_performance"}
+REFUSE_EMPTY = {
+    "star_schema_publish",
+    "sales_validation",
+    "reorder_plan",
+    "shipment_performance",
+    "full_refresh_resume",
+}
 
 
 def compare(spark, data_dir, tables, name):

@@ -1,7 +1,12 @@
 """What the cleaning, quality, publishing and refresh jobs store, refuse and resume."""
 
 import csv
+import re
+import shutil
+from datetime import date
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from larder.errors import DataGateError, MissingColumnsError, MissingInputError
@@ -10,17 +15,30 @@ from larder.plans import refresh
 from larder.plans.etl import (
     clean_sales,
     database_export,
+    date_dimension,
     etl_run,
+    fact_period_read,
+    load_drifting_feeds,
     quality_report,
     star_schema,
     star_schema_publish,
+    stored_fact,
 )
-from larder.plans.etl.calendar import date_dimension
+from larder.plans.etl.calendar import calendar_days
 from larder.plans.etl.publishing import publish
 from larder.plans.etl.quality import cleaned_feed_findings, range_rule
+from larder.plans.sales import daily_revenue_trend
+from larder.runtime import temporary_settings
 from larder.schema import FEEDS, ORDERS, SALES
-from larder.sources import Dataset, Output, Releases
-from tests.support import assert_as_defined, report_of, tuples_of, write_tables
+from larder.sources import Dataset, Output, Period, Releases
+from tests.support import (
+    assert_as_defined,
+    assert_same_table,
+    plan_of,
+    report_of,
+    tuples_of,
+    write_tables,
+)
 
 KEYS = dict(date_id=20250101, product_id="P", store_id="T", supplier_id="S", warehouse_id="W")
 
@@ -96,6 +114,80 @@ def test_an_absent_key_fails_and_other_absent_columns_are_skipped(spark, awkward
     assert not [row for row in findings if row[2] in ("discount", "sales_amount")]
 
 
+@pytest.fixture
+def drifted(tmp_path):
+    """Sales in two differing files, of which one lacks the discount, and lots without their key."""
+    sales = [{"sale_id": key, "discount": "0.1"} for key in "ABAC"]
+    write_tables(tmp_path, fact_sales=sales, fact_inventory_aging=[{}, {}])
+    lots = tmp_path / "fact_inventory_aging.parquet"
+    pq.write_table(pq.read_table(lots).drop("lot_id"), lots)
+
+    folder = tmp_path / "fact_sales.parquet"
+    lines = pq.read_table(folder)
+    folder.unlink()
+    folder.mkdir()
+    pq.write_table(lines[:2].rename_columns({"sale_id": "Sale ID"}), folder / "first.parquet")
+    pq.write_table(lines[2:].drop("discount"), folder / "second.parquet")
+    return tmp_path
+
+
+def test_the_etl_stores_and_reports_feeds_that_lack_columns(spark, drifted):
+    summary = tuples_of(etl_run(spark, drifted, drifted / "processed"))
+    assert ("fact_inventory_aging", 2, 0, 2, 1, 17) in summary
+    data = Dataset(spark, drifted, processed_only=True)
+    tenth = Decimal("0.1")
+    assert tuples_of(data.sales, "sale_id", "discount") == [("A", tenth), ("B", tenth), ("C", None)]
+    assert tuples_of(data.lot_counts, "line_no", "lot_id") == [(1, None), (2, None)]
+    (report,) = (drifted / "processed" / "quality_report").glob("*.csv")
+    assert "DUPLICATE_CHECK,lot_id,COLUMN_NOT_FOUND,0.00,FAIL" in report.read_text()
+
+
+def test_a_drifting_load_says_what_was_absent_and_needs_line_numbers(spark, drifted):
+    presence = load_drifting_feeds(spark, drifted)
+    assert tuples_of(presence.where("status <> 'PRESENT' OR column = 'sale_id'")) == [
+        ("fact_inventory_aging", "lot_id", 2, 2, 2, "COLUMN_NOT_FOUND"),
+        ("fact_sales", "discount", 2, 3, 1, "PARTIAL"),
+        ("fact_sales", "sale_id", 0, 3, 0, "PRESENT"),
+    ]
+    stock = drifted / "fact_inventory.parquet"
+    pq.write_table(pq.read_table(stock).drop("line_no"), stock)
+    with pytest.raises(MissingColumnsError, match="fact_inventory.parquet lacks.*line_no"):
+        load_drifting_feeds(spark, drifted)
+
+
+def test_a_period_is_read_from_its_own_months_only(spark, sample, tmp_path):
+    period = date(2025, 12, 20), date(2026, 1, 10)
+    etl_run(spark, sample, tmp_path / "processed", by_month=True)
+    everything = stored_fact(spark, tmp_path / "processed", "fact_sales")
+    assert_as_defined(everything, "clean_sales", sample)
+
+    report = daily_revenue_trend(spark, tmp_path, *period)
+    assert re.search(r"PartitionFilters: .*>= 202512.*<= 202601", plan_of(report))
+    assert_same_table(report, daily_revenue_trend(spark, sample, *period))
+    whole = tuples_of(daily_revenue_trend(spark, sample))
+    assert tuples_of(report) == [row for row in whole if period[0] <= row[0] <= period[1]]
+
+    loads = stored_fact(spark, tmp_path / "processed", "fact_shipments", since=period[0])
+    cleaned = Dataset(spark, sample).shipments
+    assert_same_table(loads, cleaned.where("actual_delivery_date >= '2025-12-20'"))
+
+
+def test_storing_by_month_again_leaves_no_stale_month(spark, tmp_path):
+    for date_id in (20250101, 20250201):
+        data_dir = write_tables(tmp_path / "data", fact_sales=[{"date_id": date_id}])
+        with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            fact_period_read(spark, data_dir, tmp_path / "out")
+    assert tuples_of(stored_fact(spark, tmp_path / "out", "fact_sales"), "date_id") == [(20250201,)]
+    assert stored_fact(spark, tmp_path / "out", "fact_inventory").isEmpty()
+
+
+def test_the_calendar_reports_the_lines_whose_day_it_lacks(spark, tmp_path):
+    lines = [{"date_id": key} for key in (20250101, 20250230, 20250230, 20280101, None, "junk")]
+    date_dimension(spark, write_tables(tmp_path, fact_sales=lines), tmp_path / "out")
+    uncovered = {"fact_sales": 3, "fact_inventory": 0, "fact_purchase_orders": 0}
+    assert report_of(tmp_path / "out", "date_dimension") == uncovered
+
+
 def test_a_range_may_be_open_at_either_end(spark):
     rules = [range_rule("id", *bounds) for bounds in [(2, 7), (1, None), (None, 6), (None, None)]]
     assert [row.violations for row in check_rows(spark.range(10), rules).collect()] == [4, 1, 3, 0]
@@ -123,6 +215,19 @@ def test_rows_that_break_a_key_are_kept_aside_with_the_reason(spark, published):
     assert [len(read(fact.name).columns) for fact in star_schema.FACTS] == [11, 14, 9, 17, 19]
 
 
+def test_a_published_fact_is_read_by_month(spark, published):
+    read = Releases(spark, published / "star").read
+    january = read("fact_sales", Period(until=date(2025, 1, 31)))
+    assert re.search("PartitionFilters: .*<= 202501", plan_of(january))
+    assert (january.count(), read("fact_sales", Period(date(2025, 1, 2))).count()) == (1, 0)
+
+
+def test_publishing_never_mixes_processed_and_raw_facts(spark, tmp_path):
+    clean_sales(spark, write_tables(tmp_path, **SMALL_CHAIN), tmp_path / "processed")
+    with pytest.raises(MissingInputError, match="clean_inventory"):
+        star_schema_publish(spark, tmp_path)
+
+
 @pytest.mark.parametrize("emptied", ["dim_supplier", "fact_inventory"])
 def test_a_load_that_fails_a_gate_changes_nothing(spark, published, tmp_path, emptied):
     releases = Releases(spark, published / "star")
@@ -147,7 +252,7 @@ def test_publishing_needs_its_processed_tables_and_their_columns(spark, publishe
     with pytest.raises(MissingInputError, match="clean_sales"):
         star_schema_publish(spark, published / "data", tmp_path, processed_dir=tmp_path / "none")
     sales = Dataset(spark, published / "data").sales.drop("revenue", "discount")
-    dimensions = {"dim_date": date_dimension(spark)}
+    dimensions = {"dim_date": calendar_days(spark)}
     with pytest.raises(MissingColumnsError, match="discount, revenue"):
         publish(Releases(spark, tmp_path), dimensions, {star_schema.SALES: sales})
 
@@ -185,6 +290,21 @@ def test_a_refresh_resumes_with_the_unfinished_stage(spark, awkward, tmp_path, m
     assert list(report_of(tmp_path, "full_refresh").values()) == ["tuesday", *["built"] * 3]
 
 
+def test_a_refresh_that_fails_a_gate_keeps_the_earlier_tables(spark, awkward, tmp_path):
+    data_dir, out = shutil.copytree(awkward, tmp_path / "data"), tmp_path / "out"
+    refresh.full_refresh(spark, data_dir, out, "monday")
+    assert report_of(out, "inventory_ledger")["closing_mismatch"] == 0
+    assert report_of(out, "inventory_aging")["negative_remainders"] == 0
+
+    suppliers = data_dir / "dim_supplier.parquet"
+    pq.write_table(pq.read_table(suppliers)[:0], suppliers)
+    with pytest.raises(DataGateError, match="no supplier"):
+        refresh.full_refresh(spark, data_dir, out, "tuesday")
+    for stage in ("reorder_plan", "shipment_performance"):
+        assert [marker.name for marker in (out / stage).glob("_FINISHED*")] == ["_FINISHED_monday"]
+        assert_as_defined(spark.read.parquet(str(out / stage)), stage, awkward)
+
+
 def test_a_refresh_names_a_missing_input(spark, tmp_path):
     with pytest.raises(MissingInputError, match="fact_sales"):
         refresh.full_refresh(spark, tmp_path / "none", tmp_path, "monday")

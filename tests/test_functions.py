@@ -22,7 +22,7 @@ from larder.functions.text import (
     tidy,
     whole_word_category,
 )
-from larder.plans.etl.calendar import date_dimension
+from larder.plans.etl.calendar import calendar_days
 from larder.runtime import temporary_settings
 from tests.awkward import JUNK_NUMBERS
 from tests.support import rows_of
@@ -134,7 +134,7 @@ def test_adding_days_beyond_the_calendar_gives_null(spark):
 
 
 def test_weeks_start_on_monday_and_stay_in_their_year(spark):
-    days = rows_of(date_dimension(spark, date(2020, 1, 1), date(2030, 12, 31)))
+    days = rows_of(calendar_days(spark, date(2020, 1, 1), date(2030, 12, 31)))
     assert len(days) == 4018
     for row in days:
         fourth = date(row["year"], 1, 4)

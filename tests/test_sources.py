@@ -1,17 +1,20 @@
 """Finding and reading tables, and replacing them safely."""
 
 import csv
+import gzip
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from larder.errors import LarderError, MissingColumnsError, MissingInputError
 from larder.plans.etl import clean_sales
 from larder.runtime import checkpoint, scratch_folder, shared_folder, temporary_settings
 from larder.schema import ORDERS, PRODUCTS, SALES, STORES, WAREHOUSES, Feed
-from larder.sources import Dataset, Output, Releases
+from larder.sources import Dataset, Output, Releases, tables
 from larder.sources.tables import SINGLE_LINE_CSV, read_feed
 from tests.support import tuples_of, write_tables
 
@@ -65,11 +68,50 @@ def test_a_split_csv_file_keeps_the_order_of_its_lines(spark, tmp_path):
     assert lines == [(n, "a", n) for n in range(1, 2001)]
 
 
-def test_csv_files_with_differing_headers_are_not_mixed_up(spark, tmp_path):
+def test_a_large_csv_file_is_split_on_request_and_warned_of_otherwise(
+    spark, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(tables, "LARGE_CSV_BYTES", 1000)
+    write_csv_file(tmp_path / "notes.csv", NOTES.raw.columns, [[n, "a", n] for n in range(2000)])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split = Dataset(spark, tmp_path, single_line_csv=True).table(NOTES.raw)
+        assert split.rdd.getNumPartitions() > 10 and not caplog.text
+        assert Dataset(spark, tmp_path).table(NOTES.raw).rdd.getNumPartitions() == 1
+    assert "notes.csv" in caplog.text
+
+
+def test_files_that_differ_in_spelling_order_type_and_format_lose_nothing(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", ["line_no", "note_id", "unit_count"], [[1, "a", 5]])
-    write_csv_file(tmp_path / "b.csv", ["line_no", "unit_count", "note_id"], [[2, 6, "b"]])
-    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        read_feed(spark, [tmp_path], NOTES).collect()
+    write_csv_file(tmp_path / "b 2" / "b.csv", ["line_no", "unit_count", "Note ID"], [[2, 6, "b"]])
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"\nnote_id,line_no,unit_count\nc,3,7\n"))
+    for name, columns in {
+        "d": {"line_no": [4], "note_id": ["d"], "unit_count": ["8"]},
+        "e [2]": {"UNIT COUNT": [9], " Note ID": ["e"], "Line No": ["5"]},
+    }.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    lines = tuples_of(read_feed(spark, [tmp_path], NOTES))
+    assert lines == list(zip(range(1, 6), "abcde", range(5, 10)))
+
+
+def test_differing_files_without_line_numbers_are_numbered_in_file_order(spark, tmp_path):
+    for name, header in zip("abc", [["note_id", "unit_count"], ["Note ID", "unit_count"]] * 2):
+        write_csv_file(tmp_path / f"{name}.csv", header, [[name, 0]])
+    assert tuples_of(read_feed(spark, [tmp_path], NOTES)) == [(1, "a", 0), (2, "b", 0), (3, "c", 0)]
+
+
+@pytest.mark.parametrize("lacking", ["line_no", "note_id"])
+def test_one_file_that_lacks_a_required_column_is_named(spark, tmp_path, lacking):
+    whole = pa.table({"line_no": [1], "note_id": ["a"], "unit_count": ["1"]})
+    for name in "abc":
+        pq.write_table(whole.drop([lacking] * (name == "b")), tmp_path / f"{name}.parquet")
+    with pytest.raises(MissingColumnsError, match=f"b.parquet lacks required columns: {lacking}"):
+        read_feed(spark, [tmp_path], NOTES)
+
+
+def test_two_spellings_of_a_column_in_one_file_are_refused(spark, tmp_path):
+    write_csv_file(tmp_path / "a.csv", ["note_id", "Note ID", "unit_count"], [["a", "b", 1]])
+    with pytest.raises(LarderError, match="two columns.*note_id"):
+        read_feed(spark, [tmp_path], NOTES)
 
 
 def test_masters_may_be_csv_with_the_store_mapping_in_its_own_table(spark, tmp_path):
