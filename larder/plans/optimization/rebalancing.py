@@ -1,100 +1,83 @@
 """Moving stock from warehouses above their target to those below it, where it pays the freight."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.freight import lane, tariff
+from larder.functions.choices import lookup
+from larder.functions.freight import lane
 from larder.functions.numbers import money_total, non_negative, total
-from larder.operators.frames import lookup_table, union_all
+from larder.operators.frames import union_all
+from larder.operators.transport import cheapest_loads
 from larder.plans.inventory.records import read_stock_days
-from larder.plans.optimization.targets import expected_cost, set_targets, stock_positions
+from larder.plans.optimization.targets import (
+    expected_cost,
+    latest_orders,
+    set_targets,
+    stock_positions,
+)
 from larder.plans.purchasing.suppliers import best_suppliers
+from larder.rules import FREIGHT_BASE_FEE, FREIGHT_PER_UNIT
 from larder.runtime import checkpoint, together
-from larder.schema import PAIR, TOTAL
+from larder.schema import HOLDING_RATES, ORDERS, PAIR, PRICE, TOTAL, TRANSFER_TARIFFS, ddl
 from larder.sources import Dataset, Output
 
+ROUTE = ["from_warehouse_id", "to_warehouse_id"]
 
-def _offers(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """The ``units`` that each pair can spare, or needs and its warehouse has room for."""
-    balances = positions.withColumns(
-        {
-            "position": F.expr("stock_units + on_order_units"),
-            "need": F.expr("greatest(target_units - stock_units - on_order_units, 0)"),
-        }
-    )
-    room = (
-        balances.groupBy("warehouse_id")
-        .agg(F.sum("position").alias("occupied"), F.sum("need").alias("needed"))
-        .join(warehouses, "warehouse_id")
-        .selectExpr(
-            "warehouse_id",
-            "region",
-            "if(capacity_units > 0, least(try_divide(capacity_units - occupied, needed), 1), 1)"
-            " AS admitted",
-        )
-    )
+
+def offered_routes(tariffs: DataFrame) -> DataFrame:
+    """Each one-way route that a carrier offers, at its lowest positive rate and without a fee."""
     return (
-        balances.join(lookup_table(room), "warehouse_id")
-        .withColumn("gives", F.expr("stock_units > target_units"))
-        .selectExpr("*", "if(gives, stock_units - target_units, floor(need * admitted)) AS units")
-        .where("units > 0")
+        tariffs.where("unit_rate > 0")
+        .groupBy(*ROUTE)
+        .agg(F.lit(0).cast(PRICE).alias("base_fee"), F.min("unit_rate").alias("unit_rate"))
     )
 
 
-def match_transfers(
-    positions: DataFrame, warehouses: DataFrame, within: Sequence[str]
-) -> DataFrame:
-    """The transfers that save more than their freight, among pairs that agree in ``within``.
-
-    Spare units are laid along one line and needed units along another, largest first. Each stretch
-    in which one giver faces one taker is a possible transfer, so there are fewer of them than
-    warehouses, not one for every two.
-    """
-    market = Window.partitionBy(*within)
-    largest_first = market.orderBy(F.desc("units"), "warehouse_id")
-    given, taken = (
-        F.sum(F.when(side, F.col("units"))).over(largest_first)
-        for side in (F.col("gives"), ~F.col("gives"))
-    )
-    party = F.expr("struct(warehouse_id, region, curve, position, until - units AS since)")
-    backwards = market.orderBy(F.desc("until"))
-    stretches = (
-        _offers(positions, warehouses)
-        .dropna(subset=within)
-        .withColumn("until", F.when(F.col("gives"), given).otherwise(taken))
-        .select(
-            "product_id",
-            F.lead("until", 1, 0).over(backwards).alias("since"),
-            "until",
-            F.last(F.when(F.col("gives"), party), ignorenulls=True).over(backwards).alias("giver"),
-            F.last(F.when(~F.col("gives"), party), ignorenulls=True).over(backwards).alias("taker"),
-        )
-        .where("since < until AND giver IS NOT NULL AND taker IS NOT NULL")
+def lane_routes(warehouses: DataFrame) -> DataFrame:
+    """A route between any two warehouses at the suppliers' tariff, for want of carriers' offers."""
+    network = warehouses.selectExpr("collect_list(struct(warehouse_id, region)) AS network")
+    origins = network.withColumn("origin", F.explode("network"))
+    rate = lookup(lane("origin.region", "goal.region"), FREIGHT_PER_UNIT)
+    return origins.withColumn("goal", F.explode("network")).select(
+        F.col("origin.warehouse_id").alias("from_warehouse_id"),
+        F.col("goal.warehouse_id").alias("to_warehouse_id"),
+        F.lit(FREIGHT_BASE_FEE).cast(PRICE).alias("base_fee"),
+        rate.cast(PRICE).alias("unit_rate"),
     )
 
-    # Each stretch is valued as if those before it were shipped; if they are not, it saves more.
-    giver_before = F.expr("giver.position - (since - giver.since)")
-    taker_before = F.expr("taker.position + (since - taker.since)")
-    units = F.col("until") - F.col("since")
-    saving = (
-        expected_cost("giver.curve", giver_before)
-        - expected_cost("giver.curve", giver_before - units)
-        + expected_cost("taker.curve", taker_before)
-        - expected_cost("taker.curve", taker_before + units)
+
+def plan_transfers(targets: DataFrame, routes: DataFrame) -> DataFrame:
+    """The transfers with the largest saving net of freight, decided for each product as a whole.
+
+    A pair gives only stock on hand beyond its target, and takes only up to its target, for which
+    its warehouse has room. A product's parties are no more than the warehouses.
+    """
+    parties = targets.selectExpr(
+        *PAIR,
+        "curve",
+        "stock_units + on_order_units AS position",
+        "greatest(stock_units - target_units, 0) AS spare",
+        "greatest(target_units - stock_units - on_order_units, 0) AS need",
+    ).where("spare > 0 OR need > 0")
+    givers = parties.where("spare > 0").selectExpr("product_id", f"warehouse_id AS {ROUTE[0]}")
+    takers = parties.where("need > 0").selectExpr("product_id", f"warehouse_id AS {ROUTE[1]}")
+    usable = givers.join(routes, ROUTE[0]).join(takers, ["product_id", ROUTE[1]])
+
+    def per_product(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        listed = f"sort_array(collect_list(struct({', '.join(fields)}))) AS {name}"
+        return rows.groupBy("product_id").agg(F.expr(listed))
+
+    prices = (f"double({name}) AS {name}" for name in ("base_fee", "unit_rate"))
+    markets = per_product(usable, "routes", *ROUTE, *prices).join(
+        per_product(parties, "parties", *parties.columns[1:]), "product_id"
     )
-    return (
-        stretches.select(
-            "product_id",
-            F.col("giver.warehouse_id").alias("from_warehouse_id"),
-            F.col("taker.warehouse_id").alias("to_warehouse_id"),
-            units.alias("units"),
-            lane("giver.region", "taker.region").alias("shipping_region"),
-            F.round(saving, 2).alias("expected_saving"),
-        )
-        .withColumn("freight_cost", tariff("units", "shipping_region"))
-        .where("expected_saving > freight_cost")
+    return cheapest_loads(markets).join(routes, ROUTE).select(
+        "product_id",
+        *ROUTE,
+        "units",
+        "unit_rate",
+        F.round("expected_saving", 2).alias("expected_saving"),
+        F.expr("base_fee + units * unit_rate").cast(TOTAL).alias("freight_cost"),
     )
 
 
@@ -115,15 +98,6 @@ def _with_movements(positions: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
-def plan_transfers(targets: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Transfers within each region, where freight is cheapest, and then across the network."""
-    local = checkpoint(match_transfers(targets, warehouses, ["product_id", "region"]))
-    remaining = _with_movements(targets, local).withColumn(
-        "stock_units", F.expr("stock_units + transfer_in_units - transfer_out_units")
-    )
-    return local.union(match_transfers(remaining, warehouses, ["product_id"]))
-
-
 def stock_plan(targets: DataFrame, transfers: DataFrame) -> DataFrame:
     """Each pair's target, transfers and remaining purchase, and its expected cost at each step."""
     now = F.expr("stock_units + on_order_units")
@@ -145,17 +119,28 @@ def stock_plan(targets: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def _read_targets(data: Dataset) -> DataFrame:
-    choices = best_suppliers(data.suppliers, data.warehouses)
+    no_rates = data.spark.createDataFrame([], ddl(HOLDING_RATES.columns))
     positions = stock_positions(
-        read_stock_days(data), data.orders, data.shipments, data.products, choices
+        read_stock_days(data),
+        latest_orders(data.typed(ORDERS)),
+        data.shipments,
+        data.products,
+        best_suppliers(data.suppliers, data.warehouses),
+        data.table(HOLDING_RATES) if data.has(HOLDING_RATES) else no_rates,
     )
     return checkpoint(set_targets(checkpoint(positions), data.warehouses))
 
 
+def _read_routes(data: Dataset) -> DataFrame:
+    if data.has(TRANSFER_TARIFFS):
+        return offered_routes(data.table(TRANSFER_TARIFFS))
+    return lane_routes(data.warehouses)
+
+
 def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transfers between warehouses that save more than their freight costs."""
     data = Dataset(spark, data_dir)
-    return plan_transfers(_read_targets(data), data.warehouses)
+    return plan_transfers(_read_targets(data), _read_routes(data))
 
 
 def inventory_optimization(
@@ -168,7 +153,7 @@ def inventory_optimization(
     data = Dataset(spark, data_dir)
     output = Output(spark, "inventory_optimization", output_dir)
     targets = _read_targets(data)
-    transfers = output.overwrite("stock_transfers", plan_transfers(targets, data.warehouses))
+    transfers = output.overwrite("stock_transfers", plan_transfers(targets, _read_routes(data)))
     plan = output.overwrite("stock_plan", stock_plan(targets, transfers))
 
     costs = [name for name in plan.columns if name.startswith("expected_cost")]

@@ -2,8 +2,8 @@
 
 A pair's stock must last until an order placed at the next review arrives. Demand over that horizon
 is taken to be logistic, with the mean and variance on record, which gives both the expected cost of
-a stock level and the best level in closed form. Where a warehouse's best levels do not fit into it,
-space is given a price, raised until they do.
+a stock level and the best level in closed form. Where stocking up to the best levels would
+overfill a warehouse, space is given a price, raised until it would not.
 """
 
 import math
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from larder.functions import ColumnOrName, as_column
 from larder.functions.numbers import exact_mean, non_negative
-from larder.operators.frames import day_of, lookup_table
-from larder.rules import DEFAULT_TIER
+from larder.operators.frames import day_of, first_per, lookup_table
+from larder.rules import CLOSED_ORDER_STATUSES, DEFAULT_TIER, OPEN_ORDER_STATUSES
 from larder.runtime import checkpoint
-from larder.schema import DOUBLE, PAIR
+from larder.schema import DOUBLE, LINE_NO, PAIR
 
 # The prices tried for a unit of warehouse space, from free to more than any margin.
 SPACE_PRICES = (0.0, *(0.01 * 1.5**step for step in range(40)), 1e11)
@@ -25,11 +25,10 @@ SPACE_PRICES = (0.0, *(0.01 * 1.5**step for step in range(40)), 1e11)
 
 @dataclass(frozen=True)
 class CostModel:
-    """The review period, the yearly cost of holding stock, and how old a usable count may be."""
+    """The review period, and the yearly cost of holding stock where no rate is on record."""
 
     review_days: int = 7
     annual_holding_rate: float = 0.25
-    max_count_age_days: int = 28
 
 
 def expected_cost(curve: ColumnOrName, units: Column) -> Column:
@@ -61,18 +60,44 @@ def observed_lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def latest_orders(lines: DataFrame) -> DataFrame:
+    """Each order as it was last sent. A line without an id is an order of its own."""
+    identity = F.struct("po_id", F.when(F.isnull("po_id"), F.col(LINE_NO)))
+    return first_per(lines, [identity], F.desc(LINE_NO))
+
+
+def units_on_order(orders: DataFrame, today: Column) -> DataFrame:
+    """Per pair, the units of open orders. One whose status says nothing is open until it is due."""
+
+    def is_among(statuses: tuple[str, ...]) -> Column:
+        return F.lower(F.trim("order_status")).isin(*map(str.lower, statuses))
+
+    is_open = (
+        F.when(is_among(OPEN_ORDER_STATUSES), True)
+        .when(is_among(CLOSED_ORDER_STATUSES), False)
+        .otherwise(F.col("expected_delivery_date") > today)
+    )
+    return (
+        orders.where(is_open & (F.col("order_date") <= today) & (F.col("ordered_quantity") > 0))
+        .groupBy(*PAIR)
+        .agg(F.sum("ordered_quantity").alias("on_order_units"))
+    )
+
+
 def stock_positions(
     stock_days: DataFrame,
     orders: DataFrame,
     shipments: DataFrame,
     products: DataFrame,
     choices: DataFrame,
+    holding_rates: DataFrame,
     model: CostModel = CostModel(),
 ) -> DataFrame:
-    """Stock, open orders and the cost ``curve`` of every pair that is still being counted.
+    """Stock, open orders and the cost ``curve`` of every pair that has ever been counted.
 
-    A unit short loses its margin. A unit left over costs its holding, plus the share of its shelf
-    life that the horizon uses up. Pairs that have had no delivery take their supplier's lead time.
+    ``count_age_days`` says how stale the stock figure is. A unit short loses its margin. A unit
+    left over costs its holding, plus the share of its shelf life that the horizon uses up. Pairs
+    that have had no delivery take their supplier's lead time.
     """
     counted = checkpoint(
         stock_days.groupBy(*PAIR).agg(
@@ -83,17 +108,12 @@ def stock_positions(
         )
     )
     today = day_of(counted, F.max("last_count"))
-    on_order = (
-        orders.where((F.col("order_date") <= today) & (F.col("expected_delivery_date") > today))
-        .where("order_status IS DISTINCT FROM 'Cancelled' AND ordered_quantity > 0")
-        .groupBy(*PAIR)
-        .agg(F.sum("ordered_quantity").alias("on_order_units"))
-    )
 
     lead = F.coalesce("observed_lead_days", "lead_time_days", F.lit(DEFAULT_TIER.lead_time_days))
     horizon = lead + model.review_days
     ageing = F.when(F.col("shelf_life_days") > 0, 1 / F.col("shelf_life_days")).otherwise(0)
-    value_lost = F.least(horizon * (model.annual_holding_rate / 365 + ageing), F.lit(1))
+    holding = F.coalesce(F.col("annual_rate").cast(DOUBLE), F.lit(model.annual_holding_rate))
+    value_lost = F.least(horizon * (holding / 365 + ageing), F.lit(1))
     spread = F.sqrt(3 * horizon * F.col("daily_variance")) / math.pi
     curve = F.struct(
         (F.col("daily_demand") * horizon).alias("mean"),
@@ -102,8 +122,8 @@ def stock_positions(
         F.greatest(F.col("unit_cost") * value_lost, F.lit(0.01)).alias("leftover_cost"),
     )
     return (
-        counted.where(F.datediff(today, "last_count") <= model.max_count_age_days)
-        .join(on_order, PAIR, "left")
+        counted.join(units_on_order(orders, today), PAIR, "left")
+        .join(holding_rates.where("annual_rate > 0"), "warehouse_id", "left")
         .join(observed_lead_times(orders, shipments), PAIR, "left")
         .join(products, "product_id")
         .join(choices.select("warehouse_id", "lead_time_days"), "warehouse_id", "left")
@@ -112,6 +132,7 @@ def stock_positions(
             "daily_demand",
             lead.alias("lead_days"),
             "stock_units",
+            F.datediff(today, "last_count").alias("count_age_days"),
             non_negative("on_order_units").alias("on_order_units"),
             curve.alias("curve"),
         )
@@ -119,27 +140,34 @@ def stock_positions(
 
 
 def set_targets(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Add ``target_units``, the cheapest levels whose sum fits into each warehouse's capacity.
+    """Add ``target_units``, the cheapest levels that each warehouse has room to stock up to.
 
-    One pass sums the space wanted at every price. A warehouse then blends the levels at the lowest
-    price that fits with those at the price before it, so as to fill the space that is left.
+    Whatever is on hand or on order keeps its space, so a full warehouse adds nothing. One pass sums
+    the further space wanted at every price. A warehouse then blends the levels at the lowest price
+    that fits with those at the price before it, so as to fill the room that is left.
     """
     prices = F.expr(f"array({', '.join(f'{price}D' for price in SPACE_PRICES)})")
+    position = F.col("stock_units") + F.col("on_order_units")
+    room = F.expr("if(capacity_units > 0, greatest(capacity_units - occupied, 0), NULL)")
     wanted = (
-        positions.select("warehouse_id", "curve", F.posexplode(prices).alias("step", "price"))
+        positions.select("*", F.posexplode(prices).alias("step", "price"))
         .groupBy("warehouse_id", "step")
-        .agg(F.sum(best_level("curve", F.col("price"))).alias("space"))
+        .agg(
+            F.sum(non_negative(best_level("curve", F.col("price")) - position)).alias("space"),
+            F.sum(position).alias("occupied"),
+        )
         .join(warehouses.select("warehouse_id", "capacity_units"), "warehouse_id")
-        .withColumn("fits", F.expr("(capacity_units > 0 AND space > capacity_units) IS NOT TRUE"))
+        .withColumn("room", room)
+        .withColumn("fits", F.expr("(space > room) IS NOT TRUE"))
     )
-    clearing = wanted.groupBy("warehouse_id", "capacity_units").agg(
+    clearing = wanted.groupBy("warehouse_id", "room").agg(
         F.expr("min(step) FILTER (WHERE fits) AS step"),
         F.expr("max(space) FILTER (WHERE fits) AS fitting"),
         F.expr("min(space) FILTER (WHERE NOT fits) AS overflowing"),
     )
     tight = best_level("curve", prices[F.col("step")])
     loose = best_level("curve", prices[non_negative(F.col("step") - 1)])
-    blend = F.expr("nvl((capacity_units - fitting) / (overflowing - fitting), 0)")
+    blend = F.expr("nvl((room - fitting) / (overflowing - fitting), 0)")
     return positions.join(lookup_table(clearing), "warehouse_id").select(
         *positions.columns, F.floor(tight + blend * (loose - tight)).alias("target_units")
     )

@@ -1,20 +1,37 @@
 """Stock targets against exhaustive search, and the promises that every transfer plan keeps."""
 
 from collections import Counter
+from decimal import Decimal
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.optimization import inventory_optimization, stock_transfers
-from larder.plans.optimization.rebalancing import plan_transfers
+from larder.plans.optimization.rebalancing import (
+    lane_routes,
+    offered_routes,
+    plan_transfers,
+    stock_plan,
+)
 from larder.plans.optimization.targets import expected_cost, set_targets
+from larder.schema import PAIR, TRANSFER_TARIFFS, ddl
 from larder.sources import Dataset
-from tests.support import assert_same_table, report_of, rows_of, stored, tuples_of
+from tests.support import (
+    assert_same_table,
+    defined_rows,
+    report_of,
+    rows_of,
+    stored,
+    tuples_of,
+    write_tables,
+)
 
 CURVE = "curve struct<mean double, scale double, shortage_cost double, leftover_cost double>"
 WAREHOUSE = "warehouse_id string, region string, capacity_units long"
+POSITION = f"product_id string, warehouse_id string, stock_units long, on_order_units long, {CURVE}"
 
 CURVES = [(30.0, 4.0, 9.0, 1.0), (20.0, 3.0, 4.0, 2.0), (25.0, 6.0, 20.0, 0.5)]
 
@@ -41,7 +58,8 @@ def test_targets_are_about_as_cheap_as_the_best_levels_that_fit(spark):
         [(key, number, curve) for key in capacities for number, curve in enumerate(CURVES)],
         f"warehouse_id string, product_id int, {CURVE}",
     )
-    targets = tuples_of(set_targets(positions, warehouses).drop("curve"))
+    empty_shelves = positions.selectExpr("*", "0L AS stock_units", "0L AS on_order_units")
+    targets = tuples_of(set_targets(empty_shelves, warehouses), *PAIR[::-1], "target_units")
 
     costs = [integrated_costs(curve, range(60)) for curve in CURVES]
     for key, capacity in capacities.items():
@@ -52,42 +70,115 @@ def test_targets_are_about_as_cheap_as_the_best_levels_that_fit(spark):
         assert chosen == pytest.approx(best, abs=2)
 
 
-def test_transfers_go_local_first_pay_their_freight_and_fit(spark):
-    warehouses = spark.createDataFrame(
-        [("giver", "West", None), ("near", "West", None), ("far", "Mid", None), ("full", None, 40)],
-        WAREHOUSE,
-    )
-    dear, cheap = (100.0, 5.0, 90.0, 1.0), (100.0, 5.0, 0.5, 0.1)
-    targets = spark.createDataFrame(
-        [
-            (name, warehouse, stock, 0, 100, curve)
-            for name, curve in {"dear": dear, "cheap": cheap}.items()
-            for warehouse, stock in {"giver": 400, "near": 30, "far": 0, "full": 0}.items()
+def assert_within_capacity(plan, capacities):
+    """Return what each warehouse ends with, which exceeds neither its capacity nor its start."""
+    before, after = Counter(), Counter()
+    for row in plan:
+        position = row["stock_units"] + row["on_order_units"]
+        added = row["transfer_in_units"] - row["transfer_out_units"] + row["purchase_units"]
+        before[row["warehouse_id"]] += position
+        after[row["warehouse_id"]] += position + added
+    for key, capacity in capacities.items():
+        assert (capacity or 0) <= 0 or after[key] <= max(capacity, before[key])
+    return after
+
+
+def test_surplus_keeps_its_space_and_a_full_warehouse_adds_nothing(spark):
+    capacities = {"roomy": 400, "tight": 330, "full": 250, "unknown": None}
+    warehouses = spark.createDataFrame([(key, None, n) for key, n in capacities.items()], WAREHOUSE)
+    holdings = zip("abc", [280, 0, 0], [0, 20, 0], CURVES)
+    rows = [(name, key, *held) for name, *held in holdings for key in capacities]
+    targets = set_targets(spark.createDataFrame(rows, POSITION), warehouses)
+    plan = rows_of(stock_plan(targets, plan_transfers(targets, lane_routes(warehouses))))
+    after = assert_within_capacity(plan, capacities)
+    assert after["full"] == 300 and after["tight"] >= 328
+    assert after["roomy"] == after["unknown"] > 340
+
+
+def test_a_large_need_of_little_value_does_not_crowd_out_one_that_pays(spark):
+    depots = [("G", "West", None), ("A", "North", None), ("B", "South", None)]
+    warehouses = spark.createDataFrame(depots, WAREHOUSE)
+    small, large = (100.0, 5.0, 90.0, 1.0), (1000.0, 100.0, 90.0, 1.0)
+    rows = [("G", 222, 0, small, 122), ("B", 0, 0, small, 122), ("A", 1300, 0, large, 1449)]
+    rows = [("dear", *row) for row in rows]
+    cheap = (100.0, 5.0, 5.0, 0.1)
+    rows += [("cheap", "G", 400, 0, cheap, 100), ("cheap", "B", 0, 0, cheap, 100)]
+    targets = spark.createDataFrame(rows, f"{POSITION}, target_units long")
+    assert tuples_of(plan_transfers(targets, lane_routes(warehouses))) == [
+        ("dear", "G", "B", 100, Decimal("2.5"), pytest.approx(8779, abs=1), 750)
+    ]
+
+
+@pytest.mark.parametrize(("base_fee", "share_of_best"), [(0, 1 - 1e-6), (25, 0.99)])
+def test_transfers_against_trying_every_plan(spark, base_fee, share_of_best):
+    random, givers, takers = Random(base_fee), "GH", "AB"
+    rates = dict(zip(product(givers, takers), [1, 2, 3, 9]))
+    offers = [(0, *route, "", Decimal(rates[route] + extra)) for route in rates for extra in (0, 4)]
+    offers += [(0, "G", "A", "free", Decimal(0)), (0, "B", "H", "the other way", Decimal("0.01"))]
+    routes = offered_routes(spark.createDataFrame(offers, ddl(TRANSFER_TARIFFS.columns)))
+
+    rows, best = [], 0
+    plans = dict(zip(rates, np.array(list(product(range(10), repeat=4))).T))
+    for name in map(str, range(60)):
+        gains = -sum(rates[route] * sent + base_fee * (sent > 0) for route, sent in plans.items())
+        for key in givers + takers:
+            mean, scale = 9.0, random.uniform(0.5, 3)
+            short, left = random.uniform(2, 40), random.random()
+            stock = 10 + random.randint(1, 9) * (1 if key in givers else -1)
+            rows.append((name, key, stock, 0, (mean, scale, short, left), 10))
+            moved = sum(units for route, units in plans.items() if key in route)
+            levels = stock + moved * (-1 if key in givers else 1)
+            unmet = scale * np.logaddexp(0, (mean - levels) / scale)
+            costs = left * levels + (short + left) * unmet
+            gains = np.where(moved <= abs(stock - 10), gains + costs[0] - costs, -np.inf)
+        best += gains.max()
+
+    targets = spark.createDataFrame(rows, f"{POSITION}, target_units long")
+    transfers = plan_transfers(targets, routes.withColumn("base_fee", F.lit(base_fee)))
+    plan = rows_of(stock_plan(targets, transfers))
+    saved = sum(row["expected_cost_now"] - row["expected_cost_after_transfers"] for row in plan)
+    assert best * share_of_best <= saved <= best + 1e-6
+
+
+def test_stale_pairs_stay_and_only_orders_still_open_are_on_order(spark, tmp_path):
+    pair = {"product_id": "P", "warehouse_id": "W"}
+    order = {**pair, "order_date": "2025-06-01", "expected_delivery_date": "2025-07-09"}
+    versions = [("open", "Pending", 1), ("open", "In Transit", 2), ("done", "Pending", 10)]
+    versions += [("done", "received ", 10), ("off", "Pending", 100), ("off", "Cancelled", 100)]
+    versions += [(None, None, 1000), (None, "Pending", 1000)]
+    data_dir = write_tables(
+        tmp_path,
+        dim_product=[{"product_id": key} for key in "PQ"],
+        dim_warehouse=[pair],
+        fact_inventory=[
+            {**pair, "inventory_id": 1, "date": "2025-01-01", "closing_stock": 7},
+            {**pair, "inventory_id": 2, "date": "2025-07-01", "product_id": "Q"},
+        ],
+        fact_purchase_orders=[
+            {**order, "po_id": key, "order_status": status, "ordered_quantity": units}
+            for key, status, units in versions
         ],
-        "product_id string, warehouse_id string, stock_units long, on_order_units long,"
-        f" target_units long, {CURVE}",
     )
-    assert tuples_of(plan_transfers(targets, warehouses).drop("expected_saving")) == [
-        ("dear", "giver", "far", 100, "National", 900),
-        ("dear", "giver", "full", 20, "National", 580),
-        ("dear", "giver", "near", 70, "Local", 605),
-    ]
+    columns = "product_id", "stock_units", "count_age_days", "on_order_units"
+    plan = inventory_optimization(spark, data_dir)
+    assert tuples_of(plan, *columns) == [("P", 7, 181, 2002), ("Q", 0, 0, 0)]
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_the_plan_conserves_stock_fits_and_saves_money(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     plan = rows_of(inventory_optimization(spark, data_dir, tmp_path))
-    moved, targeted = Counter(), Counter()
+    days = defined_rows("daily_stock", data_dir)
+    counted = {(row["product_id"], row["warehouse_id"]) for row in days}
+    assert sorted((row["product_id"], row["warehouse_id"]) for row in plan) == sorted(counted)
+    moved = Counter()
     for row in plan:
         moved[row["product_id"]] += row["transfer_in_units"] - row["transfer_out_units"]
-        targeted[row["warehouse_id"]] += row["target_units"]
         assert row["transfer_out_units"] <= max(row["stock_units"] - row["target_units"], 0)
         assert row["transfer_in_units"] <= max(row["target_units"] - row["stock_units"], 0)
     assert not any(moved.values())
     warehouses = Dataset(spark, data_dir).warehouses
-    for key, capacity in tuples_of(warehouses, "warehouse_id", "capacity_units"):
-        assert not capacity or targeted[key] <= capacity
+    assert_within_capacity(plan, dict(tuples_of(warehouses, "warehouse_id", "capacity_units")))
 
     report = report_of(tmp_path, "inventory_optimization")
     steps = ("after_purchases", "after_transfers", "now")
