@@ -18,7 +18,7 @@ WORD_SLOTS = 2**18
 SMOOTHING = 0.01
 
 
-def predict_categories(catalog: DataFrame) -> DataFrame:
+def predict_categories(catalog: DataFrame, word_slots: int = WORD_SLOTS) -> DataFrame:
     """Each product's ``role`` and ``predicted_category``, by naive Bayes on its words.
 
     Mapped products whose barcode ends in 0 or 5 are held out as ``test``; the others ``train``.
@@ -31,7 +31,7 @@ def predict_categories(catalog: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "product_name", "brand"))
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     listed = ["product_id", "role", "category"]
-    products = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(
+    products = HashingTF(inputCol="words", outputCol="features", numFeatures=word_slots).transform(
         checkpoint(catalog.withColumns({"role": role, "words": words}).select(*listed, "words"))
     )
 
@@ -48,10 +48,10 @@ def predict_categories(catalog: DataFrame) -> DataFrame:
 
 
 def catalog_category_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, word_slots: int = WORD_SLOTS
 ) -> DataFrame:
     """Predict a category for every catalog product, and report the accuracy on the test rows."""
-    predictions = predict_categories(read_catalog(Dataset(spark, data_dir)))
+    predictions = predict_categories(read_catalog(Dataset(spark, data_dir)), word_slots)
     figures = predictions.where("role = 'test'").selectExpr(
         "count(*) AS test_rows", "avg(int(predicted_category <=> category)) AS test_accuracy"
     )

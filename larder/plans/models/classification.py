@@ -1,62 +1,146 @@
 """Learning the chance of a yes-or-no outcome, and measuring how well it ranks unseen rows."""
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Features are hashed into this many weights, so the model has a fixed size however many ids occur.
-HASHED_FEATURES = 2**14
+from larder.operators.ordering import running_totals
+from larder.schema import DOUBLE, INT, TEXT
+
+# Categories are hashed into this many weights, so the model has a bounded size however many occur.
+HASHED_FEATURES = 2**12
 
 # Strength of the prior that a weight is zero. It holds back rare levels and fades as rows grow.
 PRIOR_PRECISION = 10.0
 
-MAX_ITERATIONS = 20
-SCORE_BINS = 10_000
+# The fit has converged when a Newton step moves no weight by more than this.
+TOLERANCE = 1e-6
+
+
+@dataclass(frozen=True)
+class Predictions:
+    """Scored rows, the passes over the training rows that the fit took, and its verdict."""
+
+    rows: DataFrame
+    iterations: int
+    converged: bool
 
 
 def predict_probability(
-    training: DataFrame, scoring: DataFrame, features: Sequence[str], label: str, name: str
-) -> DataFrame:
-    """``scoring`` with the column ``name``: the chance that ``label`` is 1, by logistic regression.
+    training: DataFrame,
+    scoring: DataFrame,
+    features: Sequence[str],
+    label: str,
+    name: str,
+    hashed_features: int = HASHED_FEATURES,
+) -> Predictions:
+    """``scoring`` with ``name`` in place of the features: the chance that ``label`` is 1.
 
-    Text features are categories, numeric ones should be of about unit size, and a null has no
-    effect. Training rows that lack one of the labels give every row their smoothed base rate.
+    This is a logistic regression. Text features are categories, numeric ones should be of about
+    unit size, and a null has no effect. Training rows that lack one of the labels give every row
+    their smoothed base rate.
     """
     rows, positives = training.selectExpr("count(*)", f"count_if({label} = 1)").first()
     if positives in (0, rows):
-        return scoring.withColumn(name, F.lit((positives + 1) / (rows + 2)))
-
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(
-        labelCol=label,
-        regParam=PRIOR_PRECISION / rows,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4,
-    ).fit(hasher.transform(training))
+        base_rate = F.lit((positives + 1) / (rows + 2))
+        return Predictions(scoring.withColumn(name, base_rate).drop(*features), 0, converged=True)
+
+    terms = _terms(training, features, hashed_features)
+    examples = training.select(terms.alias("terms"), F.col(label).alias("label"))
+    start = np.zeros(1 + len(features) + hashed_features)
+    start[0] = np.log(positives / (rows - positives))
+    weights, iterations, converged = _fit(examples, start)
     # The last digits depend on the order in which tasks finished, so they are dropped.
-    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(hasher.transform(scoring)).select(*scoring.columns, chance.alias(name))
+    chance = F.round(_sigmoid(_log_odds(terms, weights)), 6)
+    return Predictions(scoring.withColumn(name, chance).drop(*features), iterations, converged)
 
 
-def area_under_roc(scored: DataFrame, label: str, chance: str) -> float | None:
-    """How often a positive row outranks a negative one; None unless both kinds occur.
+def _terms(frame: DataFrame, features: Sequence[str], hashed_features: int) -> Column:
+    """The ``slot`` and ``value`` of the intercept, in slot 0, and of each feature."""
+    types, terms = dict(frame.dtypes), [(F.lit(0), F.lit(1))]
+    for slot, name in enumerate(features, start=1):
+        if types[name] == TEXT:
+            hashed = F.pmod(F.xxhash64(F.lit(name), name), F.lit(hashed_features))
+            terms.append((1 + len(features) + hashed, F.isnotnull(name)))
+        else:
+            terms.append((F.lit(slot), F.coalesce(name, F.lit(0))))
+    pairs = (F.struct(slot.cast(INT), value.cast(DOUBLE)) for slot, value in terms)
+    return F.array(*(pair.cast("struct<slot int, value double>") for pair in pairs))
+
+
+def _log_odds(terms: Column, weights: np.ndarray) -> Column:
+    listed = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
+    return F.aggregate(terms, F.lit(0.0), lambda odds, term: odds + listed[term.slot] * term.value)
+
 
-    Chances are counted in ``SCORE_BINS`` bins instead of being sorted; within a bin rows tie.
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, int, bool]:
+    """Newton's method, with a step halved whenever it raises the loss.
+
+    It needs a tenth of the passes of a gradient method, and ends so close to the one optimum that
+    reruns agree. It gives up only when halving has left no step to take.
     """
-    bins = (
-        scored.groupBy(F.floor(F.col(chance) * SCORE_BINS))
-        .agg(F.expr(f"count_if({label} = 1)"), F.expr(f"count_if({label} = 0)"))
-        .collect()
+    precision = np.append(0, np.full(len(weights) - 1, PRIOR_PRECISION))
+    lowest, step = np.inf, np.zeros(len(weights))
+    for iteration in count(1):
+        tried = weights + step
+        loss, slots, slope, curvature = _derivatives(examples, tried)
+        loss += precision @ tried**2 / 2
+        is_better = loss <= lowest * (1 + 1e-12)
+        if is_better:
+            weights, lowest = tried, loss
+            pull = slope - (precision * weights)[slots]
+            step[slots] = np.linalg.solve(curvature + np.diag(precision[slots]), pull)
+        else:
+            step /= 2
+        if not np.abs(step).max() > TOLERANCE:
+            return weights + step, iteration, bool(is_better)
+
+
+def _derivatives(
+    examples: DataFrame, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The log loss, the slots that occur, and the loss's downhill slope and curvature in those."""
+    odds = F.col("odds")
+    chance = _sigmoid(odds)
+    loss = F.log1p(F.exp(-F.abs(odds))) + F.greatest(odds, F.lit(0)) - F.col("label") * odds
+    sums = (
+        examples.withColumn("odds", _log_odds(F.col("terms"), weights))
+        .withColumn("one", F.explode("terms"))
+        .withColumn("other", F.explode("terms"))
+        .where("one.slot <= other.slot")
+        .groupBy(F.col("one.slot").alias("row"), F.col("other.slot").alias("column"))
+        .agg(
+            F.sum(loss),
+            F.sum((F.col("label") - chance) * F.col("other.value")),
+            F.sum(chance * (1 - chance) * F.col("one.value") * F.col("other.value")),
+        )
+        .toArrow()
+        .sort_by([("row", "ascending"), ("column", "ascending")])
+    )
+    rows, columns, losses, slopes, curvatures = (column.to_numpy() for column in sums.columns)
+    slots = columns[rows == 0]
+    curvature = np.zeros((len(slots), len(slots)))
+    rows, columns = np.searchsorted(slots, [rows, columns])
+    curvature[rows, columns] = curvature[columns, rows] = curvatures
+    return losses[0], slots, slopes[: len(slots)], curvature
+
+
+def area_under_roc(scored: DataFrame, label: str, chance: str) -> float | None:
+    """How often a positive row outranks a negative one, ties counting half; None without both."""
+    scores = scored.groupBy(chance).agg(
+        F.expr(f"double(count_if({label} = 1)) AS positives"),
+        F.expr(f"double(count_if({label} = 0)) AS negatives"),
+        F.lit(0).alias("everything"),
     )
-    outranked = all_positives = negatives_below = 0
-    for _, positives, negatives in sorted(bins):
-        outranked += positives * (negatives_below + negatives / 2)
-        all_positives += positives
-        negatives_below += negatives
-    comparisons = all_positives * negatives_below
-    return outranked / comparisons if comparisons else None
+    ranked = running_totals(scores, ["everything"], [chance], {"not_above": "negatives"})
+    outranked = "sum(positives * (not_above - negatives / 2))"
+    return ranked.selectExpr(f"try_divide({outranked}, sum(positives) * sum(negatives))").first()[0]

@@ -5,13 +5,11 @@ which converges to the Poisson maximum likelihood. Sales are first summed to cel
 context, that is, in one combination of the other five factors.
 """
 
-import json
 from dataclasses import dataclass
+from functools import reduce
 from math import prod
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.choices import lookup
@@ -27,10 +25,9 @@ FACTORS = ["product", *CONTEXT]
 TOLERANCE = 5e-4
 MAX_PASSES = 500
 
-# Up to this many contexts, their multipliers are small enough to be sent to every task.
-MAX_SHARED_CONTEXTS = 50_000
-
-_FITTED = " * ".join(["lines", *(f"{factor}_multiplier" for factor in FACTORS)])
+_CONTEXT_MULTIPLIERS = [f"{factor}_multiplier" for factor in CONTEXT]
+_CONTEXT_EFFECT = " * ".join(_CONTEXT_MULTIPLIERS)
+_FITTED = f"lines * product_multiplier * {_CONTEXT_EFFECT}"
 
 
 @dataclass(frozen=True)
@@ -60,76 +57,45 @@ def demand_cells(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Da
     )
 
 
-def _fit_with_shared_contexts(cells: DataFrame, contexts: pa.Table) -> tuple[DataFrame, int]:
-    """Fit in passes that shuffle nothing but one sum per context.
+def _fit_products(cells: DataFrame, contexts: DataFrame) -> DataFrame:
+    """The cells with their context's multipliers, and the product multiplier that fits these."""
+    own = Window.partitionBy("product")
+    expected = F.sum(F.expr(f"lines * {_CONTEXT_EFFECT}")).over(own)
+    return cells.join(contexts.select(*CONTEXT, *_CONTEXT_MULTIPLIERS), CONTEXT).withColumn(
+        "product_multiplier", F.sum("units").over(own) / expected
+    )
 
-    Given the context multipliers, a product's multiplier follows from its own cells, which lie in
-    one row. The five small factors are then balanced on the per-context sums alone.
-    """
-    spark = cells.sparkSession
-    numbers = np.arange(len(contexts), dtype=np.int32)
-    numbered = contexts.select(CONTEXT).append_column("context", [numbers])
-    products = checkpoint(
-        cells.join(F.broadcast(spark.createDataFrame(numbered)), CONTEXT)
-        .groupBy("product")
-        .agg(F.expr("sort_array(collect_list(struct(context, lines, units))) AS cells"))
+
+def _correct(contexts: DataFrame, factor: str) -> DataFrame:
+    """Scale each level of a factor to its actual units, adding how far off it was to ``misfit``."""
+    correction = F.expr(f"sum(units) / sum(exposure * {_CONTEXT_EFFECT}) AS correction")
+    return (
+        contexts.join(contexts.groupBy(factor).agg(correction), factor)
+        .withColumn(f"{factor}_multiplier", F.expr(f"{factor}_multiplier * correction"))
+        .withColumn("misfit", F.expr("misfit + abs(correction - 1)"))
+        .drop("correction")
     )
-    codes = [np.unique(contexts[name].to_numpy(), return_inverse=True)[1] for name in CONTEXT]
-    actual = [np.bincount(code, contexts["units"].to_numpy()) for code in codes]
-    multipliers = np.ones((len(CONTEXT), len(contexts)))
-    factors = range(len(CONTEXT))
-
-    def fit_products() -> DataFrame:
-        weights = f"from_json('{json.dumps(multipliers.prod(axis=0).tolist())}', 'array<double>')"
-        return products.selectExpr(
-            "product",
-            "cells",
-            "aggregate(cells, 0L, (sum, cell) -> sum + cell.units)"
-            f" / aggregate(cells, 0D, (sum, cell) -> sum + cell.lines * {weights}[cell.context])"
-            " AS product_multiplier",
-        ).selectExpr("product", "product_multiplier", "inline(cells)")
-
-    def correction(factor: int, exposure: np.ndarray) -> np.ndarray:
-        return actual[factor] / np.bincount(codes[factor], exposure * multipliers.prod(axis=0))
-
-    def misfit(exposure: np.ndarray) -> float:
-        return max(np.abs(1 / correction(factor, exposure) - 1).max() for factor in factors)
 
+
+def _fit(cells: DataFrame, scratch: Output) -> tuple[DataFrame, int]:
+    """Read the cells once per pass, and balance the five context factors on one sum per context.
+
+    Between steps the contexts are written. Their files tell Spark their true size, by which it
+    chooses how to join them.
+    """
+    neutral = dict.fromkeys(_CONTEXT_MULTIPLIERS, F.lit(1.0))
+    contexts = scratch.overwrite("neutral", cells.select(CONTEXT).distinct().withColumns(neutral))
     for passes in range(1, MAX_PASSES + 1):
-        weighted_lines = F.expr("sum(lines * product_multiplier) AS exposure")
-        sums = fit_products().groupBy("context").agg(weighted_lines)
-        exposure = sums.toArrow().sort_by("context")["exposure"].to_numpy()
-        if misfit(exposure) < TOLERANCE:
-            break
-        for _ in range(MAX_PASSES):
-            for factor in factors:
-                multipliers[factor] *= correction(factor, exposure)[codes[factor]]
-            if misfit(exposure) < TOLERANCE / 100:
-                break
-
-    for name, multiplier in zip(CONTEXT, multipliers):
-        numbered = numbered.append_column(f"{name}_multiplier", [multiplier])
-    return fit_products().join(F.broadcast(spark.createDataFrame(numbered)), "context"), passes
-
-
-def _fit_with_joins(cells: DataFrame) -> tuple[DataFrame, int]:
-    """Fit with one join per factor and pass, for any number of levels."""
-    scratch = Output(cells.sparkSession, "factor_corrections")
-    correction = F.expr(f"sum(units) / sum({_FITTED}) AS correction")
-    fitted = cells.withColumns({f"{factor}_multiplier": F.lit(1.0) for factor in FACTORS})
-    for passes in range(1, MAX_PASSES + 1):
-        for factor in FACTORS:
-            # A written table has a true size. A checkpoint keeps its estimate, which every join
-            # would square until planning stalls.
-            corrections = scratch.overwrite(factor, fitted.groupBy(factor).agg(correction))
-            fitted = checkpoint(
-                fitted.join(corrections, factor)
-                .withColumn(f"{factor}_multiplier", F.expr(f"{factor}_multiplier * correction"))
-                .drop("correction")
-            )
-        if _levels(fitted).where(f"abs(fitted_units / actual_units - 1) > {TOLERANCE}").isEmpty():
+        sums = _fit_products(cells, contexts).groupBy(*CONTEXT, *_CONTEXT_MULTIPLIERS).agg(
+            F.sum("units").alias("units"),
+            F.expr("sum(lines * product_multiplier) AS exposure"),
+            F.lit(0.0).alias("misfit"),
+        )
+        corrected = reduce(_correct, CONTEXT, scratch.overwrite(f"sums-{passes}", sums))
+        contexts = scratch.overwrite(f"contexts-{passes}", corrected)
+        if contexts.where(F.col("misfit") > TOLERANCE).isEmpty():
             break
-    return fitted, passes
+    return _fit_products(cells, contexts), passes
 
 
 def _levels(fitted: DataFrame) -> DataFrame:
@@ -149,17 +115,10 @@ def _levels(fitted: DataFrame) -> DataFrame:
     )
 
 
-def fit_factors(cells: DataFrame, max_shared_contexts: int = MAX_SHARED_CONTEXTS) -> FactorFit:
+def fit_factors(cells: DataFrame) -> FactorFit:
     """Fit the multipliers. Each context factor's first level is 1; products carry the scale."""
-    cells = checkpoint(cells)
-    per_context = cells.groupBy(*CONTEXT).agg(F.sum("units").alias("units"))
-    contexts = per_context.limit(max_shared_contexts + 1).toArrow()
-    if 0 < len(contexts) <= max_shared_contexts:
-        in_order = contexts.sort_by([(name, "ascending") for name in CONTEXT])
-        fitted, passes = _fit_with_shared_contexts(cells, in_order)
-    else:
-        fitted, passes = _fit_with_joins(cells)
-
+    scratch = Output(cells.sparkSession, "demand_factors")
+    fitted, passes = _fit(scratch.overwrite("cells", cells), scratch)
     levels = checkpoint(_levels(fitted))
     summaries = (
         levels.groupBy("factor")

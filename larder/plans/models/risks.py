@@ -9,7 +9,12 @@ from larder.functions.dates import date_literal
 from larder.functions.freight import lane
 from larder.operators.frames import day_of
 from larder.plans.inventory.records import read_stock_days
-from larder.plans.models.classification import area_under_roc, predict_probability
+from larder.plans.models.classification import (
+    HASHED_FEATURES,
+    Predictions,
+    area_under_roc,
+    predict_probability,
+)
 from larder.runtime import checkpoint
 from larder.schema import LINE_NO, PAIR
 from larder.sources import Dataset, Output
@@ -44,8 +49,10 @@ def predict_late_deliveries(
     suppliers: DataFrame,
     warehouses: DataFrame,
     holdout_start: date = HOLDOUT_START,
-) -> DataFrame:
+    hashed_features: int = HASHED_FEATURES,
+) -> Predictions:
     """``late_probability`` of the loads shipped in the holdout, learned from earlier deliveries."""
+    dates = ["shipment_date", "actual_delivery_date"]
     examples = checkpoint(
         shipments.where("actual_delivery_date >= shipment_date")
         .where("expected_delivery_date IS NOT NULL")
@@ -55,8 +62,7 @@ def predict_late_deliveries(
         .selectExpr(
             LINE_NO,
             "shipment_id",
-            "shipment_date",
-            "actual_delivery_date",
+            *dates,
             "int(actual_delivery_date > expected_delivery_date) AS late",
             *(f"{formula} AS {name}" for name, formula in SHIPMENT_FEATURES.items()),
         )
@@ -64,14 +70,19 @@ def predict_late_deliveries(
     start = date_literal(holdout_start)
     return predict_probability(
         examples.where(F.col("actual_delivery_date") < start),
-        examples.where(F.col("shipment_date") >= start),
+        examples.where(F.col("shipment_date") >= start).drop(*dates),
         list(SHIPMENT_FEATURES),
         "late",
         "late_probability",
-    ).select(LINE_NO, "shipment_id", "late", "late_probability")
+        hashed_features,
+    )
 
 
-def predict_stockouts(stock_days: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
+def predict_stockouts(
+    stock_days: DataFrame,
+    holdout_start: date = HOLDOUT_START,
+    hashed_features: int = HASHED_FEATURES,
+) -> Predictions:
     """Each held-out stock day's ``risk`` of a stockout in the seven days after it.
 
     Training ends a week before the holdout, so that no training label looks into it, and scoring a
@@ -107,7 +118,17 @@ def predict_stockouts(stock_days: DataFrame, holdout_start: date = HOLDOUT_START
         list(STOCK_FEATURES),
         "stockout_next_week",
         "risk",
-    ).select(*PAIR, "date", "stockout_next_week", "risk")
+        hashed_features,
+    )
+
+
+def _reported(output: Output, predictions: Predictions, label: str, chance: str) -> DataFrame:
+    output.report(
+        held_out_auc=area_under_roc(predictions.rows, label, chance),
+        iterations=predictions.iterations,
+        converged=predictions.converged,
+    )
+    return predictions.rows
 
 
 def late_delivery_model(
@@ -115,13 +136,14 @@ def late_delivery_model(
     data_dir: str,
     output_dir: str | None = None,
     holdout_start: date = HOLDOUT_START,
+    hashed_features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """Learn from past deliveries the chance that a shipment arrives late, and report its AUC."""
-    data = Dataset(spark, data_dir)
-    scored = predict_late_deliveries(data.shipments, data.suppliers, data.warehouses, holdout_start)
-    auc = area_under_roc(scored, "late", "late_probability")
-    Output(spark, "late_delivery_model", output_dir).report(held_out_auc=auc)
-    return scored
+    data, output = Dataset(spark, data_dir), Output(spark, "late_delivery_model", output_dir)
+    predictions = predict_late_deliveries(
+        data.shipments, data.suppliers, data.warehouses, holdout_start, hashed_features
+    )
+    return _reported(output, predictions, "late", "late_probability")
 
 
 def stockout_risk_model(
@@ -129,9 +151,9 @@ def stockout_risk_model(
     data_dir: str,
     output_dir: str | None = None,
     holdout_start: date = HOLDOUT_START,
+    hashed_features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """Learn the chance that a product runs out in a warehouse within a week, and report its AUC."""
-    scored = predict_stockouts(read_stock_days(Dataset(spark, data_dir)), holdout_start)
-    auc = area_under_roc(scored, "stockout_next_week", "risk")
-    Output(spark, "stockout_risk_model", output_dir).report(held_out_auc=auc)
-    return scored
+    data, output = Dataset(spark, data_dir), Output(spark, "stockout_risk_model", output_dir)
+    predictions = predict_stockouts(read_stock_days(data), holdout_start, hashed_features)
+    return _reported(output, predictions, "stockout_next_week", "risk")

@@ -6,12 +6,14 @@ from itertools import product
 from math import prod
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import models
 from larder.plans.inventory.records import read_stock_days
 from larder.plans.models.categories import predict_categories
+from larder.plans.models.classification import PRIOR_PRECISION, predict_probability
 from larder.plans.models.demand_factors import CONTEXT, FACTORS, fit_factors
 from larder.plans.models.forecast import forecast_weeks
 from larder.plans.models.risks import HOLDOUT_START, predict_late_deliveries, predict_stockouts
@@ -29,6 +31,23 @@ def test_models_return_nothing_for_empty_tables(spark, empty, name):
     assert getattr(models, name)(spark, empty).isEmpty()
 
 
+def test_the_regression_reaches_the_optimum_that_plain_descent_finds(spark):
+    random = np.random.default_rng(1)
+    kind, size = random.integers(3, size=400), random.normal(size=400) * 3
+    label = random.random(400) < 1 / (1 + np.exp(6 - 2 * kind - size))
+    design, weights = np.column_stack([np.ones(400), size, np.eye(3)[kind]]), np.zeros(5)
+    for _ in range(20_000):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        prior = PRIOR_PRECISION * np.append(0, weights[1:])
+        weights += 0.002 * (design.T @ (label - chance) - prior)
+
+    columns = {"id": range(400), "kind": kind.astype(str), "size": size, "label": label * 1}
+    rows = spark.createDataFrame(pa.table(columns)).withColumn("blank", F.lit(None).cast("string"))
+    fitted = predict_probability(rows, rows, ["kind", "size", "blank"], "label", "chance")
+    assert fitted.converged
+    assert [row[-1] for row in tuples_of(fitted.rows)] == pytest.approx(chance, abs=1e-6)
+
+
 @pytest.mark.parametrize("tables, least_auc", [("sample", 0.62), ("awkward", 0)])
 def test_late_loads_are_ranked_above_punctual_ones(spark, request, tmp_path, tables, least_auc):
     data_dir = request.getfixturevalue(tables)
@@ -43,8 +62,9 @@ def test_late_loads_are_ranked_above_punctual_ones(spark, request, tmp_path, tab
     assert [row[:3] for row in scored] == sorted(expected)
     assert all(0 <= row[-1] <= 1 for row in scored)
     assert pairwise_auc(scored) >= least_auc
-    reported = report_of(tmp_path, "late_delivery_model")["held_out_auc"]
-    assert reported == pytest.approx(pairwise_auc(scored), abs=1e-3)
+    report = report_of(tmp_path, "late_delivery_model")
+    assert report["held_out_auc"] == pytest.approx(pairwise_auc(scored), abs=1e-12)
+    assert report["converged"] and report["iterations"] > 1
 
 
 def test_lateness_is_predicted_without_the_outcome_and_without_training_rows(spark, sample):
@@ -52,7 +72,7 @@ def test_lateness_is_predicted_without_the_outcome_and_without_training_rows(spa
 
     def chances(shipments, start=HOLDOUT_START):
         scored = predict_late_deliveries(shipments, data.suppliers, data.warehouses, start)
-        return scored.drop("late")
+        return scored.rows.drop("late")
 
     is_held_out = f"actual_delivery_date >= greatest(shipment_date, DATE '{HOLDOUT_START}')"
     later = F.expr(f"actual_delivery_date + if({is_held_out}, 40, 0)")
@@ -78,8 +98,9 @@ def test_coming_stockouts_are_ranked_above_quiet_weeks(spark, request, tmp_path,
     assert [row[:4] for row in scored] == sorted(expected)
     assert all(0 <= row[-1] <= 1 for row in scored)
     assert pairwise_auc(scored) >= least_auc
-    reported = report_of(tmp_path, "stockout_risk_model")["held_out_auc"]
-    assert reported == pytest.approx(pairwise_auc(scored), abs=1e-3)
+    report = report_of(tmp_path, "stockout_risk_model")
+    assert report["held_out_auc"] == pytest.approx(pairwise_auc(scored), abs=1e-12)
+    assert report["converged"] and report["iterations"] > 1
 
 
 def test_stockout_risk_does_not_look_ahead(spark, sample):
@@ -87,7 +108,7 @@ def test_stockout_risk_does_not_look_ahead(spark, sample):
     counts = ("closing_stock", "demand_units", "stockout_units")
     altered = days.withColumns({c: F.expr(f"if(date > '2026-09-01', 9, {c})") for c in counts})
     before, after = (
-        predict_stockouts(history).where("date <= '2026-09-01'").drop("stockout_next_week")
+        predict_stockouts(history).rows.where("date <= '2026-09-01'").drop("stockout_next_week")
         for history in (days, altered)
     )
     assert_same_table(after, before)
@@ -195,8 +216,7 @@ def test_fitted_factors_reproduce_every_levels_units(spark, request, tmp_path, t
     assert report_of(tmp_path, "demand_factor_fit")["converged"]
 
 
-@pytest.mark.parametrize("max_shared_contexts", [1000, 1])
-def test_both_ways_of_fitting_recover_planted_factors(spark, max_shared_contexts):
+def test_the_fit_recovers_planted_factors(spark):
     planted = [{"P": 7, "Q": 2}, {"A": 1, "B": 3}, {"N": 1}]
     planted += [{1: 1, 11: 2}, {0: 1, 1: 4}, {0: 1, 1: 5}]
     cells = [
@@ -204,7 +224,7 @@ def test_both_ways_of_fitting_recover_planted_factors(spark, max_shared_contexts
         for levels in product(*planted)
     ]
     frame = spark.createDataFrame(cells, [*FACTORS, "lines", "units"])
-    fit = fit_factors(frame, max_shared_contexts)
+    fit = fit_factors(frame)
     expected = {
         (name, str(level)): multiplier
         for name, factor in zip(FACTORS, planted)
@@ -214,12 +234,15 @@ def test_both_ways_of_fitting_recover_planted_factors(spark, max_shared_contexts
     assert {row[:2]: row[4] for row in tuples_of(fit.levels)} == pytest.approx(expected)
 
 
-def test_both_ways_of_fitting_agree_when_it_takes_many_passes(spark):
+def test_a_fit_that_takes_many_passes_reaches_the_poisson_optimum(spark):
     # Each product sells mostly in one store type, which makes the two hard to tell apart.
     sold = [("P", "A", 5, 50), ("P", "B", 1, 35), ("Q", "A", 1, 3), ("Q", "B", 5, 40)]
     rows = [(name, kind, "N", 1, 0, 0, lines, units) for name, kind, lines, units in sold]
     cells = spark.createDataFrame(rows, [*FACTORS, "lines", "units"]).coalesce(1)
-    fits = [fit_factors(cells, max_shared_contexts) for max_shared_contexts in (1000, 1)]
-    assert all(fit.converged and fit.passes > 5 for fit in fits)
-    shared, joined = ([row[4] for row in tuples_of(fit.levels)] for fit in fits)
-    assert joined == pytest.approx(shared, rel=0.01)
+    fit = fit_factors(cells)
+    assert fit.converged and fit.passes > 5
+    # With B's multiplier b, the 75 units sold in B must equal 85b / (5 + b) + 215b / (1 + 5b).
+    b = max(np.roots([265, -790, -375]))
+    multipliers = {row[1]: row[4] for row in tuples_of(fit.levels)}
+    expected = [b, 85 / (5 + b), 43 / (1 + 5 * b)]
+    assert [multipliers[level] for level in "BPQ"] == pytest.approx(expected, rel=0.01)
