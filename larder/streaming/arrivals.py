@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from larder.operators.cleaning import type_lines
 from larder.runtime import temporary_settings
-from larder.schema import Feed, ddl
+from larder.schema import BIGINT, TEXT, Feed, ddl
 from larder.sources import Output
 from larder.sources.storage import join
 from larder.sources.tables import CSV_DIALECT
@@ -25,6 +26,19 @@ STATE_ON_DISK = {
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark fills a column that a file lacks with its default. These tell that from a stored null. A CSV
+# file needs none, because Spark checks its header.
+_ABSENT = {TEXT: "'<no such column in this file>'", BIGINT: f"{1 - 2**63}L"}
+
+
+def _refuse_absent(lines: DataFrame, feed: Feed) -> DataFrame:
+    tests = {name: f"`{name}` <=> {_ABSENT[kind]}" for name, kind in feed.raw.columns.items()}
+    names = ", ".join(f"if({is_absent}, '{name}', NULL)" for name, is_absent in tests.items())
+    message = f"concat(_metadata.file_path, ' lacks required columns: ', concat_ws(', ', {names}))"
+    # The random term keeps later filters from dropping the rows before they are looked at.
+    refusal = f"isnull(raise_error({message})) AND rand() > 0.5"
+    return lines.where(f"if({' OR '.join(tests.values())}, {refusal}, true)").select(*tests)
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -43,15 +57,24 @@ class Arrivals:
     state_partitions: int | None = None
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """The feed's lines as a typed stream."""
-        reader = spark.readStream.format(self.file_format).schema(ddl(feed.raw.columns))
+        """The feed's lines as a typed stream.
+
+        A file that lacks a declared column fails its batch by name, before that counts as done.
+        Once the file is mended, a restart takes it up again.
+        """
+        columns = StructType.fromDDL(ddl(feed.raw.columns))
+        if self.file_format != "csv":
+            for field in columns:
+                field.metadata = {"EXISTS_DEFAULT": _ABSENT[feed.raw.columns[field.name]]}
+        reader = spark.readStream.format(self.file_format).schema(columns)
         # By default Spark would pass over a file that is a week older than the newest one.
         reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
         if self.file_format == "csv":
             reader = reader.options(**CSV_DIALECT)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return type_lines(reader.load(join(self.landing_dir, feed.name)), feed)
+        lines = reader.load(join(self.landing_dir, feed.name))
+        return type_lines(_refuse_absent(lines, feed), feed)
 
     def start(self, writer: DataStreamWriter, output: Output, name: str) -> StreamingQuery:
         """Start a stream that saves its progress under ``name`` in the output folder."""

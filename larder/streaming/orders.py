@@ -7,7 +7,7 @@ from larder.operators.frames import union_all
 from larder.schema import LINE_NO, ORDERS, SHIPMENTS
 from larder.sources import Output
 from larder.streaming.arrivals import Arrivals
-from larder.streaming.upserts import CHANGE, UpsertTable, earliest_lines, merge_by_key
+from larder.streaming.upserts import CHANGE, UpsertTable, earliest_lines, merge_by_key, near_values
 
 _ORDER = ["po_id", "supplier_id", "order_date", "expected_delivery_date"]
 _SHIPMENT = ["shipment_id", "po_id", "actual_delivery_date", "quantity_delivered"]
@@ -55,8 +55,9 @@ def changed_deliveries(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The changes to the matches that follow from a batch of ``arrived`` orders and shipments.
 
     ``known`` holds all orders and shipments so far, the arrived ones included. A shipment is looked
-    at again only if it, or its order, is in the batch.
+    at again only if it, or its order, is in the batch, and only order ids near those are read.
     """
+    known = known.where(near_values(arrived.where("po_id IS NOT NULL"), "po_id"))
     is_update = f"{CHANGE} = 'update' AS was_matched"
     new_orders = arrived.where("is_order").selectExpr("po_id", is_update)
     new_shipments = arrived.where("NOT is_order").selectExpr(*_SHIPMENT, is_update)
@@ -95,7 +96,9 @@ def track_order_deliveries(spark: SparkSession, arrivals: Arrivals, output_dir:
     """
     output = Output(spark, "live_order_deliveries", output_dir)
     document_key = ["is_order", "document_id"]
-    documents = UpsertTable(spark, output.path("orders_and_shipments"), document_key)
+    documents = UpsertTable(
+        spark, output.path("orders_and_shipments"), document_key, sorted_by=["is_order", "po_id"]
+    )
     matches = UpsertTable(spark, output.path(output.job), [SHIPMENTS.key])
 
     def update_matches(changes: DataFrame, batch_id: int) -> None:

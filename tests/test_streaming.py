@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from larder.errors import LarderError, MissingInputError
 from larder.jobs import STREAMS
+from larder.runtime import temporary_settings
 from larder.schema import INVENTORY, ORDERS, SALES, SHIPMENTS
 from larder.streaming import Arrivals, UpsertTable, load_sales, upsert_orders
+from larder.streaming.orders import changed_deliveries
 from tests.support import assert_as_defined, defined_rows, stored, tuples_of, write_tables
 
 FEEDS_OF = {
@@ -77,6 +79,65 @@ def test_either_side_of_a_delivery_may_come_first(spark, sample, tmp_path, first
     assert_as_defined(run(second), "live_order_deliveries", sample)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_file_that_lacks_columns_is_refused_until_it_is_mended(spark, awkward, tmp_path, name):
+    def run():
+        arguments = [awkward] if name in NEED_MASTERS else []
+        arrivals = Arrivals(tmp_path, state_partitions=2)
+        return STREAMS[name](spark, arrivals, tmp_path / "out", *arguments)
+
+    for feed in FEEDS_OF[name]:
+        lines = pq.read_table(f"{awkward}/{feed.name}.parquet")
+        land(tmp_path, feed, "sound", lines[:20])
+        land(tmp_path, feed, "odd", lines[20:])
+    land(tmp_path, feed, "odd", lines[20:].drop("line_no").rename_columns({feed.key: "The Key"}))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match=f"odd.parquet .*: line_no, {feed.key}"):
+            run()
+    land(tmp_path, feed, "odd", lines[20:])
+    assert_as_defined(run(), name, awkward)
+
+
+def test_a_csv_file_with_another_header_is_refused(spark, awkward, tmp_path):
+    (tmp_path / SALES.name).mkdir()
+    lines = pq.read_table(f"{awkward}/fact_sales.parquet").drop("line_no")
+    pyarrow.csv.write_csv(lines, tmp_path / SALES.name / "odd.csv")
+    with pytest.raises(StreamingQueryException, match="odd.csv"):
+        load_sales(spark, Arrivals(tmp_path, "csv", state_partitions=2), tmp_path / "out")
+
+
+def rows_scanned(frame):
+    """Run a plan that is not adaptive, and total the rows that its file scans gave."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    def documents(numbers):
+        return numbers.selectExpr(
+            "id % 2 = 0 AS is_order",
+            "string(id) AS document_id",
+            "string(id) AS shipment_id",
+            "format_string('PO%07d', id DIV 2 % 500000) AS po_id",
+            "'S' AS supplier_id",
+            *(f"DATE '2025-01-01' AS {day}_date" for day in ("order", "expected_delivery")),
+            "DATE '2025-01-03' AS actual_delivery_date",
+            "1 AS quantity_delivered",
+            "'insert' AS _change",
+        )
+
+    key = ["is_order", "document_id"]
+    table = UpsertTable(spark, tmp_path, key, sorted_by=["is_order", "po_id"])
+    table.apply(documents(spark.range(0, 1_000_000, 1, 2)), 0)
+    arrived = table.apply(documents(spark.range(1_000_011, 2_000_000, 900_000, 1)), 1)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        changes = changed_deliveries(arrived, table.read())
+        assert 0 < rows_scanned(changes) < 200_000
+    assert tuples_of(changes, "po_id", "lead_days") == [("PO0000005", 2), ("PO0450005", 2)]
+
+
 def test_a_resent_sale_is_not_written_again(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", fact_sales=[{"sale_id": key} for key in "ABAC"])
     lines = pq.read_table(f"{data_dir}/fact_sales.parquet")
