@@ -1,5 +1,6 @@
 """Warehouse stock: the daily ledger, its health, and where it runs out."""
 
+from larder.plans.inventory.demand import demand_patterns, stock_feed_reconciliation
 from larder.plans.inventory.health import (
     inventory_turnover,
     overstock_detection,
@@ -18,6 +19,7 @@ from larder.plans.inventory.stockouts import (
 )
 
 __all__ = [
+    "demand_patterns",
     "inventory_ledger",
     "inventory_reconciliation",
     "inventory_summary",
@@ -25,6 +27,7 @@ __all__ = [
     "late_delivery_stockouts",
     "overstock_detection",
     "stock_continuity_audit",
+    "stock_feed_reconciliation",
     "stockout_episodes",
     "stockout_hotspots",
     "warehouse_daily_flows",

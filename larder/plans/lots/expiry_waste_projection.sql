@@ -14,14 +14,15 @@ WITH RECURSIVE expiring AS (
     SELECT DISTINCT product_id, warehouse_id, 0::bigint, 0::hugeint, 0::hugeint FROM expiring
     UNION ALL
     SELECT product_id, warehouse_id, expiring.turn,
-           least(units, coalesce(demand * days_left // days, 0) - sold_so_far) AS sold_now,
+           least(units, demand * days_left // days - sold_so_far) AS sold_now,
            sold_so_far + sold_now
     FROM served
     JOIN expiring USING (product_id, warehouse_id)
-    LEFT JOIN demands USING (product_id, warehouse_id)
+    JOIN demands USING (product_id, warehouse_id)
     WHERE expiring.turn = served.turn + 1
 )
 SELECT product_id, warehouse_id, expiry_date, days_left, units AS remaining_units,
        (units - sold)::bigint AS waste_units,
-       (waste_units * unit_cost)::decimal(38,2) AS waste_value
-FROM expiring JOIN served USING (product_id, warehouse_id, turn)
+       (waste_units * unit_cost)::decimal(38,2) AS waste_value,
+       sold IS NOT NULL AS has_stock_record
+FROM expiring LEFT JOIN served USING (product_id, warehouse_id, turn)

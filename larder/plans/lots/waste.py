@@ -15,7 +15,8 @@ def project_waste(aged_lots: DataFrame, stock_days: DataFrame) -> DataFrame:
     """Per pair and coming expiry date, the units left over if mean demand takes the oldest first.
 
     By any date, as much has been wasted as the stock expiring so far has ever exceeded the demand
-    so far. A date's waste is the rise in that running maximum.
+    so far. A date's waste is the rise in that running maximum. Without any stock day, a pair's
+    demand is unknown rather than zero: its waste is null and ``has_stock_record`` false.
     """
     expiring = (
         aged_lots.where("remaining_units > 0 AND remaining_shelf_life_days > 0")
@@ -37,9 +38,13 @@ def project_waste(aged_lots: DataFrame, stock_days: DataFrame) -> DataFrame:
         .join(demand, PAIR, "left")
         .withColumn("excess", excess)
         .withColumn("wasted_so_far", F.max("excess").over(dates))
-        .withColumn("waste_units", waste)
+        .withColumn("has_stock_record", F.isnotnull("days"))
+        .withColumn("waste_units", F.when(F.col("has_stock_record"), waste))
         .withColumn("waste_value", F.expr("waste_units * unit_cost").cast(TOTAL))
-        .select(*PAIR, "expiry_date", "days_left", "remaining_units", "waste_units", "waste_value")
+        .select(
+            *PAIR, "expiry_date", "days_left", "remaining_units",
+            "waste_units", "waste_value", "has_stock_record",
+        )
     )
 
 

@@ -1,5 +1,7 @@
 """Each supplier's record of orders and deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,17 @@ from larder.functions.choices import first_match
 from larder.functions.numbers import exact_mean, fraction
 from larder.plans.logistics.performance import read_measured_shipments
 from larder.plans.purchasing.orders import read_repaired_orders
-from larder.rules import DELIVERY_STANDARDS
+from larder.rules import BELOW_ALL_TIERS, DELIVERY_STANDARDS
+from larder.runtime import checkpoint, together
 from larder.schema import TOTAL
 from larder.sources import Dataset
 
+_SCORED_ORDER = ("supplier_id", "po_id", "order_date", "ordered_quantity", "unit_cost")
+_SCORED_SHIPMENT = (
+    "supplier_id", "po_id", "actual_delivery_date", "ordered_quantity", "quantity_shipped",
+    "quantity_delivered", "damage_units", "on_time_flag", "otif_flag", "shipping_cost",
+)
+
 
 def lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Mean and exact 90th percentile of the days from order to delivery, per shipping supplier.
@@ -41,6 +50,11 @@ def lead_times(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 def score_suppliers(suppliers: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row per supplier, from repaired ``orders`` and measured ``shipments``."""
+    orders, shipments = together(
+        orders.sparkSession,
+        partial(checkpoint, orders.select(*_SCORED_ORDER)),
+        partial(checkpoint, shipments.select(*_SCORED_SHIPMENT)),
+    )
     ordering = orders.groupBy("supplier_id").agg(
         F.count("*").alias("orders"), F.expr("sum(ordered_quantity * unit_cost) AS order_value")
     )
@@ -64,7 +78,7 @@ def score_suppliers(suppliers: DataFrame, orders: DataFrame, shipments: DataFram
 
 
 def audit_tiers(suppliers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Beside each delivering supplier's tier, the best tier whose standards it meets, if any."""
+    """Beside a delivering supplier's tier, the best one whose standards it meets, or Below Poor."""
     records = shipments.groupBy("supplier_id").agg(
         F.count("*").alias("shipments"),
         F.sum("ordered_quantity").alias("ordered"),
@@ -72,7 +86,7 @@ def audit_tiers(suppliers: DataFrame, shipments: DataFrame) -> DataFrame:
         F.sum("damage_units").alias("damaged"),
         F.sum("late_shipment_flag").alias("late"),
     )
-    earned = first_match(
+    standards_met = (
         (
             (F.col("shipped") >= F.col("ordered") * least_shipped)
             & (F.col("damaged") <= F.col("shipped") * most_damaged)
@@ -88,7 +102,7 @@ def audit_tiers(suppliers: DataFrame, shipments: DataFrame) -> DataFrame:
         fraction("damaged", "shipped").alias("damage_rate"),
         fraction("late", "shipments").alias("late_rate"),
         "performance_tier",
-        earned.alias("earned_tier"),
+        first_match(standards_met, BELOW_ALL_TIERS).alias("earned_tier"),
     )
 
 

@@ -11,6 +11,7 @@ SELECT supplier_id,
             WHEN shipped_rate >= 0.95 AND damage_rate <= 0.010 AND late_rate <= 0.08 THEN 'Good'
             WHEN shipped_rate >= 0.91 AND damage_rate <= 0.020 AND late_rate <= 0.15 THEN 'Average'
             WHEN shipped_rate >= 0.85 AND damage_rate <= 0.035 AND late_rate <= 0.25 THEN 'Poor'
+            ELSE 'Below Poor'
        END AS earned_tier
 FROM (SELECT * EXCLUDE (damage_rate) FROM shipment_performance)
 JOIN dim_supplier USING (supplier_id)
