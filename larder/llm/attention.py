@@ -38,7 +38,7 @@ class ModelShape:
 
     @property
     def tensors(self) -> dict[str, tuple[int, ...]]:
-        """Keys and values are the embeddings: with one head, their matrices fold into the others."""
+        """Embeddings serve as keys and values: with one head, their matrices fold into others."""
         return {
             "embedding": (self.embeddings, self.width),
             "query": (self.width, self.width),
@@ -182,8 +182,9 @@ class AttentionModel:
         odds = _exponentiate(weights["output"].T @ hidden.T)
         classes = self.vocabulary.token_class.take(ids[span + 1 :])
         targets = classes * len(tokens) + np.arange(len(tokens))
+        total = odds.sum(axis=0)
         return _Activations(
-            rows, tokens, keys, queries, attention, scale, context, hidden, odds, odds.sum(0), targets
+            rows, tokens, keys, queries, attention, scale, context, hidden, odds, total, targets
         )
 
     def _gradient(self, ids: np.ndarray, scored: np.ndarray) -> np.ndarray:

@@ -148,7 +148,7 @@ def common_extension(
     left_start: Column | int = 0,
     right_start: Column | int = 0,
 ) -> Column:
-    """How far two texts agree from the given places on. 0 if a place is null or outside its text."""
+    """How far two texts agree from the given places on; 0 if one is null or outside its text."""
 
     def compute(lefts: pa.Array, rights: pa.Array, *starts: pa.Array) -> pa.Array:
         ours, theirs = PrefixHashes(lefts), PrefixHashes(rights)

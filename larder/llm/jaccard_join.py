@@ -138,9 +138,10 @@ def _hub_pairs(entries: DataFrame, similarity: Similarity, attempt: int) -> Data
 
 def _candidates(entries: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
     """Every pair of sets in different components whose prefixes overlap enough for a link."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("*").alias("entry"))))
     reduced = checkpoint(
         entries.groupBy("node").agg(
-            F.sort_array(F.collect_list(F.struct("place", F.struct("*").alias("entry"))))["entry"].alias("entries"),
+            in_order["entry"].alias("entries"),
             F.sum(F.col("strangers").cast("double")).alias("scan_cost"),
             F.exp(F.avg(F.log("strangers"))).alias("usual_strangers"),
         )
@@ -206,7 +207,7 @@ def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
         .where("a.component != b.component AND (b.in_majority OR a.node < b.node)")
         .where(overlap <= F.least("a.size", "b.size"))
         .where(overlap < F.expr("least(a.size - a.place, b.size - b.place)") + witnesses)
-        .groupBy(F.least("a.node", "b.node").alias("one"), F.greatest("a.node", "b.node").alias("other"))
+        .groupBy(F.expr("least(a.node, b.node) one"), F.expr("greatest(a.node, b.node) other"))
         .agg((F.count("*") >= F.min(witnesses)).alias("met_enough"))
         .where("met_enough")
         .select("one", "other")

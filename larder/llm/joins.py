@@ -38,8 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether no node that points to another has any further edge."""
     roles = edges.selectExpr("inline(array((node, true), (component AS node, false)))")
-    tangled = roles.toDF("node", "points").groupBy("node").agg(F.expr("any(points) AND count(*) > 1"))
-    return not tangled.where(tangled[1]).count()
+    nodes = roles.toDF("node", "points").groupBy("node")
+    return not nodes.agg(F.expr("any(points) AND count(*) > 1 AS tangled")).where("tangled").count()
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

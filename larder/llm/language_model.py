@@ -35,8 +35,8 @@ def score_documents(
     """Train on every token of the rows where ``learn_from`` is true, and score all rows.
 
     ``text`` is replaced by ``n_subwords`` and ``score``: the number of its subword ids with one
-    end, and their log10 probability. A null or empty text is just the end. Repeated rows are learned
-    from as often as they occur, ids may be null, and without training rows the model is untrained.
+    end, and their log10 probability. A null or empty text is just the end. Repeated rows count as
+    often as they occur, ids may be null, and without training rows the model stays untrained.
     """
     definition = tokenizer_definition(tokenizer_path)
     size = vocabulary_size(definition)

@@ -9,7 +9,8 @@ WITH RECURSIVE split AS (
     FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS place
           FROM split WHERE len(words) > 0)
 ), sizes AS MATERIALIZED (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT one, other
     FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared

@@ -23,7 +23,7 @@ from larder.runtime import checkpoint
 CAPACITY = 4096
 END_ID = 1
 
-_SLOT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_FIELDS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def pack_documents(
@@ -124,7 +124,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.expr("aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more)) AS ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
@@ -153,7 +153,7 @@ def plan_best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[t
         if sum(pair) > shortest:
             recipe = greedy - Counter([shortest]) + Counter(pair)
 
-        spare = {length: unpacked[length] - max(recipe[length], greedy[length]) for length in recipe}
+        spare = {length: unpacked[length] - count for length, count in (recipe | greedy).items()}
         repeats = 1 + int(min(spare[length] // count for length, count in recipe.items()))
         for length, count in recipe.items():
             unpacked[length] -= repeats * count

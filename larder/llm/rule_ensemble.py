@@ -72,7 +72,10 @@ class RuleEnsemble:
 
     def probability(self, features: Column) -> Column:
         """The chance of label 1 for a struct of features, in plain comparisons and sums."""
-        terms = [F.when(holds(rule, features), w).otherwise(0.0) for rule, w in self.weights.items()]
+        terms = [
+            F.when(holds(rule, features), weight).otherwise(0.0)
+            for rule, weight in self.weights.items()
+        ]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:

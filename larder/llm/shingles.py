@@ -57,7 +57,7 @@ class Similarity:
         return -(-self.percent * size // 100)
 
     def witnesses(self, size: int) -> int:
-        """How many of the shingles that a set shares with any partner its prefix is made to hold."""
+        """How many of the shingles that a set shares with any partner its prefix must hold."""
         return 2 + size // 50
 
     def prefix_length(self, size: int) -> int:
@@ -65,7 +65,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text, each with its level of frequency in the top bits."""
+    """The sorted distinct shingles of each text, with their level of frequency in the top bits."""
     words = word_hashes(byte_rows(pc.ascii_lower(texts)))
     padding = np.maximum(width - words.sizes, 0) * (words.sizes > 0)
     padded = np.insert(words.values, np.repeat(words.bounds[1:], padding), 0)
@@ -195,8 +195,9 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
             sent.append(rare if lacking[-1] else tags[row : row + 1])
         firsts = np.unique(tags, return_index=True)[1]
         sizes = [len(sent[row]) for row in firsts]
-        postings = np.empty(sum(sizes), _POSTING)
-        postings["shingle"], bucket = np.divmod(np.concatenate([sent[row] for row in firsts]), buckets)
+        shingles = np.concatenate([sent[row] for row in firsts])
+        postings = np.empty(len(shingles), _POSTING)
+        postings["shingle"], bucket = np.divmod(shingles, buckets)
         postings["lacking"] = np.repeat(np.take(lacking, firsts), sizes)
         postings["tag"] = np.repeat(tags[firsts], sizes)
         return postings, bucket

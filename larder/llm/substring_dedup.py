@@ -122,7 +122,8 @@ class Anchoring:
                 for first in range(0, len(content) - self.min_length + 1, _TILE_WINDOWS):
                     tile = content[first : first + _TILE_WINDOWS + self.min_length - 1]
                     for low, anchor, end in self._anchors(tile):
-                        yield Suffix(tile[anchor:end], tile[low:anchor], key, start + first + anchor)
+                        position = start + first + anchor
+                        yield Suffix(tile[anchor:end], tile[low:anchor], key, position)
 
     def _anchors(self, tile: bytes) -> Iterator[tuple[int, int, int]]:
         """Each anchor, between the start of its first window and the end of its last."""

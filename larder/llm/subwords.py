@@ -86,7 +86,8 @@ class SubwordEncoder:
         new, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
         spelling = content.tobytes()
         spans = zip(starts.values[missed[firsts]].tolist(), ends[missed[firsts]].tolist())
-        known[missed] = self._learn(new, [spelling[start:end].decode() for start, end in spans])[which]
+        words = [spelling[start:end].decode() for start, end in spans]
+        known[missed] = self._learn(new, words)[which]
 
         sizes = known["size"].astype(np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -103,8 +104,9 @@ class SubwordEncoder:
         if any(map(content.tobytes().__contains__, self._added_tokens)):
             return byte_rows(texts).values, *word_spans(byte_rows(texts))
         after_letter = (content[:-1] >= ord("a")) & (content[:-1] <= ord("z"))
-        stops = np.flatnonzero(after_letter & ((content[1:] == ord(".")) | (content[1:] == ord(","))))
-        (starts, start_bounds), ends = word_spans(Rows(content, np.concatenate([bounds, stops + 1])))
+        is_stop = (content[1:] == ord(".")) | (content[1:] == ord(","))
+        breaks = np.concatenate([bounds, np.flatnonzero(after_letter & is_stop) + 1])
+        (starts, start_bounds), ends = word_spans(Rows(content, breaks))
         return content, Rows(starts, start_bounds[: len(bounds)]), ends
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:

@@ -71,7 +71,8 @@ def _count_words(documents: DataFrame) -> DataFrame:
     """The ``uses`` of each ``word``, where null stands for the end."""
 
     def tally(pending: list[Rows]) -> pa.RecordBatch:
-        words, uses = np.unique(np.concatenate([rows.values for rows in pending]), return_counts=True)
+        tokens = np.concatenate([rows.values for rows in pending])
+        words, uses = np.unique(tokens, return_counts=True)
         ends = sum(len(rows.sizes) for rows in pending)
         with_end = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
         return pa.record_batch({"word": with_end, "uses": np.append(uses, ends)})
@@ -86,7 +87,8 @@ def _count_words(documents: DataFrame) -> DataFrame:
         if pending:
             yield tally(pending)
 
-    tallies = map_chunks(documents.select(whole_text().alias("text")), count, "word long, uses long")
+    texts = documents.select(whole_text().alias("text"))
+    tallies = map_chunks(texts, count, "word long, uses long")
     return tallies.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
@@ -116,4 +118,5 @@ def _table_lookup(words: DataFrame, slots: int) -> Callable[..., Column]:
             missed=rest.to_lists(),
         )
 
-    return text_function(look_up, "n_words long, n_known long, log_counts double, missed array<long>")
+    fields = "n_words long, n_known long, log_counts double, missed array<long>"
+    return text_function(look_up, fields)

@@ -71,8 +71,8 @@ def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The archived pages, with each revisit resolved to the payload of its response.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page that a revisit repeats),
-    ``payload``, and the ``payload_bytes`` and ``payload_digest`` of what was actually read. The last
-    four are null for a revisit whose response is not in the folder.
+    ``payload``, and the ``payload_bytes`` and ``payload_digest`` of what was actually read. The
+    last four are null for a revisit whose response is not in the folder.
     """
     page_id = F.try_element_at("headers", F.lit(PAGE_ID_FIELD.lower())).try_cast("long")
     page = [page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type"]

@@ -190,7 +190,7 @@ class WarcReader(api.DataSourceReader):
             cursor = RecordCursor(file, start, end)
             try:
                 while (fields := cursor.next_header()) is not None:
-                    row = {column: fields.pop(name.lower(), None) for column, name in FIELDS.items()}
+                    row = {key: fields.pop(name.lower(), None) for key, name in FIELDS.items()}
                     row.update(content_length=int(fields.pop("content-length")), headers=fields)
                     wanted = all(_evaluate(test, row) for test in self._filters)
                     if wanted and self._payloads:
@@ -251,7 +251,7 @@ class WrittenFiles(api.WriterCommitMessage):
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Tasks write to a hidden folder, from which only the files of successful attempts are moved."""
+    """Tasks write to a hidden folder, from which only the files of successful attempts move."""
 
     def __init__(self, options: Mapping[str, str]):
         self._uri = options["path"]

@@ -24,7 +24,8 @@ def test_span_hashes_are_equal_exactly_for_equal_spans(spark):
     spans = [(start, length) for start in range(-1, 27) for length in range(-1, 27)]
     starts, lengths = (F.lit(list(numbers)) for numbers in zip(*spans))
     pairs = set()
-    for text, hashes in corpus(spark, texts).select("text", span_hashes("text", starts, lengths)).collect():
+    hashed = corpus(spark, texts).select("text", span_hashes("text", starts, lengths))
+    for text, hashes in hashed.collect():
         for (start, length), value in zip(spans, hashes, strict=True):
             assert (value is not None) == (0 <= start <= start + length <= 25)
             if value is not None:

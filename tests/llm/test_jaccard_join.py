@@ -56,7 +56,8 @@ def test_components_of_chains_stars_and_a_random_graph(spark):
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     one, other = words("one", 104), words("other", 104)
-    texts = [*map(" ".join, [one, one[:84], other, other[:83]]), "A b\tc", "a B  c", "É", "é", "a b"]
+    texts = list(map(" ".join, [one, one[:84], other, other[:83]]))
+    texts += ["A b\tc", "a B  c", "É", "é", "a b"]
     found = tuples_of(near_duplicate_components(corpus(spark, texts)))
     assert [component for _, _, component in found] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
     assert found == brute_force(texts)
@@ -79,7 +80,8 @@ def test_drifting_copies_at_any_boundary(spark, similarity, boundary):
 
 
 def test_a_crowd_of_near_copies_is_connected_without_trying_all_pairs(spark, monkeypatch):
-    draw, original, tried, verify = random.Random(2), words("crowd", 150), [], jaccard_join._verified
+    draw, original = random.Random(2), words("crowd", 150)
+    tried, verify = [], jaccard_join._verified
 
     def counting(pairs, sets, similarity):
         tried.append(pairs.count())

@@ -84,7 +84,8 @@ def test_held_out_prose_is_likelier_than_the_same_words_out_of_order(spark):
     random = np.random.default_rng(2)
     texts = [" . ".join(random.choice(sentences, 150)) for _ in range(300)]
     texts += [" ".join(random.permutation(text.split())) for text in texts[280:]]
-    scores = [row["score"] for row in by_id(score_documents(corpus(spark, texts), F.expr("doc_id < 280")))]
+    scored = score_documents(corpus(spark, texts), F.col("doc_id") < 280)
+    scores = [row["score"] for row in by_id(scored)]
     assert all(shuffled < 4 * plain < 0 for plain, shuffled in zip(scores[280:300], scores[300:]))
 
 
@@ -98,7 +99,7 @@ def test_odd_rows(spark, learn_from):
 
 
 @pytest.mark.parametrize(("slots", "least_id"), [(2**21, 7), (4, 2), (4, 2**63 - 1)])
-def test_unigram_scores_equal_plain_counting_for_any_table_size(spark, monkeypatch, slots, least_id):
+def test_unigram_scores_equal_plain_counting_at_any_table_size(spark, monkeypatch, slots, least_id):
     monkeypatch.setattr(unigrams, "MAX_TABLE_SLOTS", slots)
 
     def tokens(text):

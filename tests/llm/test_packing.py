@@ -12,7 +12,7 @@ from larder.llm import subwords
 from larder.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_best_two_fit
 from larder.llm.subwords import SubwordEncoder, tokenizer_definition
 from tests.llm.corpora import ODD_ROWS, corpus, odd_corpus, prose
-from tests.support import rows_of
+from tests.support import rows_of, tuples_of
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -21,7 +21,9 @@ def encoders(request):
     return SubwordEncoder(definition), Tokenizer.from_str(definition)
 
 
-TRICKY = st.sampled_from([*" \t\n\x0b\x0c\r\x1c\x85 'sSΣİ.1́", "e", "<|endoftext|>", "<|ENDOFTEXT|>"])
+TRICKY = st.sampled_from(
+    [*" \t\n\x0b\x0c\r\x1c\x85\xa0'sSeΣİ.,1́", "<|endoftext|>", "<|ENDOFTEXT|>"]
+)
 
 
 @settings(deadline=None, max_examples=300)
@@ -56,7 +58,8 @@ def one_by_one(lengths, capacity):
         pairs = [(a + b, b, a) for i, a in enumerate(unpacked) for b in unpacked[i + 1 :]]
         total, *pair = max((pair for pair in pairs if pair[0] <= gap), default=[0])
         if total > sequence[-1]:
-            unpacked = sorted((Counter([*unpacked, sequence.pop()]) - Counter(pair)).elements())[::-1]
+            exchanged = Counter([*unpacked, sequence.pop()]) - Counter(pair)
+            unpacked = sorted(exchanged.elements(), reverse=True)
             sequence += pair
         sequences.append(sorted(sequence))
     return sequences
@@ -98,7 +101,8 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     expected = Counter()
     for doc_id, text in ODD_ROWS:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 1)
-        expected.update((doc_id, at // 512, at, ids[at : at + 512]) for at in range(0, len(ids), 512))
+        starts = enumerate(range(0, len(ids), 512))
+        expected.update((doc_id, piece, at, ids[at : at + 512]) for piece, at in starts)
 
     packed = pack_documents(odd_corpus(spark), capacity=512)
     pieces = rows_of(packed)
@@ -116,12 +120,12 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
 
 
 def test_only_a_document_longer_than_a_sequence_is_cut(spark):
-    pieces = rows_of(pack_documents(corpus(spark, ["the " * 7, "the " * 8]), capacity=8))
-    assert sorted((piece["doc_id"], piece["length"]) for piece in pieces) == [(0, 8), (1, 1), (1, 8)]
+    pieces = pack_documents(corpus(spark, ["the " * 7, "the " * 8]), capacity=8)
+    assert tuples_of(pieces, "doc_id", "length") == [(0, 8), (1, 1), (1, 8)]
 
 
 def test_a_common_length_is_placed_alike_in_any_partitioning(spark, many_blocks):
-    pieces = spark.range(3000).selectExpr("id doc_id", "0 piece", "if(id % 2 = 0, 7, id % 40) length")
+    pieces = spark.range(3000).selectExpr("id doc_id", "0 piece", "if(id % 2=0, 7, id % 40) length")
     placed = rows_of(place_pieces(pieces, 64).orderBy("doc_id"))
     assert_gapless(placed, 64)
     assert len(placed) == 3000

@@ -70,7 +70,7 @@ def test_rules_capture_a_conjunction_and_compile_to_the_same_scores(spark):
     labels = ((features["a"] > 0.5) & (features["b"] <= 0.4)) * 1.0
     model = RuleEnsemble.fit(features, labels, trees=20, depth=3, penalty=0.002)
     log_odds = model.intercept + sum(w * holds(rule, features) for rule, w in model.weights.items())
-    compiled = spark.createDataFrame(pa.table(features)).select(model.probability(F.struct(*"abcd")))
+    compiled = spark.createDataFrame(pa.table(features)).select(model.probability(F.struct("*")))
     assert compiled.toArrow()[0].to_numpy() == pytest.approx(1 / (1 + np.exp(-log_odds)))
     assert ((log_odds > 0) == labels).mean() > 0.99
     assert len(model.weights) < 15 and " and " in str(model)

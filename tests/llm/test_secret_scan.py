@@ -110,7 +110,8 @@ def test_redaction_joins_overlapping_findings(spark):
 
 
 def test_a_text_with_thousands_of_secrets(spark):
-    assert redact_secrets(corpus(spark, [f"é {ACCESS} " * 20_000]), "#").first().text == "é # " * 20_000
+    redacted = redact_secrets(corpus(spark, [f"é {ACCESS} " * 20_000]), "#")
+    assert redacted.first().text == "é # " * 20_000
 
 
 def test_a_scan_needs_neither_python_nor_a_shuffle(spark, sample):

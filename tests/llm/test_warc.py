@@ -17,7 +17,8 @@ PAGE = "page_id long, url string, html string"
 
 # A made-up archive as another writer might spell it, with a payload that looks like a record.
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n\tline\r\ncontent-length: 0\r\n\r\n\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n\tline\r\n"
+    b"content-length: 0\r\n\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type:response\r\nWARC-Target-URI: http://a.example/\r\n"
     b"Content-Type: application/http\r\nContent-Length: 5031\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n" + b"x" * 5000 + b"\r\n\r\n",
