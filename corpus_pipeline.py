@@ -35,7 +35,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` corrected where there were any."""
+    """Keep every document, with any secrets masked and its ``n_chars`` corrected for that."""
     original = spare_name(docs, "_original")
     masked = redact_secrets(docs.withColumn(original, F.col("text")))
     if "n_chars" in docs.columns:
