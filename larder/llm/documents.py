@@ -8,6 +8,7 @@ replaces an input column of the same name.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.joins import join_summary
 from larder.sources.storage import join
 
 KEY = "row_key"
@@ -56,4 +57,4 @@ def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     key = spare_name(documents, KEY)
     results = results.withColumnRenamed(KEY, key)
     keyed = documents.drop(*results.columns).withColumn(key, row_key())
-    return keyed.join(results, key, "left").drop(key)
+    return join_summary(keyed, results, [key], "left").drop(key)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.documents import KEY, row_key, spare_name
-from larder.llm.joins import connected_components, join_summary
+from larder.llm.joins import connected_components, join_summary, written
 from larder.llm.shingles import Similarity, screened_sets
 from larder.operators.frames import first_per
 from larder.runtime import checkpoint
@@ -82,7 +82,7 @@ def _join(sets: DataFrame, similarity: Similarity, boundary: int | None) -> Data
             break
         links = _verified(_hub_pairs(entries, similarity, attempt), sets, similarity)
         known = connected_components(known.union(links))
-        entries, meetings_before = checkpoint(_contested(_labelled(entries, known))), meetings
+        entries, meetings_before = written(_contested(_labelled(entries, known))), meetings
 
     links = _verified(_candidates(entries, similarity, boundary), sets, similarity)
     return connected_components(known.union(links))

@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.runtime import checkpoint
+from larder.sources import Output
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """The frame as a table in the shared folder, for loops of joins.
+
+    A checkpoint would keep its estimated size, which every join squares until planning stalls.
+    """
+    return Output(frame.sparkSession, "step").overwrite("rows", frame)
 
 
 def join_summary(
@@ -25,13 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The ``component``, named by its smallest node, of every other linked ``node``.
 
     ``links`` has two columns of nodes. This alternates the large-star and small-star steps of
-    Kiveris and others (2014), which never add edges and need few rounds even on long chains.
+    Kiveris and others (2014), which never add edges and need few turns even on long chains.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component"))
-    edges = checkpoint(edges.where("node != component").distinct())
+    edges = written(edges.where("node != component").distinct())
     while not _forms_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = written(_small_star(_large_star(edges)))
     return edges
 
 

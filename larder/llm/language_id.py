@@ -118,24 +118,24 @@ def fit_languages(labelled: DataFrame, max_passages: int = 256) -> dict[str, Suf
     usable = labelled.select(
         F.col("lang").cast("string"),
         whole_text().alias("text"),
-        F.xxhash64("doc_id", "text").alias("draw"),
+        (F.xxhash64("doc_id", "text") / 2.0**64).alias("draw"),
     ).where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    sizes = usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.min(draw)).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise LarderError(f"more than {MAX_LANGUAGES} languages are labelled")
     if not sizes:
         return {}
 
     # Thinning first keeps the ranking of a language small, however many texts it has.
-    one_in = F.map_from_arrays(
-        F.lit([lang for lang, _ in sizes]),
-        F.lit([1 + count // (8 * max_passages) for _, count in sizes]),
+    highest_draw = F.map_from_arrays(
+        F.lit([lang for lang, _, _ in sizes]),
+        F.lit([lowest + 8 * max_passages / count for _, count, lowest in sizes]),
     )
     last_start = F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(0))
     start = F.pmod(F.xxhash64(text), last_start + 1).cast("int") + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(text), text))
     passages = (
-        usable.where(draw % one_in[F.col("lang")] == 0)
+        usable.where(draw <= highest_draw[F.col("lang")])
         .select("lang", text.substr(start, F.lit(PASSAGE_CHARS)).alias("text"))
         .distinct()
         .withColumn("rank", rank)

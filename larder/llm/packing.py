@@ -76,7 +76,7 @@ def cut_pieces(
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a ``doc_id``, ``piece`` and ``length``."""
+    """Add ``sequence_id`` and ``offset`` to any rows that have a ``length``."""
     spark = pieces.sparkSession
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -90,7 +90,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     laned = pieces.select(
         F.struct("*").alias("row"),
         "length",
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)).alias("lane"),
+        F.pmod(F.xxhash64("*"), F.lit(lanes)).alias("lane"),
     )
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lane_starts = (
@@ -98,7 +98,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .count()
         .select("length", "lane", (through_lane - F.col("count")).alias("lane_start"))
     )
-    in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece", "row")
+    in_lane = Window.partitionBy("length", "lane").orderBy("row")
     ranked = (
         laned.withColumn("place", F.row_number().over(in_lane) - 1)
         .join(lane_starts, ["length", "lane"])

@@ -155,6 +155,10 @@ class Ranges:
     def bucket(self, prefix: bytes) -> int:
         return bisect(self.splitters, prefix) * self.lanes + zlib.crc32(prefix) % self.lanes
 
+    def any_bucket(self, content: bytes) -> int:
+        """For what only passes through the reduce tasks."""
+        return zlib.crc32(content) % self.buckets
+
 
 def _choose_ranges(stretches: DataFrame, anchoring: Anchoring, bucket_bytes: int) -> Ranges:
     """Splitters from a sample of bounded size. They balance the work and never alter the result."""
@@ -197,25 +201,26 @@ def _send_runs(
     run_size = RUN_BYTES // (anchoring.min_length + _SUFFIX_OVERHEAD) + 1
     min_shared = anchoring.min_shared
     while run := sorted(islice(suffixes, run_size)):
-        parts, copies, loose, first = defaultdict(list), [], [], None
+        # All that concerns equal suffixes goes to one bucket, so it does no harm if a retried task
+        # forms other runs than those that some buckets have already merged.
+        parts, copies, messages, first = defaultdict(list), defaultdict(list), [], None
         for suffix in run:
             text, before, key, position = suffix
+            prefix = text[:min_shared]
+            is_crowded = prefix in ranges.crowded
+            bucket = ranges.any_bucket(before + text) if is_crowded else ranges.bucket(prefix)
             if first and text == first.text and before == first.before:
-                copies += (_span(one, len(before), len(text)) for one in (first, suffix))
+                copies[bucket] += (_span(one, len(before), len(text)) for one in (first, suffix))
                 continue
-            first, prefix = suffix, text[:min_shared]
-            if prefix in ranges.crowded:
-                loose.append((key, position - len(before), None, before + text))
+            first = suffix
+            if is_crowded:
+                messages.append((bucket, key, position - len(before), None, before + text))
             else:
-                parts[ranges.bucket(prefix)].append(suffix)
-
-        loose += ((*span, None) for span in _unite(copies))
-        # These only pass through the reduce tasks, so any bucket will do.
-        dealt = enumerate(loose, zlib.crc32(run[0].key))
-        yield _messages(
-            [(bucket, None, None, None, encode_run(part)) for bucket, part in parts.items()]
-            + [(turn % ranges.buckets, *message) for turn, message in dealt]
-        )
+                parts[bucket].append(suffix)
+
+        messages += ((bucket, *span, None) for bucket in copies for span in _unite(copies[bucket]))
+        messages += ((bucket, None, None, None, encode_run(parts[bucket])) for bucket in parts)
+        yield _messages(messages)
 
 
 def _merger(anchoring: Anchoring) -> Callable[[pa.Table], pa.Table]:

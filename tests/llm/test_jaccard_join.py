@@ -54,6 +54,12 @@ def test_components_of_chains_stars_and_a_random_graph(spark):
     assert tuples_of(found) == [(node, label) for node, label in labels if node != label]
 
 
+def test_a_chain_that_takes_many_steps(spark):
+    links = spark.range(50_000).selectExpr("xxhash64(id)", "xxhash64(id + 1)")
+    sizes = connected_components(links).groupBy("component").count()
+    assert tuples_of(sizes, "count") == [(50_000,)]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     one, other = words("one", 104), words("other", 104)
     texts = list(map(" ".join, [one, one[:84], other, other[:83]]))
