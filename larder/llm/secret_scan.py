@@ -60,8 +60,8 @@ class EntropyRules:
 def scan_secrets(documents: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each finding, by start, then kind.
 
-    Positions count code points from 0, and ends are exclusive. The kinds are ``assign`` (a name
-    such as password, with a value of eight or more characters), ``access`` (an access key id),
+    Positions count code points from 0, and ends are exclusive. The kinds are ``assign`` (a value
+    of eight or more characters given to a name such as password), ``access`` (an access key id),
     ``hex`` (32 or more lower-case hex digits) and ``entropy`` (see :class:`EntropyRules`). The
     allow-list suppresses only the last kind, as does lying inside another finding. A null or empty
     text has no findings. Rows are scanned independently, whatever their ids.
@@ -82,16 +82,18 @@ def redact_secrets(
 
 
 def secret_spans(text: Column, rules: EntropyRules) -> Column:
-    def assigns_enough(value: Column) -> Column:
-        return F.length(F.regexp_extract(value, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
+    def assigned_value(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
+        return F.when(length >= MIN_ASSIGNED_LENGTH, length)
+
+    def random_run(match: Column) -> Column:
+        return F.when(_is_random(match, rules), F.length(match))
 
     found = F.concat(
-        _matches(text, 0, ASSIGNMENT, assigns_enough),
-        _matches(text, 1, ACCESS_KEY, F.isnotnull),
-        _matches(text, 2, HEX_KEY, F.isnotnull),
-        _matches(
-            text, 3, f"{_ALPHABET_CLASS}{{{rules.window},}}", lambda run: _is_random(run, rules)
-        ),
+        _matches(text, 0, ASSIGNMENT, assigned_value),
+        _matches(text, 1, ACCESS_KEY, F.length),
+        _matches(text, 2, HEX_KEY, F.length),
+        _matches(text, 3, f"{_ALPHABET_CLASS}{{{rules.window},}}", random_run),
     )
     kinds = F.lit([*PATTERN_KINDS, ENTROPY_KIND])
 
@@ -166,20 +168,22 @@ def _is_random(candidate: Column, rules: EntropyRules) -> Column:
     return ~allowed & (peak_entropy(candidate, rules.window) >= threshold)
 
 
-def _matches(text: Column, kind: int, pattern: str, accept: Callable[[Column], Column]) -> Column:
-    """The leftmost non-overlapping matches that are accepted, placed by the gaps between them."""
+def _matches(text: Column, kind: int, pattern: str, secret: Callable[[Column], Column]) -> Column:
+    """The secrets in the leftmost non-overlapping matches, placed by the gaps between those.
+
+    ``secret`` says how many characters at the end of a match are one, or null if none is.
+    """
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
 
         def span(value: Column, end: Column) -> Column:
-            start = end - F.length(value)
-            fields = start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")
-            return F.when(accept(value), F.struct(*fields))
+            start = end - secret(value)
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
 
         spans = F.zip_with(values, _running(steps, operator.add), span)
-        accepted = F.filter(spans, lambda one: one.isNotNull())
+        accepted = F.filter(spans, lambda one: one.start.isNotNull())
         return F.when(F.size(values) > 0, accepted).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -36,7 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     dropped = [before - after for before, after in zip(ids, ids[1:])]
     assert dropped == [set(range(0, 150, 5)), {101, 102}, {103}, set(), set()]
 
-    masked = texts[104].replace("password=hunter2hunter2", "[SECRET]")
+    masked = texts[104].replace("hunter2hunter2", "[SECRET]")
     assert tuples_of(kept[3].exceptAll(kept[2])) == [(104, masked, len(masked))]
 
 

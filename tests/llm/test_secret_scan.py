@@ -30,7 +30,7 @@ def pattern_spans(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    spans = [(kind, *match.span()) for kind, found in matches.items() for match in found]
+    spans = [(kind, *m.span(m.re.groups)) for kind, found in matches.items() for m in found]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -69,7 +69,7 @@ def test_entropy_finds_keys_that_no_pattern_knows(spark):
         [("entropy", 2, 26)],
         [("entropy", 0, 32)],
         [("entropy", 0, 424)],
-        [("assign", 0, 30)],
+        [("assign", 6, 30)],
     ]
 
 
@@ -99,9 +99,9 @@ def test_the_allow_list_suppresses_entropy_but_not_patterns(spark):
 
 
 def test_redaction_joins_overlapping_findings(spark):
-    texts = [f'😀 token = "{HEX}", {ACCESS} é', f"{HEX} {RANDOM}", "nothing", "", None]
+    texts = [f'😀 token = "x.{HEX}.y", {ACCESS} é', f"{HEX} {RANDOM}", "nothing", "", None]
     assert [row["text"] for row in by_id(redact_secrets(corpus(spark, texts), "#"))] == [
-        '😀 #", # é',
+        '😀 token = "#", # é',
         "# #",
         "nothing",
         "",
@@ -114,6 +114,11 @@ def test_a_text_with_thousands_of_secrets(spark):
     assert redacted.first().text == "é # " * 20_000
 
 
+def test_very_long_candidates(spark):
+    texts = ["some_words-" * 50_000, "aB" * 50_000 + RANDOM]
+    assert findings(spark, texts) == [[], [("entropy", 0, 100_024)]]
+
+
 def test_a_scan_needs_neither_python_nor_a_shuffle(spark, sample):
     plan = plan_of(scan_secrets(redact_secrets(spark.read.parquet(f"{sample}/documents.parquet"))))
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
