@@ -4,14 +4,14 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from larder.errors import LarderError
-from larder.jobs import JOBS, STREAMS
+from larder.jobs import JOBS, STREAMS, Job
 from larder.runtime import build_session
 from larder.streaming import Arrivals
 
@@ -47,10 +47,10 @@ def _call(target: Callable, spark: SparkSession, options: argparse.Namespace):
     return target(*map(value, inspect.signature(target).parameters.values()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("larder", description="Supply-chain analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS | STREAMS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("larder", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**JOBS, **STREAMS}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -61,9 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS | STREAMS) -> int:
     """Run one job, and return the exit status: 1 if the job refused its input."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"larder {options.job.__name__}")
