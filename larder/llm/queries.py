@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from larder.llm import packing, quality
 from larder.llm.decontamination import flag_contamination
 from larder.llm.documents import KEY, in_fold, read_corpus_table, row_key, whole_text
+from larder.llm.fingerprints import fingerprint_documents
 from larder.llm.jaccard_join import near_duplicate_components
 from larder.llm.language_id import fit_languages, identify_languages
 from larder.llm.language_model import score_documents
@@ -20,6 +21,19 @@ from larder.llm.unigrams import unigram_scores
 from larder.llm.warc.pages import archive_pages, restore_pages
 from larder.runtime import scratch_folder
 
+__all__ = [
+    "archived_pages",
+    "benchmark_leaks",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "packed_pieces",
+    "predicted_languages",
+    "quality_scores",
+    "repeated_substrings",
+    "secret_findings",
+    "text_fingerprints",
+]
+
 # The remainder, and the number of folds, of the documents that each model does not learn from.
 QUALITY_HOLDOUT = (0, 5)
 LANGUAGE_MODEL_HOLDOUT = (2, 7)
@@ -100,6 +114,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to store and later compare with that of another version."""
+    return fingerprint_documents(_texts(spark, data_dir)).drop("text")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by references drawn from three quarters of the documents."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")

@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from larder.cli import main
 from larder.llm import queries
+from larder.llm.__main__ import JOBS
 from larder.llm.subwords import tokenizer_definition
 from tests.llm.corpora import by_id
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_secret_scan import pattern_spans
-from tests.support import assert_as_defined, tuples_of
+from tests.support import assert_as_defined, stored, tuples_of
 
 
 def table(data_dir, name):
@@ -84,6 +86,12 @@ def test_whole_benchmark_items_are_found_and_little_else(spark, sample, document
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.5 * len(verbatim)
 
 
+def test_a_query_runs_from_the_command_line(spark, sample, documents, tmp_path):
+    main(["text_fingerprints", "--data-dir", sample, "--save", f"{tmp_path}/saved"], JOBS)
+    distinct = stored(spark, tmp_path, "saved").select("fingerprint").distinct()
+    assert distinct.count() == len({row["text"] for row in documents.values()})
+
+
 def test_secret_spans_are_listed_and_digested(spark, sample, documents):
     for row in by_id(queries.secret_findings(spark, sample)):
         spans = [":".join(map(str, one)) for one in pattern_spans(documents[row["doc_id"]]["text"])]
