@@ -7,19 +7,19 @@ boundary between the two is the size at which the estimated cost is least. Every
 verified on its whole set.
 
 Only the components are wanted, so sets that are known to be connected never meet. Before the join,
-the members of long lists are tried against a hub of their list, which connects a crowd of near
-copies at linear cost. Whatever the hubs miss, the join finds.
+each set is tried against a few hubs, which connects a crowd of near copies at linear cost. Whatever
+the hubs miss, the join finds.
 """
 
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.documents import KEY, row_key, spare_name
-from larder.llm.joins import connected_components, join_summary, written
-from larder.llm.shingles import Similarity, screened_sets
+from larder.llm.joins import connected_components, join_summary
+from larder.llm.shingles import Similarity, are_linked, screened_sets
 from larder.operators.frames import first_per
 from larder.runtime import checkpoint
 
@@ -30,7 +30,7 @@ SHARD_MEMBERS = 4096
 # What shuffling a subset costs, in meetings of two sets on a list.
 SUBSET_COST = 4
 
-_ENTRY = ("list", "place", "node", "component", "size", "witnesses", "commonness")
+_ENTRY = ("list", "place", "node", "component", "size", "witnesses")
 
 
 def near_duplicate_components(
@@ -71,68 +71,80 @@ def _members(documents: DataFrame, similarity: Similarity, boundary: int | None)
 
 
 def _join(sets: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
-    prefix = F.posexplode(F.slice("shingles", 1, "prefix_length")).alias("place", "list")
-    entries = checkpoint(_contested(sets.select("*", F.col("node").alias("component"), prefix)))
-    known = entries.select("node", "component").limit(0)
-
-    meetings_before = math.inf
+    """Try hubs for as long as that halves a large number of meetings, then join exactly."""
+    prefix = F.posexplode("prefix").alias("place", "list")
+    known, meetings_before = sets.selectExpr("node", "node AS component").limit(0), math.inf
     for attempt in count():
+        pairs = _hub_pairs(_labelled(sets, known), similarity, attempt)
+        known = connected_components(known.union(_verified(pairs, sets, similarity)))
+        outlines = checkpoint(_labelled(sets.select("node", "size", "witnesses", "prefix"), known))
+        entries = checkpoint(_contested(outlines.select("*", prefix), similarity))
         size, meetings = entries.selectExpr("count(*)", "nvl(sum(double(strangers)), 0)").first()
         if meetings <= LONG_LIST * size or meetings > meetings_before / 2:
             break
-        links = _verified(_hub_pairs(entries, similarity, attempt), sets, similarity)
-        known = connected_components(known.union(links))
-        entries, meetings_before = written(_contested(_labelled(entries, known))), meetings
+        meetings_before = meetings
 
     links = _verified(_candidates(entries, similarity, boundary), sets, similarity)
     return connected_components(known.union(links))
 
 
+def _least_overlap(size: str, other_size: str, similarity: Similarity) -> Column:
+    percent = similarity.percent
+    return F.expr(f"({percent} * ({size} + {other_size}) + {99 + percent}) DIV {100 + percent}")
+
+
 def _labelled(nodes: DataFrame, known: DataFrame) -> DataFrame:
-    labelled = nodes.drop("component").join(known, "node", "left")
+    labelled = nodes.join(known, "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _contested(entries: DataFrame) -> DataFrame:
-    """The entries of the lists that hold several components.
+def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries of the lists that hold several components, unless too late even for the smallest.
 
     Each gets its list's number of ``members``, whether it is ``in_majority`` there, and how many
     ``strangers`` of other components it can meet at most.
     """
     lists = (
         entries.groupBy("list", "component")
-        .count()
+        .agg(F.count("*").alias("sets"), F.min("size").alias("size"))
         .groupBy("list")
-        .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("most"))
-        .where("members > most.count")
+        .agg(
+            F.sum("sets").alias("members"),
+            F.max(F.struct("sets", "component")).alias("most"),
+            F.min("size").alias("smallest"),
+        )
+        .where("members > most.sets")
     )
-    return join_summary(entries.select(*_ENTRY), lists, ["list"]).selectExpr(
-        *_ENTRY,
-        "members",
-        "component = most.component AS in_majority",
-        "members - if(component = most.component, most.count, 1) AS strangers",
+    return (
+        join_summary(entries.select(*_ENTRY), lists, ["list"])
+        .where(_least_overlap("size", "smallest", similarity) < F.expr("size - place + witnesses"))
+        .selectExpr(
+            *_ENTRY,
+            "members",
+            "component = most.component AS in_majority",
+            "members - if(component = most.component, most.sets, 1) AS strangers",
+        )
     )
 
 
-def _hub_pairs(entries: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
-    """Pair each set with at most two hubs of its long lists, among sets of about its size.
+def _hub_pairs(sets: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
+    """Pair each set with the hub of those that have one of its min-hashes and about its size.
 
     At first a hub is the set with the commonest prefix, which is nearest to what all of them are
     copies of. In later attempts it is drawn by hash.
     """
-    band = F.floor(F.log(101 / similarity.percent, "size") + attempt / 2)
-    priority = F.struct(F.col("commonness") * int(not attempt), F.xxhash64("node", F.lit(attempt)))
-    crowded = entries.where(F.col("members") > LONG_LIST).withColumn("band", band)
-    hubs = crowded.groupBy("list", "band").agg(
-        F.max_by(F.struct("node", "component"), priority).alias("hub")
+    salt, crowd = F.lit(attempt), ["min_hash", "band"]
+    band = F.floor(F.log(101 / similarity.percent, "size") + F.xxhash64("min_hash", salt) / 2.0**64)
+    priority = F.struct(F.col("commonness") * int(not attempt), F.xxhash64("set_id", salt))
+    members = sets.withColumn("min_hash", F.explode("min_hashes")).select(
+        "node", "component", "min_hash", band.alias("band"), priority.alias("priority")
     )
-    chosen = F.array(F.mode("hub.node"), F.min_by("hub.node", F.xxhash64("list", "node")))
+    hub = F.max_by(F.struct("node", "component"), "priority").alias("hub")
     return (
-        join_summary(crowded, hubs, ["list", "band"])
+        join_summary(members, members.groupBy(crowd).agg(hub), crowd)
         .where("component != hub.component")
-        .groupBy("node")
-        .agg(F.array_distinct(chosen).alias("hubs"))
-        .select("node", F.explode("hubs"))
+        .selectExpr("node", "hub.node AS hub")
+        .distinct()
     )
 
 
@@ -162,7 +174,7 @@ def _candidates(entries: DataFrame, similarity: Similarity, boundary: int | None
         # The first subset that two sets share ends one place later than their first shingle may.
         .withColumn("place", F.col("place") - 1)
     )
-    by_subset = _contested(subsets).withColumn("scans", F.lit(True))
+    by_subset = _contested(subsets, similarity).withColumn("scans", F.lit(True))
     return _meetings(by_shingle.drop("is_frugal").unionByName(by_subset), similarity)
 
 
@@ -199,8 +211,7 @@ def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("scans", F.explode(F.expr("if(scans, array(true, false), array(true))")))
         .select("list", "shard", "scans", entry.alias("a"))
     )
-    percent = similarity.percent
-    overlap = F.expr(f"({percent} * (a.size + b.size) + {99 + percent}) DIV {100 + percent}")
+    overlap = _least_overlap("a.size", "b.size", similarity)
     witnesses = F.least("a.witnesses", "b.witnesses")
     return (
         probes.join(listed, ["list", "shard", "scans"])
@@ -216,14 +227,12 @@ def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+        return sets.select(F.col("node").alias(name), F.col("packed").alias(f"{name}_set"))
 
-    shared = F.size(F.array_intersect("of_one", "of_other")).cast("long")
-    both = F.size("of_one").cast("long") + F.size("of_other")
     return (
         pairs.toDF("one", "other")
         .join(side("one"), "one")
         .join(side("other"), "other")
-        .where((100 + similarity.percent) * shared >= similarity.percent * both)
+        .where(are_linked("one_set", "other_set", similarity))
         .select("one", "other")
     )

@@ -14,32 +14,26 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import Rows, byte_rows, mix, running_hashes, word_hashes
-from larder.llm.documents import KEY, row_key, whole_text
+from larder.llm.arrays import Rows, byte_rows, mix, record, running_hashes, word_hashes
+from larder.llm.documents import KEY, row_key, whole_text, with_fields
 from larder.llm.key_filter import KeyFilter
-from larder.llm.workers import broadcast, map_chunks, shuffle_partitions
+from larder.llm.workers import broadcast, map_chunks, shuffle_partitions, text_function
 from larder.operators.frames import first_per
 from larder.runtime import checkpoint
 
 SKETCH_CELLS = 2**21
 POSTINGS_PER_BUCKET = 2**20
+MIN_HASHES = 4
 
 _SKETCH_SLICES = 256
 _HASH_BITS = 59
 _MAX_LACKING = 255
+# The low bits of a tag hold the logarithm of the size, in this many steps per unit.
+_SIZE_MASK, _SIZE_STEPS = 0xFFF, 128
 _POSTING = np.dtype([("shingle", "<u4"), ("lacking", "u1"), ("tag", "<i8")])
-_DETAILS = "struct<shingles: array<long>, prefix_length: int, witnesses: int, commonness: float>"
-_ARROW_DETAILS = pa.struct(
-    {
-        "shingles": pa.list_(pa.int64()),
-        "prefix_length": pa.int32(),
-        "witnesses": pa.int32(),
-        "commonness": pa.float32(),
-    }
-)
 
 
 @dataclass(frozen=True)
@@ -58,7 +52,7 @@ class Similarity:
 
     def witnesses(self, size: int) -> int:
         """How many of the shingles that a set shares with any partner its prefix must hold."""
-        return 2 + size // 50
+        return 2 + size // 20
 
     def prefix_length(self, size: int) -> int:
         return min(size - self.least_overlap(size) + self.witnesses(size), size)
@@ -86,8 +80,9 @@ def screened_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFra
     """Each document's set in brief, and in full the distinct sets that may link with another.
 
     The first has ``doc_id``, the row key, ``size`` and a 128-bit ``set_id``. The second has a
-    ``node`` number, ``set_id``, ``size``, ``shingles``, ``prefix_length``, ``witnesses`` and
-    ``commonness``, the mean level of frequency in the prefix.
+    ``node`` number, ``set_id``, ``size``, its ``prefix`` and ``witnesses``, a few ``min_hashes``,
+    and ``commonness``, the mean level of frequency in the prefix. The set itself travels as a
+    compressed text, ``packed``, which is a third of the size of its hashes.
     """
     texts = documents.select(
         F.col("doc_id").cast("long"), row_key().alias(KEY), whole_text().alias("text")
@@ -98,17 +93,12 @@ def screened_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFra
     suspected = broadcast(KeyFilter.of(suspects, "tag"))
 
     def describe(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
         for chunk in chunks:
             sets = shingle_sets(chunk["text"], similarity.width, levels.value)
-            tags, sizes = _tags(sets), list(map(len, sets))
-            prefixes = [one[: similarity.prefix_length(len(one))] for one in sets]
-            wanted = suspected.value.may_contain(tags)
-            details = [
-                (one, len(prefix), similarity.witnesses(len(one)), np.mean(prefix >> _HASH_BITS))
-                if is_wanted and len(one)
-                else None
-                for one, prefix, is_wanted in zip(sets, prefixes, wanted)
-            ]
+            tags, sizes = _tags(sets), np.array(list(map(len, sets)))
+            wanted = zip(byte_rows(chunk["text"]).each(), suspected.value.may_contain(tags))
+            packed = [compress(text) if is_wanted else None for text, is_wanted in wanted]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -116,24 +106,57 @@ def screened_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFra
                     "size": sizes,
                     "set_id": list(map(xxhash.xxh3_128_digest, sets)),
                     "tag": tags,
-                    "details": pa.array(details, _ARROW_DETAILS),
+                    "packed": pa.array(packed, pa.binary()),
                 }
             )
 
-    schema = f"doc_id long, {KEY} binary, size long, set_id binary, tag long, details {_DETAILS}"
+    def outline(packed: pa.Array) -> pa.StructArray:
+        sets = _unpacked_sets(packed, similarity.width, levels.value)
+        prefixes = [one[: similarity.prefix_length(len(one))] for one in sets]
+        least = [np.sort(one % 2**_HASH_BITS)[:MIN_HASHES] for one in sets]
+        return record(
+            prefix=pa.array(prefixes, pa.list_(pa.int64())),
+            min_hashes=pa.array(least, pa.list_(pa.int64())),
+            witnesses=[similarity.witnesses(len(one)) for one in sets],
+            commonness=[np.mean(prefix >> _HASH_BITS) for prefix in prefixes],
+        )
+
+    schema = f"doc_id long, {KEY} binary, size long, set_id binary, tag long, packed binary"
     described = checkpoint(map_chunks(texts, describe, schema))
-    detailed = described.where("details IS NOT NULL").select("set_id", "size", "tag", "details.*")
-    sets = (
-        first_per(detailed, ["set_id"], "size")
-        .join(suspects, "tag", "left_semi")
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    return described.select("doc_id", KEY, "size", "set_id"), checkpoint(sets.drop("tag"))
+    packed = described.where("packed IS NOT NULL AND size > 0").drop("doc_id", KEY)
+    distinct = first_per(packed, ["set_id"], "size").join(suspects, "tag", "left_semi").drop("tag")
+    fields = "prefix array<long>, min_hashes array<long>, witnesses long, commonness double"
+    sets = with_fields(distinct, text_function(outline, fields)("packed"))
+    numbered = sets.withColumn("node", F.monotonically_increasing_id())
+    return described.drop("tag", "packed"), checkpoint(numbered)
+
+
+def are_linked(one: str, other: str, similarity: Similarity) -> Column:
+    """Whether the whole sets in two ``packed`` columns are similar enough."""
+
+    def compare(*sides: pa.Array) -> pa.Array:
+        pairs = list(zip(*(_unpacked_sets(side, similarity.width) for side in sides)))
+        shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+        union = np.array([sum(map(len, pair)) for pair in pairs]) - shared
+        return pa.array(100 * shared >= similarity.percent * union)
+
+    return text_function(compare, "boolean")(one, other)
+
+
+def _unpacked_sets(
+    packed: pa.Array, width: int, levels: np.ndarray | None = None
+) -> list[np.ndarray]:
+    distinct = packed.dictionary_encode()
+    texts = map(zstandard.ZstdDecompressor().decompress, distinct.dictionary.to_pylist())
+    sets = shingle_sets(pa.array(texts, pa.large_string()), width, levels)
+    return [sets[number] for number in distinct.indices.to_numpy()]
 
 
 def _tags(sets: list[np.ndarray]) -> np.ndarray:
-    """Short names of sets, for the screen."""
-    return np.array(list(map(xxhash.xxh3_64_intdigest, sets)), np.uint64).view(np.int64)
+    """Short names of sets for the screen, which also tell their approximate sizes."""
+    hashes = np.array(list(map(xxhash.xxh3_64_intdigest, sets)), np.uint64).view(np.int64)
+    sizes = np.log([max(len(one), 1) for one in sets]) * _SIZE_STEPS
+    return hashes & ~_SIZE_MASK | sizes.astype(np.int64)
 
 
 def _count_sketch(texts: DataFrame, width: int) -> np.ndarray:
@@ -179,6 +202,7 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
 
     Nearly all shingles occur in one set only, so they travel packed, thirteen bytes each, and most
     sets end here. A frequent shingle counts as shared without being sent, so no bucket is hot.
+    A posting says how many shared shingles its set is ``lacking`` beyond those.
     """
     in_prefixes = total * similarity.prefix_length(100) // 100
     spread = min(4 * shuffle_partitions(texts.sparkSession), 1 + in_prefixes // 2**12)
@@ -218,10 +242,13 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
         if parts:
             yield packed(parts)
 
+    def receive(bucket: pa.Table) -> pa.Table:
+        return _shared_postings(bucket, similarity)
+
     return (
         map_chunks(texts.select("text"), send, "bucket long, postings binary")
         .groupBy("bucket")
-        .applyInArrow(_shared_postings, "tag long, lacking long, shared long")
+        .applyInArrow(receive, "tag long, lacking long, shared long")
         .groupBy("tag")
         .agg((F.sum("shared") >= F.min("lacking")).alias("is_suspect"))
         .where("is_suspect")
@@ -229,15 +256,17 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
     )
 
 
-def _shared_postings(bucket: pa.Table) -> pa.Table:
+def _shared_postings(bucket: pa.Table, similarity: Similarity) -> pa.Table:
+    """Per set, how many of its shingles another set of a fitting size has sent too."""
     postings = byte_rows(bucket["postings"].combine_chunks(), _POSTING).values
-    postings = postings.take(np.argsort(postings["shingle"]))
-    opens_list, other_set = (
-        np.diff(postings[field], prepend=postings[field][:1]) != 0 for field in ("shingle", "tag")
-    )
-    lists = np.cumsum(opens_list)
-    is_shared = np.bincount(lists, other_set & ~opens_list) > 0
-    found = postings[is_shared[lists] | (postings["lacking"] == 0)]
+    # In this order, the sets that are nearest in size on a shingle's list are neighbours.
+    keys = postings["shingle"].astype(np.int64) << 16 | postings["tag"] & _SIZE_MASK
+    order = np.argsort(keys)
+    postings = postings.take(order)
+    fits = np.diff(keys[order]) <= math.log(100 / similarity.percent) * _SIZE_STEPS + 1
+    with_next = fits & (np.diff(postings["tag"]) != 0)
+    is_shared = np.append(with_next, False) | np.append(False, with_next)
+    found = postings[is_shared | (postings["lacking"] == 0)]
     tags, firsts, counts = np.unique(found["tag"], return_index=True, return_counts=True)
     lacking = found["lacking"][firsts].astype(np.int64)
     return pa.table({"tag": tags, "lacking": lacking, "shared": counts})
