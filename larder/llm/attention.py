@@ -10,13 +10,13 @@ The network has one head with a learned bias per distance, and one hidden layer.
 softmax small, and the probabilities still sum to one over the whole vocabulary.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 
 from larder.llm.arrays import Rows
 
@@ -49,13 +49,14 @@ class ModelShape:
         }
 
     def initial_weights(self) -> np.ndarray:
-        size = sum(np.prod(shape) for shape in self.tensors.values())
+        size = sum(map(math.prod, self.tensors.values()))
         return np.random.default_rng(0).normal(0, self.width**-0.5, size).astype(np.float32)
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        ends = np.cumsum([np.prod(shape) for shape in self.tensors.values()])
-        parts = zip(self.tensors.items(), np.split(flat, ends))
-        return {name: part.reshape(shape) for (name, shape), part in parts}
+        views = {}
+        for name, shape in self.tensors.items():
+            views[name], flat = flat[: math.prod(shape)].reshape(shape), flat[math.prod(shape) :]
+        return views
 
 
 @dataclass(frozen=True)
@@ -91,13 +92,12 @@ class _Activations(NamedTuple):
     rows: np.ndarray
     tokens: np.ndarray
     keys: np.ndarray
+    values: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    scale: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
-    total_odds: np.ndarray
     targets: np.ndarray
 
 
@@ -112,9 +112,10 @@ class AttentionModel:
         stream, scored, starts = self._lay_out(documents)
         logs = self.vocabulary.log_share.take(stream)
         for read, predicted in self._batches(len(stream)):
-            result = self._forward(stream[read])
-            logs[predicted] += np.log(result.odds.take(result.targets) / result.total_odds)
-        return np.add.reduceat(logs * scored, starts) / np.log(10)
+            at = self._forward(stream[read])
+            logs[predicted] += np.log(at.odds.take(at.targets) / _row_sums(at.odds, 1).ravel())
+        logs[~scored] = 0
+        return np.add.reduceat(logs, starts) / np.log(10)
 
     def trained_on(self, chunks: Iterable[Rows], rate: float) -> tuple[np.ndarray, int]:
         """The weights after one pass of Adam over all documents, and how many tokens that was."""
@@ -127,11 +128,15 @@ class AttentionModel:
             for read, predicted in self._batches(len(stream)):
                 gradient = model._gradient(stream[read], scored[predicted])
                 steps += 1
-                # The tiny terms keep the averages of unused embeddings from becoming subnormal.
-                mean += (1 - slow) * (gradient - mean + 1e-20)
-                square += (1 - slower) * (gradient * gradient - square + 1e-4)
-                size = rate * (1 - slower**steps) ** 0.5 / (1 - slow**steps)
-                model.weights[:] -= size * mean / np.sqrt(square)
+                # The tiny term keeps the sums of unused embeddings from becoming subnormal.
+                gradient += 1e-15
+                mean *= slow
+                mean += gradient
+                square *= slower
+                square += np.square(gradient, out=gradient)
+                size = rate * (1 - slow) / (1 - slow**steps)
+                size *= math.sqrt((1 - slower**steps) / (1 - slower))
+                model.weights[:] -= size * mean / np.sqrt(square + 1e-2)
         return model.weights, tokens
 
     def _lay_out(self, documents: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,70 +161,102 @@ class AttentionModel:
     def _tensors(self) -> dict[str, np.ndarray]:
         return self.shape.views(self.weights)
 
+    @cached_property
+    def _mask(self) -> np.ndarray:
+        """Which positions of its window each scored position may attend to."""
+        context = self.shape.context
+        return np.tri(context, 2 * context, context, bool) & ~np.tri(context, 2 * context, 0, bool)
+
     @cached_property
     def _distances(self) -> np.ndarray:
-        """From each scored position back to each position of its window; ``context`` if masked."""
         context = self.shape.context
-        distances = np.arange(context, 2 * context)[:, None] - np.arange(2 * context)
-        return np.where((distances >= 0) & (distances < context), distances, context)
+        return (np.arange(context, 2 * context)[:, None] - np.arange(2 * context)) * self._mask
+
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        """Where each pair of an embedding's weights is, counted in pairs."""
+        return np.arange(self._tensors["embedding"].size // 2).reshape(self.shape.embeddings, -1)
 
     def _forward(self, ids: np.ndarray) -> _Activations:
+        """Transposed factors are copied, as small products with them are three times slower."""
         weights, span, width = self._tensors, self.shape.context, self.shape.width
         rows = self.vocabulary.embedding.take(ids[:-1])
         embedded = weights["embedding"].take(rows, axis=0)
-        tokens = embedded[span:]
-        strides = (span * embedded.strides[0], *embedded.strides)
-        keys = as_strided(embedded, (len(tokens) // span, 2 * span, width), strides)
+        tokens, values = embedded[span:], _windows(embedded, span)
+        keys = _windows(np.asfortranarray(embedded), span).swapaxes(1, 2)
         queries = (tokens @ weights["query"]).reshape(-1, span, width)
 
-        mask = np.append(np.exp(weights["distance_bias"]), np.float32(0))[self._distances]
-        attention = _exponentiate(queries @ keys.swapaxes(1, 2))
-        attention *= mask
-        scale = 1 / (attention.reshape(-1, 2 * span) @ np.ones((2 * span, width), tokens.dtype))
-        context = (attention @ keys).reshape(-1, width) * scale
-
-        hidden = np.tanh(tokens @ weights["from_token"] + context @ weights["from_context"])
-        odds = _exponentiate(weights["output"].T @ hidden.T)
-        classes = self.vocabulary.token_class.take(ids[span + 1 :])
-        targets = classes * len(tokens) + np.arange(len(tokens))
-        total = odds.sum(axis=0)
+        attention = _exponentiate(queries @ keys)
+        attention *= np.exp(weights["distance_bias"])[self._distances] * self._mask
+        attention /= _row_sums(attention, 2 * span)
+        context = (attention @ values).reshape(-1, width)
+
+        hidden = tokens @ weights["from_token"]
+        hidden += context @ weights["from_context"]
+        odds = _exponentiate(np.tanh(hidden, out=hidden) @ weights["output"])
+        targets = self.vocabulary.token_class.take(ids[span + 1 :])
+        targets += np.arange(0, odds.size, self.shape.classes)
         return _Activations(
-            rows, tokens, keys, queries, attention, scale, context, hidden, odds, total, targets
+            rows, tokens, keys, values, queries, attention, context, hidden, odds, targets
         )
 
     def _gradient(self, ids: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """Of the negated log probability of the scored tokens. ``d_x`` is the gradient at ``x``."""
-        weights, span, width = self._tensors, self.shape.context, self.shape.width
-        at = self._forward(ids)
-        flat = np.zeros_like(self.weights)
+        """Of the negated log probability of the scored tokens. ``d_x`` is the gradient at ``x``.
+
+        Activations are overwritten once they are used up, so that a batch stays in the cache.
+        """
+        span, width, at = self.shape.context, self.shape.width, self._forward(ids)
+        flat = np.zeros(len(self.weights), self.weights.dtype)
         gradient = self.shape.views(flat)
 
-        d_logits = np.multiply(at.odds, scored / at.total_odds, out=at.odds)
-        d_logits.ravel()[at.targets] -= scored
-        gradient["output"][:] = (d_logits @ at.hidden).T
-        d_hidden = (d_logits.T @ weights["output"].T.copy()) * (1 - at.hidden * at.hidden)
-        gradient["from_token"][:] = at.tokens.T @ d_hidden
-        gradient["from_context"][:] = at.context.T @ d_hidden
-
-        d_mixture = (d_hidden @ weights["from_context"].T.copy()) * at.scale
-        baseline = (d_mixture * at.context) @ np.ones((width, 2 * span), flat.dtype)
-        d_mixture = d_mixture.reshape(-1, span, width)
-        d_scores = d_mixture @ at.keys.swapaxes(1, 2) - baseline.reshape(at.attention.shape)
+        def back_through(name: str, inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+            np.matmul(inputs.T, d_outputs, out=gradient[name])
+            return d_outputs @ self._tensors[name].T.copy()
+
+        # The gradient at the logits is this excess over the total, which divides smaller arrays.
+        total, excess = _row_sums(at.odds, self.shape.hidden), at.odds
+        excess.ravel()[at.targets] -= total[:, 0]
+        excess[~scored] = 0
+        d_hidden = back_through("output", at.hidden / total, excess)
+        d_hidden /= total
+        d_hidden *= np.subtract(1, np.square(at.hidden, out=at.hidden), out=at.hidden)
+
+        d_context = back_through("from_context", at.context, d_hidden).reshape(-1, span, width)
+        d_scores = d_context @ at.keys
+        d_scores -= _row_sums(d_scores * at.attention, 2 * span)
         d_scores *= at.attention
-        by_distance = np.bincount(self._distances.ravel(), d_scores.sum(0).ravel())
-        gradient["distance_bias"][:] = by_distance[:span]
-        d_queries = (d_scores @ at.keys).reshape(-1, width)
-        gradient["query"][:] = at.tokens.T @ d_queries
-
-        d_keys = at.attention.swapaxes(1, 2) @ d_mixture + d_scores.swapaxes(1, 2) @ at.queries
-        d_tokens = d_hidden @ weights["from_token"].T.copy() + d_queries @ weights["query"].T.copy()
-        d_embedded = np.zeros((len(d_keys) + 1, span, width), flat.dtype)
-        np.add(d_keys[:, span:], d_tokens.reshape(-1, span, width), out=d_embedded[1:])
-        d_embedded[:-1] += d_keys[:, :span]
-        cells = np.arange(gradient["embedding"].size).reshape(-1, width).take(at.rows, axis=0)
-        np.add.at(gradient["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+        gradient["distance_bias"][:] = np.bincount(self._distances.ravel(), d_scores.sum(0).ravel())
+        d_windows = at.attention.swapaxes(1, 2) @ d_context
+        d_windows += d_scores.swapaxes(1, 2) @ at.queries
+        d_queries = np.matmul(d_scores, at.values, out=at.queries).reshape(-1, width)
+        d_tokens = back_through("from_token", at.tokens, d_hidden)
+        d_tokens += back_through("query", at.tokens, d_queries)
+
+        d_embedded = np.zeros((len(d_windows) + 1, span, width), flat.dtype)
+        np.add(d_windows[:, span:], d_tokens.reshape(-1, span, width), out=d_embedded[1:])
+        d_embedded[:-1] += d_windows[:, :span]
+        # Seen as complex numbers, the weights are scattered two at a time.
+        pairs = np.promote_types(flat.dtype, np.complex64)
+        cells = self._embedding_cells.take(at.rows, axis=0).ravel()
+        np.add.at(gradient["embedding"].view(pairs).ravel(), cells, d_embedded.view(pairs).ravel())
         return flat
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _windows(positions: np.ndarray, span: int) -> np.ndarray:
+    """A view of every two consecutive spans of rows."""
+    shape = (len(positions) // span - 1, 2 * span, positions.shape[1])
+    strides = (span * positions.strides[0], *positions.strides)
+    return np.ndarray(shape, positions.dtype, positions.ravel("K"), strides=strides)
+
+
+def _row_sums(values: np.ndarray, copies: int) -> np.ndarray:
+    """Each row's sum, several times over. For short rows, a product with ones is fastest."""
+    *outer, length = values.shape
+    ones = np.ones((length, copies), values.dtype)
+    return (values.reshape(-1, length) @ ones).reshape(*outer, copies)
