@@ -142,7 +142,7 @@ class Anchoring:
 
 @dataclass(frozen=True)
 class Ranges:
-    """Where suffixes go. Beyond ``MAX_RANGES`` buckets, each range is dealt to lanes by hash."""
+    """Where suffixes go. If there are too few ranges, each is dealt to several lanes by hash."""
 
     splitters: Sequence[bytes] = ()
     lanes: int = 1
@@ -191,7 +191,8 @@ def _choose_ranges(stretches: DataFrame, anchoring: Anchoring, bucket_bytes: int
     crowd = max(per_range, len(sample) / full_buckets / 16) if anchoring.reach > 1 else math.inf
     crowded = frozenset(prefix for prefix, seen in Counter(sample).items() if seen > crowd)
     sent = [prefix for prefix in sample if prefix not in crowded]
-    return Ranges(sorted(set(sent[per_range::per_range])), math.ceil(buckets / count), crowded)
+    splitters = sorted(set(sent[per_range::per_range]))
+    return Ranges(splitters, round(buckets / (len(splitters) + 1)), crowded)
 
 
 def _send_runs(
