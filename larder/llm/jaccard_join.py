@@ -102,16 +102,19 @@ def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The entries of the lists that hold several components, unless too late even for the smallest.
 
     Each gets its list's number of ``members``, whether it is ``in_majority`` there, and how many
-    ``strangers`` of other components it can meet at most.
+    ``strangers`` of other components it can meet at most. A list's ``signature`` is a min-hash of
+    its members.
     """
+    draw = F.hash("node")
     lists = (
         entries.groupBy("list", "component")
-        .agg(F.count("*").alias("sets"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("sets"), F.min("size").alias("size"), F.min(draw).alias("draw"))
         .groupBy("list")
         .agg(
             F.sum("sets").alias("members"),
             F.max(F.struct("sets", "component")).alias("most"),
             F.min("size").alias("smallest"),
+            F.min("draw").alias("signature"),
         )
         .where("members > most.sets")
     )
@@ -121,6 +124,7 @@ def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
         .selectExpr(
             *_ENTRY,
             "members",
+            "signature",
             "component = most.component AS in_majority",
             "members - if(component = most.component, most.sets, 1) AS strangers",
         )
@@ -155,7 +159,6 @@ def _candidates(entries: DataFrame, similarity: Similarity, boundary: int | None
         entries.groupBy("node").agg(
             in_order["entry"].alias("entries"),
             F.sum(F.col("strangers").cast("double")).alias("scan_cost"),
-            F.exp(F.avg(F.log("strangers"))).alias("usual_strangers"),
         )
     )
     is_large = F.size("entries") > (choose_boundary(reduced) if boundary is None else boundary)
@@ -179,10 +182,18 @@ def _candidates(entries: DataFrame, similarity: Similarity, boundary: int | None
 
 
 def choose_boundary(reduced: DataFrame) -> int:
-    """The largest size that counts as small, such that subsets and scans together cost least."""
+    """The largest size that counts as small, such that subsets and scans together cost least.
+
+    Two lists have the same signature about as often as a member of one is on the other. So the
+    subsets of two such shingles, with all their strangers, estimate the meetings on all subsets.
+    """
     size = F.size("entries").cast("long")
-    # Fewer sets have two given shingles than one; the square root is a rough guess at how many.
-    subset_cost = size * (size - 1) / 2 * (SUBSET_COST + F.sqrt("usual_strangers"))
+
+    def add_meetings(so_far: Column, entry: Column) -> Column:
+        alike = F.size(F.filter("entries", lambda other: other.signature == entry.signature))
+        return so_far + entry.strangers * (alike - 1) / 2
+
+    subset_cost = F.aggregate("entries", SUBSET_COST * size * (size - 1) / 2, add_meetings)
     savings = (
         reduced.where(size <= MAX_BOUNDARY)
         .groupBy(size)

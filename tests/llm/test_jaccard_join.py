@@ -116,13 +116,13 @@ def test_no_documents(spark):
     assert near_duplicate_components(corpus(spark, [])).collect() == []
 
 
-def test_longer_lists_move_the_boundary_up(spark):
-    def boundary(strangers):
+def test_the_boundary_rises_with_long_lists_unless_they_hold_the_same_sets(spark):
+    def boundary(strangers, signature):
+        entry = f"struct({strangers} AS strangers, {signature} AS signature)"
         sets = spark.range(1, 100).selectExpr(
-            "sequence(1, id) AS entries",
-            f"id * {strangers} AS scan_cost",
-            f"{strangers} AS usual_strangers",
+            f"transform(sequence(1, id), n -> {entry}) AS entries", f"id * {strangers} AS scan_cost"
         )
         return choose_boundary(sets)
 
-    assert [boundary(1), boundary(16), boundary(400)] == [1, 4, 34]
+    assert [boundary(strangers, "n") for strangers in (1, 15, 400)] == [1, 8, 64]
+    assert boundary(400, "0") == 2
