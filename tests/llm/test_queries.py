@@ -5,6 +5,7 @@ import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -98,3 +99,11 @@ def test_secret_spans_are_listed_and_digested(spark, sample, documents):
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_folder_with_nothing_but_nulls(spark, sample, tmp_path, name):
+    for kind in ("documents", "labels", "benchmark", "pages"):
+        columns = pq.read_schema(f"{sample}/{kind}.parquet")
+        pq.write_table(pa.Table.from_pylist([{}, {}], columns), tmp_path / f"{kind}.parquet")
+    assert len(JOBS[name](spark, str(tmp_path)).collect()) == 2
