@@ -63,16 +63,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(digested, packing.CAPACITY)
 
 
-def learn_quality(documents: DataFrame, data_dir: str) -> RuleEnsemble:
-    """Quality rules from those of the documents whose labels are not held out."""
-    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
-    return quality.fit_quality_rules(documents, labels.where(~in_fold(*QUALITY_HOLDOUT)))
+def learn_quality(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """Quality rules from those documents of the folder whose labels are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLDOUT))
+    return quality.fit_quality_rules(_texts(spark, data_dir), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by rules learned from four fifths of the labels."""
-    documents = _texts(spark, data_dir)
-    return quality.score_quality(documents, learn_quality(documents, data_dir)).select(
+    return quality.score_quality(_texts(spark, data_dir), learn_quality(spark, data_dir)).select(
         "doc_id",
         in_fold(*QUALITY_HOLDOUT).alias("held_out"),
         "score",
