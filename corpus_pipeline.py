@@ -21,7 +21,7 @@ from larder.sources.storage import join
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that rules learned from ``labels`` reject. Without labels, all stay."""
-    return drop_low_quality(docs, learn_quality(docs, sf_dir))
+    return drop_low_quality(docs, learn_quality(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
