@@ -248,16 +248,16 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
     return (
         map_chunks(texts.select("text"), send, "bucket long, postings binary")
         .groupBy("bucket")
-        .applyInArrow(receive, "tag long, lacking long, shared long")
+        .applyInArrow(receive, "tag long, lacking long")
         .groupBy("tag")
-        .agg((F.sum("shared") >= F.min("lacking")).alias("is_suspect"))
+        .agg((F.count("*") >= F.min("lacking")).alias("is_suspect"))
         .where("is_suspect")
         .select("tag")
     )
 
 
 def _shared_postings(bucket: pa.Table, similarity: Similarity) -> pa.Table:
-    """Per set, how many of its shingles another set of a fitting size has sent too."""
+    """The postings whose shingle another set of a fitting size has sent too."""
     postings = byte_rows(bucket["postings"].combine_chunks(), _POSTING).values
     # In this order, the sets that are nearest in size on a shingle's list are neighbours.
     keys = postings["shingle"].astype(np.int64) << 16 | postings["tag"] & _SIZE_MASK
@@ -267,6 +267,4 @@ def _shared_postings(bucket: pa.Table, similarity: Similarity) -> pa.Table:
     with_next = fits & (np.diff(postings["tag"]) != 0)
     is_shared = np.append(with_next, False) | np.append(False, with_next)
     found = postings[is_shared | (postings["lacking"] == 0)]
-    tags, firsts, counts = np.unique(found["tag"], return_index=True, return_counts=True)
-    lacking = found["lacking"][firsts].astype(np.int64)
-    return pa.table({"tag": tags, "lacking": lacking, "shared": counts})
+    return pa.table({field: found[field].astype(np.int64) for field in ("tag", "lacking")})
