@@ -84,8 +84,9 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"the length of every piece must be between 1 and {capacity}")
 
-    # One length may hold most pieces, so ranks are counted in lanes that start where others end.
-    heaviest = max(histogram.values(), default=0) / max(sum(histogram.values()), 1)
+    # One length may hold most pieces or most tokens, so its ranks are counted in several lanes.
+    loads = list(histogram.values()), [length * count for length, count in histogram.items()]
+    heaviest = max(max(load) / sum(load) for load in loads) if histogram else 0
     lanes = 1 + int(4 * heaviest * shuffle_partitions(spark))
     laned = pieces.select(
         F.struct("*").alias("row"),
