@@ -5,7 +5,7 @@ WITH RECURSIVE expiring AS (
            sum(remaining_units)::bigint AS units,
            row_number() OVER (PARTITION BY product_id, warehouse_id ORDER BY expiry_date) AS turn
     FROM inventory_aging
-    WHERE remaining_units > 0 AND remaining_shelf_life_days > 0
+    WHERE remaining_units > 0 AND remaining_shelf_life_days > 0 AND warehouse_id IS NOT NULL
     GROUP BY 1, 2, 3, 4, 5
 ), demands AS MATERIALIZED (
     SELECT product_id, warehouse_id, sum(greatest(demand_units, 0)) AS demand, count(*) AS days
