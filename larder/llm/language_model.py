@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.llm.arrays import Rows, byte_rows, record
 from larder.llm.attention import AttentionModel, ModelShape, Vocabulary
 from larder.llm.documents import spare_name, whole_text, with_fields
-from larder.llm.subwords import encoder_for, tokenizer_definition, vocabulary_size
+from larder.llm.subwords import SharedTokenizer, tokenizer_definition
 from larder.llm.workers import broadcast, map_chunks, text_function
 from larder.runtime import checkpoint
 
@@ -38,25 +38,23 @@ def score_documents(
     end, and their log10 probability. A null or empty text is just the end. Repeated rows count as
     often as they occur, ids may be null, and without training rows the model stays untrained.
     """
-    definition = tokenizer_definition(tokenizer_path)
-    size = vocabulary_size(definition)
+    tokenizer = SharedTokenizer(tokenizer_definition(tokenizer_path))
     ids, draw = spare_name(documents, "_ids"), spare_name(documents, "_draw")
     percentile = F.when(learn_from, F.pmod(F.xxhash64("doc_id", "text"), F.lit(100)))
     tokenized = checkpoint(
-        documents.withColumns({ids: subword_ids("text", definition), draw: percentile}).drop("text")
+        documents.withColumns({ids: subword_ids("text", tokenizer), draw: percentile}).drop("text")
     )
     training = tokenized.select(draw, ids).toDF("percentile", "ids").dropna()
-    model = train_model(training, size, shape)
+    model = train_model(training, tokenizer.size, shape)
     return with_fields(tokenized, log_probability(ids, model)).drop(ids, draw)
 
 
-def subword_ids(text: Column | str, definition: str) -> Column:
-    """The ids of a text as bytes, each as short as the tokenizer of that definition allows."""
-    id_type = _id_type(vocabulary_size(definition))
-    shared = broadcast(definition)
+def subword_ids(text: Column | str, tokenizer: SharedTokenizer) -> Column:
+    """The ids of a text as bytes, each as short as the size of the vocabulary allows."""
+    id_type, shared = _id_type(tokenizer.size), broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, bounds = encoder_for(shared.value).encode(texts)
+        ids, bounds = shared.value.encoder.encode(texts)
         return Rows(ids.astype(id_type), bounds).to_binary()
 
     return text_function(encode, "binary")(whole_text(text))

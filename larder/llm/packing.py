@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import Rows, places
 from larder.llm.documents import whole_text
-from larder.llm.subwords import encoder_for, tokenizer_definition
+from larder.llm.subwords import SharedTokenizer, tokenizer_definition
 from larder.llm.workers import broadcast, map_chunks, shuffle_partitions
 from larder.runtime import checkpoint
 
@@ -48,11 +48,11 @@ def cut_pieces(
     documents: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None
 ) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document."""
-    definition = broadcast(tokenizer_definition(tokenizer_path))
+    tokenizer = broadcast(SharedTokenizer(tokenizer_definition(tokenizer_path)))
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            texts = encoder_for(definition.value).encode(chunk["text"])
+            texts = tokenizer.value.encoder.encode(chunk["text"])
             sizes = texts.sizes + 1
             counts = -(-sizes // capacity)
             owners, numbers = np.repeat(np.arange(len(chunk)), counts), places(counts)

@@ -1,7 +1,8 @@
 """Subword ids from a ready-made tokenizer, which is asked only once about each distinct word."""
 
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -33,15 +34,22 @@ def tokenizer_definition(path: str | None = None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=1)
-def vocabulary_size(definition: str) -> int:
-    return Tokenizer.from_str(definition).get_vocab_size()
+@dataclass
+class SharedTokenizer:
+    """A definition to broadcast. Its encoder serves all tasks of a job in one Python worker.
 
+    The remembered words go with the broadcast, and take no memory from the jobs that follow.
+    """
+
+    definition: str
+
+    @cached_property
+    def size(self) -> int:
+        return Tokenizer.from_str(self.definition).get_vocab_size()
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> "SubwordEncoder":
-    """The encoder of this process, so that one task profits from the words of the one before."""
-    return SubwordEncoder(definition)
+    @cached_property
+    def encoder(self) -> "SubwordEncoder":
+        return SubwordEncoder(self.definition)
 
 
 class SubwordEncoder:

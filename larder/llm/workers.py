@@ -51,6 +51,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _chunk_bounds(values: pa.Array, chunk_bytes: int) -> Iterable[tuple[int, int]]:
+    # Arrow and NumPy each keep what the batch before has freed, and neither can use the other's.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
     chunk_of_row = (np.cumsum(sizes) - sizes) // chunk_bytes
     return pairwise([0, *(np.flatnonzero(np.diff(chunk_of_row)) + 1), len(values)])
