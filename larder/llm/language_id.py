@@ -1,8 +1,8 @@
 """Telling languages apart by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a
+A text is cut greedily into the longest phrases that occur in a language's specimen text, which a
 suffix automaton finds in one step per byte. Each phrase costs the bits of a position in that
-reference. The language that describes the text in the fewest bits wins.
+specimen. The language that describes the text in the fewest bits wins.
 """
 
 import math
@@ -32,18 +32,18 @@ _SYMBOLS = 256
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The automaton of all substrings of a reference without zero bytes, in one sparse table.
+    """The automaton of all substrings of a specimen without zero bytes, in one sparse table.
 
     A state is an offset into the table, and the start is 0. If a state has a transition on a byte,
     the entry at ``state + byte`` holds the target above that byte, as ``target << 8 | byte``.
     """
 
     table: np.ndarray
-    reference_bytes: int
+    specimen_bytes: int
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
-        return cls(_interleave(_transitions(reference)), len(reference))
+    def of(cls, specimen: bytes) -> "SuffixAutomaton":
+        return cls(_interleave(_transitions(specimen)), len(specimen))
 
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
         """Into how many longest matches each column of bytes falls. Zeros pad the columns."""
@@ -64,10 +64,10 @@ class SuffixAutomaton:
         return len(self.table) - _SYMBOLS
 
 
-def _transitions(reference: bytes) -> list[dict[int, int]]:
+def _transitions(specimen: bytes) -> list[dict[int, int]]:
     """The online construction of Blumer and others (1985)."""
     moves, links, depths, last = [{}], [-1], [0], 0
-    for symbol in reference:
+    for symbol in specimen:
         state, last = last, len(moves)
         moves.append({})
         links.append(0)
@@ -109,7 +109,7 @@ def _interleave(moves: list[dict[int, int]]) -> np.ndarray:
 def fit_languages(labelled: DataFrame, max_passages: int = 256) -> dict[str, SuffixAutomaton]:
     """Build an automaton for each ``lang``, from rows that have one and a text with a letter.
 
-    The reference of a language is a sample: one passage of ``PASSAGE_CHARS`` characters from each
+    The specimen of a language is a sample: one passage of ``PASSAGE_CHARS`` characters from each
     of at most ``max_passages`` distinct texts. That bounds an automaton to a few megabytes, and
     more than ``MAX_LANGUAGES`` languages are refused.
     """
@@ -145,7 +145,7 @@ def fit_languages(labelled: DataFrame, max_passages: int = 256) -> dict[str, Suf
     def build(group: pa.Table) -> pa.Table:
         letters = _letters(group.sort_by("rank")["text"].combine_chunks())
         automaton = SuffixAutomaton.of(b" ".join(letters.each()))
-        columns = [group["lang"][:1], [automaton.table.tobytes()], [automaton.reference_bytes]]
+        columns = [group["lang"][:1], [automaton.table.tobytes()], [automaton.specimen_bytes]]
         return pa.table(columns, ["lang", "entries", "size"])
 
     built = passages.groupBy("lang").applyInArrow(build, "lang string, entries binary, size long")
@@ -192,7 +192,7 @@ def cross_parsing_bits(texts: pa.Array, automata: Mapping[str, SuffixAutomaton])
     return np.array(
         [
             np.bincount(owners, automaton.phrases(stretches), len(texts))
-            * math.log2(automaton.reference_bytes + _SYMBOLS)
+            * math.log2(automaton.specimen_bytes + _SYMBOLS)
             for automaton in automata.values()
         ]
     )

@@ -119,7 +119,7 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by references drawn from three quarters of the documents."""
+    """Each document's language, by specimens drawn from three quarters of the documents."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = in_fold(*LANGUAGE_ID_HOLDOUT)
     predicted = identify_languages(documents, fit_languages(documents.where(~held_out)))

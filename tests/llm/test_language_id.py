@@ -29,10 +29,10 @@ def automata(labelled):
     return fit_languages(labelled.where("doc_id < 300"))
 
 
-def greedy_phrases(text, reference):
+def greedy_phrases(text, specimen):
     count, phrase = 0, b""
     for byte in map(bytes, zip(text)):
-        if not phrase or phrase + byte not in reference:
+        if not phrase or phrase + byte not in specimen:
             count, phrase = count + 1, b""
         phrase += byte
     return count
@@ -40,10 +40,10 @@ def greedy_phrases(text, reference):
 
 @settings(deadline=None, max_examples=300)
 @given(st.text("ab é", max_size=60), st.lists(st.text("ab éz", max_size=20), min_size=1))
-def test_the_automaton_parses_like_a_substring_search(reference, texts):
+def test_the_automaton_parses_like_a_substring_search(specimen, texts):
     padded = np.array([list(text.encode().ljust(40, b"\0")) for text in texts], np.uint8)
-    counts = SuffixAutomaton.of(reference.encode()).phrases(padded.T)
-    assert counts.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
+    counts = SuffixAutomaton.of(specimen.encode()).phrases(padded.T)
+    assert counts.tolist() == [greedy_phrases(text.encode(), specimen.encode()) for text in texts]
 
 
 def test_held_out_texts_are_identified_in_any_case_and_punctuation(labelled, automata):
@@ -64,9 +64,9 @@ def test_a_tie_goes_to_the_first_name(spark, automata):
     assert identify_languages(corpus(spark, ["山川"]), twins).first()[2:] == ("first", 0.5)
 
 
-def test_references_are_bounded_and_ignore_partitioning(labelled):
+def test_specimens_are_bounded_and_ignore_partitioning(labelled):
     small, again = (fit_languages(labelled.repartition(n), max_passages=3) for n in (1, 5))
-    assert small["forward"].reference_bytes <= 3 * (PASSAGE_CHARS + 1)
+    assert small["forward"].specimen_bytes <= 3 * (PASSAGE_CHARS + 1)
     assert all(np.array_equal(small[name].table, again[name].table) for name in NAMES)
 
 
