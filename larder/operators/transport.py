@@ -102,7 +102,7 @@ def _savings(parties: Mapping[str, Party], loads: Counter) -> dict[str, float]:
 
 
 def _best_flow(parties: Mapping[str, Party], rates: Mapping[Route, float]) -> Counter:
-    """Minimum convex cost flow: push ever smaller steps round any cycle that lowers the cost."""
+    """Minimum convex cost flow: push ever smaller steps around any cycle that saves money."""
     loads = Counter()
 
     def arcs(step: int) -> Iterator[Arc]:
