@@ -92,8 +92,10 @@ def repeated_spans(documents: DataFrame, min_length: int, bucket_bytes: int) ->
     while True:
         ranges = _choose_ranges(stretches, anchoring, bucket_bytes)
         shared = broadcast(ranges)
+        # With its rows in a fixed order, a retried task forms the same runs as its first attempt.
+        in_order = stretches.sortWithinPartitions(KEY, "start")
         messages = checkpoint(
-            map_chunks(stretches, partial(_send_runs, anchoring, shared), _MESSAGE)
+            map_chunks(in_order, partial(_send_runs, anchoring, shared), _MESSAGE)
             .repartitionById(ranges.buckets, "bucket")
             .groupBy("bucket")
             .applyInArrow(_merger(anchoring), _MESSAGE)
@@ -155,9 +157,9 @@ class Ranges:
     def bucket(self, prefix: bytes) -> int:
         return bisect(self.splitters, prefix) * self.lanes + zlib.crc32(prefix) % self.lanes
 
-    def any_bucket(self, content: bytes) -> int:
+    def any_bucket(self, key: bytes, start: int) -> int:
         """For what only passes through the reduce tasks."""
-        return zlib.crc32(content) % self.buckets
+        return zlib.crc32(key, start) % self.buckets
 
 
 def _choose_ranges(stretches: DataFrame, anchoring: Anchoring, bucket_bytes: int) -> Ranges:
@@ -202,24 +204,19 @@ def _send_runs(
     run_size = RUN_BYTES // (anchoring.min_length + _SUFFIX_OVERHEAD) + 1
     min_shared = anchoring.min_shared
     while run := sorted(islice(suffixes, run_size)):
-        # All that concerns equal suffixes goes to one bucket, so it does no harm if a retried task
-        # forms other runs than those that some buckets have already merged.
-        parts, copies, messages, first = defaultdict(list), defaultdict(list), [], None
+        parts, copies, messages, first = defaultdict(list), [], [], None
         for suffix in run:
             text, before, key, position = suffix
-            prefix = text[:min_shared]
-            is_crowded = prefix in ranges.crowded
-            bucket = ranges.any_bucket(before + text) if is_crowded else ranges.bucket(prefix)
             if first and text == first.text and before == first.before:
-                copies[bucket] += (_span(one, len(before), len(text)) for one in (first, suffix))
+                copies += (_span(one, len(before), len(text)) for one in (first, suffix))
                 continue
-            first = suffix
-            if is_crowded:
-                messages.append((bucket, key, position - len(before), None, before + text))
+            first, prefix, start = suffix, text[:min_shared], position - len(before)
+            if prefix in ranges.crowded:
+                messages.append((ranges.any_bucket(key, start), key, start, None, before + text))
             else:
-                parts[bucket].append(suffix)
+                parts[ranges.bucket(prefix)].append(suffix)
 
-        messages += ((bucket, *span, None) for bucket in copies for span in _unite(copies[bucket]))
+        messages += ((ranges.any_bucket(*span[:2]), *span, None) for span in _unite(copies))
         messages += ((bucket, None, None, None, encode_run(parts[bucket])) for bucket in parts)
         yield _messages(messages)
 
