@@ -202,7 +202,8 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
 
     Nearly all shingles occur in one set only, so they travel packed, thirteen bytes each, and most
     sets end here. A frequent shingle counts as shared without being sent, so no bucket is hot.
-    A posting says how many shared shingles its set is ``lacking`` beyond those.
+    A posting says how many shared shingles its set is ``lacking`` beyond those. A set that lacks
+    none still sends its rare shingles, which a partner may need, and its tag in case it has none.
     """
     in_prefixes = total * similarity.prefix_length(100) // 100
     spread = min(4 * shuffle_partitions(texts.sparkSession), 1 + in_prefixes // 2**12)
@@ -216,7 +217,7 @@ def _suspects(texts: DataFrame, similarity: Similarity, levels: Broadcast, total
             rare = prefix[: prefix.searchsorted(1 << _HASH_BITS)]
             needed = similarity.witnesses(similarity.least_overlap(len(one)))
             lacking.append(min(max(needed - len(prefix) + len(rare), 0), _MAX_LACKING))
-            sent.append(rare if lacking[-1] else tags[row : row + 1])
+            sent.append(rare if lacking[-1] else np.append(rare, tags[row]))
         firsts = np.unique(tags, return_index=True)[1]
         sizes = [len(sent[row]) for row in firsts]
         shingles = np.concatenate([sent[row] for row in firsts])

@@ -101,6 +101,19 @@ def test_a_crowd_of_near_copies_is_connected_without_trying_all_pairs(spark, mon
     assert sum(tried) < 10 * len(texts)
 
 
+def test_copies_that_share_a_frequent_passage_and_words_of_their_own(spark):
+    # The copies' own words are from well under to well over the fifth of a set that is its prefix.
+    texts = []
+    for length, owns, added in [(404, range(0, 140, 10), 60), (83, range(15, 28), 1)]:
+        passage = words(length, length)
+        texts += [passage + words((length, "unrelated", n), length) for n in range(20)]
+        for own in owns:
+            copy = passage + words((length, own), own + added)
+            texts += [copy[:-added], copy]
+    texts = list(map(" ".join, texts))
+    assert tuples_of(near_duplicate_components(corpus(spark, texts))) == brute_force(texts)
+
+
 def test_odd_rows(spark):
     found = tuples_of(near_duplicate_components(odd_corpus(spark)))
     expected = [(doc_id, len(shingles(text, 5)), doc_id) for doc_id, text in ODD_ROWS]
