@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, odd_corpus, prose
+from tests.llm.corpora import ODD_ROWS, corpus, odd_corpus, prose
 from tests.support import stored, tuples_of
 
 ITEM = prose("benchmark item", 30)
@@ -40,6 +40,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples_of(kept[3].exceptAll(kept[2])) == [(104, masked, len(masked))]
 
 
+@pytest.mark.parametrize(("length", "own", "added"), [(404, 60, 60), (83, 21, 1)])
+def test_one_of_two_copies_with_a_frequent_passage_stays(spark, tmp_path, length, own, added):
+    passage = prose("passage", length)
+    texts = [f"{passage} {prose(n, length)}" for n in range(20)]
+    texts += [f"{passage} {prose('own', count)}" for count in (own, own + added)]
+    stage = dict(corpus_pipeline.STAGES)["ngram_jaccard_join"]
+    kept = stage(spark, corpus(spark, texts), str(tmp_path))
+    assert tuples_of(kept) == list(enumerate(texts[:-1]))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, tmp_path, name, stage):
     data_dir, documents = write_folder(tmp_path, ["unused"], []), odd_corpus(spark)
