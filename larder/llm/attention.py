@@ -12,7 +12,7 @@ softmax small, and the probabilities still sum to one over the whole vocabulary.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -28,13 +28,17 @@ _ADAM_DECAYS = (0.9, 0.99)
 
 @dataclass(frozen=True)
 class ModelShape:
-    """The defaults are sized to read a corpus at several million tokens a second and core."""
+    """The defaults are sized for speed. Unless ``embeddings`` is given, there is one per id."""
 
     context: int = 8
     width: int = 16
     hidden: int = 16
     classes: int = 32
-    embeddings: int = 1024
+    embeddings: int | None = None
+
+    def for_ids(self, count: int) -> "ModelShape":
+        """With the number of embeddings settled, for a vocabulary of ``count`` ids."""
+        return replace(self, embeddings=self.embeddings or count)
 
     @property
     def tensors(self) -> dict[str, tuple[int, ...]]:
@@ -69,8 +73,8 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: np.ndarray, shape: ModelShape) -> "Vocabulary":
-        """The commonest ids have embeddings of their own. Classes have about equal counts."""
-        smoothed = counts + 0.5
+        """Embeddings are numbered from the commonest id. Classes have about equal counts."""
+        shape, smoothed = shape.for_ids(len(counts)), counts + 0.5
         commonest = np.argsort(-counts, kind="stable")
         rank = np.argsort(commonest)
         through = np.cumsum(smoothed[commonest])
@@ -118,27 +122,36 @@ class AttentionModel:
         return np.add.reduceat(logs, starts) / np.log(10)
 
     def trained_on(self, chunks: Iterable[Rows], rate: float) -> tuple[np.ndarray, int]:
-        """The weights after one pass of Adam over all documents, and how many tokens that was."""
+        """The weights after one pass of Adam over all documents, and how many tokens that was.
+
+        A step updates only the embeddings that its batch reads, so a large vocabulary stays cheap.
+        """
         model = AttentionModel(self.shape, self.vocabulary, self.weights.copy())
-        mean, square = np.zeros((2, len(self.weights)), self.weights.dtype)
-        (slow, slower), steps, tokens = _ADAM_DECAYS, 0, 0
+        state = [model.weights, *np.zeros((2, len(self.weights)), self.weights.dtype)]
+        tables = [self.shape.views(flat)["embedding"] for flat in state]
+        layers = [flat[tables[0].size :] for flat in state]
+        # Seen as single values, embeddings are put back a whole row at a time.
+        whole_row = np.dtype((np.void, tables[0][0].nbytes))
+        steps, tokens = 0, 0
         for documents in chunks:
             stream, scored, _ = self._lay_out(documents)
             tokens += np.count_nonzero(scored)
             for read, predicted in self._batches(len(stream)):
-                gradient = model._gradient(stream[read], scored[predicted])
+                used = self._embeddings_read(stream[read])
+                gradient = model._gradient(stream[read], scored[predicted], used)
                 steps += 1
-                # The tiny term keeps the sums of unused embeddings from becoming subnormal.
-                gradient += 1e-15
-                mean *= slow
-                mean += gradient
-                square *= slower
-                square += np.square(gradient, out=gradient)
-                size = rate * (1 - slow) / (1 - slow**steps)
-                size *= math.sqrt((1 - slower**steps) / (1 - slower))
-                model.weights[:] -= size * mean / np.sqrt(square + 1e-2)
+                parts = [table.take(used, axis=0).ravel() for table in tables]
+                _adam_step(*parts, gradient[: len(parts[0])], rate, steps)
+                _adam_step(*layers, gradient[len(parts[0]) :], rate, steps)
+                for table, part in zip(tables, parts):
+                    table.view(whole_row).put(used, part.view(whole_row))
         return model.weights, tokens
 
+    def _embeddings_read(self, ids: np.ndarray) -> np.ndarray:
+        is_read = np.zeros(self.shape.embeddings, bool)
+        is_read[self.vocabulary.embedding.take(ids[:-1])] = True
+        return np.flatnonzero(is_read)
+
     def _lay_out(self, documents: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The stream, which of its positions count, and where each document starts."""
         context, end = self.shape.context, self.vocabulary.end
@@ -200,14 +213,20 @@ class AttentionModel:
             rows, tokens, keys, values, queries, attention, context, hidden, odds, targets
         )
 
-    def _gradient(self, ids: np.ndarray, scored: np.ndarray) -> np.ndarray:
+    def _gradient(
+        self, ids: np.ndarray, scored: np.ndarray, used: np.ndarray | None = None
+    ) -> np.ndarray:
         """Of the negated log probability of the scored tokens. ``d_x`` is the gradient at ``x``.
 
+        Given the embeddings that are ``used``, it leaves out the others, where it is zero.
         Activations are overwritten once they are used up, so that a batch stays in the cache.
         """
         span, width, at = self.shape.context, self.shape.width, self._forward(ids)
-        flat = np.zeros(len(self.weights), self.weights.dtype)
-        gradient = self.shape.views(flat)
+        used = np.arange(self.shape.embeddings) if used is None else used
+        places = np.empty(self.shape.embeddings, np.int32)
+        places[used] = np.arange(len(used))
+        flat = np.zeros(len(self.weights) - (len(places) - len(used)) * width, self.weights.dtype)
+        gradient = replace(self.shape, embeddings=len(used)).views(flat)
 
         def back_through(name: str, inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
             np.matmul(inputs.T, d_outputs, out=gradient[name])
@@ -237,11 +256,32 @@ class AttentionModel:
         d_embedded[:-1] += d_windows[:, :span]
         # Seen as complex numbers, the weights are scattered two at a time.
         pairs = np.promote_types(flat.dtype, np.complex64)
-        cells = self._embedding_cells.take(at.rows, axis=0).ravel()
+        cells = self._embedding_cells.take(places.take(at.rows), axis=0).ravel()
         np.add.at(gradient["embedding"].view(pairs).ravel(), cells, d_embedded.view(pairs).ravel())
         return flat
 
 
+def _adam_step(
+    weights: np.ndarray,
+    mean: np.ndarray,
+    square: np.ndarray,
+    gradient: np.ndarray,
+    rate: float,
+    steps: int,
+) -> None:
+    """Update the weights and their two running sums in place, using up the gradient."""
+    slow, slower = _ADAM_DECAYS
+    # The tiny term keeps the sums of idle weights from becoming subnormal.
+    gradient += 1e-15
+    mean *= slow
+    mean += gradient
+    square *= slower
+    square += np.square(gradient, out=gradient)
+    size = rate * (1 - slow) / (1 - slow**steps)
+    size *= math.sqrt((1 - slower**steps) / (1 - slower))
+    weights -= size * mean / np.sqrt(square + 1e-2)
+
+
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     if max(logits.max(), -logits.min()) > _MAX_LOGIT:
         np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)

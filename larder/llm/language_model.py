@@ -3,6 +3,7 @@
 Training is one pass of local gradient descent with averaging (McDonald, Hall and Mann, 2010). The
 training documents are dealt to a few periods. In each, every task starts from the same weights and
 learns from its own documents, and Spark averages the outcomes by the number of tokens behind them.
+An embedding is averaged over the tasks that changed it, and only those send it.
 Tasks keep no state, so a lost one is simply run again.
 """
 
@@ -62,6 +63,7 @@ def subword_ids(text: Column | str, tokenizer: SharedTokenizer) -> Column:
 
 def train_model(training: DataFrame, size: int, shape: ModelShape) -> AttentionModel:
     """Learn from the ``ids`` of all rows, in the order of their ``percentile`` from 0 to 99."""
+    shape = shape.for_ids(size + 1)
     vocabulary = Vocabulary.of(_count_ids(training, size), shape)
     model, first = AttentionModel(shape, vocabulary, shape.initial_weights()), 0
     for share, rate in PERIODS:
@@ -101,21 +103,32 @@ def _count_ids(training: DataFrame, size: int) -> np.ndarray:
     return np.bincount(ids.to_numpy(), uses.to_numpy(), size + 1)
 
 
+def _in_rows(weights: np.ndarray, width: int) -> np.ndarray:
+    """A padded copy of the weights, in which each embedding is one row."""
+    return np.pad(weights, (0, -len(weights) % width)).reshape(-1, width)
+
+
 def _train_period(training: DataFrame, model: AttentionModel, rate: float) -> AttentionModel:
-    shared, id_type = broadcast(model), _id_type(model.vocabulary.end)
+    shared, id_type, width = broadcast(model), _id_type(model.vocabulary.end), model.shape.width
+    names = [f"weight_{place}" for place in range(width)]
 
     def learn(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = (byte_rows(chunk["ids"], id_type) for chunk in chunks)
         weights, tokens = shared.value.trained_on(documents, rate)
         if tokens:
-            columns = [np.arange(len(weights)), weights, np.full(len(weights), float(tokens))]
-            yield pa.record_batch(columns, ["number", "weight", "tokens"])
+            changed = np.flatnonzero(_in_rows(weights != shared.value.weights, width).any(axis=1))
+            columns = [changed, np.full(len(changed), float(tokens))]
+            columns += list(_in_rows(weights, width)[changed].T)
+            yield pa.record_batch(columns, ["number", "tokens", *names])
 
+    schema = ", ".join(["number long", "tokens double", *(f"{name} float" for name in names)])
     averaged = (
-        map_chunks(training.select("ids"), learn, "number long, weight float, tokens double")
+        map_chunks(training.select("ids"), learn, schema)
         .groupBy("number")
-        .agg(F.expr("float(sum(weight * tokens) / sum(tokens)) AS weight"))
+        .agg(*(F.expr(f"float(sum({name} * tokens) / sum(tokens)) AS {name}") for name in names))
         .toArrow()
-        .sort_by("number")
     )
-    return replace(model, weights=averaged["weight"].to_numpy()) if len(averaged) else model
+    rows = _in_rows(model.weights, width)
+    for place, name in enumerate(names):
+        rows[averaged["number"].to_numpy(), place] = averaged[name].to_numpy()
+    return replace(model, weights=rows.ravel()[: len(model.weights)])

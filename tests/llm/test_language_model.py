@@ -11,7 +11,7 @@ from larder.llm import attention, unigrams
 from larder.llm.arrays import Rows
 from larder.llm.attention import AttentionModel, ModelShape, Vocabulary
 from larder.llm.documents import with_results
-from larder.llm.language_model import score_documents
+from larder.llm.language_model import score_documents, train_model
 from larder.llm.unigrams import unigram_scores
 from tests.llm.corpora import CLASHING, ODD_ROWS, by_id, corpus, odd_corpus, odd_results
 from tests.support import rows_of
@@ -69,6 +69,31 @@ def test_the_gradient_equals_finite_differences(model):
     assert gradient == pytest.approx(differences, abs=1e-5)
 
 
+def test_the_sparse_gradient_leaves_out_only_zeros(model):
+    stream, scored, _ = model._lay_out(rows([8, 4, 4, 6, 8]))
+    used, scored = model._embeddings_read(stream), scored[TINY.context + 1 :]
+    whole = model._gradient(stream, scored)
+    assert len(used) < TINY.embeddings
+    assert model._gradient(stream, scored, used) == pytest.approx(whole[whole != 0])
+
+
+def test_rare_ids_are_told_apart_as_context(spark):
+    # Two cues, rarer than 1,100 other ids and in one task each, announce tokens of two classes.
+    size, cues, announced, unseen = 1200, (1150, 1151), (0, 1160), 1152
+    common = np.arange(1100)
+    documents = [ids for pair in zip(cues, announced) for ids in [common, pair] * 400]
+    encoded = [(n % 100, np.array(ids, "<u2").tobytes()) for n, ids in enumerate(documents)]
+    tasks = spark.sparkContext.parallelize(encoded, 2)
+    model = train_model(tasks.toDF("percentile long, ids binary"), size, ModelShape())
+
+    as_learned = model.log10_probabilities(rows(*zip(cues, announced)))
+    swapped = model.log10_probabilities(rows(*zip(cues[::-1], announced)))
+    assert all(as_learned > swapped + 1)
+    assert len(set(model.vocabulary.embedding)) == size + 1
+    moved = model.shape.views(model.weights != model.shape.initial_weights())["embedding"]
+    assert list(moved[model.vocabulary.embedding[[*cues, unseen]]].any(axis=1)) == [1, 1, 0]
+
+
 def test_attention_learns_what_the_last_token_cannot_tell():
     random, shape = np.random.default_rng(1), ModelShape(4, 8, 16, classes=5, embeddings=5)
     echoes = [np.tile(random.integers(4, size=3), 30) for _ in range(6100)]
