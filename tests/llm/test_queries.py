@@ -95,7 +95,8 @@ def test_a_query_runs_from_the_command_line(spark, sample, documents, tmp_path):
 
 def test_secret_spans_are_listed_and_digested(spark, sample, documents):
     for row in by_id(queries.secret_findings(spark, sample)):
-        spans = [":".join(map(str, one)) for one in pattern_spans(documents[row["doc_id"]]["text"])]
+        matches = pattern_spans(documents[row["doc_id"]]["text"], whole_assignments=True)
+        spans = [":".join(map(str, one)) for one in matches]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(","))

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 import re
@@ -6,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm.queries import secret_findings
 from larder.llm.secret_scan import (
     ALPHABET,
     EntropyRules,
@@ -22,7 +24,7 @@ ACCESS = "AKIA" + "Q7W2E9R4T6Y1"
 RANDOM = "q7Zp3KxV9mT2bLw8RfY4nJc6"
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_assignments=False):
     """The findings by pattern, with Python's regular expressions."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = {
@@ -30,7 +32,11 @@ def pattern_spans(text):
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    spans = [(kind, *m.span(m.re.groups)) for kind, found in matches.items() for m in found]
+    spans = [
+        (kind, *m.span(0 if whole_assignments else m.re.groups))
+        for kind, found in matches.items()
+        for m in found
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -49,6 +55,16 @@ def test_patterns_are_found_where_python_finds_them(spark):
     assert found == list(map(pattern_spans, texts))
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    text = f"😀 Token = '{HEX}' secret=short {ACCESS} {RANDOM}"
+    corpus(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_findings(spark, str(tmp_path)).collect()
+    by_pattern = "assign:2:43,hex:11:43,access:58:74"
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 1, 1)
+    assert row.base_sha256 == hashlib.sha256(by_pattern.encode()).hexdigest()
+    assert row.spans == f"{by_pattern},entropy:75:99"
+
+
 @pytest.mark.parametrize("window", [4, 20])
 def test_incremental_entropy_equals_counting_every_window(spark, window):
     draw = random.Random(window)
