@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from larder.runtime import build_session
@@ -44,3 +45,37 @@ def many_blocks(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """A session of its own, set up for two cores, in which a task takes only a few kilobytes."""
+    session = spark.newSession()
+    session.conf.set("spark.larder.taskBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    return session
+
+
+@pytest.fixture(scope="session")
+def long_feed(tmp_path_factory):
+    """Small tables beside 8,000 made-up till lines of 7,000 sales, in row groups of 100."""
+    keys = dict(product_id="P", store_id="T", supplier_id="S", warehouse_id="W")
+    master = dict(keys, unit_cost=1, selling_price=2, region="West", capacity_units=10**6)
+    master |= dict(supplier_region="West", supplier_rating=4, performance_tier="Good")
+    day = dict(keys, date_id=20250106, date="2025-01-06")
+    sale = dict(day, quantity_sold=1, unit_price=2, discount=0, sales_amount=2, promotion_flag=0)
+    dates = ["shipment_date", "expected_delivery_date", "actual_delivery_date"]
+    units = ["ordered_quantity", "quantity_shipped", "quantity_delivered"]
+    load = keys | dict.fromkeys(dates, day["date"]) | dict.fromkeys(units, 9)
+    folder = write_tables(
+        tmp_path_factory.mktemp("long_feed"),
+        **dict.fromkeys(["dim_product", "dim_store", "dim_supplier", "dim_warehouse"], [master]),
+        fact_sales=[dict(sale, sale_id=f"S{number % 7000}") for number in range(8000)],
+        fact_inventory=[dict(day, inventory_id="I", demand_units=9, closing_stock=0)],
+        fact_shipments=[dict(load, shipment_id="L", damage_units=0)],
+    )
+    path = f"{folder}/fact_sales.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=100, write_statistics=False)
+    return folder
