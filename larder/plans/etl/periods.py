@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from larder.errors import MissingInputError
 from larder.functions.numbers import total
-from larder.operators.cleaning import clean_feed
-from larder.operators.frames import union_all
+from larder.operators.cleaning import derive_metrics
+from larder.operators.frames import first_per_in_ranges, parse_columns, union_all
 from larder.runtime import concurrently
 from larder.schema import (
     FEEDS,
     FEEDS_BY_NAME,
     INVENTORY,
+    LINE_NO,
     LOT_COUNTS,
     ORDERS,
     SALES,
@@ -21,7 +22,7 @@ from larder.schema import (
     Feed,
 )
 from larder.sources import Dataset, Output, Period
-from larder.sources.periods import fact_day
+from larder.sources.periods import MONTH, fact_day, month_key
 
 REPORTED_PERIODS = {
     "all": Period(),
@@ -39,6 +40,16 @@ UNITS = {
 }
 
 
+def clean_by_month(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of ``clean_feed`` with their month; one shuffle drops repeats and gathers months."""
+    early = {name: feed.columns[name] for name in (feed.key, feed.day_column)}
+    late = {name: kind for name, kind in feed.columns.items() if name not in early}
+    days = parse_columns(raw, early).withColumn("_day", fact_day(feed))
+    dated = days.withColumn(MONTH, month_key(F.col("_day"))).drop("_day")
+    lines = first_per_in_ranges(dated, feed.key, LINE_NO, MONTH)
+    return derive_metrics(parse_columns(lines, late), feed)
+
+
 def stored_fact(
     spark: SparkSession,
     processed_dir: str,
@@ -62,7 +73,7 @@ def fact_period_read(
     output = Output(spark, "fact_period_read", output_dir)
 
     def store(feed: Feed) -> DataFrame:
-        return output.overwrite_fact(feed, clean_feed(data.table(feed.raw), feed), by_month=True)
+        return output.overwrite_months(feed, clean_by_month(data.table(feed.raw), feed))
 
     stored = concurrently(spark, store, FEEDS)
     return union_all(

@@ -172,6 +172,26 @@ def test_a_period_is_read_from_its_own_months_only(spark, sample, tmp_path):
     assert_same_table(loads, cleaned.where("actual_delivery_date >= '2025-12-20'"))
 
 
+def test_whole_lines_are_shuffled_once_on_their_way_to_their_month(spark, awkward, monkeypatch):
+    frame_type, written = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def watched(frame):
+        written.append(frame)
+        return write(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(watched))
+    fact_period_read(spark, awkward)
+    shuffles = [len(re.findall(r"\d\) Exchange", plan_of(frame))) for frame in written]
+    assert shuffles == [1] * len(FEEDS)
+
+
+def test_facts_stored_by_month_are_the_cleaned_facts(spark, awkward, tmp_path, many_blocks):
+    fact_period_read(spark, awkward, tmp_path)
+    for feed in FEEDS:
+        assert_as_defined(stored_fact(spark, tmp_path, feed.name), feed.processed_name, awkward)
+
+
 def test_storing_by_month_again_leaves_no_stale_month(spark, tmp_path):
     for date_id in (20250101, 20250201):
         data_dir = write_tables(tmp_path / "data", fact_sales=[{"date_id": date_id}])

@@ -152,3 +152,15 @@ def test_draws_depend_on_the_seed_but_not_on_order_or_splitting(spark):
 def test_nothing_is_drawn_without_candidates(spark):
     drawn = tuples_of(draw(spark, 42, []), "name", "same_region", "candidates")
     assert drawn == [(None, False, 0)] * 12_000
+
+
+def test_first_rows_in_ranges_with_hot_scattered_tied_and_null_keys(spark):
+    rows = [("hot", place, 1) for place in range(3000, 0, -1)]
+    rows += [("moved", 9, 1), ("moved", 8, 2), ("moved", 8, 2), (None, 7, 1), (None, 6, 3)]
+    rows += [("unplaced", 1, 1), ("unplaced", None, 2), ("twice", 5, 1), ("twice", 4, 1)]
+    rows += [("once", 3, 0), ("tied", 2, 1), ("tied", 2, 2)]
+    frame = spark.createDataFrame(rows, "key string, place bigint, month int")
+    first = frames.first_per_in_ranges(frame, "key", "place", "month")
+    expected = frames.first_per(frame, ["key"], "place")
+    assert tuples_of(first, "key", "place") == tuples_of(expected, "key", "place")
+    assert set(tuples_of(first)) <= set(rows)
