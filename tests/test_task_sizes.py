@@ -41,3 +41,7 @@ def test_small_tables_and_finer_settings_leave_the_session_as_it_is(small_tasks,
 
 def test_sales_are_validated_in_many_tasks(small_tasks, long_feed):
     assert_many_tasks(small_tasks, "sales_validation", long_feed)
+
+
+def test_sales_are_cleaned_in_many_tasks(small_tasks, long_feed):
+    assert_many_tasks(small_tasks, "clean_sales", long_feed)
