@@ -53,3 +53,7 @@ def test_all_feeds_are_loaded_in_many_tasks(small_tasks, long_feed):
 
 def test_the_refresh_runs_in_many_tasks(small_tasks, long_feed):
     assert_many_tasks(small_tasks, "full_refresh_resume", long_feed)
+
+
+def test_quality_is_reported_in_many_tasks(small_tasks, long_feed):
+    assert_many_tasks(small_tasks, "quality_report", long_feed)
