@@ -57,3 +57,7 @@ def test_the_refresh_runs_in_many_tasks(small_tasks, long_feed):
 
 def test_quality_is_reported_in_many_tasks(small_tasks, long_feed):
     assert_many_tasks(small_tasks, "quality_report", long_feed)
+
+
+def test_keys_are_audited_in_many_tasks(small_tasks, long_feed):
+    assert_many_tasks(small_tasks, "key_integrity_audit", long_feed)
