@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.log_loss import Term, log_loss_sums
 from larder.operators.ordering import running_totals
 from larder.schema import DOUBLE, INT, TEXT
 
@@ -51,17 +52,16 @@ def predict_probability(
         return Predictions(scoring.withColumn(name, base_rate).drop(*features), 0, converged=True)
 
     terms = _terms(training, features, hashed_features)
-    examples = training.select(terms.alias("terms"), F.col(label).alias("label"))
     start = np.zeros(1 + len(features) + hashed_features)
     start[0] = np.log(positives / (rows - positives))
-    weights, iterations, converged = _fit(examples, start)
+    weights, iterations, converged = _fit(training, terms, label, start)
     # The last digits depend on the order in which tasks finished, so they are dropped.
     chance = F.round(_sigmoid(_log_odds(terms, weights)), 6)
     return Predictions(scoring.withColumn(name, chance).drop(*features), iterations, converged)
 
 
-def _terms(frame: DataFrame, features: Sequence[str], hashed_features: int) -> Column:
-    """The ``slot`` and ``value`` of the intercept, in slot 0, and of each feature."""
+def _terms(frame: DataFrame, features: Sequence[str], hashed_features: int) -> list[Term]:
+    """The slot and value of the intercept, in slot 0, and of each feature."""
     types, terms = dict(frame.dtypes), [(F.lit(0), F.lit(1))]
     for slot, name in enumerate(features, start=1):
         if types[name] == TEXT:
@@ -69,20 +69,21 @@ def _terms(frame: DataFrame, features: Sequence[str], hashed_features: int) -> C
             terms.append((1 + len(features) + hashed, F.isnotnull(name)))
         else:
             terms.append((F.lit(slot), F.coalesce(name, F.lit(0))))
-    pairs = (F.struct(slot.cast(INT), value.cast(DOUBLE)) for slot, value in terms)
-    return F.array(*(pair.cast("struct<slot int, value double>") for pair in pairs))
+    return [(slot.cast(INT), value.cast(DOUBLE)) for slot, value in terms]
 
 
-def _log_odds(terms: Column, weights: np.ndarray) -> Column:
+def _log_odds(terms: Sequence[Term], weights: np.ndarray) -> Column:
     listed = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
-    return F.aggregate(terms, F.lit(0.0), lambda odds, term: odds + listed[term.slot] * term.value)
+    return sum((listed[slot] * value for slot, value in terms), F.lit(0.0))
 
 
 def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, int, bool]:
+def _fit(
+    examples: DataFrame, terms: Sequence[Term], label: str, weights: np.ndarray
+) -> tuple[np.ndarray, int, bool]:
     """Newton's method, with a step halved whenever it raises the loss.
 
     It needs a tenth of the passes of a gradient method, and ends so close to the one optimum that
@@ -92,7 +93,7 @@ def _fit(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, int, boo
     lowest, step = np.inf, np.zeros(len(weights))
     for iteration in count(1):
         tried = weights + step
-        loss, slots, slope, curvature = _derivatives(examples, tried)
+        loss, slots, slope, curvature = _derivatives(log_loss_sums(examples, terms, label, tried))
         loss += precision @ tried**2 / 2
         is_better = loss <= lowest * (1 + 1e-12)
         if is_better:
@@ -105,28 +106,10 @@ def _fit(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, int, boo
             return weights + step, iteration, bool(is_better)
 
 
-def _derivatives(
-    examples: DataFrame, weights: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+def _derivatives(sums: DataFrame) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
     """The log loss, the slots that occur, and the loss's downhill slope and curvature in those."""
-    odds = F.col("odds")
-    chance = _sigmoid(odds)
-    loss = F.log1p(F.exp(-F.abs(odds))) + F.greatest(odds, F.lit(0)) - F.col("label") * odds
-    sums = (
-        examples.withColumn("odds", _log_odds(F.col("terms"), weights))
-        .withColumn("one", F.explode("terms"))
-        .withColumn("other", F.explode("terms"))
-        .where("one.slot <= other.slot")
-        .groupBy(F.col("one.slot").alias("row"), F.col("other.slot").alias("column"))
-        .agg(
-            F.sum(loss),
-            F.sum((F.col("label") - chance) * F.col("other.value")),
-            F.sum(chance * (1 - chance) * F.col("one.value") * F.col("other.value")),
-        )
-        .toArrow()
-        .sort_by([("row", "ascending"), ("column", "ascending")])
-    )
-    rows, columns, losses, slopes, curvatures = (column.to_numpy() for column in sums.columns)
+    cells = sums.toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
+    rows, columns, losses, slopes, curvatures = (column.to_numpy() for column in cells.columns)
     slots = columns[rows == 0]
     curvature = np.zeros((len(slots), len(slots)))
     rows, columns = np.searchsorted(slots, [rows, columns])

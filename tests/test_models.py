@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators.log_loss import log_loss_sums
 from larder.plans import models
 from larder.plans.inventory.records import read_stock_days
 from larder.plans.models.categories import predict_categories
@@ -18,7 +19,7 @@ from larder.plans.models.demand_factors import CONTEXT, FACTORS, fit_factors
 from larder.plans.models.forecast import forecast_weeks
 from larder.plans.models.risks import HOLDOUT_START, predict_late_deliveries, predict_stockouts
 from larder.sources import Dataset
-from tests.support import assert_same_table, defined_rows, report_of, rows_of, tuples_of
+from tests.support import assert_same_table, defined_rows, plan_of, report_of, rows_of, tuples_of
 
 
 def pairwise_auc(rows):
@@ -48,6 +49,23 @@ def test_the_regression_reaches_the_optimum_that_plain_descent_finds(spark):
     assert [row[-1] for row in tuples_of(fitted.rows)] == pytest.approx(chance, abs=1e-6)
 
 
+def test_derivatives_are_summed_without_multiplying_the_examples(spark):
+    number, weights = np.arange(150_000), np.array([0.3, -1.0, 0.5, 2.0])
+    terms = [("0", "1D"), ("1 + id % 3", "1D"), ("1 + id % 2", "id % 7 / 7")]
+    examples = spark.range(0, len(number), 1, 2).selectExpr("id", "int(id % 5 = 0) AS label")
+    sums = log_loss_sums(examples, [tuple(map(F.expr, term)) for term in terms], "label", weights)
+    assert "Generate" not in plan_of(sums)
+
+    slot, label = np.eye(4), number % 5 == 0
+    design = slot[0] + slot[1 + number % 3] + slot[1 + number % 2] * (number % 7 / 7)[:, None]
+    chance = 1 / (1 + np.exp(-design @ weights))
+    curvature = design.T @ (design * (chance * (1 - chance))[:, None])
+    _, _, losses, slopes, curvatures = zip(*tuples_of(sums))
+    assert losses[0] == pytest.approx(-np.log(np.where(label, chance, 1 - chance)).sum())
+    assert slopes[:4] == pytest.approx(design.T @ (label - chance))
+    assert curvatures == pytest.approx(curvature[np.triu_indices(4)])
+
+
 @pytest.mark.parametrize("tables, least_auc", [("sample", 0.62), ("awkward", 0)])
 def test_late_loads_are_ranked_above_punctual_ones(spark, request, tmp_path, tables, least_auc):
     data_dir = request.getfixturevalue(tables)
