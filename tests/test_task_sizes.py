@@ -61,3 +61,7 @@ def test_quality_is_reported_in_many_tasks(small_tasks, long_feed):
 
 def test_keys_are_audited_in_many_tasks(small_tasks, long_feed):
     assert_many_tasks(small_tasks, "key_integrity_audit", long_feed)
+
+
+def test_demand_is_compared_in_many_tasks(small_tasks, long_feed):
+    assert_many_tasks(small_tasks, "expected_demand", long_feed)
