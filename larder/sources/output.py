star_schema_publish: derive metrics after the last shuffle

Symptom: Publishing from raw feeds shuffled about eight times the bytes that it read.
Evidence: Whole rows are shuffled to drop repeats and again to gather months, and the second shuffle also carried revenue, gross sales and the other metrics, which follow from columns of the same row.
Fix: Facts cleaned on the way get their metrics as they are written, so no join or month shuffle carries them; metrics of processed tables are still published as stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2030 -> 1627 s, shuffle 9.06 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 9375 -> 6623 s, shuffle 56.96 -> 45.94 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.40 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 520 -> 378 MB; with hot keys, at 1 GB of input CPU 1962 -> 1523 s, shuffle 8.89 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,10 +48,19 @@ class Output:
         return self.spark.read.schema(dated.schema).parquet(self.path(feed.processed_name))
 
     def write_partitioned(
-        self, table: str, rows: DataFrame, folders: Sequence[str], order: str
+        self,
+        table: str,
+        rows: DataFrame,
+        folders: Sequence[str],
+        order: str,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Replace a whole table by one with a folder per value, in sorted files of even size."""
-        self._write_folders(table, rows.hint("rebalance", *folders), folders, order)
+        """Replace a whole table by one with a folder per value, in sorted files of even size.
+
+        ``derive`` is applied after the shuffle, so the columns that it sets do not travel in it.
+        """
+        gathered = rows.hint("rebalance", *folders)
+        self._write_folders(table, derive(gathered) if derive else gathered, folders, order)
 
     def _write_folders(
         self, table: str, rows: DataFrame, folders: Sequence[str], order: str
