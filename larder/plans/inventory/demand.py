@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.choices import first_match
 from larder.functions.dates import date_literal, month_start
-from larder.functions.numbers import fraction, total, widened
-from larder.operators.frames import first_per, union_all
+from larder.functions.numbers import fraction, widened
+from larder.operators.frames import first_per
 from larder.plans.inventory.ledger import daily_flows
 from larder.rules import CALENDAR_END, CALENDAR_START, ERRATIC_VARIATION, INTERMITTENT_INTERVAL
 from larder.schema import LINE_NO, PAIR, SHIPMENTS, ddl
@@ -14,8 +14,9 @@ from larder.sources import Dataset
 
 
 def _of_known_pairs(rows: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
-    housed = rows.join(warehouses, "warehouse_id", "left_semi")
-    return housed.join(products, "product_id", "left_semi").select(rows.columns)
+    """The sums of known pairs. Semi joins would look up every day that went into a sum."""
+    housed = rows.join(warehouses.select("warehouse_id").distinct(), "warehouse_id")
+    return housed.join(products.select("product_id").distinct(), "product_id").select(rows.columns)
 
 
 def compare_with_flows(
@@ -24,21 +25,22 @@ def compare_with_flows(
     """Per known pair and month, demand and receipts by the stock record and by tills and carriers.
 
     Each day's last record counts. The gaps add up daily differences without their sign, so errors
-    in opposite directions do not cancel. A day that one side lacks counts as 0 there.
+    in opposite directions do not cancel. A day that one side lacks counts as 0 there. ``flows``
+    has one row per day and pair, as ``daily_flows`` gives them.
     """
     in_calendar = F.col("date").between(date_literal(CALENDAR_START), date_literal(CALENDAR_END))
-    record = first_per(inventory.where(in_calendar), [*PAIR, "date"], F.desc(LINE_NO)).selectExpr(
-        *PAIR,
-        "date",
+    # The keys of daily_flows, in its order: both sides then meet without another shuffle.
+    day = ["date", *PAIR]
+    record = first_per(inventory.where(in_calendar), day, F.desc(LINE_NO)).selectExpr(
+        *day,
         "1L AS stock_days",
         "demand_units AS recorded_demand",
         "received_units AS recorded_receipts",
     )
     observed = flows.selectExpr(
-        *PAIR, "date", "demand_units AS till_demand", "received_units AS carrier_receipts"
+        *day, "demand_units AS till_demand", "received_units AS carrier_receipts"
     )
-    both = union_all([record, observed])
-    days = both.groupBy(*PAIR, "date").agg(*(total(name).alias(name) for name in both.columns[3:]))
+    days = record.join(observed, day, "full").fillna(0)
     figures = {
         "stock_days": "stock_days",
         "unrecorded_days": "1 - stock_days",

@@ -1,16 +1,18 @@
 """What the jobs over whole feeds send through their shuffles, and that their rows stay right."""
 
 import re
+from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder.plans.etl import star_schema, star_schema_publish
+from larder.plans.inventory import stock_feed_reconciliation
 from larder.runtime import temporary_settings
 from larder.schema import AMOUNT, FEEDS, SALES
 from larder.sources import Dataset, Output, Releases
-from tests.support import assert_same_table, plan_of, tuples_of
+from tests.support import assert_same_table, plan_of, tuples_of, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,3 +60,41 @@ def test_stored_metrics_are_published_as_they_are(spark, awkward, tmp_path):
     star_schema_publish(spark, awkward, tmp_path / "star", processed.folder)
     sales = Releases(spark, tmp_path / "star").read("fact_sales")
     assert set(tuples_of(sales, "revenue")) == {(Decimal(7),)}
+
+
+def test_recorded_days_meet_their_flows_without_another_shuffle(spark, awkward):
+    shuffles = shuffled_columns(stock_feed_reconciliation(spark, awkward))
+    feed_keys = {feed.key for feed in FEEDS}
+    assert sum("date" in names and not names & feed_keys for names in shuffles) == 2
+
+
+def test_reconciling_counts_one_sided_recounted_and_empty_days_once(spark, tmp_path):
+    pair, large = dict(product_id="P", warehouse_id="W"), 2**53 + 1
+    sale = dict(product_id="P", store_id="T", date="2025-01-01", quantity_sold=3)
+    count = dict(pair, date="2025-01-01", demand_units=100)
+    # Made up for the test: repeated ids, missing keys, unknown ids and empty figures.
+    data_dir = write_tables(
+        tmp_path,
+        dim_product=[pair, pair, {}],
+        dim_warehouse=[pair, pair, {}],
+        dim_store=[dict(pair, store_id="T")],
+        fact_sales=[
+            dict(sale, sale_id="A"),
+            dict(sale, sale_id="A", quantity_sold=50),
+            dict(sale, sale_id=None, date="2025-01-02"),
+            dict(sale, sale_id="B", product_id="ghost"),
+        ],
+        fact_shipments=[dict(pair, actual_delivery_date="2025-02-01", quantity_delivered=large)],
+        fact_inventory=[
+            dict(count, inventory_id="first"),
+            dict(count, inventory_id="recount", demand_units=5),
+            dict(count, inventory_id="empty", date="2025-01-03", demand_units=None),
+            dict(count, inventory_id="undated", date=None),
+            dict(count, inventory_id="no product", product_id=None),
+            dict(count, inventory_id="elsewhere", warehouse_id="ghost"),
+        ],
+    )
+    assert tuples_of(stock_feed_reconciliation(spark, data_dir)) == [
+        ("P", "W", date(2025, 1, 1), 2, 1, 5, 6, 5, 0, 0, 0),
+        ("P", "W", date(2025, 2, 1), 0, 1, 0, 0, 0, 0, large, large),
+    ]
