@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from larder.plans.etl import star_schema, star_schema_publish
+from larder.operators.cleaning import first_lines
+from larder.plans.etl import etl_run, star_schema, star_schema_publish
 from larder.plans.inventory import stock_feed_reconciliation
 from larder.runtime import temporary_settings
 from larder.schema import AMOUNT, FEEDS, SALES
@@ -98,3 +99,33 @@ def test_reconciling_counts_one_sided_recounted_and_empty_days_once(spark, tmp_p
         ("P", "W", date(2025, 1, 1), 2, 1, 5, 6, 5, 0, 0, 0),
         ("P", "W", date(2025, 2, 1), 0, 1, 0, 0, 0, 0, large, large),
     ]
+
+
+def test_the_etl_parses_numbers_and_dates_before_it_shuffles_them(spark, awkward, written, capsys):
+    etl_run(spark, awkward)
+    facts = [frame for frame in written if "line_no" in frame.columns]
+    assert len(facts) == len(FEEDS)
+    for frame in facts:
+        frame.explain()
+        after, before = capsys.readouterr().out.split("Exchange")
+        assert "RLIKE" in before and "RLIKE" not in after
+        assert "row_number(), 1, Partial" in before
+
+
+def test_an_unreadable_first_line_wins_unless_only_valid_lines_compete(spark, tmp_path):
+    # Made up for the test: junk values, missing keys and a line that comes twice.
+    lines = [
+        {"line_no": 1, "sale_id": "A", "quantity_sold": "12 pcs", "date": "2025-02-30"},
+        {"line_no": 2, "sale_id": "A", "quantity_sold": " 1.5e1 ", "date": "2025-02-28"},
+        {"line_no": 3, "sale_id": "NA"},
+        {"line_no": 4, "sale_id": None, "quantity_sold": 4},
+        *[{"line_no": 5, "sale_id": "B", "quantity_sold": 0, "date": ""}] * 2,
+    ]
+    raw = Dataset(spark, write_tables(tmp_path, fact_sales=lines)).table(SALES.raw)
+
+    def kept(rows, valid=None):
+        return tuples_of(first_lines(rows, SALES, valid), "sale_id", "quantity_sold", "date")
+
+    assert kept(raw) == [(None, None, None), ("A", None, None), ("B", 0, None)]
+    assert kept(raw, {"quantity_sold": "> 0"}) == [(None, 4, None), ("A", 15, date(2025, 2, 28))]
+    assert kept(raw.limit(0)) == []
